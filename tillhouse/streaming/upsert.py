@@ -1,0 +1,80 @@
+"""Merge batches into a Parquet table exactly once, rewriting only the slices that a batch touches.
+
+No feed here bounds how late a row may come, so a watermark could never evict anything from Spark's
+state store. The state therefore lives in the table itself, where it is columnar and read only in part.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from tillhouse.operators.layout import MIB, input_bytes
+from tillhouse.session import cached
+from tillhouse.sinks.table import Table, Version
+from tillhouse.sinks.warehouse import Warehouse, slice_number
+
+LAST_BATCH = "last_batch"
+MIN_SLICES = 8
+SLICE_BYTES = 1024 * MIB
+MAX_SLICES = 8192
+
+
+def last_batch(warehouse: Warehouse, table: Table) -> int | None:
+    """The id of the last batch in the table. It is committed together with the rows."""
+    version = warehouse.version(table)
+    return version.notes.get(LAST_BATCH) if version else None
+
+
+def is_merged(warehouse: Warehouse, table: Table, batch_id: int | None) -> bool:
+    last = last_batch(warehouse, table)
+    return batch_id is not None and last is not None and batch_id <= last
+
+
+def rewrite_touched(
+    warehouse: Warehouse,
+    table: Table,
+    keys: DataFrame,
+    batch_id: int | None,
+    rewrite: Callable[[DataFrame | None], DataFrame],
+    notes: Mapping[str, Any] | None = None,
+) -> None:
+    """Replace the slices that ``keys`` fall into by ``rewrite`` of their rows, or of ``None`` for a new table.
+
+    A batch that is already merged is skipped. As the table grows it is cut into four times as many
+    slices, which rewrites all of it, but ever more rarely.
+    """
+    if is_merged(warehouse, table, batch_id):
+        return
+    notes = {**(notes or {}), LAST_BATCH: batch_id}
+    version = warehouse.version(table)
+    if version is None:
+        warehouse.replace_slices(table, rewrite(None), [], MIN_SLICES, notes)
+        return
+    slice_count = _slice_count(warehouse, table, version)
+    if slice_count == version.slice_count:
+        touched = {str(number) for (number,) in keys.select(slice_number(table, slice_count)).distinct().collect()}
+    else:
+        touched = set(version.folders)
+    warehouse.replace_slices(table, rewrite(warehouse.read(table, slices=touched)), touched, slice_count, notes)
+
+
+def _slice_count(warehouse: Warehouse, table: Table, version: Version) -> int:
+    count = max(version.slice_count, MIN_SLICES)
+    size = input_bytes(warehouse.read(table))
+    while size > count * SLICE_BYTES and count < MAX_SLICES:
+        count *= 4
+    return count
+
+
+def upsert(
+    warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge rows into a table. ``combine`` reduces stored and new rows alike to one per key."""
+    if warehouse.version(table) is None:
+        rewrite_touched(warehouse, table, rows, batch_id, lambda _: combine(rows))
+        return
+    with cached(rows) as new:
+        rewrite_touched(warehouse, table, new, batch_id, lambda stored: combine(stored.unionByName(new)))
