@@ -34,7 +34,7 @@ def rows_of(table: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
 def _order(row: tuple) -> tuple:
     """Exact values decide before floats, whose last digits may differ."""
     exact = [(0,) if value is None or isinstance(value, float) else (1, value) for value in row]
-    floats = [(math.isnan(value), 0 if math.isnan(value) else value) if isinstance(value, float) else () for value in row]
+    floats = [(math.inf if math.isnan(value) else value,) if isinstance(value, float) else () for value in row]
     return exact, floats
 
 

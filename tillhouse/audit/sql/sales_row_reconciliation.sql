@@ -9,8 +9,8 @@ SELECT source_type, count(*) FILTER (step = 'raw') AS raw_rows,
 FROM (VALUES ('BATCH_CSV'), ('KAFKA_STREAM')) sources (source_type)
 LEFT JOIN (
     SELECT 'raw' AS step, * FROM sales_lines
-    UNION ALL BY NAME SELECT 'staged' AS step, * FROM staged_transactions
-    UNION ALL BY NAME SELECT 'fact' AS step, * FROM fact_sales
+    UNION ALL SELECT 'staged', * FROM staged_transactions
+    UNION ALL SELECT 'fact', * FROM staged_transactions SEMI JOIN fact_sales USING (transaction_id)
 ) lines USING (source_type)
 LEFT JOIN dim_products p ON p.product_id = lines.product_id
 LEFT JOIN dim_stores s ON s.store_id = lines.store_id

@@ -12,4 +12,4 @@ FROM (
     ) AS part
     FROM (SELECT raw_date FROM raw_dates UNION SELECT stock_date FROM decoded_messages)
 )
-WHERE part.day <> ''
+WHERE parsed_at IS NOT NULL

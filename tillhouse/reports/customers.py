@@ -18,7 +18,7 @@ from tillhouse.plans.tables import gold_table
 SKETCH_PRECISION = 14
 
 BUYER_SKETCHES = gold_table(
-    "monthly_buyer_sketches", "A mergeable sketch of each store's buyers per month", "low", key=("store_id", "sale_month")
+    "monthly_buyer_sketches", "A sketch of each store's buyers per month", "low", key=("store_id", "sale_month")
 )
 ADDRESS = ("customer_address", "customer_city", "customer_state_province")
 
