@@ -10,6 +10,7 @@ from hypothesis import HealthCheck, settings
 from tests import awkward
 from tillhouse.session import build_session
 from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.streaming import upsert
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -28,6 +29,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.driver.memory": "4g",
+            # The tests' plans run once on few rows, so optimizing their machine code costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -40,6 +43,12 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture
+def sliced_tables(monkeypatch):
+    """Cut merged tables into slices from their first row on, as if they were large."""
+    monkeypatch.setattr(upsert, "MIN_SLICES", 8)
+
+
 @pytest.fixture
 def session_settings(spark):
     """Change session settings for the length of a ``with`` block."""

@@ -119,12 +119,13 @@ def test_one_odd_cell_in_any_file_decides_a_type_and_later_loads_keep_it(job_wit
     assert [kind for _, kind in job.warehouse.read(feed.bronze_table).dtypes[:7]] == types
 
 
-def test_large_files_are_split_unless_a_cell_spans_lines(spark, warehouse, land, tmp_path, session_settings):
+def test_large_files_are_split_unless_a_cell_spans_lines(spark, land, tmp_path, session_settings):
     land("big/plain.csv", "n,text\n" + '1,"a ""b"", c"\n' * 500)
     land("big/broken up.csv", "n,text\n" + '2,"a\nb"\n' * 500)
-    files = csv_files.read_headers(csv_files.list_files(spark, str(tmp_path / "big")), warehouse.files)
     with session_settings({"spark.sql.files.maxPartitionBytes": "1000"}):
-        cells = csv_files.read_cells(spark, files, split_bytes=1000).selectExpr("*", "spark_partition_id() AS task")
+        files = csv_files.inspect_files(spark, [str(tmp_path / "big")])
+        assert [(file.header, file.splittable) for file in files] == [(("n", "text"), False), (("n", "text"), True)]
+        cells = csv_files.read_cells(spark, files).selectExpr("*", "spark_partition_id() AS task")
         assert_same_rows(cells.groupBy("n", "text").count(), [("1", 'a "b", c', 500), ("2", "a\nb", 500)])
         assert cells.where("n = '1'").select("task").distinct().count() > 4
 

@@ -13,6 +13,8 @@ from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming.history import maintain_history, merge_into_history
 
+pytestmark = pytest.mark.usefixtures("sliced_tables")
+
 SCHEMA = "id int, seen int, price int, name int"
 TRACKING = Tracking(keys=("id",), sequence="seen", tracked=("price",))
 HISTORY = Table("silver", "history", slice_by="id")

@@ -13,11 +13,13 @@ from tests.frames import at, frame
 from tillhouse.operators import quality
 from tillhouse.operators.changes import row_changes
 from tillhouse.operators.conform import conform
-from tillhouse.operators.dedup import keep_one, top_per_key
+from tillhouse.operators.dedup import keep_one, survivor_changes, top_per_key
 from tillhouse.operators.joins import attach, enrich
 from tillhouse.operators.payloads import explode_json_fields, with_json
 
 small = st.none() | st.integers(0, 3)
+keyed_rows = st.lists(st.tuples(st.integers(0, 6), small, small), min_size=5, max_size=20)
+SCORED = "key int, other int, score int"
 RULES = {"has_id": "id IS NOT NULL", "positive": "n > 0"}
 
 
@@ -63,13 +65,25 @@ def test_fields_are_listed_once_with_the_kind_of_their_last_value(spark):
     assert_same_rows(found, [*kinds.items(), ("h", "string"), (None, "unreadable")])
 
 
-@given(rows=st.lists(st.tuples(small, small, small), max_size=30), partitions=st.integers(1, 4))
-def test_the_surviving_row_does_not_depend_on_order_or_partitioning(spark, rows, partitions):
+def survivors_by_loop(rows):
     best = {}
     for row in sorted(rows, key=lambda row: (row[2] is None, -(row[2] or 0), row[1] is None, row[1] or 0)):
         best.setdefault(row[0], row)
-    shuffled = frame(spark, "key int, other int, score int", rows).repartition(partitions)
-    assert_same_rows(keep_one(shuffled, ["key"], highest=["score"]), best.values())
+    return set(best.values())
+
+
+@given(rows=st.lists(st.tuples(small, small, small), max_size=30), partitions=st.integers(1, 4))
+def test_the_surviving_row_does_not_depend_on_order_or_partitioning(spark, rows, partitions):
+    shuffled = frame(spark, SCORED, rows).repartition(partitions)
+    assert_same_rows(keep_one(shuffled, ["key"], highest=["score"]), survivors_by_loop(rows))
+
+
+@given(known=keyed_rows, arrivals=keyed_rows)
+def test_survivor_changes_are_the_difference_between_the_survivors_before_and_after(spark, known, arrivals):
+    arrivals = arrivals + known[:3]
+    before, after = survivors_by_loop(known), survivors_by_loop(known + arrivals)
+    changes = survivor_changes(frame(spark, SCORED, known), frame(spark, SCORED, arrivals), "key", ["score"])
+    assert_same_rows(changes, [(*row, 1) for row in after - before] + [(*row, -1) for row in before - after])
 
 
 def test_ranking_passes_columns_without_an_order_through(spark):

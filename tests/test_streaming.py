@@ -10,6 +10,8 @@ from tillhouse.config import load_config
 from tillhouse.sources.topics import MESSAGE_SCHEMA
 from tillhouse.streaming import alerts, orders, revenue, stock, summary
 
+pytestmark = pytest.mark.usefixtures("sliced_tables")
+
 CONFIG = load_config()
 SHELF = {"store_id": 1, "product_id": 2}
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)

@@ -14,6 +14,7 @@ from tillhouse.plans.queries import fact_sales_clustered_layout
 from tillhouse.session import in_parallel
 from tillhouse.sinks.change_feed import read_changes, record_changes
 from tillhouse.sinks.table import Table
+from tillhouse.sinks.validated import publish_with_quarantine
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming import upsert
 from tillhouse.streaming.runs import append_stream
@@ -94,7 +95,7 @@ def test_an_append_only_table_streams_each_row_once(spark, warehouse):
     assert_same_rows(spark.table(warehouse.sql_name(copy)), [(1, 1), (2, 2)])
 
 
-def test_a_merge_rewrites_only_touched_slices_and_ignores_a_replayed_batch(spark, warehouse):
+def test_a_merge_rewrites_only_touched_slices_and_ignores_a_replayed_batch(spark, warehouse, sliced_tables):
     upsert.upsert(warehouse, THINGS, things(spark, *((n, 1) for n in range(100))), 0, add_up)
     for _ in range(2):
         upsert.upsert(warehouse, THINGS, things(spark, (7, 5)), 1, add_up)
@@ -105,7 +106,35 @@ def test_a_merge_rewrites_only_touched_slices_and_ignores_a_replayed_batch(spark
     assert_same_rows(spark.table(warehouse.sql_name(THINGS)).select("id", "n"), expected)
 
 
-def test_a_growing_table_is_cut_into_more_slices(spark, warehouse, monkeypatch):
+def test_a_small_table_is_one_folder_until_it_outgrows_a_slice(spark, warehouse, monkeypatch):
+    for batch_id in (0, 1, 1):
+        upsert.upsert(warehouse, THINGS, things(spark, *((n, 1) for n in range(20))), batch_id, add_up)
+    assert warehouse.current(THINGS).slice_count == 0
+    monkeypatch.setattr(upsert, "SLICE_BYTES", 300)
+    upsert.upsert(warehouse, THINGS, things(spark, (2, 1)), 2, add_up)
+    assert len(warehouse.current(THINGS).folders) > 1
+    assert_same_rows(warehouse.read(THINGS), [(n, 3 if n == 2 else 2) for n in range(20)])
+
+
+@pytest.mark.parametrize("rows", [[(1, 5), (2, 0), (3, None)], [(1, 5)], [(2, 0)], []])
+def test_one_write_fills_a_table_and_its_quarantine(spark, warehouse, rows):
+    rejects, rules = THINGS.companion("rejects", ""), {"positive": "n > 0"}
+    version = publish_with_quarantine(warehouse, THINGS, rejects, things(spark, *rows), rules, unknown_fails=False)
+    passed, rejected = [row for row in rows if row[1]], [row for row in rows if row[1] == 0]
+    assert_same_rows(spark.table(warehouse.sql_name(THINGS)), passed)
+    stamped = warehouse.read(rejects).where("quarantined_at IS NOT NULL").drop("quarantined_at")
+    assert_same_rows(stamped, [(*row, "Failed expectation: n > 0") for row in rejected])
+    assert (warehouse.row_count(THINGS), warehouse.row_count(rejects)) == (len(passed), len(rejected))
+    assert version.notes["dropped_by_positive"] == len(rows) - len(passed)
+
+
+def test_sql_follows_a_table_to_its_next_version(spark, warehouse):
+    for n in (1, 2):
+        warehouse.publish(THINGS, things(spark, (1, n)))
+        assert_same_rows(spark.table(warehouse.sql_name(THINGS)), [(1, n)])
+
+
+def test_a_growing_table_is_cut_into_more_slices(spark, warehouse, monkeypatch, sliced_tables):
     warehouse.publish(THINGS, things(spark, *((n, 1) for n in range(40))))
     upsert.upsert(warehouse, THINGS, things(spark, (1, 1)), 0, add_up)
     assert warehouse.current(THINGS).slice_count == upsert.MIN_SLICES

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.columns import is_among
 from tillhouse.functions.parsing import business_time
 from tillhouse.functions.times import MICROS_PER_SECOND, floor_divide, micros_between, utc_month
 from tillhouse.operators.joins import attach
@@ -89,11 +90,12 @@ def hot_keys(df: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFr
     """
     candidates = df.stat.freqItems(list(columns), 1 / (2 * one_in)).first()
     watched = [
-        f"'{name}', if({name} IN ({', '.join(f'{value}L' for value in {0, *values} - {None})}), {name}, null)"
+        F.when(is_among(name, set(values) - {None}), F.col(name)).alias(name)
         for name, values in zip(columns, candidates, strict=True)
     ]
     return (
-        df.selectExpr(f"stack({len(columns)}, {', '.join(watched)}) AS (key_column, key_value)")
+        df.select(*watched)
+        .unpivot([], list(columns), "key_column", "key_value")
         .groupBy("key_column", "key_value")
         .agg(F.count("*").alias("estimated_rows"))
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("key_column")))

@@ -12,11 +12,8 @@ class Files:
     """The Hadoop file system calls that the library needs, with the session's credentials."""
 
     def __init__(self, spark: SparkSession):
-        jvm = spark._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self._path = jvm.org.apache.hadoop.fs.Path
-        self._codecs = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
-        self._io = jvm.java.io
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
 
     def _locate(self, location: str):
         path = self._path(location)
@@ -48,6 +45,7 @@ class Files:
         system, path = self._locate(target)
         if system.exists(path):
             raise FileExistsError(target)
+        system.mkdirs(path.getParent())
         if not system.rename(self._path(source), path):
             raise OSError(f"Could not rename {source} to {target}")
 
@@ -63,11 +61,3 @@ class Files:
         with closing(system.create(path, False)) as stream:
             stream.write(bytearray(text.encode()))
         self.rename(draft, location)
-
-    def first_line(self, location: str) -> str | None:
-        """Return the first line of a plain or compressed text file that is not blank."""
-        system, path = self._locate(location)
-        codec = self._codecs.getCodec(path)
-        stream = codec.createInputStream(system.open(path)) if codec else system.open(path)
-        with closing(self._io.BufferedReader(self._io.InputStreamReader(stream, "UTF-8"))) as reader:
-            return next((line for line in iter(reader.readLine, None) if line.strip()), None)

@@ -25,6 +25,12 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
+def is_among(column: str, numbers: Iterable[int]) -> Column:
+    """Whether a 64-bit column holds one of ``numbers``. Unlike ``isin``, this needs no call to the JVM per number."""
+    listed = ", ".join(f"{number:d}L" for number in sorted(numbers))
+    return F.expr(f"{quoted(column)} IN ({listed})") if listed else F.lit(False)
+
+
 def composite_key(prefix: str, *parts: Column | str) -> Column:
     """Join a prefix and the parts with dashes. Null parts are skipped, so the key is never null."""
     return F.concat_ws("-", F.lit(prefix), *parts)

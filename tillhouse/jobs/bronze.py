@@ -17,7 +17,7 @@ from tillhouse.operators.unions import labelled
 from tillhouse.plans.tables import audit_table
 from tillhouse.session import in_parallel, literal_rows
 from tillhouse.sinks.warehouse import ROWS, Warehouse
-from tillhouse.sources import csv_files, documents, topics
+from tillhouse.sources import csv_files, csv_types, documents, topics
 from tillhouse.sources.csv_files import CsvFile
 from tillhouse.sources.lineage import SOURCE_FILE, SOURCE_SYSTEM, SOURCE_TOPIC, with_lineage
 from tillhouse.sources.secrets import Secrets
@@ -56,11 +56,16 @@ class BronzeJob:
     # Files
 
     def load_files(self, feed: FileFeed) -> int:
-        """Append each CSV file that the feed's folder has gained, exactly once, and count the rows."""
+        """Append each CSV file that the feed's folder has gained, exactly once, and count the rows.
+
+        The stream carries only file names, at most ``files_per_batch`` at a time, so that each batch
+        can be read under the headers that its files really have.
+        """
         with self.log.task(FILES_JOB, feed.table) as tally:
 
             def load_batch(listing: DataFrame, batch_id: int) -> None:
-                if files := csv_files.read_headers(listing, self.warehouse.files):
+                paths = [file.path for file in listing.collect()]
+                if files := csv_files.inspect_files(self._spark, paths):
                     tally.processed += self._append_files(feed, files, f"batch-{batch_id}")
 
             arrivals = csv_files.watch_files(self._spark, feed.path, feed.files_per_batch)
@@ -72,8 +77,8 @@ class BronzeJob:
         remembered = self.remembered_schema(feed)
         self._check_headers(feed, files, remembered.names or list(files[0].header), load)
         cells = csv_files.read_cells(self._spark, files)
-        schema = StructType([*remembered, *csv_files.infer_schema(cells.drop(*remembered.names), feed.types)])
-        rows = with_lineage(csv_files.apply_schema(cells, schema), SOURCE_FILE, F.col(SOURCE_FILE))
+        schema = StructType([*remembered, *csv_types.infer_schema(cells.drop(*remembered.names), feed.types)])
+        rows = with_lineage(csv_types.apply_schema(cells, schema), SOURCE_FILE, F.col(SOURCE_FILE))
         return self.warehouse.append(feed.bronze_table, rows, load)
 
     def _check_headers(self, feed: FileFeed, files: Sequence[CsvFile], expected: list[str], load: str) -> None:
@@ -103,20 +108,20 @@ class BronzeJob:
         """
         feeds = {feed.name: feed for feed in (*self.config.files.values(), *self.config.external.values())}
         landed = in_parallel(self._spark, [partial(self._landed_cells, feed) for feed in feeds.values()])
-        profiles = {name: csv_files.profile_columns(cells) for name, cells in zip(feeds, landed, strict=True)}
+        profiles = {name: csv_types.profile_columns(cells) for name, cells in zip(feeds, landed, strict=True)}
         stored = self.warehouse.store(COLUMN_PROFILES, labelled("entity", profiles))
         columns = sorted(stored.collect(), key=lambda column: column.ordinal)
 
         def remember(feed: FileFeed) -> None:
             types = {column.column_name: column.inferred_type for column in columns if column.entity == feed.name}
             if not self.remembered_schema(feed):
-                self.warehouse.declare(feed.bronze_table, csv_files.schema_of(types, feed.types))
+                self.warehouse.declare(feed.bronze_table, csv_types.schema_of(types, feed.types))
 
         in_parallel(self._spark, [partial(remember, feed) for feed in feeds.values()])
         return stored
 
     def _landed_cells(self, feed: FileFeed) -> DataFrame:
-        files = csv_files.read_headers(csv_files.list_files(self._spark, feed.path), self.warehouse.files)
+        files = csv_files.inspect_files(self._spark, [feed.path])
         if not files:
             raise FileNotFoundError(f"There is no CSV file below {feed.path}.")
         return csv_files.read_cells(self._spark, files)
@@ -127,7 +132,7 @@ class BronzeJob:
         Reading it fails, rather than shifting values, if a file's header stops matching.
         """
         with self.log.task(FILES_JOB, feed.table):
-            schema = self.remembered_schema(feed) or csv_files.infer_schema(self._landed_cells(feed), feed.types)
+            schema = self.remembered_schema(feed) or csv_types.infer_schema(self._landed_cells(feed), feed.types)
             options = {**csv_files.DIALECT, "enforceSchema": "false"}
             self.warehouse.link(feed.bronze_table, schema, feed.path, "csv", options)
         return self.warehouse.sql_name(feed.bronze_table)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tillhouse.functions.columns import quoted
 
+SIGN = "sign"
+
 
 def top_per_key(df: DataFrame, keys: Sequence[str], highest: Sequence[str], limit: int, rank: str) -> DataFrame:
     """Keep the first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
@@ -18,16 +20,35 @@ def top_per_key(df: DataFrame, keys: Sequence[str], highest: Sequence[str], limi
     result never depends on the order of the input. Null is a key like any other. Spark applies a limit
     on ``row_number`` before the shuffle too, so a hot key sends at most ``limit`` rows per map task.
     """
-    order = [F.desc_nulls_last(name) for name in highest]
-    for field in df.schema:
-        if field.name not in (*keys, *highest):
-            # Nested values may hold maps, which have no order of their own.
-            sortable = F.col if isinstance(field.dataType, AtomicType) else F.to_json
-            order.append(sortable(quoted(field.name)).asc_nulls_last())
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*(order or keys)))
+    position = F.row_number().over(_ranking(df, keys, highest))
     return df.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
 def keep_one(df: DataFrame, keys: Sequence[str], highest: Sequence[str] = ()) -> DataFrame:
     """Keep one whole row per key: the first in the order of :func:`top_per_key`."""
     return top_per_key(df, keys, highest, 1, "_rank").drop("_rank")
+
+
+def survivor_changes(known: DataFrame, arrivals: DataFrame, key: str, highest: Sequence[str] = ()) -> DataFrame:
+    """Say how ``arrivals`` change what :func:`keep_one` keeps of the ``known`` rows. The key is never null.
+
+    An arrival that becomes its key's survivor gets ``sign`` 1, and the row that it displaces -1. One that
+    loses or only repeats the survivor gives nothing. Adding up the signs keeps any total of survivors current.
+    """
+    challengers = keep_one(arrivals, [key], highest).withColumn(SIGN, F.lit(1))
+    holders = known.join(arrivals.select(key).distinct(), key, "left_semi").withColumn(SIGN, F.lit(-1))
+    contest = challengers.unionByName(holders)
+    # The sign is the last column, so a known row wins a tie.
+    ranking = _ranking(contest, [key], highest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = contest.withColumns({"_rank": F.row_number().over(ranking), "_winner": F.first(SIGN).over(ranking)})
+    return ranked.where("_winner = 1 AND _rank IN (1, 2)").drop("_rank", "_winner")
+
+
+def _ranking(df: DataFrame, keys: Sequence[str], highest: Sequence[str]) -> WindowSpec:
+    order = [F.desc_nulls_last(name) for name in highest]
+    for field in df.schema:
+        if field.name not in (*keys, *highest):
+            # Nested values may hold maps, which have no order of their own.
+            sortable = F.col if isinstance(field.dataType, AtomicType) else F.to_json
+            order.append(sortable(quoted(field.name)).asc_nulls_last())
+    return Window.partitionBy(*keys).orderBy(*(order or keys))

@@ -27,6 +27,12 @@ def input_bytes(df: DataFrame) -> int:
     return min(sum(sizes), UNKNOWN_BYTES)
 
 
+def shuffle_tasks(df: DataFrame) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is more."""
+    spark = df.sparkSession
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
     """Hint a broadcast only if the dimension's files are within the session's broadcast threshold.
 
@@ -55,7 +61,9 @@ def cluster(df: DataFrame, columns: Sequence[str], unique_key: Sequence[str] = (
     order = [*columns, *(name for name in unique_key if name not in columns)]
     size = input_bytes(df)
     if size == UNKNOWN_BYTES:
-        files = df.sparkSession.sparkContext.defaultParallelism
+        files = shuffle_tasks(df)
     else:
-        files = math.ceil(size / FILE_BYTES)
+        # Files are smaller than ideal only as far as that keeps all cores busy.
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        files = max(math.ceil(size / FILE_BYTES), min(cores, size // SMALLEST_SPLIT_BYTES))
     return df.repartitionByRange(max(files, MIN_CLUSTERED_FILES), *order).sortWithinPartitions(*columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.dedup import top_per_key
+from tillhouse.operators.layout import shuffle_tasks
 from tillhouse.session import in_parallel, materialize
 
 TILE_ITEMS = 64
@@ -86,8 +87,11 @@ def _pairs_by_tile(contents: DataFrame, tile_items: int) -> DataFrame:
     )
     first = tiled.toDF("basket", "tile_a", "tile_b", "items_a")
     second = tiled.toDF("basket", "tile_b", "tile_a", "items_b")
+    # Tiles are small next to the pairs they turn into, so Spark must not merge their tasks by size.
+    tasks, meeting = shuffle_tasks(contents), ["basket", "tile_a", "tile_b"]
     return (
-        first.join(second, ["basket", "tile_a", "tile_b"])
+        first.repartition(tasks, *meeting)
+        .join(second.repartition(tasks, *meeting).hint("merge"), meeting)
         .selectExpr("explode(items_a) AS item_a", "items_b")
         .selectExpr("item_a", "explode(items_b) AS item_b")
         .where("item_a < item_b")

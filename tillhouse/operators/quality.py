@@ -22,15 +22,19 @@ def passes(rules: Rules) -> Column:
     return all_of(F.expr(text) for text in rules.values()).eqNullSafe(True)
 
 
+def drop_counts(rules: Rules) -> list[Column]:
+    """Aggregates that count ``dropped_rows`` in all, and ``dropped_by_<rule>`` for each rule."""
+    by_rule = [F.count_if(~passes({name: text})).alias(f"dropped_by_{name}") for name, text in rules.items()]
+    return [F.count_if(~passes(rules)).alias(DROPPED_ROWS), *by_rule]
+
+
 def keep_valid(df: DataFrame, rules: Rules, drops: Observation | None = None) -> DataFrame:
     """Keep the rows that pass every rule.
 
-    ``drops`` receives ``dropped_rows`` and a ``dropped_by_<rule>`` count per rule from the first action
-    on the result, so counting needs no second pass.
+    ``drops`` receives the :func:`drop_counts` from the first action on the result, so counting needs no second pass.
     """
     if drops is not None:
-        by_rule = [F.count_if(~passes({name: text})).alias(f"dropped_by_{name}") for name, text in rules.items()]
-        df = df.observe(drops, F.count_if(~passes(rules)).alias(DROPPED_ROWS), *by_rule)
+        df = df.observe(drops, *drop_counts(rules))
     return df.where(all_of(F.expr(text) for text in rules.values()))
 
 
@@ -43,15 +47,20 @@ def failure_reasons(rules: Rules, *, unknown_fails: bool = True) -> Column:
     return F.nullif(F.concat_ws("; ", *reasons), F.lit(""))
 
 
+def mark_failures(df: DataFrame, rules: Rules, *, unknown_fails: bool = True, at: datetime | None = None) -> DataFrame:
+    """Give the rows that fail a rule their reasons and the time of the run. Both are null in all other rows."""
+    stamp = F.lit(at) if at else F.current_timestamp()
+    with_reasons = df.withColumn(REASONS, failure_reasons(rules, unknown_fails=unknown_fails))
+    return with_reasons.withColumn(QUARANTINED_AT, F.when(F.isnotnull(REASONS), stamp))
+
+
 def quarantine(df: DataFrame, rules: Rules, *, unknown_fails: bool = True, at: datetime | None = None) -> DataFrame:
     """Keep the rows that fail a rule, whole, with their reasons and the time of the run.
 
     With ``unknown_fails`` this is the exact complement of :func:`keep_valid`. Without it, a row whose
     rules are only true or unknown is in neither.
     """
-    stamp = F.lit(at) if at else F.current_timestamp()
-    marked = df.withColumns({REASONS: failure_reasons(rules, unknown_fails=unknown_fails), QUARANTINED_AT: stamp})
-    return marked.where(F.isnotnull(REASONS))
+    return mark_failures(df, rules, unknown_fails=unknown_fails, at=at).where(F.isnotnull(REASONS))
 
 
 def rule_outcomes(df: DataFrame, rules: Rules) -> DataFrame:

@@ -58,11 +58,7 @@ def linked_accounts(snapshots: DataFrame, taken_at: str) -> DataFrame:
     Everyone at an address is linked to its smallest id only, so a crowded address costs one link per customer.
     """
     known = snapshots.where("customer_id IS NOT NULL")
-    folded = [
-        F.nullif(F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase), F.lit("")).alias(name)
-        for name in ADDRESS
-    ]
-    residents = known.select("customer_id", taken_at, *folded).dropna()
+    residents = known.select("customer_id", taken_at, *(_folded(name).alias(name) for name in ADDRESS)).dropna()
     home = [taken_at, *ADDRESS]
     shared = (
         residents.groupBy(*home)
@@ -77,3 +73,11 @@ def linked_accounts(snapshots: DataFrame, taken_at: str) -> DataFrame:
     return customers.join(members, F.col("customer_id") == F.col("node"), "left").selectExpr(
         "customer_id", "nvl(component, customer_id) AS group_id", "nvl(size, 1) AS group_size"
     )
+
+
+def _folded(column: str) -> Column:
+    """Text without outer spaces and with only its ASCII letters in lower case; null if nothing is left."""
+    text = F.trim(column)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(text != "", F.when(is_ascii, F.lower(text)).otherwise(letter_by_letter))

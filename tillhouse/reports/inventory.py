@@ -10,6 +10,7 @@ from tillhouse.operators.dedup import keep_one
 from tillhouse.operators.joins import attach
 from tillhouse.operators.running import with_running
 from tillhouse.plans.tables import SHELF
+from tillhouse.session import materialize
 
 COVER_DAYS = 28
 
@@ -22,7 +23,7 @@ def complete_readings(inventory: DataFrame) -> DataFrame:
 def shelves_to_reorder(inventory: DataFrame, sales: DataFrame) -> DataFrame:
     """The shelves whose latest reading asks for a reorder, and how long their stock lasts at recent sales."""
     dated = inventory.dropna(subset=["store_id", "inventory_date"]).drop("store_country")
-    alerts = keep_one(dated, SHELF, highest=["inventory_date"]).where("reorder_flag = 1")
+    alerts = materialize(keep_one(dated, SHELF, highest=["inventory_date"]).where("reorder_flag = 1"))
     age = seconds_between("transaction_date", "inventory_date")
     sold = (
         attach(sales, alerts.select(*SHELF, "inventory_date"), SHELF)

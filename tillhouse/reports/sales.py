@@ -18,17 +18,24 @@ from tillhouse.plans.gold import TERRITORY, current_dimension
 
 def revenue_by_territory(sales: DataFrame) -> DataFrame:
     """Sales per country and region, per country, and in all. ``total_level`` tells a subtotal from a null group."""
+    sums = [F.sum(name).alias(name) for name in ("total_revenue", "total_profit")]
+    # The rollup repeats each row per level, so sales are first reduced to what the distinct count needs.
+    per_customer = sales.groupBy(*TERRITORY, "customer_id").agg(
+        F.count("*").alias("sales_rows"), F.sum("quantity").alias("units"), *sums
+    )
     # A rollup of nothing has no rows; this row, which is no sale, keeps the grand total.
-    no_sale = sales.sparkSession.range(1).select(F.lit(False).alias("is_sale"))
-    rows = sales.withColumn("is_sale", F.lit(True)).unionByName(no_sale, allowMissingColumns=True)
+    no_sale = sales.sparkSession.range(0, 1, 1, 1).select(F.lit(0).alias("sales_rows"))
     level = F.when(F.grouping("store_country") == 1, "all").when(F.grouping("data_region") == 1, "country")
-    totals = rows.rollup(*TERRITORY).agg(
-        level.otherwise("region").alias("total_level"),
-        F.count_if("is_sale").alias("sales_rows"),
-        total("quantity").alias("units"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("total_revenue").alias("total_revenue"),
-        F.sum("total_profit").alias("total_profit"),
+    totals = (
+        per_customer.unionByName(no_sale, allowMissingColumns=True)
+        .rollup(*TERRITORY)
+        .agg(
+            level.otherwise("region").alias("total_level"),
+            total("sales_rows").alias("sales_rows"),
+            total("units").alias("units"),
+            F.count_distinct("customer_id").alias("customers"),
+            *sums,
+        )
     )
     return totals.where("sales_rows > 0 OR total_level = 'all'").select(
         "total_level", *TERRITORY, "sales_rows", "units", "customers", "total_revenue", "total_profit"

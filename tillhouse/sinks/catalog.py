@@ -28,8 +28,7 @@ def register_external(
     ``slices`` maps slice numbers to their folders, each of which becomes a partition.
     """
     if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; redefining it would delete its data.")
+        _require_external(spark, name)
         spark.sql(f"DROP TABLE {name}")
     clauses = [f"LOCATION {sql_text(location)}", f"COMMENT {sql_text(comment)}"]
     if options:
@@ -44,5 +43,16 @@ def register_external(
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
 
 
+def relocate(spark: SparkSession, name: str, location: str) -> None:
+    """Point an external table at other files in one step, so that no query finds it missing."""
+    _require_external(spark, name)
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
+
+
+def _require_external(spark: SparkSession, name: str) -> None:
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; redefining it would lose its data.")
+
+
 def _assignments(values: Mapping[str, str]) -> str:
     return ", ".join(f"{sql_text(key)} = {sql_text(value)}" for key, value in values.items())

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 AREAS = ("bronze", "silver", "gold", "audit")
 SLICE = "slice_no"
+WHOLE = "all"
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Version:
     """One committed state of a table.
 
     ``folders`` maps each slice to its Parquet folder below the table's own; a table that is not sliced has
-    one entry and ``slice_count`` 0. ``notes`` holds what the writing job wants to remember, such as counts.
+    the one entry ``WHOLE`` and ``slice_count`` 0. ``notes`` holds what the writing job wants to remember.
     """
 
     number: int
@@ -51,6 +52,14 @@ class Version:
     properties: Mapping[str, str]
     notes: Mapping[str, Any]
 
+    def only_moved_from(self, other: Version) -> bool:
+        """Whether both versions are one folder each, under the same columns and description."""
+        return (
+            self.folders.keys() == other.folders.keys() == {WHOLE}
+            and self.schema == other.schema
+            and (self.comment, self.properties) == (other.comment, other.properties)
+        )
+
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, indent=1)
 

@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Collection, Mapping
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -28,19 +28,14 @@ from tillhouse.files import Files
 from tillhouse.functions.columns import sql_text
 from tillhouse.operators.layout import cluster
 from tillhouse.session import literal_rows, scratch_folder
-from tillhouse.sinks.catalog import register_external
-from tillhouse.sinks.table import AREAS, SLICE, Table, Version
+from tillhouse.sinks.catalog import register_external, relocate
+from tillhouse.sinks.table import AREAS, WHOLE, Table, Version
 
 ROWS = "rows"
 _LINK = "link"
 _NESTED = {"recursiveFileLookup": "true"}
 
 
-def slice_number(table: Table, slice_count: int) -> Column:
-    """The slice of ``table`` that a row belongs to."""
-    return F.pmod(F.xxhash64(F.expr(table.slice_by)), slice_count).cast("int")
-
-
 class Warehouse:
     """The stored tables of one deployment. SQL finds them as ``<catalog>_<area>.<table>``."""
 
@@ -90,6 +85,9 @@ class Warehouse:
         names = [_version_file(number)] if number else self.files.names(self.path(table, "versions"))
         return Version.from_json(self.files.read_text(self.path(table, "versions", names[-1]))) if names else None
 
+    def exists(self, table: Table) -> bool:
+        return bool(self.files.names(self.path(table, "versions")))
+
     def current(self, table: Table) -> Version:
         """Describe the current version of a table that must exist."""
         version = self.version(table)
@@ -132,44 +130,22 @@ class Warehouse:
         """Replace a table's rows and schema. The version's notes also get its row count and ``metrics``."""
         if table.cluster_by:
             df = cluster(df, table.cluster_by, table.key)
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = new_folder()
         rows = _write_counted(df, self.path(table, folder))
         notes = {**(notes or {}), **(metrics.get if metrics else {}), ROWS: rows}
-        return self._commit(table, df.schema, {"": folder}, notes)
+        return self.commit(table, df.schema, {WHOLE: folder}, notes)
 
     def store(self, table: Table, df: DataFrame) -> DataFrame:
         """Publish a table and read it back."""
         return self.read(table, self.publish(table, df).number)
 
-    def replace_slices(
-        self, table: Table, df: DataFrame, replaced: Collection[str], slice_count: int, notes: Mapping[str, Any]
-    ) -> Version:
-        """Put the rows of ``df`` in place of the ``replaced`` slices. The files of all other slices are kept."""
-        folder = f"data/{uuid.uuid4().hex}"
-        sliced = df.withColumn(SLICE, slice_number(table, slice_count)).hint("rebalance", SLICE)
-        sliced.write.partitionBy(SLICE).parquet(self.path(table, folder))
-        previous = self.version(table)
-        folders = {part: path for part, path in previous.folders.items() if part not in replaced} if previous else {}
-        for name in self.files.names(self.path(table, folder)):
-            folders[name.removeprefix(f"{SLICE}=")] = f"{folder}/{name}"
-        return self._commit(table, df.schema, folders, notes, slice_count)
-
-    def rewritten_rows(self, table: Table) -> tuple[DataFrame, DataFrame]:
-        """The rows of the slices that the current version replaced, and the rows that took their place."""
-        after = self.current(table)
-        if after.number == 1:
-            return self.read(table, slices=()), self.read(table)
-        before = self.version(table, after.number - 1)
-        changed = {part for part, _ in before.folders.items() ^ after.folders.items()}
-        return self.read(table, before.number, changed), self.read(table, after.number, changed)
-
     def link(
         self, table: Table, schema: StructType, location: str, file_format: str, options: Mapping[str, str]
     ) -> Version:
         """Make a table of files that belong to someone else and stay where they are."""
         location = self.files.qualified(location)
         link = {"location": location, "file_format": file_format, "options": {**_NESTED, **options}}
-        return self._commit(table, schema, {}, {_LINK: link})
+        return self.commit(table, schema, {}, {_LINK: link})
 
     # Appending
 
@@ -185,7 +161,7 @@ class Warehouse:
             if version and len(known) == len(version.schema):
                 return version
             self.files.make_folder(self.path(table, "data"))
-            return self._commit(table, StructType(list(known.values())), {"": "data"}, {})
+            return self.commit(table, StructType(list(known.values())), {WHOLE: "data"}, {})
 
     def has_load(self, table: Table, load: str) -> bool:
         return self.files.exists(self.path(table, "data", load))
@@ -215,14 +191,20 @@ class Warehouse:
         if self.spark.catalog.tableExists(self.sql_name(table)):
             self.spark.catalog.refreshTable(self.sql_name(table))
 
-    def _commit(
+    # Versions
+
+    def commit(
         self, table: Table, schema: StructType, folders: dict[str, str], notes: Mapping[str, Any], slice_count: int = 0
     ) -> Version:
+        """Make finished ``folders`` the table's next version, and point its SQL name at them."""
         previous = self.version(table)
         number = previous.number + 1 if previous else 1
         version = Version(number, schema.toNullable(), folders, slice_count, table.comment, table.properties, notes)
         self.files.write_text(self.path(table, "versions", _version_file(number)), version.to_json())
-        self._register(table, version)
+        if previous and version.only_moved_from(previous) and self.spark.catalog.tableExists(self.sql_name(table)):
+            relocate(self.spark, self.sql_name(table), self.path(table, folders[WHOLE]))
+        else:
+            self._register(table, version)
         return version
 
     def _register(self, table: Table, version: Version) -> None:
@@ -232,11 +214,16 @@ class Warehouse:
         elif version.slice_count:
             layout = {"location": self.path(table, "data"), "slices": paths}
         else:
-            layout = {"location": paths[""], "options": _NESTED}
+            layout = {"location": paths[WHOLE], "options": _NESTED}
         described = {"comment": version.comment, "properties": version.properties}
         register_external(self.spark, self.sql_name(table), version.schema, **layout, **described)
 
 
+def new_folder() -> str:
+    """Name an unused data folder, relative to a table's own."""
+    return f"data/{uuid.uuid4().hex}"
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -1,4 +1,4 @@
-"""Headered CSV files, bound to columns by name and typed without losing a cell.
+"""Headered CSV files, bound to columns by name and read as text cells.
 
 Spark binds CSV cells by position, so a file with a reordered header would shift its values into the
 wrong columns. Here files are grouped by their header line, and each group is scanned under its own names.
@@ -8,57 +8,61 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tillhouse.files import Files
-from tillhouse.functions.columns import quoted
-from tillhouse.functions.parsing import DAY, INTEGER
-from tillhouse.operators.conform import conform
-from tillhouse.operators.layout import FILE_BYTES
 from tillhouse.operators.unions import unite
-from tillhouse.session import in_parallel
 from tillhouse.sources.lineage import INGESTED_AT, SOURCE_FILE
 
 RESCUED = "_rescued"
+RAGGED_LINE = "_ragged_line"
 DIALECT = {"header": "true", "escape": '"', "multiLine": "true"}
 
-_RAGGED_LINE = "_ragged_line"
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_DECIMAL = rf"{INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
-
-# The types that can be inferred, narrowest first, each with the bit that marks a cell as fitting it.
-_TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
 
 
 @dataclass(frozen=True)
 class CsvFile:
+    """A file with its column names. It is ``splittable`` among tasks unless a quoted cell holds a line break."""
+
     path: str
-    size: int
     header: tuple[str, ...]
-
-
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``length`` of all files below a folder. No file is opened."""
-    return spark.read.format("binaryFile").load(folder, recursiveFileLookup=True).select("path", "length")
+    splittable: bool
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """Like :func:`list_files`, but as a stream in which every file appears once."""
+    """A stream in which the ``path`` of every file below a folder appears once. No file is opened."""
     reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).select("path", "length")
+    return reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).select("path")
 
 
-def read_headers(listing: DataFrame, files: Files) -> list[CsvFile]:
-    """Read the header line, and only that, of each listed file. Files without one are left out."""
-    entries = sorted(listing.collect())
-    lines = in_parallel(listing.sparkSession, (partial(files.first_line, path) for path, _ in entries))
-    return [CsvFile(path, size, _header(path, line)) for (path, size), line in zip(entries, lines, strict=True) if line]
+def inspect_files(spark: SparkSession, locations: Sequence[str]) -> list[CsvFile]:
+    """Find the header of every file at or below ``locations``, and whether it can be split. Blank files are left out.
+
+    The executors scan the raw lines, which is several times faster than parsing them, and return one row
+    per file. A cell can only span lines if some line has an odd number of quotes.
+    """
+    if not locations:
+        return []
+    lines = spark.read.text([_literal_pattern(location) for location in locations], recursiveFileLookup=True)
+    per_file = (
+        lines.selectExpr(
+            "value",
+            "_metadata.file_path",
+            "if(_metadata.file_block_start = 0 AND trim(value) != '', monotonically_increasing_id(), null) AS position",
+            """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS open""",
+        )
+        .groupBy("file_path")
+        # With a set among the aggregates, Spark groups in a hash table instead of sorting all the lines.
+        .agg(F.min_by("value", "position").alias("first_line"), F.collect_set("open").alias("open"))
+        .where("first_line IS NOT NULL")
+        .select(_decoded("file_path"), "first_line", ~F.array_contains("open", True))
+    )
+    return [CsvFile(path, _header(path, line), splittable) for path, line, splittable in sorted(per_file.collect())]
 
 
 def _header(path: str, line: str) -> tuple[str, ...]:
@@ -70,38 +74,24 @@ def _header(path: str, line: str) -> tuple[str, ...]:
     return names
 
 
-def read_cells(spark: SparkSession, files: Sequence[CsvFile], split_bytes: int = FILE_BYTES) -> DataFrame:
-    """Read one or more files as text cells under their own headers, with ``_source_file``.
-
-    A quoted cell may hold a line break, and a reader that allows for this cannot split a file. So files
-    above ``split_bytes`` are first searched for such cells, and read by many tasks if they have none.
-    """
-    splittable = _without_line_breaks_in_cells(spark, [file.path for file in files if file.size > split_bytes])
+def read_cells(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Read one or more files as text cells under their own headers, with ``_source_file``."""
     groups = defaultdict(list)
     for file in files:
-        groups[file.header, file.path in splittable].append(_literal_pattern(file.path))
+        groups[file.header, file.splittable].append(_literal_pattern(file.path))
     scans = [
         spark.read.options(**DIALECT)
-        .schema(StructType([StructField(name, StringType()) for name in (*header, _RAGGED_LINE)]))
-        .csv(paths, multiLine=not split, columnNameOfCorruptRecord=_RAGGED_LINE)
-        .withColumn(SOURCE_FILE, _file_path())
-        for (header, split), paths in groups.items()
+        .schema(StructType([StructField(name, StringType()) for name in (*header, RAGGED_LINE)]))
+        .csv(paths, multiLine=not splittable, columnNameOfCorruptRecord=RAGGED_LINE)
+        .withColumn(SOURCE_FILE, _decoded("_metadata.file_path"))
+        for (header, splittable), paths in groups.items()
     ]
     return unite(scans)
 
 
-def _without_line_breaks_in_cells(spark: SparkSession, paths: Sequence[str]) -> set[str]:
-    """A cell can only span lines if some line has an odd number of quotes."""
-    if not paths:
-        return set()
-    lines = spark.read.text([_literal_pattern(path) for path in paths])
-    unbalanced = lines.where("""contains(value, '"') AND regexp_count(value, '"') % 2 = 1""")
-    return set(paths) - {path for (path,) in unbalanced.select(_file_path()).distinct().collect()}
-
-
-def _file_path() -> Column:
-    """The path of a row's file as listings spell it. Spark's own column is percent-encoded."""
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+def _decoded(file_path: str) -> Column:
+    """Spell a path as listings do. The one in Spark's file metadata is percent-encoded."""
+    return F.expr(f"if(contains({file_path}, '%'), url_decode(replace({file_path}, '+', '%2B')), {file_path})")
 
 
 def _literal_pattern(path: str) -> str:
@@ -110,71 +100,7 @@ def _literal_pattern(path: str) -> str:
 
 def cell_columns(names: Iterable[str]) -> list[str]:
     """The columns that came from a header, as opposed to those that loading adds."""
-    return [name for name in names if name not in (_RAGGED_LINE, RESCUED, INGESTED_AT, SOURCE_FILE)]
-
-
-def profile_columns(cells: DataFrame) -> DataFrame:
-    """Give each column's ``ordinal``, ``empty_cells`` and the narrowest ``inferred_type`` that fits all its cells.
-
-    Every cell is looked at, in one pass. A column without values is text.
-    """
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.bit_and(_fitting_types(F.col(quoted(name)))).alias("fits"),
-            F.count_if(F.isnull(quoted(name))).alias("empty_cells"),
-        )
-        for ordinal, name in enumerate(cell_columns(cells.columns), start=1)
-    ]
-    narrowest = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
-    return (
-        cells.agg(F.array(*profiles).alias("profiles"))
-        .select(F.inline("profiles"))
-        .select("column_name", "ordinal", F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"), "empty_cells")
-    )
-
-
-def _fitting_types(cell: Column) -> Column:
-    def is_a(type_name: str, pattern: str) -> Column:
-        return cell.rlike(rf"\A{pattern}\z") & cell.try_cast(type_name).isNotNull()
-
-    return (
-        F.when(is_a("bigint", INTEGER), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(is_a("date", DAY), _TYPE_BITS["date"])
-        .when(is_a("double", _DECIMAL), _TYPE_BITS["double"])
-        .when(cell.isNotNull(), 0)
-    )
-
-
-def schema_of(inferred_types: Mapping[str, str], declared: str = "") -> StructType:
-    """Build a schema from inferred types, letting the ``declared`` columns keep the type they were given."""
-    fixed = {field.name: field for field in StructType.fromDDL(declared)} if declared else {}
-    inferred = (StructField(name, DataType.fromDDL(kind)) for name, kind in inferred_types.items())
-    return StructType([fixed.get(field.name, field) for field in inferred])
-
-
-def infer_schema(cells: DataFrame, declared: str = "") -> StructType:
-    """Infer a schema from all cells. Declared columns are not looked at."""
-    types = dict.fromkeys(cell_columns(cells.columns), "string")
-    undeclared = cells.drop(*StructType.fromDDL(declared).names) if declared else cells
-    if cell_columns(undeclared.columns):
-        types |= {row.column_name: row.inferred_type for row in profile_columns(undeclared).collect()}
-    return schema_of(types, declared)
-
-
-def apply_schema(cells: DataFrame, schema: StructType) -> DataFrame:
-    """Type the cells. What would be lost goes to the map ``_rescued``, which is otherwise null.
-
-    That is a cell that does not fit its column's type, or a whole line with too few or too many cells.
-    """
-    typed = [field.name for field in schema if field.dataType != StringType() and field.name in cells.columns]
-    originals = cells.withColumn("_text", F.struct(*map(quoted, typed), _RAGGED_LINE))
-    lost = {name: F.when(F.isnull(quoted(name)), F.col("_text")[name]) for name in typed}
-    lost[_RAGGED_LINE] = F.col(_RAGGED_LINE)
-    entries = F.map_from_arrays(F.lit(list(lost)), F.array(*lost.values()))
-    rescued = F.when(F.coalesce(*lost.values()).isNotNull(), F.map_filter(entries, lambda _, text: text.isNotNull()))
-    return conform(originals, schema, keep_others=True).withColumn(RESCUED, rescued).drop("_text", _RAGGED_LINE)
+    return [name for name in names if name not in (RAGGED_LINE, RESCUED, INGESTED_AT, SOURCE_FILE)]
 
 
 @dataclass(frozen=True)

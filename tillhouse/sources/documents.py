@@ -58,6 +58,7 @@ def read_snapshot(
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise EmptyCollectionError(feed) from error
         raise
-    if documents.isEmpty():
+    # The fields of an export come from its documents, while a connector may know fields without any.
+    if not documents.columns or (store.format != EXPORT_FORMAT and documents.isEmpty()):
         raise EmptyCollectionError(feed)
     return documents.drop("_id")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import Config
+from tillhouse.functions.columns import is_among
 from tillhouse.functions.times import HOUR_SECONDS, period_number, seconds_between
 from tillhouse.plans.tables import SHELF, gold_table
 from tillhouse.sinks.warehouse import Warehouse
@@ -37,7 +38,7 @@ def maintain_orders_after_alerts(
         warehouse.append(SEEN, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), load)
         new = warehouse.read_load(SEEN, load)
         periods = {period + step for (period,) in new.select("period").distinct().collect() for step in (-1, 0, 1)}
-        old = warehouse.read(SEEN).where(f"batch_id < {batch_id} AND period IN ({', '.join(map(str, periods or [0]))})")
+        old = warehouse.read(SEEN).where((F.col("batch_id") < batch_id) & is_among("period", periods))
         warehouse.append(ORDERS_AFTER_ALERT, _pairs(new, old.union(new)).union(_pairs(old, new)), load)
 
     return maintain(warehouse, ORDERS_AFTER_ALERT, orders.union(alerts), pair_batch)

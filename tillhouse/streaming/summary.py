@@ -1,27 +1,34 @@
-"""Keep monthly sales per product current as till lines and price snapshots arrive."""
+"""Keep monthly sales per product current as till lines and price snapshots arrive.
+
+A line can be corrected at any later time, so the surviving lines must be remembered. They go into a
+ledger that is only ever appended to: a batch posts the lines that won, and reverses those they displaced.
+The summary then moves by the sum of that batch's entries.
+"""
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import Config
 from tillhouse.functions import measures
+from tillhouse.functions.columns import is_among
 from tillhouse.functions.times import utc_month
-from tillhouse.operators.dedup import keep_one
-from tillhouse.operators.quality import Rules, keep_valid
+from tillhouse.operators.dedup import SIGN, keep_one, survivor_changes
+from tillhouse.operators.joins import enrich
+from tillhouse.operators.quality import keep_valid
 from tillhouse.plans.silver import PRODUCTS, till_lines
 from tillhouse.plans.tables import gold_table, silver_table
-from tillhouse.session import cached
+from tillhouse.session import in_parallel
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.lineage import INGESTED_AT
 from tillhouse.streaming.orders import DAY_IN_ID
 from tillhouse.streaming.runs import maintain
-from tillhouse.streaming.upsert import is_merged, last_batch, rewrite_touched, upsert
+from tillhouse.streaming.upsert import is_merged, rewrite_touched, upsert
 
-LINES = silver_table("live_till_lines", "The surviving till line per id", key=("transaction_id",), slice_by=DAY_IN_ID)
+LEDGER = silver_table("till_line_ledger", "Till lines as they became, and ceased to be, the survivor of their id")
 PRICES = silver_table("live_products", "The newest document per product", key=("product_id",), slice_by="product_id")
 SUMMARY = gold_table(
     "monthly_product_sales",
@@ -30,16 +37,16 @@ SUMMARY = gold_table(
     key=("product_id", "sale_month"),
     slice_by="product_id",
 )
+DAY_BUCKETS = 4096
 
 
 def maintain_sales_summary(
     warehouse: Warehouse, transactions: DataFrame, product_snapshots: DataFrame, config: Config
 ) -> DataFrame:
     """Merge unseen till lines and product snapshot rows, and return the summary of the products known so far."""
-    lines = till_lines(transactions, config.day_formats).select(F.struct("*").alias("line"))
-    documents = keep_valid(PRODUCTS.conform(product_snapshots), config.rules["products"])
-    arrivals = lines.unionByName(documents.select(F.struct("*").alias("product")), allowMissingColumns=True)
-    maintain(warehouse, SUMMARY, arrivals, partial(_merge_batch, warehouse, config.rules["transactions"]))
+    lines = transactions.select(F.struct("*").alias("line"))
+    arrivals = lines.unionByName(product_snapshots.select(F.struct("*").alias("product")), allowMissingColumns=True)
+    maintain(warehouse, SUMMARY, arrivals, partial(_merge_batch, warehouse, config))
     return sales_summary(warehouse)
 
 
@@ -48,45 +55,55 @@ def sales_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(SUMMARY).where("product_known").drop("product_known")
 
 
-def _merge_batch(warehouse: Warehouse, rules: Rules, batch: DataFrame, batch_id: int) -> None:
-    """Merge lines and prices first, then move the summary by what changed. Each step is skipped on a replay."""
+def _merge_batch(warehouse: Warehouse, config: Config, batch: DataFrame, batch_id: int) -> None:
+    """Store lines and prices first, then move the summary by what changed. A replay skips the steps that are done."""
     if is_merged(warehouse, SUMMARY, batch_id):
         return
-    lines = batch.where("line IS NOT NULL").select("line.*")
-    products = batch.where("product IS NOT NULL").select("product.*")
-    for table, rows, highest in ((LINES, lines, "quantity"), (PRICES, products, INGESTED_AT)):
-        if warehouse.version(table) is None or not rows.isEmpty():
-            upsert(warehouse, table, rows, batch_id, partial(keep_one, keys=table.key, highest=[highest]))
-
-    prices = warehouse.read(PRICES).selectExpr("string(product_id)", "product_retail_price", "true AS product_known")
-    with cached(_sales_moved_by(warehouse, rules, batch_id)) as moved:
-
-        def restated(stored: DataFrame | None) -> DataFrame:
-            totals = moved if stored is None else _add_up(stored.select(*moved.columns).union(moved))
-            return (
-                totals.where("sales_rows > 0")
-                .join(prices, "product_id", "left")
-                .select(*totals.columns, measures.revenue("units").alias("total_revenue"), "product_known")
-            )
-
-        touched = moved.select("product_id").union(products.selectExpr("string(product_id)"))
-        rewrite_touched(warehouse, SUMMARY, touched, batch_id, restated)
-
-
-def _sales_moved_by(warehouse: Warehouse, rules: Rules, batch_id: int) -> DataFrame:
-    """What a batch added to each product and month: the slices of lines that it wrote, less those they replaced."""
-    before, after = warehouse.rewritten_rows(LINES)
-    signed = after.withColumn("sign", F.lit(1)).union(before.withColumn("sign", F.lit(-1)))
-    if last_batch(warehouse, LINES) != batch_id:
-        signed = signed.limit(0)
-    sales = keep_valid(signed.where("product_id IS NOT NULL"), rules).select(
+    lines = till_lines(batch.where("line IS NOT NULL").select("line.*"), config.day_formats)
+    documents = PRODUCTS.conform(batch.where("product IS NOT NULL").select("product.*"))
+    products = keep_valid(documents, config.rules["products"])
+    newest = partial(keep_one, keys=PRICES.key, highest=[INGESTED_AT])
+    entries, _ = in_parallel(
+        warehouse.spark,
+        [
+            partial(_post, warehouse, lines, f"batch-{batch_id}"),
+            partial(upsert, warehouse, PRICES, products, batch_id, newest),
+        ],
+    )
+
+    moved = keep_valid(entries.where("product_id IS NOT NULL"), config.rules["transactions"]).select(
         "product_id",
         utc_month("transaction_date").alias("sale_month"),
-        F.col("sign").alias("sales_rows"),
-        F.expr("sign * bigint(quantity)").alias("units"),
+        F.col(SIGN).alias("sales_rows"),
+        (F.col(SIGN) * F.col("quantity").cast("bigint")).alias("units"),
     )
-    return _add_up(sales).where("sales_rows != 0 OR units != 0")
+    touched = moved.select("product_id").union(products.selectExpr("string(product_id)"))
+    rewrite_touched(warehouse, SUMMARY, touched, batch_id, partial(_restated, moved, warehouse.read(PRICES)))
+
+
+def _post(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFrame:
+    """Append and return the ledger entries of a batch.
+
+    Only lines of the batch's own days can be displaced, and Parquet skips the files that hold none of those days.
+    """
+    if not warehouse.has_load(LEDGER, load):
+        if warehouse.exists(LEDGER):
+            days = [bucket for (bucket,) in lines.select(_day_bucket()).distinct().collect()]
+            known = warehouse.read(LEDGER).where(is_among("day_bucket", days) & (F.col(SIGN) == 1))
+            entries = survivor_changes(known.select(*lines.columns), lines, "transaction_id", ["quantity"])
+        else:
+            entries = keep_one(lines, ["transaction_id"], ["quantity"]).withColumn(SIGN, F.lit(1))
+        warehouse.append(LEDGER, entries.withColumn("day_bucket", _day_bucket()), load)
+    return warehouse.read_load(LEDGER, load)
+
+
+def _day_bucket() -> Column:
+    return F.pmod(F.xxhash64(F.expr(DAY_IN_ID)), DAY_BUCKETS)
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*SUMMARY.key).agg(F.sum("sales_rows").alias("sales_rows"), F.sum("units").alias("units"))
+def _restated(moved: DataFrame, products: DataFrame, stored: DataFrame | None) -> DataFrame:
+    rows = moved if stored is None else stored.select(*moved.columns).union(moved)
+    totals = rows.groupBy(*SUMMARY.key).agg(F.sum("sales_rows").alias("sales_rows"), F.sum("units").alias("units"))
+    prices = products.selectExpr("string(product_id)", "product_retail_price", "true AS product_known")
+    priced = enrich(totals.where("sales_rows > 0"), prices, "product_id", "product_retail_price", "product_known")
+    return priced.select(*totals.columns, measures.revenue("units").alias("total_revenue"), "product_known")

@@ -2,24 +2,30 @@
 
 No feed here bounds how late a row may come, so a watermark could never evict anything from Spark's
 state store. The state therefore lives in the table itself, where it is columnar and read only in part.
+
+A slice is a partition folder that holds the rows whose ``Table.slice_by`` hashes to its number. A table
+starts as one folder, and is cut into slices once it has outgrown ``SLICE_BYTES``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import nullcontext
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.operators.layout import MIB, input_bytes
 from tillhouse.session import cached
-from tillhouse.sinks.table import Table, Version
-from tillhouse.sinks.warehouse import Warehouse, slice_number
+from tillhouse.sinks.table import SLICE, Table, Version
+from tillhouse.sinks.warehouse import Warehouse, new_folder
 
 LAST_BATCH = "last_batch"
-MIN_SLICES = 8
-SLICE_BYTES = 1024 * MIB
-MAX_SLICES = 8192
+SLICE_BYTES = 256 * MIB
+MIN_SLICES = 1
+MAX_SLICES = 16_384
+GROWTH_FACTOR = 4
 
 
 def last_batch(warehouse: Warehouse, table: Table) -> int | None:
@@ -28,53 +34,72 @@ def last_batch(warehouse: Warehouse, table: Table) -> int | None:
     return version.notes.get(LAST_BATCH) if version else None
 
 
-def is_merged(warehouse: Warehouse, table: Table, batch_id: int | None) -> bool:
+def is_merged(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
     last = last_batch(warehouse, table)
-    return batch_id is not None and last is not None and batch_id <= last
+    return last is not None and batch_id <= last
+
+
+def upsert(
+    warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Merge rows into a table. ``combine`` reduces stored and new rows alike to one per key."""
+
+    def merged(stored: DataFrame | None) -> DataFrame:
+        return combine(rows if stored is None else stored.unionByName(rows, allowMissingColumns=True))
+
+    # A sliced table needs the rows twice: to find their slices, and to merge them.
+    version = warehouse.version(table)
+    with cached(rows) if version and version.slice_count else nullcontext():
+        rewrite_touched(warehouse, table, rows, batch_id, merged)
 
 
 def rewrite_touched(
     warehouse: Warehouse,
     table: Table,
     keys: DataFrame,
-    batch_id: int | None,
+    batch_id: int,
     rewrite: Callable[[DataFrame | None], DataFrame],
     notes: Mapping[str, Any] | None = None,
 ) -> None:
     """Replace the slices that ``keys`` fall into by ``rewrite`` of their rows, or of ``None`` for a new table.
 
-    A batch that is already merged is skipped. As the table grows it is cut into four times as many
-    slices, which rewrites all of it, but ever more rarely.
+    The files of all other slices are kept. A batch that is already merged is skipped.
     """
     if is_merged(warehouse, table, batch_id):
         return
     notes = {**(notes or {}), LAST_BATCH: batch_id}
     version = warehouse.version(table)
-    if version is None:
-        warehouse.replace_slices(table, rewrite(None), [], MIN_SLICES, notes)
+    stored = warehouse.read(table) if version else None
+    slice_count = _slice_count(version, input_bytes(stored) if version else 0)
+    if slice_count == 1:
+        warehouse.publish(table, rewrite(stored), notes)
         return
-    slice_count = _slice_count(warehouse, table, version)
-    if slice_count == version.slice_count:
-        touched = {str(number) for (number,) in keys.select(slice_number(table, slice_count)).distinct().collect()}
-    else:
-        touched = set(version.folders)
-    warehouse.replace_slices(table, rewrite(warehouse.read(table, slices=touched)), touched, slice_count, notes)
-
-
-def _slice_count(warehouse: Warehouse, table: Table, version: Version) -> int:
-    count = max(version.slice_count, MIN_SLICES)
-    size = input_bytes(warehouse.read(table))
-    while size > count * SLICE_BYTES and count < MAX_SLICES:
-        count *= 4
+
+    # When the number of slices changes, every row moves. That happens ever more rarely.
+    kept = {}
+    if version and version.slice_count == slice_count:
+        touched = {str(number) for (number,) in keys.select(_slice_number(table, slice_count)).distinct().collect()}
+        kept = {part: folder for part, folder in version.folders.items() if part not in touched}
+        stored = warehouse.read(table, slices=touched)
+    rows = rewrite(stored)
+    warehouse.commit(table, rows.schema, kept | _write_slices(warehouse, table, rows, slice_count), notes, slice_count)
+
+
+def _slice_count(version: Version | None, stored_bytes: int) -> int:
+    count = max(version.slice_count if version else 0, MIN_SLICES)
+    while stored_bytes > count * SLICE_BYTES and count < MAX_SLICES:
+        count *= GROWTH_FACTOR
     return count
 
 
-def upsert(
-    warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge rows into a table. ``combine`` reduces stored and new rows alike to one per key."""
-    if warehouse.version(table) is None:
-        rewrite_touched(warehouse, table, rows, batch_id, lambda _: combine(rows))
-        return
-    with cached(rows) as new:
-        rewrite_touched(warehouse, table, new, batch_id, lambda stored: combine(stored.unionByName(new)))
+def _slice_number(table: Table, slice_count: int) -> Column:
+    return F.pmod(F.xxhash64(F.expr(table.slice_by)), slice_count).cast("int")
+
+
+def _write_slices(warehouse: Warehouse, table: Table, rows: DataFrame, slice_count: int) -> dict[str, str]:
+    """Write rows into a new folder per slice, and return those folders. Rebalancing splits a hot slice among tasks."""
+    folder = new_folder()
+    sliced = rows.withColumn(SLICE, _slice_number(table, slice_count)).hint("rebalance", SLICE)
+    sliced.write.partitionBy(SLICE).parquet(warehouse.path(table, folder))
+    written = warehouse.files.names(warehouse.path(table, folder))
+    return {name.removeprefix(f"{SLICE}="): f"{folder}/{name}" for name in written}
