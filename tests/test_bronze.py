@@ -1,11 +1,13 @@
 """Loading files, topics and collections. All file contents and credentials are made up."""
 
 import gzip
+import os
 from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql.datasource import DataSource, DataSourceReader
 
 from tests.compare import assert_same_rows
 from tests.frames import Inbox, at, frame, message
@@ -13,7 +15,6 @@ from tillhouse.config import Endpoint, load_config
 from tillhouse.jobs.bronze import BronzeJob, HeaderDriftError
 from tillhouse.sources import csv_files, topics
 from tillhouse.sources.documents import EmptyCollectionError
-from tillhouse.sources.secrets import Secrets
 
 
 @pytest.fixture
@@ -58,6 +59,17 @@ def test_each_file_is_loaded_once_with_its_text_unchanged(job_with, land):
     assert logged(job) == [("SUCCESS", 3), ("SUCCESS", 0), ("SUCCESS", 1)]
 
 
+def test_a_restored_file_is_loaded_however_old_it_looks(job_with, land):
+    job = job_with()
+    feed = job.config.files["calendar"]
+    land("calendar/new.csv", "a\n1\n")
+    job.load_files(feed)
+    a_year_after_1970 = (365 * 24 * 3600,) * 2
+    os.utime(land("calendar/restored.csv", "\n\na\n2\n3\n"), a_year_after_1970)
+    assert [job.load_files(feed), job.load_files(feed)] == [2, 0]
+    assert_same_rows(job.warehouse.read(feed.bronze_table).select("a"), zip([1, 2, 3]))
+
+
 def test_drifting_headers_never_shift_values(job_with, land):
     job = job_with()
     feed = job.config.files["calendar"]
@@ -166,7 +178,7 @@ def test_a_live_broker_is_read_from_the_start_with_secrets_filled_in(monkeypatch
     password_file = land("password", 'not"real\n')
     servers = {"kafka.bootstrap.servers": "broker.example.com:9092"}
     broker = Endpoint("kafka", servers, user="${env:SHOP_BROKER_USER}", password=f"${{file:{password_file}}}")
-    options = topics.kafka_options(broker, "orders", Secrets())
+    options = topics.kafka_options(broker, "orders")
     assert options.pop("kafka.sasl.jaas.config").endswith(' required username="till" password="not\\"real";')
     assert options == {
         "kafka.bootstrap.servers": "broker.example.com:9092",
@@ -175,6 +187,7 @@ def test_a_live_broker_is_read_from_the_start_with_secrets_filled_in(monkeypatch
         "subscribe": "orders",
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
+        "maxRecordsPerPartition": 1_000_000,
     }
 
 
@@ -219,3 +232,29 @@ def test_an_empty_snapshot_is_refused_and_the_table_kept(job_with, land, empty_e
         job.load_collection(feed)
     assert_same_rows(job.warehouse.read(feed.bronze_table).select("product_id"), [(1,)])
     assert logged(job) == [("SUCCESS", 1), ("FAILED", 0)]
+
+
+def test_a_live_collection_is_read_through_its_connector_and_refused_when_empty(spark, job_with, monkeypatch):
+    class Documents(DataSourceReader):
+        def __init__(self, options):
+            self.rows = [("a1", options["token"])] if options["collection"] == "products" else []
+
+        def read(self, partition):
+            yield from self.rows
+
+    class StandInStore(DataSource):
+        def schema(self):
+            return "_id string, token string"
+
+        def reader(self, schema):
+            return Documents(self.options)
+
+    spark.dataSource.register(StandInStore)
+    monkeypatch.setenv("SHOP_STORE_SECRET", "made-up-secret")
+    job = job_with(document_store={"format": "StandInStore", "options": {"token": "${env:SHOP_STORE_SECRET}"}})
+    feed = job.config.collections["products"]
+    assert job.load_collection(feed) == 1
+    stored = job.warehouse.read(feed.bronze_table).drop("_ingestion_timestamp")
+    assert_same_rows(stored, [("made-up-secret", feed.label)])
+    with pytest.raises(EmptyCollectionError):
+        job.load_collection(job.config.collections["customers"])

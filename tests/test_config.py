@@ -30,6 +30,7 @@ def test_a_file_and_overrides_are_merged_over_the_defaults(tmp_path):
     [
         {"rule": {}},
         {"warehouse": {"folder": "x"}},
+        {"warehouse": {"catalog": "retail-eu"}},
         {"files": {"stores": {"typo": 1}}},
         {"files": {"stores": {"on_drift": "ignore"}}},
     ],

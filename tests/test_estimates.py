@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of, run_sql
 from tillhouse.audit.feeds import LAG_QUANTILES, hot_keys
 from tillhouse.audit.queries import approx_delivery_lag
+from tillhouse.config import load_config
 from tillhouse.models import demand, queries, segments, stockout
-from tillhouse.plans.model import RetailModel
 from tillhouse.reports.queries import approx_distinct_customers
 from tillhouse.statements import standalone_sql
+from tillhouse.workspace import Extracts
+
+HELD_OUT = load_config().models
 
 
 def test_distinct_customers_are_close_at_every_level(spark, data_dir):
@@ -42,16 +45,16 @@ def test_a_hot_key_is_found_even_if_it_only_turns_up_after_many_rare_ones(spark)
 
 
 def test_the_forecast_beats_the_baseline_and_never_looks_ahead(spark, warehouse, medium_dir):
-    transactions = RetailModel.from_extracts(spark, medium_dir).silver_transactions
-    forecast = demand.forecast_demand(warehouse, transactions, queries.FORECAST_FROM).toPandas()
+    transactions = Extracts(spark, medium_dir).silver_transactions
+    forecast = demand.forecast_demand(warehouse, transactions, HELD_OUT.forecast_from).toPandas()
     errors = warehouse.read(demand.DEMAND_ERRORS).first()
     misses = forecast.forecast_units - forecast.actual_units
     assert errors.forecast_rmse == pytest.approx(np.sqrt((misses**2).mean()))
     assert errors.forecast_rmse < errors.baseline_rmse
     assert (forecast.forecast_units >= 0).all()
 
-    past = demand.daily_units(transactions).where(F.col("day") < queries.FORECAST_FROM).repartition(3)
-    assert rows_of(demand.fit(past, queries.FORECAST_FROM)) == rows_of(warehouse.read(demand.DEMAND_MODEL))
+    past = demand.daily_units(transactions).where(F.col("day") < HELD_OUT.forecast_from).repartition(3)
+    assert rows_of(demand.fit(past, HELD_OUT.forecast_from)) == rows_of(warehouse.read(demand.DEMAND_MODEL))
 
 
 def area_under_roc(scores, outcomes):
@@ -60,16 +63,16 @@ def area_under_roc(scores, outcomes):
 
 
 def test_stockout_risks_rank_well_are_calibrated_and_never_look_ahead(spark, warehouse, medium_dir):
-    inventory = RetailModel.from_extracts(spark, medium_dir).silver_inventory
-    scored = stockout.score_stockout_risk(warehouse, inventory, queries.SCORE_FROM)
+    inventory = Extracts(spark, medium_dir).silver_inventory
+    scored = stockout.score_stockout_risk(warehouse, inventory, HELD_OUT.score_from)
     scores = scored.toPandas()
     area = area_under_roc(scores.risk, scores.ran_out)
     assert area > area_under_roc(-scores.stock_on_hand, scores.ran_out)
     assert warehouse.read(stockout.RISK_QUALITY).first().area_under_roc == pytest.approx(area, abs=0.002)
     assert scores.risk.between(0, 1).all() and scores.risk.mean() == pytest.approx(scores.ran_out.mean(), abs=0.03)
 
-    earlier = inventory.where(F.col("inventory_date") < queries.SCORE_FROM + timedelta(15))
-    known_then = rows_of(stockout.score_stockout_risk(warehouse, earlier, queries.SCORE_FROM))
+    earlier = inventory.where(F.col("inventory_date") < HELD_OUT.score_from + timedelta(15))
+    known_then = rows_of(stockout.score_stockout_risk(warehouse, earlier, HELD_OUT.score_from))
     assert known_then and set(known_then) < set(rows_of(scored))
 
 
@@ -88,3 +91,10 @@ def test_segments_are_compact_and_the_same_on_every_run(spark, request, extracts
     with session_settings({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
         again = queries.customer_segments(spark, data_dir).select("customer_id", "segment")
         assert rows_of(again) == sorted(zip(customers.customer_id, customers.segment))
+
+
+@pytest.mark.parametrize("kinds", [1, 2])
+def test_too_few_kinds_of_customer_give_fewer_segments(spark, kinds):
+    habits = spark.range(6).selectExpr("id AS customer_id", *(f"id % {kinds} AS {name}" for name in segments.MEASURES))
+    assigned = segments.assign(habits, segments.fit(habits)).select("customer_id", "segment")
+    assert rows_of(assigned) == [(customer, customer % kinds) for customer in range(6)]

@@ -60,9 +60,10 @@ def shop(spark):
 @pytest.mark.parametrize("reader", SEES)
 def test_dataframes_and_sql_views_show_a_reader_the_same(spark, shop, reader):
     roll_out(shop, reader=reader)
-    bindings = rollout.stored_bindings(shop, "retail", DIM_CUSTOMERS)
+    bindings = rollout.stored_bindings(shop, "retail", DIM_CUSTOMERS)[DIM_CUSTOMERS]
     shown = as_seen_by_each(shop.read(DIM_CUSTOMERS), bindings, grants_of(spark), [reader])
     assert_same_rows(shown.drop("user_email"), SEES[reader])
+    assert_same_rows(rollout.read_as(shop, "retail", DIM_CUSTOMERS, reader), SEES[reader])
     assert_same_rows(spark.table(f"{shop.sql_name(DIM_CUSTOMERS)}_governed"), SEES[reader])
 
 
@@ -85,7 +86,6 @@ def test_views_follow_the_session_user_and_a_rerun_replaces_the_grants(spark, sh
 )
 def test_policies_can_be_called_from_sql(spark, shop, reader, answers, regions):
     roll_out(shop, reader=reader)
-    rollout.publish_named_views(shop, "retail", reader)
     calls = ["mask_pii_fn(NULL)", "filter_by_country_fn('USA')", "mask_pii_string('x')", "rls_user_region('North')"]
     selected = ", ".join(f"{shop.database('audit')}.{call}" for call in calls)
     assert tuple(spark.sql(f"SELECT {selected}").first()) == answers

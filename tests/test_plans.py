@@ -8,9 +8,9 @@ from tillhouse.audit import queries as audit
 from tillhouse.governance import queries as governance
 from tillhouse.operators.joins import attach, enrich
 from tillhouse.operators.layout import broadcast_if_small, spread
-from tillhouse.plans.model import RetailModel
 from tillhouse.reports import queries as reports
 from tillhouse.session import materialize, scratch_folder
+from tillhouse.workspace import Extracts
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_PARTITIONS = {
@@ -52,14 +52,14 @@ def test_plans_have_no_python_no_cross_join_and_no_unchecked_broadcast(spark, sm
 
 
 def test_sales_take_one_shuffle_with_copies_dropped_before_it(spark, small_dir):
-    plan = plan_of(RetailModel.from_extracts(spark, small_dir).fact_sales)
+    plan = plan_of(Extracts(spark, small_dir).fact_sales)
     assert len(re.findall(r"Exchange hashpartitioning\(transaction_id", plan)) == 1
     assert re.search(r"WindowGroupLimit \[transaction_id.*Partial", plan)
     assert "SortMergeJoin" not in plan and "source_file" not in plan
 
 
 def test_a_payload_is_parsed_once_however_many_filters_use_it(spark, small_dir):
-    readings = RetailModel.from_extracts(spark, small_dir).silver_inventory
+    readings = Extracts(spark, small_dir).silver_inventory
     assert plan_of(readings.dropna()).count("from_json") == 1
 
 

@@ -1,84 +1,21 @@
-"""The whole refresh of a tiny, made-up shop, through the command line and through its jobs."""
+"""The whole refresh: reruns, stops and failed loads."""
 
-import json
-
-import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.awkward import to_arrow
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import Inbox, message
-from tillhouse import cli
-from tillhouse.audit.log import AuditLog
+from tests.shop import FIRST_SALES, TILL_HEADER, open_shop
+from tillhouse.audit.queries import run_history
 from tillhouse.config import load_config
-from tillhouse.governance.verification import AUDIT_COLUMNS, PERSONAL_COLUMNS
-from tillhouse.jobs.live import LIVE_TABLES
-from tillhouse.jobs.refresh import refresh
+from tillhouse.jobs.retention import expired_folders
 from tillhouse.plans import tables
 from tillhouse.sinks.change_feed import read_changes
 from tillhouse.sources.documents import EmptyCollectionError
-from tillhouse.sources.topics import MESSAGE_SCHEMA
-
-TILL_HEADER = "transaction_date,store_id,customer_id,product_id,quantity\n"
-TAGS = [("retail", *column, "classification", "PII") for column in PERSONAL_COLUMNS] + [
-    ("retail", *column, None, None) for column in AUDIT_COLUMNS
-]
-
-
-class Shop:
-    def __init__(self, warehouse, folder):
-        self.warehouse = warehouse
-        self.folder = folder
-        self.orders = Inbox(warehouse.spark, folder / "orders", MESSAGE_SCHEMA)
-        self.inventory = Inbox(warehouse.spark, folder / "inventory", MESSAGE_SCHEMA)
-        settings = f'warehouse.root = "{warehouse.root}"\nwarehouse.catalog = "{warehouse.catalog}"\n'
-        self.land("shop.toml", f'{settings}landing.root = "{folder}"')
-
-    def land(self, name, text):
-        (self.folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (self.folder / name).write_text(text)
-
-    def export(self, collection, day, *documents):
-        self.land(f"{collection}/{day}/part.json", "\n".join(map(json.dumps, documents)))
-
-    def tag(self, tags):
-        pq.write_table(to_arrow("catalog_tags", tags), self.folder / "catalog_tags")
-
-    def refresh(self, **overrides):
-        return refresh(self.warehouse, load_config(self.folder / "shop.toml", **overrides))
-
-    def command(self, *arguments):
-        return cli.main(["--config", str(self.folder / "shop.toml"), *arguments])
-
-    def sales(self):
-        return self.warehouse.read(tables.FACT_SALES).select("transaction_id", "data_region", "total_revenue")
-
-    def runs_of(self, task):
-        runs = AuditLog(self.warehouse).numbered().where(f"task_name = '{task}'").orderBy("run_no")
-        return [(run.execution_status, run.records_processed, run.records_failed) for run in runs.collect()]
 
 
 @pytest.fixture
-def shop(spark, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(cli, "build_session", lambda master: spark)
-    shop = Shop(warehouse, tmp_path)
-    shop.land("transactions/1.csv", TILL_HEADER + "2024-01-05,1,1,1,2\n2024-01-05,1,1,9,1\n2024-01-06,1,1,1,0\n")
-    shop.land("stores/1.csv", "store_id,region_id,store_country\n1,1,USA\n")
-    shop.land("regions/1.csv", "region_id,sales_region,sales_district\n1,North,Docks\n1,North,Docks\n")
-    shop.land("calendar/1.csv", "calendar_date\n2024-01-05\n")
-    shop.land("returns/1.csv", "return_date,product_id,store_id,quantity\n2024-01-07,1,1,1\n")
-    shelf = {"store_id": 2, "product_id": 1}
-    shop.orders.deliver([message(0, **shelf, transaction_date="2024-01-05", customer_id=1, quantity=1)])
-    shop.inventory.deliver([message(0, **shelf, inventory_date="2024-01-05", reorder_flag=1)])
-    shop.export("products", "2024-01-01", {"product_id": 1, "product_retail_price": 2, "product_cost": 1})
-    shop.export("customers", "2024-01-01", {"customer_id": 1, "customer_address": "1 Test Row"}, {"first_name": "X"})
-    shop.tag(TAGS)
-    pq.write_table(to_arrow("reader_grants", [("a@example.com", "country", "USA")]), tmp_path / "reader_grants")
-    return shop
-
-
-FIRST_SALES = [("batch-1-1-1-2024-01-05", "North", 4.0), ("stream-1-1-2024-01-05", None, 2.0)]
+def shop(warehouse, tmp_path):
+    return open_shop(warehouse, tmp_path)
 
 
 def test_a_refresh_reaches_gold_and_a_rerun_changes_nothing(shop):
@@ -92,9 +29,18 @@ def test_a_refresh_reaches_gold_and_a_rerun_changes_nothing(shop):
     assert shop.runs_of("transactions") == [("SUCCESS", 3, 0), ("SUCCESS", 0, 0)]
     assert shop.runs_of("silver")[0] == ("SUCCESS", 9, 2)
     assert shop.runs_of("gold") == [("SUCCESS", 8, 1)] * 2
+    assert shop.warehouse.current(tables.SILVER_CUSTOMERS).number == 1
 
+    config = load_config(shop.config_file)
+    assert expired_folders(shop.warehouse, config) == []
+    expired = expired_folders(shop.warehouse, config, keep_versions=1)
+    names = {folder.split("/")[-3] for folder in expired}
+    assert {"fact_sales", "silver_transactions"} <= names and not {"raw_products", "transactions"} & names
+    in_use = " ".join(name for table in shop.warehouse.tables() for name in shop.warehouse.read(table).inputFiles())
+    assert not any(folder.split("/")[-1] in in_use for folder in expired)
 
-def test_a_stopped_refresh_keeps_gold_whole_and_the_restart_catches_up(shop):
+
+def test_a_stopped_refresh_keeps_gold_whole_and_the_restart_catches_up(spark, shop):
     ungoverned = {"enabled": False}
     shop.refresh(governance=ungoverned)
     shop.land("transactions/2.csv", TILL_HEADER + "2024-01-05,1,1,1,3\n")
@@ -111,6 +57,9 @@ def test_a_stopped_refresh_keeps_gold_whole_and_the_restart_catches_up(shop):
     assert [rows for _, rows, _ in shop.runs_of("transactions")] == [3, 1, 0]
     assert [status for status, _, _ in shop.runs_of("silver")] == ["SUCCESS", "FAILED", "SUCCESS"]
     assert len(shop.runs_of("gold")) == 2
+    runs = run_history(spark, shop.config_file).where("job_id = 'silver'")
+    expected = [(1, "COMPLETED", 9), (2, "FAILED", 0), (3, "COMPLETED", 10)]
+    assert_same_rows(runs.select("run_no", "execution_status", "rows_written"), expected)
 
 
 def test_a_failed_load_lets_the_others_finish_but_stops_the_layers_after_it(shop):
@@ -119,23 +68,3 @@ def test_a_failed_load_lets_the_others_finish_but_stops_the_layers_after_it(shop
         shop.refresh()
     assert shop.runs_of("raw_orders") == [("SUCCESS", 1, 0)]
     assert shop.warehouse.version(tables.SILVER_TRANSACTIONS) is None
-
-
-def test_every_job_runs_from_the_command_line(spark, shop, small_dir, capsys):
-    for job in ("infer-schemas", "bronze", "silver", "gold", "govern", "verify"):
-        assert shop.command(job) == 0
-    assert_same_rows(shop.sales(), FIRST_SALES)
-    for table in LIVE_TABLES:
-        assert shop.command("live", table) == 0
-        assert shop.runs_of(table) == [("SUCCESS", 1, 0)]
-
-    events = f"{small_dir}/run_events.parquet"
-    job_id = spark.read.parquet(events).first().job_id
-    assert shop.command("telemetry", events, "--job-id", job_id) == 0
-    assert_same_rows(AuditLog(shop.warehouse).read().where("task_name LIKE '%_run'").select("job_name"), [(job_id,)])
-
-    capsys.readouterr()
-    shop.tag(TAGS[1:])
-    assert shop.command("govern") == 1
-    report = capsys.readouterr().out.splitlines()
-    assert len(report) == 8 and report[0].startswith("FAILED") and "bronze.raw_customers" in report[0]

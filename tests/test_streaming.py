@@ -31,6 +31,8 @@ def test_a_winning_correction_replaces_an_order_and_its_status(warehouse, topic)
         assert_same_rows(stored.select("quantity", "status"), [(kept, status)])
         assert orders.clean_orders(warehouse).count() == (status == "clean")
         assert orders.quarantined_orders(warehouse).count() == (status == "quarantined")
+        for view in ("clean", "quarantined"):
+            assert warehouse.spark.table(f"{warehouse.sql_name(orders.LIVE_ORDERS)}_{view}").count() == (status == view)
 
 
 def test_the_orders_of_one_day_share_a_slice(warehouse, topic):

@@ -1,4 +1,4 @@
-"""What the raw feeds really deliver: counts, lost messages, drifting fields, delays and dominant keys."""
+"""What the raw feeds really deliver: lost messages, drifting fields, delays and dominant keys."""
 
 from __future__ import annotations
 
@@ -11,26 +11,15 @@ from pyspark.sql.types import StructType
 from tillhouse.functions.columns import is_among
 from tillhouse.functions.parsing import business_time
 from tillhouse.functions.times import MICROS_PER_SECOND, floor_divide, micros_between, utc_month
-from tillhouse.operators.joins import attach
 from tillhouse.operators.payloads import explode_json_fields
 from tillhouse.operators.running import with_running
 from tillhouse.sources.topics import SENT_AT
 
-OFFSETS_PER_BLOCK = 2**20
+OFFSETS_PER_BLOCK = 2**16
 LAG_QUANTILES = {"lag_p50": 0.5, "lag_p95": 0.95, "lag_p99": 0.99}
 LAG_ACCURACY = 10_000
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count("*").alias("row_count"))
-
-
-def newest_snapshot_count(documents: DataFrame, taken_at: str) -> DataFrame:
-    """The rows of the newest snapshot, in one pass; 0 if there is none."""
-    per_snapshot = documents.groupBy(taken_at).count()
-    return per_snapshot.agg(F.coalesce(F.max_by("count", taken_at), F.lit(0)).alias("row_count"))
-
-
 def offset_gaps(messages: DataFrame, offsets_per_block: int = OFFSETS_PER_BLOCK) -> DataFrame:
     """The runs of offsets that are missing between two messages of a partition, with the times of those two."""
     sequenced = with_running(
@@ -101,16 +90,3 @@ def hot_keys(df: DataFrame, columns: Sequence[str], one_in: int = 100) -> DataFr
         .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("key_column")))
         .where(F.isnotnull("key_value") & (F.col("estimated_rows") * one_in >= F.col("total_rows")))
     )
-
-
-def vanished_keys(documents: DataFrame, key: str, taken_at: str) -> DataFrame:
-    """The ids that some snapshot has but the newest lacks, and how many snapshots they have missed."""
-    later_snapshots = F.row_number().over(Window.partitionBy(F.isnull("last_seen")).orderBy(F.desc("last_seen"))) - 1
-    snapshots = documents.select(F.col(taken_at).alias("last_seen")).distinct()
-    superseded = snapshots.withColumn("snapshots_missed", later_snapshots.cast("bigint")).where("snapshots_missed > 0")
-    seen = (
-        documents.where(F.isnotnull(key))
-        .groupBy(F.col(key).alias("entity_id"))
-        .agg(F.min(taken_at).alias("first_seen"), F.max(taken_at).alias("last_seen"))
-    )
-    return attach(seen, superseded, ["last_seen"])

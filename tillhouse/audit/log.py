@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import traceback
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -16,6 +16,7 @@ from tillhouse.operators.conform import conform
 from tillhouse.plans.tables import audit_table
 from tillhouse.session import literal_rows
 from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sources.secrets import redact
 
 SUCCESS, FAILED = "SUCCESS", "FAILED"
 
@@ -24,7 +25,7 @@ SCHEMA = """log_id string, job_name string, task_name string, execution_status s
     end_time timestamp, duration_seconds double, records_processed bigint, records_failed bigint,
     error_message string, stack_trace string, executed_by string, log_timestamp timestamp"""
 _OUTCOME = """job_name string, task_name string, start_time timestamp, execution_status string,
-    records_processed bigint, records_failed bigint, error_message string, stack_trace string"""
+    records_processed bigint, records_failed bigint, error_message string, stack_trace string, end_time timestamp"""
 
 
 @dataclass
@@ -36,36 +37,35 @@ class Tally:
 
 
 class AuditLog:
-    def __init__(self, warehouse: Warehouse, redact: Callable[[str], str] = str):
+    """The audit table of a warehouse. Secrets are blanked out of error texts before they are stored."""
+
+    def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
-        self._redact = redact
 
     @contextmanager
     def task(self, job_name: str, task_name: str) -> Iterator[Tally]:
-        """Log the block as SUCCESS with its tally, or as FAILED with zero counts before its error moves on."""
-        run = (job_name, task_name, datetime.now(UTC))
-        tally = Tally()
+        """Log the block as SUCCESS with its tally, or as FAILED with zero counts if it raises or is interrupted."""
+        started_at, tally = datetime.now(UTC), Tally()
+
+        def log(status: str, counts: Tally, message: str | None = None, trace: str | None = None) -> None:
+            outcome = (job_name, task_name, started_at, status, counts.processed, counts.failed, message, trace)
+            self.append(literal_rows(self._warehouse.spark, [(*outcome, datetime.now(UTC))], _OUTCOME))
+
         try:
             yield tally
-        except Exception as error:
-            message, trace = self._redact(str(error) or repr(error)), self._redact(traceback.format_exc())
-            self._append_one(*run, FAILED, 0, 0, message, trace)
+        except (Exception, KeyboardInterrupt) as error:
+            log(FAILED, Tally(), redact(str(error) or repr(error)), redact(traceback.format_exc()))
             raise
-        self._append_one(*run, SUCCESS, tally.processed, tally.failed, None, None)
-
-    def _append_one(self, *outcome: object) -> None:
-        self.append(literal_rows(self._warehouse.spark, [outcome], _OUTCOME), datetime.now(UTC))
-
-    def append(self, outcomes: DataFrame, ended_at: datetime, load: str | None = None) -> int:
-        """Log any number of outcomes, giving each an id, the end time, its duration and the executing user."""
-        completed = outcomes.withColumns(
-            {
-                "log_id": F.expr("uuid()"),
-                "end_time": F.lit(ended_at),
-                "log_timestamp": F.lit(ended_at),
-                "duration_seconds": seconds_between("start_time", F.lit(ended_at)),
-                "executed_by": F.expr("coalesce(nullif(current_user(), ''), 'system')"),
-            }
+        log(SUCCESS, tally)
+
+    def append(self, outcomes: DataFrame, load: str | None = None) -> int:
+        """Log any number of outcomes with a start and an end, giving each an id, a duration and the executing user."""
+        completed = outcomes.select(
+            "*",
+            F.expr("uuid() AS log_id"),
+            F.expr("end_time AS log_timestamp"),
+            seconds_between("start_time", "end_time").alias("duration_seconds"),
+            F.expr("coalesce(nullif(current_user(), ''), 'system') AS executed_by"),
         )
         return self._warehouse.append(AUDIT_LOGS, conform(completed, SCHEMA), load)
 

@@ -15,16 +15,14 @@ from tillhouse.session import in_parallel
 from tillhouse.sinks.table import Table
 from tillhouse.sinks.validated import publish_with_quarantine
 from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sources.lineage import INGESTED_AT
 
 _OVERVIEW = f"""record_id string, record_time timestamp, product_id string, store_id string, quantity int,
     {REASONS} string"""
-_LINE = ("product_id", "store_id", "quantity")
-_DOCUMENT = ("doc_id AS record_id", "snapshot_ts AS record_time")
-_SHOWN = {
-    "transactions": ("transaction_id AS record_id", "transaction_date AS record_time", *_LINE),
-    "returns": ("return_date AS record_time", *_LINE),
-    "customers": _DOCUMENT,
-    "products": _DOCUMENT,
+# The columns that identify and date a rejected row in the overview. Each dataset has at most one of either kind.
+_OVERVIEW_NAMES = {
+    **dict.fromkeys(("transaction_id", "doc_id"), "record_id"),
+    **dict.fromkeys(("transaction_date", "return_date", "snapshot_ts", INGESTED_AT), "record_time"),
 }
 
 
@@ -52,5 +50,10 @@ def quarantine_datasets(
             for name, df in datasets.items()
         ],
     )
-    shown = {name: warehouse.read(rejected_table(name)).selectExpr(*_SHOWN[name], REASONS) for name in datasets}
-    return labelled("dataset", {name: conform(rows, _OVERVIEW) for name, rows in shown.items()})
+    return labelled("dataset", {name: _overview(warehouse.read(rejected_table(name))) for name in datasets})
+
+
+def _overview(rejected: DataFrame) -> DataFrame:
+    """Product, store and quantity describe a line of trade, so a document shows none of them."""
+    shown = rejected if "quantity" in rejected.columns else rejected.drop("product_id", "store_id")
+    return conform(shown.withColumnsRenamed(_OVERVIEW_NAMES), _OVERVIEW)

@@ -1,18 +1,16 @@
-"""Audit reports over a folder of extracts."""
+"""Audit reports. Each takes a ``source``: a folder of extracts, or the TOML file of a deployment."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.audit import feeds, quality, reconciliation, telemetry
-from tillhouse.config import load_config
+from tillhouse.audit import feeds, master_data, quality, reconciliation, telemetry
 from tillhouse.operators.unions import labelled
-from tillhouse.plans.model import RetailModel
-from tillhouse.plans.silver import FROM_FILES, FROM_TOPIC
-from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.extracts import FEED_EXTRACTS, read_extract, read_for_parsing
+from tillhouse.plans.silver import CUSTOMERS, FROM_FILES, FROM_TOPIC, PRODUCTS
+from tillhouse.workspace import Extracts, Workspace, open_workspace
 
 # The time at which the extracts' event logs are looked at.
 TELEMETRY_CLOCK = datetime(2025, 1, 15, tzinfo=UTC)
@@ -26,9 +24,12 @@ BUSINESS_DATES = {
 
 
 def run_telemetry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each refresh job's latest start, final status and rows written, and return the logged rows."""
-    events = read_extract(spark, data_dir, "run_events")
-    logged = telemetry.log_job_summaries(Warehouse.scratch(spark), events, clock=TELEMETRY_CLOCK)
+    """Log the latest start, final status and rows written of each job in the extracts, and return the logged rows.
+
+    A deployment does this with the ``telemetry`` command, at the current time.
+    """
+    data = Extracts(spark, data_dir)
+    logged = telemetry.log_job_summaries(data.warehouse, data.run_events, clock=TELEMETRY_CLOCK)
     return logged.selectExpr(
         "job_name AS job_id",
         "task_name",
@@ -40,117 +41,126 @@ def run_telemetry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_history(spark: SparkSession, source: str) -> DataFrame:
     """Every run of every refresh job, with its status, duration and rows written."""
-    return telemetry.job_runs(read_extract(spark, data_dir, "run_events"))
+    return telemetry.job_runs(open_workspace(spark, source).run_events)
 
 
-def bronze_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_row_counts(spark: SparkSession, source: str) -> DataFrame:
     """The rows in each bronze table. A collection's table holds only its newest snapshot."""
-    config, counts = load_config(), {}
-    for name, feed in config.feeds.items():
-        rows = read_extract(spark, data_dir, FEED_EXTRACTS[name])
-        if name in config.collections:
-            counts[feed.table] = feeds.newest_snapshot_count(rows, "snapshot_ts")
-        else:
-            counts[feed.table] = feeds.row_count(rows)
-    return labelled("table_name", counts)
+    data = open_workspace(spark, source)
+    return labelled("table_name", {feed.table: data.bronze.row_count(name) for name, feed in data.config.feeds.items()})
 
 
-def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_offset_gaps(spark: SparkSession, source: str) -> DataFrame:
     """The messages lost from each topic partition, which loading passes over silently."""
-    topics = {name: read_extract(spark, data_dir, FEED_EXTRACTS[name]) for name in load_config().topics}
-    return labelled("topic", {name: feeds.offset_gaps(messages) for name, messages in topics.items()})
+    data = open_workspace(spark, source)
+    return labelled("topic", {name: feeds.offset_gaps(data.bronze.messages(name)) for name in data.config.topics})
 
 
-def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def payload_field_drift(spark: SparkSession, source: str) -> DataFrame:
     """The fields and kinds of value that producers really send on each topic, against its declared schema."""
-    drift = {
-        name: feeds.field_drift(read_for_parsing(spark, data_dir, FEED_EXTRACTS[name]), feed.schema)
-        for name, feed in load_config().topics.items()
-    }
+    data = open_workspace(spark, source)
+    topics = data.config.topics
+    drift = {name: feeds.field_drift(data.bronze.messages(name), feed.schema) for name, feed in topics.items()}
     return labelled("topic", drift)
 
 
-def parse_business_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_business_dates(spark: SparkSession, source: str) -> DataFrame:
     """Every spelling of a date in the four fact feeds, what it is read as, and how many rows use it."""
-    bronze = RetailModel.from_extracts(spark, data_dir).bronze
+    bronze = open_workspace(spark, source).bronze
     spellings = {feed: feeds.date_spellings(bronze.read(feed), column) for feed, column in BUSINESS_DATES.items()}
     return labelled("feed", spellings)
 
 
-def approx_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_delivery_lag(spark: SparkSession, source: str) -> DataFrame:
     """Quantiles of the delay between business date and sending, per topic and month: when is a day complete?"""
-    model = RetailModel.from_extracts(spark, data_dir)
-    lags = {name: feeds.delivery_lag(model.bronze.read(name), BUSINESS_DATES[name]) for name in model.config.topics}
+    data = open_workspace(spark, source)
+    lags = {name: feeds.delivery_lag(data.bronze.read(name), BUSINESS_DATES[name]) for name in data.config.topics}
     return labelled("topic", lags)
 
 
-def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_hot_keys(spark: SparkSession, source: str) -> DataFrame:
     """The products, stores and customers on at least 1% of the raw till lines, such as placeholder ids."""
-    lines = read_extract(spark, data_dir, "pos_transactions")
+    lines = open_workspace(spark, source).bronze.read("transactions")
     return feeds.hot_keys(lines, ["product_id", "store_id", "customer_id"])
 
 
-def snapshot_vanished_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_vanished_keys(spark: SparkSession, source: str) -> DataFrame:
     """The customers and products that left their collection but stay current, since history never deletes."""
-    vanished = {
-        entity: feeds.vanished_keys(read_extract(spark, data_dir, f"{entity}_docs"), f"{entity}_id", "snapshot_ts")
-        for entity in ("customer", "product")
+    return _per_entity(open_workspace(spark, source), master_data.vanished_keys)
+
+
+def snapshot_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    """The customers and products with differing documents in one export, of which history silently keeps one."""
+    return _per_entity(open_workspace(spark, source), master_data.conflicting_documents)
+
+
+def _per_entity(data: Workspace, inspect: Callable[[DataFrame, str, str], DataFrame]) -> DataFrame:
+    findings = {
+        entity: inspect(data.snapshot_rows(master), f"{entity}_id", master.tracking.sequence)
+        for entity, master in (("customer", CUSTOMERS), ("product", PRODUCTS))
     }
-    return labelled("entity", vanished)
+    return labelled("entity", findings)
+
 
+def history_change_causes(spark: SparkSession, source: str) -> DataFrame:
+    """Which tracked attributes opened versions in each export, to spot one that lost or reformatted a field."""
+    data = open_workspace(spark, source)
+    causes = {
+        "customer": master_data.change_causes(data.silver_customers, CUSTOMERS.tracking),
+        "product": master_data.change_causes(data.silver_products, PRODUCTS.tracking),
+    }
+    return labelled("entity", causes)
 
-def _ruled_datasets(model: RetailModel) -> dict[str, DataFrame]:
+
+def _ruled_datasets(data: Workspace) -> dict[str, DataFrame]:
     return {
-        "transactions": model.staged_transactions,
-        "returns": model.staged_returns,
-        "customers": model.bronze.read("customers"),
-        "products": model.bronze.read("products"),
+        "transactions": data.staged_transactions,
+        "returns": data.staged_returns,
+        "customers": data.bronze.read("customers"),
+        "products": data.bronze.read("products"),
     }
 
 
-def quality_rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_rule_metrics(spark: SparkSession, source: str) -> DataFrame:
     """How many rows make each configured rule true, false and unknown."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return quality.rule_metrics(_ruled_datasets(model), model.config.rules)
+    data = open_workspace(spark, source)
+    return quality.rule_metrics(_ruled_datasets(data), data.config.rules)
 
 
-def quarantine_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+def quarantine_all_feeds(spark: SparkSession, source: str) -> DataFrame:
     """Every row of every dataset that does not pass its rules, unknown outcomes included."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return quality.quarantine_datasets(Warehouse.scratch(spark), _ruled_datasets(model), model.config.rules)
+    data = open_workspace(spark, source)
+    return quality.quarantine_datasets(data.warehouse, _ruled_datasets(data), data.config.rules)
 
 
-def sales_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_row_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Where every raw sales row went: merged, quarantined, dropped or delivered to the sales fact."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    raw = {
-        FROM_FILES: read_extract(spark, data_dir, "pos_transactions"),
-        FROM_TOPIC: read_extract(spark, data_dir, "order_messages"),
-    }
+    data = open_workspace(spark, source)
+    raw = {FROM_FILES: data.bronze.row_count("transactions"), FROM_TOPIC: data.bronze.row_count("orders")}
     return reconciliation.sales_row_flow(
-        raw, model.staged_transactions, model.dim_products, model.dim_stores, model.config.rules["transactions"]
+        raw, data.staged_transactions, data.dim_products, data.dim_stores, data.config.rules["transactions"]
     )
 
 
-def orphan_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphan_dimension_keys(spark: SparkSession, source: str) -> DataFrame:
     """The product, store and customer ids that silver rows use but no dimension knows."""
-    model, used = RetailModel.from_extracts(spark, data_dir), reconciliation.key_usage
+    data, used = open_workspace(spark, source), reconciliation.key_usage
     usage = {
-        "silver_transactions": used(model.silver_transactions, "transaction_date", "product", "store", "customer"),
-        "silver_returns": used(model.silver_returns, "return_date", "product", "store"),
-        "silver_inventory": used(model.silver_inventory, "inventory_date", "product", "store"),
+        "silver_transactions": used(data.silver_transactions, "transaction_date", "product", "store", "customer"),
+        "silver_returns": used(data.silver_returns, "return_date", "product", "store"),
+        "silver_inventory": used(data.silver_inventory, "inventory_date", "product", "store"),
     }
-    dimensions = {"product": model.dim_products, "store": model.dim_stores, "customer": model.dim_customers}
+    dimensions = {"product": data.dim_products, "store": data.dim_stores, "customer": data.dim_customers}
     return reconciliation.orphan_keys(labelled("source_table", usage), dimensions)
 
 
-def transaction_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_id_collisions(spark: SparkSession, source: str) -> DataFrame:
     """The derived transaction ids that merge differing sales, and the units that this loses."""
-    return reconciliation.id_collisions(RetailModel.from_extracts(spark, data_dir).sales_lines)
+    return reconciliation.id_collisions(open_workspace(spark, source).sales_lines)
 
 
-def cross_feed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_feed_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """The sales that both feeds report, which the sales fact counts twice."""
-    return reconciliation.sold_in_both_feeds(RetailModel.from_extracts(spark, data_dir).silver_transactions)
+    return reconciliation.sold_in_both_feeds(open_workspace(spark, source).silver_transactions)

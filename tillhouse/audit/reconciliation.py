@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.audit.feeds import row_count
 from tillhouse.functions.columns import total
 from tillhouse.functions.times import utc_day
 from tillhouse.operators.joins import enrich
@@ -17,9 +16,12 @@ from tillhouse.plans.silver import FROM_FILES, FROM_TOPIC
 
 
 def sales_row_flow(
-    raw: Mapping[str, DataFrame], staged: DataFrame, products: DataFrame, stores: DataFrame, rules: Rules
+    raw_counts: Mapping[str, DataFrame], staged: DataFrame, products: DataFrame, stores: DataFrame, rules: Rules
 ) -> DataFrame:
-    """Per source type in ``raw``, where its rows went. All but ``unknown_store_rows`` add up to ``raw_rows``."""
+    """Where the rows of each source type went, given its ``row_count`` in ``raw_counts``.
+
+    All counts but ``unknown_store_rows`` add up to ``raw_rows``.
+    """
     looked_up = enrich(staged, products.withColumn("has_product", F.lit(True)), "product_id", "has_product")
     looked_up = enrich(looked_up, stores.withColumn("has_store", F.lit(True)), "store_id", "has_store")
     quarantined = failure_reasons(rules, unknown_fails=False).isNotNull()
@@ -34,9 +36,9 @@ def sales_row_flow(
     counted = looked_up.groupBy("source_type").agg(
         F.count("*").alias("staged_rows"), *(F.count_if(test).alias(name) for name, test in outcomes.items())
     )
-    received = labelled("source_type", {source: row_count(rows) for source, rows in raw.items()})
     return (
-        received.join(counted, "source_type", "left")
+        labelled("source_type", raw_counts)
+        .join(counted, "source_type", "left")
         .fillna(0)
         .selectExpr("source_type", "row_count AS raw_rows", "row_count - staged_rows AS merged_rows", *outcomes)
     )

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.audit.events import COMPLETED, FAILED, FLOW_PROGRESS, STARTING, STATE_CHANGE
 from tillhouse.audit.log import AUDIT_LOGS, SUCCESS, AuditLog
 from tillhouse.functions.columns import total
 from tillhouse.functions.parsing import whole_number
@@ -16,19 +17,18 @@ from tillhouse.operators.payloads import with_json
 from tillhouse.operators.running import with_running
 from tillhouse.sinks.warehouse import Warehouse
 
-# The states that begin and end a run, and the suffix that makes a job's id the name of its audit task.
-STARTING = "INITIALIZING"
-FINAL = ("COMPLETED", "FAILED")
+# The suffix that makes a job's id the name of its audit task.
 TASK_SUFFIX = "_dlt_run"
+FINAL = (COMPLETED, FAILED)
 
 _DETAILS = """struct<pipeline_state_change: struct<state: string>,
-    flow_progress: struct<metrics: struct<num_output_rows: string>>>"""
+    flow_progress: struct<flow_name: string, metrics: struct<num_output_rows: string>>>"""
 
 
 def run_signals(events: DataFrame) -> DataFrame:
     """Reduce events to those that start a run, end one or count rows, with their ``state`` or ``rows``."""
-    relevant = events.where("event_type IN ('pipeline_state_change', 'flow_progress')")
-    is_progress = F.col("event_type") == "flow_progress"
+    relevant = events.where(F.col("event_type").isin(STATE_CHANGE, FLOW_PROGRESS))
+    is_progress = F.col("event_type") == FLOW_PROGRESS
     rows = whole_number(F.col("parsed.flow_progress.metrics.num_output_rows"), "bigint")
     signals = with_json(relevant, "parsed", F.col("details"), _DETAILS).select(
         "job_id",
@@ -36,6 +36,7 @@ def run_signals(events: DataFrame) -> DataFrame:
         "event_id",
         F.when(~is_progress, F.col("parsed.pipeline_state_change.state")).alias("state"),
         F.when(is_progress, rows).alias("rows"),
+        "parsed.flow_progress.flow_name",
     )
     return signals.where(F.col("state").isin(STARTING, *FINAL) | F.isnotnull("rows"))
 
@@ -50,7 +51,9 @@ def _outcomes(signals: DataFrame, *keys: str) -> DataFrame:
 
 def job_summaries(events: DataFrame, clock: datetime, default_status: str = SUCCESS) -> DataFrame:
     """One row per job: its latest start or else ``clock``, its latest final state, and the rows of all its runs."""
-    return _outcomes(run_signals(events).unionByName(events.select("job_id"), True), "job_id").select(
+    # A job whose events say nothing still gets its row.
+    signals = run_signals(events).unionByName(events.select("job_id").distinct(), allowMissingColumns=True)
+    return _outcomes(signals, "job_id").select(
         "job_id",
         F.concat("job_id", F.lit(TASK_SUFFIX)).alias("task_name"),
         F.coalesce("final.state", F.lit(default_status)).alias("execution_status"),
@@ -67,7 +70,8 @@ def log_job_summaries(
     clock = clock or datetime.now(UTC)
     chosen = events if job_id is None else events.where(F.col("job_id") == job_id)
     load = f"telemetry-{uuid.uuid4().hex}"
-    AuditLog(warehouse).append(job_summaries(chosen, clock).withColumnRenamed("job_id", "job_name"), clock, load)
+    outcomes = job_summaries(chosen, clock).withColumnRenamed("job_id", "job_name").withColumn("end_time", F.lit(clock))
+    AuditLog(warehouse).append(outcomes, load)
     return warehouse.read_load(AUDIT_LOGS, load)
 
 
@@ -89,3 +93,9 @@ def job_runs(events: DataFrame) -> DataFrame:
         seconds_between("start_time", "final.event_ts").alias("duration_seconds"),
         F.col("rows").alias("rows_written"),
     )
+
+
+def rows_by_flow(events: DataFrame) -> DataFrame:
+    """The rows that each flow has written, over all jobs and runs."""
+    counted = run_signals(events).where("rows IS NOT NULL")
+    return counted.groupBy("flow_name").agg(F.sum("rows").alias("rows_written"))

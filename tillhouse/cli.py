@@ -1,28 +1,35 @@
-"""The command line: one command per job, for a scheduler to call."""
+"""The command line: one command per job, for a scheduler to call, and a few to look at the results."""
 
 from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
 
+from tillhouse.audit.events import RUN_EVENTS
 from tillhouse.audit.telemetry import log_job_summaries
 from tillhouse.config import Config, load_config
+from tillhouse.governance.rollout import read_as
 from tillhouse.governance.verification import Check, verify
 from tillhouse.jobs import refresh
 from tillhouse.jobs.bronze import BronzeJob
 from tillhouse.jobs.live import LIVE_TABLES, update_live_table
+from tillhouse.jobs.reports import REPORTS, publish_report
+from tillhouse.jobs.retention import expired_folders
 from tillhouse.session import build_session
+from tillhouse.sinks.table import AREAS, Table
 from tillhouse.sinks.warehouse import Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run a job. Governance checks are printed in full, and the exit status is 1 if any of them failed."""
+    """Run a command. Governance checks are printed in full, and the exit status is 1 if any of them failed."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if not options.config.endswith(".toml"):
+        parser.error("--config must name a .toml file")
     config = load_config(options.config)
     if not config.root:
         parser.error(f"{options.config} must set warehouse.root")
-    warehouse = Warehouse(build_session(options.master), config.root, config.catalog)
+    warehouse = Warehouse(build_session(options.master, config.spark), config.root, config.catalog)
     warehouse.attach()
     checks = _run(options, warehouse, config)
     for check in checks:
@@ -31,13 +38,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _run(options: argparse.Namespace, warehouse: Warehouse, config: Config) -> list[Check]:
-    match options.job:
+    spark, governance = warehouse.spark, config.governance
+    match options.command:
         case "refresh":
             return refresh.refresh(warehouse, config)
         case "govern":
             return refresh.govern(warehouse, config)
         case "verify":
-            return verify(warehouse, config.governance.tag_catalog, config.governance.verify_as or None)
+            return verify(warehouse, governance.tag_catalog, governance.verify_as or None)
         case "bronze":
             refresh.load_bronze(warehouse, config)
         case "silver":
@@ -49,7 +57,19 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, config: Config) -> l
         case "live":
             update_live_table(warehouse, config, options.table)
         case "telemetry":
-            log_job_summaries(warehouse, warehouse.spark.read.parquet(options.events), options.job_id)
+            events = spark.read.parquet(options.events) if options.events else warehouse.read(RUN_EVENTS)
+            log_job_summaries(warehouse, events, options.job_id)
+        case "report":
+            for name in options.names:
+                print(warehouse.sql_name(publish_report(warehouse, options.config, name)))
+        case "preview":
+            table = Table(options.area, options.table)
+            read_as(warehouse, governance.tag_catalog, table, options.reader).show(options.rows, truncate=False)
+        case "sql":
+            spark.sql(options.statement).show(options.rows, truncate=False)
+        case "expired":
+            for folder in expired_folders(warehouse, config, options.keep):
+                print(folder)
     return []
 
 
@@ -57,16 +77,35 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse")
     parser.add_argument("--config", required=True, help="the deployment's TOML file")
     parser.add_argument("--master", help="a Spark master, if not started by spark-submit")
-    jobs = parser.add_subparsers(dest="job", required=True)
-    jobs.add_parser("refresh", help="run bronze, silver, gold and govern in order")
-    jobs.add_parser("bronze", help="load unseen files, messages and snapshots")
-    jobs.add_parser("silver", help="conform, validate and historize the bronze tables")
-    jobs.add_parser("gold", help="publish the dimensions and facts")
-    jobs.add_parser("govern", help="install tags, grants, policies and views, then verify them")
-    jobs.add_parser("verify", help="verify an earlier rollout; needs a catalog that outlives the session")
-    jobs.add_parser("infer-schemas", help="profile all landed CSV files and remember their types")
-    jobs.add_parser("live", help="bring one live table up to date").add_argument("table", choices=LIVE_TABLES)
-    telemetry = jobs.add_parser("telemetry", help="append summaries of job event logs to the audit log")
-    telemetry.add_argument("events", help="the event logs, as Parquet")
+    command = parser.add_subparsers(dest="command", required=True).add_parser
+    command("refresh", help="run bronze, silver, gold and govern in order")
+    command("bronze", help="load unseen files, messages and snapshots")
+    command("silver", help="conform, validate and historize the bronze tables")
+    command("gold", help="publish the dimensions and facts")
+    command("govern", help="install tags, grants, policies and views, then verify them")
+    command("verify", help="verify an earlier rollout; needs a catalog that outlives the session")
+    command("infer-schemas", help="profile all landed CSV files and remember their types")
+
+    live = command("live", help="bring one live table up to date")
+    live.add_argument("table", choices=LIVE_TABLES)
+
+    telemetry = command("telemetry", help="append summaries of job event logs to the audit log")
+    telemetry.add_argument("events", nargs="?", help="event logs as Parquet; by default the warehouse's own")
     telemetry.add_argument("--job-id", help="only this job")
+
+    report = command("report", help="publish reports and models from the stored tables")
+    report.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
+
+    preview = command("preview", help="show some rows of a table as a reader sees them under the tag policies")
+    preview.add_argument("area", choices=AREAS)
+    preview.add_argument("table")
+    preview.add_argument("--reader", required=True, help="the reader's e-mail address")
+    preview.add_argument("--rows", type=int, default=5)
+
+    sql = command("sql", help="run a SQL statement on the stored tables")
+    sql.add_argument("statement")
+    sql.add_argument("--rows", type=int, default=20)
+
+    expired = command("expired", help="list the data folders that can be deleted; deletes nothing itself")
+    expired.add_argument("--keep", type=int, default=2, help="how many versions of each table to keep readable")
     return parser

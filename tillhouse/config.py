@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import tomllib
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date, datetime
 from importlib import resources
 from pathlib import Path
 from typing import Any
@@ -28,8 +30,23 @@ class Feed:
 
 
 @dataclass(frozen=True, kw_only=True)
-class FileFeed(Feed):
+class CsvFeed(Feed):
+    """Headered CSV files. ``types`` fixes the types of some columns, as DDL; the others are inferred."""
+
     types: str = ""
+
+
+@dataclass(frozen=True, kw_only=True)
+class ExternalFeed(CsvFeed):
+    """CSV files that are queried in place. Unless cells may be ``multiline``, many tasks can share one file."""
+
+    multiline: bool = True
+
+
+@dataclass(frozen=True, kw_only=True)
+class FileFeed(CsvFeed):
+    """CSV files that are appended to a table as they arrive."""
+
     on_drift: str = "adapt"
     files_per_batch: int = 10_000
 
@@ -40,12 +57,16 @@ class FileFeed(Feed):
 
 @dataclass(frozen=True, kw_only=True)
 class TopicFeed(Feed):
+    """A topic of JSON messages. ``schema`` declares, as DDL, the payload fields to keep."""
+
     topic: str
     schema: str
 
 
 @dataclass(frozen=True, kw_only=True)
 class CollectionFeed(Feed):
+    """A document collection that is loaded whole. ``label`` names it in the loaded rows."""
+
     collection: str
     label: str
 
@@ -66,22 +87,37 @@ class GovernanceSettings:
     grants: str
     tag_catalog: str
     verify_as: str
+    assignments: Mapping[str, Mapping[str, str]]
     enabled: bool = True
 
 
+@dataclass(frozen=True)
+class ModelSettings:
+    trading_year: int
+    forecast_from: date
+    score_from: datetime
+
+
 @dataclass(frozen=True)
 class Config:
     root: str
     catalog: str
+    spark: Mapping[str, Any] = field(repr=False)
     day_formats: tuple[str, ...]
     files: Mapping[str, FileFeed]
-    external: Mapping[str, FileFeed]
+    external: Mapping[str, ExternalFeed]
     topics: Mapping[str, TopicFeed]
     collections: Mapping[str, CollectionFeed]
     broker: Endpoint
     document_store: Endpoint
     rules: Mapping[str, Rules]
     governance: GovernanceSettings
+    models: ModelSettings
+
+    def __post_init__(self) -> None:
+        for name in (self.catalog, *(feed.table for feed in self.feeds.values())):
+            if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+                raise ValueError(f"{name!r} cannot be a SQL name; use letters, digits and underscores.")
 
     @property
     def feeds(self) -> dict[str, Feed]:
@@ -99,7 +135,7 @@ def load_config(path: str | Path | None = None, **overrides: Mapping[str, Any])
         raise ValueError(f"Unknown settings: {', '.join(unknown)}")
 
     def landed(location: str) -> str:
-        return location if ":/" in location else posixpath.join(values["landing"]["root"], location)
+        return location if not location or ":/" in location else posixpath.join(values["landing"]["root"], location)
 
     def feeds(section: str, kind: type[Feed]) -> dict[str, Any]:
         return {
@@ -112,15 +148,17 @@ def load_config(path: str | Path | None = None, **overrides: Mapping[str, Any])
     return Config(
         root=values["warehouse"]["root"],
         catalog=values["warehouse"]["catalog"],
+        spark=values["spark"],
         day_formats=tuple(values["landing"]["day_formats"]),
         files=feeds("files", FileFeed),
-        external=feeds("external", FileFeed),
+        external=feeds("external", ExternalFeed),
         topics=feeds("topics", TopicFeed),
         collections=feeds("collections", CollectionFeed),
         broker=Endpoint(**values["broker"]),
         document_store=Endpoint(**values["document_store"]),
         rules=values["rules"],
         governance=GovernanceSettings(**governance),
+        models=ModelSettings(**values["models"]),
     )
 
 

@@ -25,9 +25,14 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions, F.lit(True))
 
 
-def is_among(column: str, numbers: Iterable[int]) -> Column:
-    """Whether a 64-bit column holds one of ``numbers``. Unlike ``isin``, this needs no call to the JVM per number."""
-    listed = ", ".join(f"{number:d}L" for number in sorted(numbers))
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions; false if there are none."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def is_among(column: str, values: Iterable[int] | Iterable[str]) -> Column:
+    """Whether a column holds one of the 64-bit numbers or texts. Unlike ``isin``, this is one call to the JVM."""
+    listed = ", ".join(sql_text(value) if isinstance(value, str) else f"{value:d}L" for value in sorted(set(values)))
     return F.expr(f"{quoted(column)} IN ({listed})") if listed else F.lit(False)
 
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import total
 from tillhouse.functions.times import utc_month
 from tillhouse.governance.enforcement import masked, visible_to_all
 from tillhouse.governance.policies import COUNTRY_FILTER, NAME_MASK, PII_MASK, Binding, RowFilter
 from tillhouse.governance.readers import exempt_from, is_grant
 from tillhouse.governance.tags import ALLOWED_VALUES
+from tillhouse.operators.unions import unite
 
 # What every mask text contains.
 MASK_MARKER = "MASKED"
+_GRANT = ("grant_kind", "grant_value")
 
 
 def access_by_country(grants: DataFrame, countries: Sequence[str] = ALLOWED_VALUES["data_country"]) -> DataFrame:
@@ -64,3 +67,25 @@ def mask_leaks(df: DataFrame, column: str, bindings: Sequence[Binding], grants:
     return readers.join(clear.union(hidden), "exempt").selectExpr(
         "user_email", "exempt", "rows_checked", "violations", "violations = 0 AS passed"
     )
+
+
+def grant_coverage(filtered: Iterable[tuple[DataFrame, Binding]], grants: DataFrame) -> DataFrame:
+    """Set the values that row filters test against the values that readers are granted.
+
+    Text compares exactly, so a misspelt value on either side hides rows without any error. ``status`` is
+    ``unreachable`` for rows that only exempt readers see, ``unused`` for a grant that matches no row, or ``granted``.
+    """
+    rows_by_value, kinds = [], set()
+    for df, (column, policy) in filtered:
+        kinds.add(policy.grant_kind)
+        values = df.select(F.lit(policy.grant_kind).alias("grant_kind"), F.col(column).alias("grant_value"))
+        rows_by_value.append(values.groupBy(*_GRANT).agg(F.count("*").alias("row_count")))
+    held = grants.where(F.col("grant_kind").isin(*kinds))
+    readers_by_value = held.groupBy(*_GRANT).agg(F.count_distinct("user_email").alias("readers"))
+    status = F.when(F.col("readers") == 0, "unreachable").when(F.col("row_count") == 0, "unused").otherwise("granted")
+    return (
+        unite([readers_by_value, *rows_by_value])
+        .groupBy(*_GRANT)
+        .agg(total("readers").alias("readers"), total("row_count").alias("row_count"))
+        .withColumn("status", status)
+    )

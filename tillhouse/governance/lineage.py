@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.audit.events import FLOW_DEFINITION
 from tillhouse.governance.policies import PII_MASK
 from tillhouse.governance.tags import TABLE, has_tag
 from tillhouse.operators.graph import nearest_sources
@@ -15,9 +16,10 @@ _DEFINITION = "struct<flow_definition: struct<output_dataset: variant, input_dat
 
 def lineage_edges(events: DataFrame) -> DataFrame:
     """An edge from each input to the output of every flow that a job ever defined. Only strings name a dataset."""
-    definitions = with_json(events.where("event_type = 'flow_definition'"), "parsed", F.col("details"), _DEFINITION)
+    definitions = events.where(F.col("event_type") == FLOW_DEFINITION).select("details").distinct()
     return (
-        definitions.select("parsed.flow_definition.*")
+        with_json(definitions, "parsed", F.col("details"), _DEFINITION)
+        .select("parsed.flow_definition.*")
         .selectExpr("explode(input_datasets) AS input_dataset", "output_dataset")
         .where("schema_of_variant(input_dataset) = 'STRING' AND schema_of_variant(output_dataset) = 'STRING'")
         .selectExpr("string(input_dataset)", "string(output_dataset)")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_of
+from tillhouse.functions.columns import is_among
 from tillhouse.governance.tags import COLUMN, TABLE, has_tag, tagged
 from tillhouse.sinks.table import Table
 
@@ -65,6 +65,8 @@ NAMED_POLICIES = (NAME_MASK, REGION_FILTER)
 
 
 class Binding(NamedTuple):
+    """A policy at work on one column."""
+
     column: str
     policy: Policy
 
@@ -87,9 +89,23 @@ def bound_columns(tags: DataFrame, policies: Sequence[Policy] = TAG_POLICIES) ->
     return reduce(DataFrame.union, bound)
 
 
-def bindings_of(bound: DataFrame, catalog: str, table: Table, columns: Sequence[str]) -> list[Binding]:
-    """Pick from :func:`bound_columns` what binds to a table's ``columns``. Tags never pass between tables."""
-    is_table = all_of(F.col(part) == name for part, name in zip(TABLE, (catalog, table.area, table.name), strict=True))
-    own = bound.where(is_table & F.col("column_name").isin(*columns)).select("column_name", "policy_name")
-    by_name = {policy.name: policy for policy in TAG_POLICIES}
-    return [Binding(column, by_name[policy_name]) for column, policy_name in sorted(own.collect())]
+def bindings_of(bound: DataFrame, catalog: str, columns: Mapping[Table, Sequence[str]]) -> dict[Table, list[Binding]]:
+    """Pick from :func:`bound_columns` what binds to the given columns of some tables. Tags never pass between tables.
+
+    What is fetched is bounded by the given names, however large the catalog is.
+    """
+    candidates = bound.where(
+        (F.col("catalog_name") == catalog)
+        & is_among("schema_name", (table.area for table in columns))
+        & is_among("table_name", (table.name for table in columns))
+        & is_among("column_name", (name for names in columns.values() for name in names))
+    )
+    found, by_name = sorted(candidates.collect()), {policy.name: policy for policy in TAG_POLICIES}
+    return {
+        table: [
+            Binding(row.column_name, by_name[row.policy_name])
+            for row in found
+            if (row.schema_name, row.table_name) == (table.area, table.name) and row.column_name in names
+        ]
+        for table, names in columns.items()
+    }

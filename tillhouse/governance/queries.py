@@ -1,4 +1,8 @@
-"""Governed reads and governance reports over a folder of extracts."""
+"""Governed reads and governance reports.
+
+A function with a ``source`` takes a folder of extracts, or the TOML file of a deployment. One with a
+``data_dir`` rolls governance out in a scratch warehouse, and takes only extracts.
+"""
 
 from __future__ import annotations
 
@@ -11,13 +15,12 @@ from tillhouse.governance import access, lineage, policies, rollout, tags, verif
 from tillhouse.governance.enforcement import as_seen_by_each
 from tillhouse.governance.sql_access import SqlPolicies
 from tillhouse.operators.unions import labelled
-from tillhouse.plans import tables
-from tillhouse.plans.model import RetailModel
+from tillhouse.plans import gold
+from tillhouse.plans.tables import DIM_CUSTOMERS, DIM_STORES, SILVER_CUSTOMERS
 from tillhouse.session import in_parallel
 from tillhouse.sinks.table import Table
-from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.extracts import read_extract
 from tillhouse.sources.lineage import INGESTED_AT
+from tillhouse.workspace import Extracts, Workspace, open_workspace
 
 # One reader of each kind, whose views the reports below put side by side.
 ADMINISTRATOR = "admin@example.com"
@@ -27,148 +30,158 @@ CANADIAN_ANALYST = "ca@example.com"
 REGIONAL_MANAGER = "manager@example.com"
 UNKNOWN_READER = "nobody@example.com"
 
+_COUNTRY_COLUMNS = {DIM_CUSTOMERS: "customer_country", DIM_STORES: "store_country"}
+
+
+def _bindings(
+    data: Workspace, chosen: Sequence[policies.Policy], *tables: Table
+) -> dict[Table, list[policies.Binding]]:
+    columns = {table: data.table(table).columns for table in tables}
+    bound = policies.bound_columns(data.catalog_tags, chosen)
+    return policies.bindings_of(bound, data.config.governance.tag_catalog, columns)
+
 
-class _Governed:
-    """The retail model together with the tags and grants that govern it."""
+def _history_masks(data: Workspace) -> list[policies.Binding]:
+    return _bindings(data, [policies.PII_MASK], SILVER_CUSTOMERS)[SILVER_CUSTOMERS]
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.model = RetailModel.from_extracts(spark, data_dir)
-        self.catalog = self.model.config.governance.tag_catalog
-        self.tags = read_extract(spark, data_dir, "catalog_tags")
-        self.grants = read_extract(spark, data_dir, "reader_grants")
 
-    def bindings(self, table: Table, rows: DataFrame, chosen: Sequence[policies.Policy]) -> list[policies.Binding]:
-        return policies.bindings_of(policies.bound_columns(self.tags, chosen), self.catalog, table, rows.columns)
+def _rolled_out(spark: SparkSession, data_dir: str, reader: str | None = None) -> Extracts:
+    """Store the three governed tables, and roll the extracts' tags and grants out over them."""
+    data = Extracts(spark, data_dir)
+    warehouse = data.warehouse
 
-    def masked_history(self, *readers: str) -> DataFrame:
-        history = self.model.silver_customers
-        bindings = self.bindings(tables.SILVER_CUSTOMERS, history, [policies.PII_MASK])
-        return as_seen_by_each(history, bindings, self.grants, readers)
+    def store_customers() -> None:
+        history = warehouse.store(SILVER_CUSTOMERS, data.silver_customers)
+        warehouse.publish(DIM_CUSTOMERS, gold.current_dimension(history, "customer_id"))
 
-    def rolled_out(self) -> Warehouse:
-        warehouse = Warehouse.scratch(self.spark)
-        contents = {
-            tables.SILVER_CUSTOMERS: self.model.silver_customers,
-            tables.DIM_CUSTOMERS: self.model.dim_customers,
-            tables.DIM_STORES: self.model.dim_stores,
-        }
-        in_parallel(self.spark, [partial(warehouse.publish, table, rows) for table, rows in contents.items()])
-        rollout.roll_out(warehouse, self.tags, self.grants, self.catalog)
-        return warehouse
+    in_parallel(spark, [store_customers, partial(warehouse.publish, DIM_STORES, data.dim_stores)])
+    rollout.roll_out(warehouse, data.catalog_tags, data.reader_grants, data.config.governance.tag_catalog, reader)
+    return data
 
 
 def governance_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Install tags, grants, policies and views in a scratch warehouse, and list every column a policy binds to."""
-    return _Governed(spark, data_dir).rolled_out().read(rollout.POLICY_BINDINGS)
+    """Install tags, grants, policies and views, and list every column that a policy binds to."""
+    return _rolled_out(spark, data_dir).warehouse.read(rollout.POLICY_BINDINGS)
 
 
 def governance_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll governance out, then report each check as passed or failed for a reader without privileges."""
-    governed = _Governed(spark, data_dir)
-    return verification.report(spark, verification.verify(governed.rolled_out(), governed.catalog, CANADIAN_ANALYST))
+    data = _rolled_out(spark, data_dir)
+    checks = verification.verify(data.warehouse, data.config.governance.tag_catalog, CANADIAN_ANALYST)
+    return verification.report(spark, checks)
 
 
-def mask_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def governed_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll governance out, then read the current customers as an analyst does: by SQL, through the governed view."""
+    warehouse = _rolled_out(spark, data_dir, CANADIAN_ANALYST).warehouse
+    columns = "customer_id, customer_country, customer_address, service_note"
+    return spark.sql(f"SELECT {columns} FROM {warehouse.sql_name(DIM_CUSTOMERS)}_governed")
+
+
+def mask_by_tag(spark: SparkSession, source: str) -> DataFrame:
     """The customer history as an analyst and a compliance officer see it, personal columns found by their tags."""
-    return _Governed(spark, data_dir).masked_history(CANADIAN_ANALYST, COMPLIANCE_OFFICER).drop(INGESTED_AT)
+    data, readers = open_workspace(spark, source), [CANADIAN_ANALYST, COMPLIANCE_OFFICER]
+    return as_seen_by_each(data.silver_customers, _history_masks(data), data.reader_grants, readers).drop(INGESTED_AT)
 
 
-def masked_customer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def masked_customer_preview(spark: SparkSession, source: str) -> DataFrame:
     """Any five rows of the customer history as an analyst sees it."""
-    history = _Governed(spark, data_dir).masked_history(CANADIAN_ANALYST)
+    data = open_workspace(spark, source)
+    history = as_seen_by_each(data.silver_customers, _history_masks(data), data.reader_grants, [CANADIAN_ANALYST])
     return history.select("customer_id", "first_name", "last_name", "customer_address", "customer_country").limit(5)
 
 
-def mask_named_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_named_columns(spark: SparkSession, source: str) -> DataFrame:
     """Customer names as three readers see them. The session also gains the SQL function ``mask_pii_string``."""
-    grants = read_extract(spark, data_dir, "reader_grants")
-    SqlPolicies.for_session(grants).create_function(policies.NAME_MASK)
-    history = RetailModel.from_extracts(spark, data_dir).silver_customers
-    names = history.select("customer_id", "__start_at", "first_name", "last_name", "customer_country")
-    return as_seen_by_each(names, policies.CUSTOMER_NAMES, grants, [ADMINISTRATOR, SERVICE_ACCOUNT, UNKNOWN_READER])
+    data, readers = open_workspace(spark, source), [ADMINISTRATOR, SERVICE_ACCOUNT, UNKNOWN_READER]
+    SqlPolicies.for_session(data.reader_grants).create_function(policies.NAME_MASK)
+    names = data.silver_customers.select("customer_id", "__start_at", "first_name", "last_name", "customer_country")
+    return as_seen_by_each(names, policies.CUSTOMER_NAMES, data.reader_grants, readers)
 
 
-def row_filter_by_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_filter_by_tag(spark: SparkSession, source: str) -> DataFrame:
     """The current customers that four readers see, filtered and masked as the table's tags demand."""
-    governed = _Governed(spark, data_dir)
-    customers = governed.model.dim_customers
-    bindings = governed.bindings(tables.DIM_CUSTOMERS, customers, policies.TAG_POLICIES)
+    data = open_workspace(spark, source)
+    bindings = _bindings(data, policies.TAG_POLICIES, DIM_CUSTOMERS)[DIM_CUSTOMERS]
     readers = [CANADIAN_ANALYST, COMPLIANCE_OFFICER, SERVICE_ACCOUNT, UNKNOWN_READER]
-    shown = as_seen_by_each(customers, bindings, governed.grants, readers)
+    shown = as_seen_by_each(data.dim_customers, bindings, data.reader_grants, readers)
     return shown.select("user_email", "customer_id", "customer_country", "customer_address", "service_note")
 
 
-def row_filter_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_filter_by_region(spark: SparkSession, source: str) -> DataFrame:
     """The sales that three readers see under the region filter.
 
     The session also gains the SQL function ``rls_user_region`` and the filtered view ``dim_stores_by_region``.
     """
-    model, grants = RetailModel.from_extracts(spark, data_dir), read_extract(spark, data_dir, "reader_grants")
-    sql = SqlPolicies.for_session(grants)
+    data, readers = open_workspace(spark, source), [REGIONAL_MANAGER, ADMINISTRATOR, UNKNOWN_READER]
+    sql = SqlPolicies.for_session(data.reader_grants)
     sql.create_function(policies.REGION_FILTER)
-    model.dim_stores.createOrReplaceTempView("dim_stores_all_regions")
+    data.dim_stores.createOrReplaceTempView("dim_stores_all_regions")
     sql.create_view("dim_stores_by_region", "dim_stores_all_regions", policies.STORE_REGION)
-    sales = model.fact_sales.select("transaction_id", "store_id", "data_region", "total_revenue")
-    return as_seen_by_each(sales, policies.SALE_REGION, grants, [REGIONAL_MANAGER, ADMINISTRATOR, UNKNOWN_READER])
+    sales = data.fact_sales.select("transaction_id", "store_id", "data_region", "total_revenue")
+    return as_seen_by_each(sales, policies.SALE_REGION, data.reader_grants, readers)
 
 
-def mask_leak_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def mask_leak_check(spark: SparkSession, source: str) -> DataFrame:
     """Whether each reader sees every address in the customer history masked or clear, as their groups demand."""
-    governed = _Governed(spark, data_dir)
-    history = governed.model.silver_customers
-    bindings = governed.bindings(tables.SILVER_CUSTOMERS, history, [policies.PII_MASK])
-    return access.mask_leaks(history, "customer_address", bindings, governed.grants)
+    data = open_workspace(spark, source)
+    return access.mask_leaks(data.silver_customers, "customer_address", _history_masks(data), data.reader_grants)
 
 
-def visible_rows_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def visible_rows_by_country(spark: SparkSession, source: str) -> DataFrame:
     """The customer and store rows that each reader sees per country, sorted, as proof of the row filter."""
-    governed, counts = _Governed(spark, data_dir), {}
-    for table, rows, country in (
-        (tables.DIM_CUSTOMERS, governed.model.dim_customers, "customer_country"),
-        (tables.DIM_STORES, governed.model.dim_stores, "store_country"),
-    ):
-        bindings = governed.bindings(table, rows, [policies.COUNTRY_FILTER])
-        visible = access.visible_row_counts(rows, country, bindings, governed.grants)
+    data, counts = open_workspace(spark, source), {}
+    bindings = _bindings(data, [policies.COUNTRY_FILTER], *_COUNTRY_COLUMNS)
+    for table, country in _COUNTRY_COLUMNS.items():
+        visible = access.visible_row_counts(data.table(table), country, bindings[table], data.reader_grants)
         counts[table.name] = visible.withColumnRenamed(country, "country")
     order = ["user_email", "table_name", "country"]
     return labelled("table_name", counts).select(*order, "row_count").orderBy(*order)
 
 
-def access_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def grant_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """The countries and regions in the dimensions against those in the grants, to find misspellings on either side."""
+    data = open_workspace(spark, source)
+    filtered = [
+        (data.table(table), policies.Binding(column, policies.COUNTRY_FILTER))
+        for table, column in _COUNTRY_COLUMNS.items()
+    ]
+    return access.grant_coverage([*filtered, (data.dim_stores, *policies.STORE_REGION)], data.reader_grants)
+
+
+def access_matrix(spark: SparkSession, source: str) -> DataFrame:
     """What every reader may see: countries, tagged personal data and names."""
-    return access.access_by_country(read_extract(spark, data_dir, "reader_grants"))
+    return access.access_by_country(open_workspace(spark, source).reader_grants)
 
 
-def governed_sales_by_reader(spark: SparkSession, data_dir: str) -> DataFrame:
+def governed_sales_by_reader(spark: SparkSession, source: str) -> DataFrame:
     """Every reader's monthly sales report, from only the countries they are entitled to."""
-    sales = RetailModel.from_extracts(spark, data_dir).fact_sales
-    return access.monthly_sales_by_reader(sales, read_extract(spark, data_dir, "reader_grants"))
+    data = open_workspace(spark, source)
+    return access.monthly_sales_by_reader(data.fact_sales, data.reader_grants)
 
 
-def pii_lineage_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def pii_lineage_reach(spark: SparkSession, source: str) -> DataFrame:
     """Every table that personal data can reach through the jobs' flows, and from how far."""
-    events = read_extract(spark, data_dir, "run_events")
-    return lineage.personal_data_reach(events, read_extract(spark, data_dir, "catalog_tags"))
+    data = open_workspace(spark, source)
+    return lineage.personal_data_reach(data.run_events, data.catalog_tags)
 
 
-def tag_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_validation(spark: SparkSession, source: str) -> DataFrame:
     """The assignments of a governed tag whose value is not allowed."""
-    return tags.invalid_assignments(read_extract(spark, data_dir, "catalog_tags"))
+    return tags.invalid_assignments(open_workspace(spark, source).catalog_tags)
 
 
-def tag_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def tag_inventory(spark: SparkSession, source: str) -> DataFrame:
     """Where each tag and value is in use, on tables and on columns, per catalog."""
-    return tags.tag_usage(read_extract(spark, data_dir, "catalog_tags"))
+    return tags.tag_usage(open_workspace(spark, source).catalog_tags)
 
 
-def required_tags_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def required_tags_audit(spark: SparkSession, source: str) -> DataFrame:
     """The gold tables that lack an owner or a sensitivity, sorted."""
-    lacking = tags.missing_required_tags(read_extract(spark, data_dir, "catalog_tags"))
-    return lacking.orderBy("catalog_name", "table_name")
+    return tags.missing_required_tags(open_workspace(spark, source).catalog_tags).orderBy("catalog_name", "table_name")
 
 
-def untagged_pii_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def untagged_pii_columns(spark: SparkSession, source: str) -> DataFrame:
     """The columns that escape masking although a column of the same name is tagged as personal data."""
-    catalog = read_extract(spark, data_dir, "catalog_tags")
+    catalog = open_workspace(spark, source).catalog_tags
     return tags.untagged_namesakes(catalog, policies.PII_MASK.tag_name, policies.PII_MASK.tag_value)

@@ -7,8 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import all_of
+from tillhouse.functions.columns import any_of
 from tillhouse.governance import policies
+from tillhouse.governance.enforcement import as_seen_by
+from tillhouse.governance.readers import identify
 from tillhouse.governance.sql_access import SqlPolicies
 from tillhouse.governance.tags import ALLOWED_VALUES, invalid_assignments
 from tillhouse.plans.tables import DIM_CUSTOMERS, DIM_STORES, FACT_SALES, SILVER_CUSTOMERS, audit_table
@@ -23,8 +25,11 @@ READER_GRANTS = audit_table("reader_grants", "The groups, countries and regions
 POLICIES = audit_table("policies", "The registered masks and row filters")
 POLICY_BINDINGS = audit_table("policy_bindings", "The columns that a tag policy binds to")
 
+_POLICY_SCHEMA = "policy_name string, function string, tag_name string, tag_value string, exempt_groups array<string>"
+
 GRANT_COLUMNS = ("user_email", "grant_kind", "grant_value")
 GOVERNED_TABLES = (SILVER_CUSTOMERS, DIM_CUSTOMERS, DIM_STORES)
+# The views whose policies are bound by column name: the table, the suffix of the view and the bindings.
 NAMED_VIEWS = (
     (SILVER_CUSTOMERS, "without_names", policies.CUSTOMER_NAMES),
     (DIM_STORES, "by_region", policies.STORE_REGION),
@@ -33,57 +38,64 @@ NAMED_VIEWS = (
 
 
 def roll_out(warehouse: Warehouse, tags: DataFrame, grants: DataFrame, catalog: str, reader: str | None = None) -> None:
-    """Replace the stored governance tables, and publish ``<table>_governed`` for each governed table that exists.
+    """Replace the stored governance tables, the SQL functions of all policies and the views that apply them.
 
     ``catalog`` is the name under which ``tags`` lists this warehouse. Grants with a null are refused before
     anything is changed. The views answer for the session's user, or for ``reader`` if given.
     """
-    if not grants.where(~all_of(map(F.isnotnull, GRANT_COLUMNS))).isEmpty():
+    if not grants.where(any_of(map(F.isnull, GRANT_COLUMNS))).isEmpty():
         raise ValueError("Every grant needs a reader, a kind and a value.")
+    _store_tables(warehouse, tags, grants)
+    sql = SqlPolicies(warehouse.spark, warehouse.sql_name(READER_GRANTS), warehouse.database("audit"), reader)
+    for policy in (*policies.TAG_POLICIES, *policies.NAMED_POLICIES):
+        sql.create_function(policy)
+    _publish_views(warehouse, sql, catalog)
+
+
+def _store_tables(warehouse: Warehouse, tags: DataFrame, grants: DataFrame) -> None:
     spark = warehouse.spark
     allowed = [(name, value) for name, values in ALLOWED_VALUES.items() for value in values]
-    registered = [(p.name, p.function, p.tag_name, p.tag_value, p.exempt_groups) for p in policies.TAG_POLICIES]
+    registered = [
+        (policy.name, policy.function, policy.tag_name, policy.tag_value, policy.exempt_groups)
+        for policy in policies.TAG_POLICIES
+    ]
     contents = {
         ALLOWED_TAG_VALUES: literal_rows(spark, allowed, "tag_name string, tag_value string"),
         TAG_ASSIGNMENTS: tags,
         INVALID_ASSIGNMENTS: invalid_assignments(tags),
         READER_GRANTS: grants.select(*GRANT_COLUMNS).distinct(),
-        POLICIES: literal_rows(
-            spark,
-            registered,
-            "policy_name string, function string, tag_name string, tag_value string, exempt_groups array<string>",
-        ),
+        POLICIES: literal_rows(spark, registered, _POLICY_SCHEMA),
         POLICY_BINDINGS: policies.bound_columns(tags),
     }
     in_parallel(spark, [partial(warehouse.publish, table, rows) for table, rows in contents.items()])
 
-    sql = _sql_policies(warehouse, reader)
-    for policy in policies.TAG_POLICIES:
-        sql.create_function(policy)
 
-    def publish_view(table: Table) -> None:
-        name = warehouse.sql_name(table)
-        sql.create_view(f"{name}_governed", name, stored_bindings(warehouse, catalog, table))
+def _publish_views(warehouse: Warehouse, sql: SqlPolicies, catalog: str) -> None:
+    """Publish ``<table>_governed`` for the governed tables and any other with a bound column, and the named views.
 
-    in_parallel(spark, [partial(publish_view, table) for table in GOVERNED_TABLES if warehouse.version(table)])
+    A named view keeps the masks that tags demand, so that it cannot be used to get around them.
+    """
+    by_tag = stored_bindings(warehouse, catalog, *warehouse.tables())
+    views = [(table, "governed", bound) for table, bound in by_tag.items() if bound or table in GOVERNED_TABLES]
+    for table, suffix, named in NAMED_VIEWS:
+        if table in by_tag:
+            masks = [binding for binding in by_tag[table] if isinstance(binding.policy, policies.Mask)]
+            views.append((table, suffix, [*named, *masks]))
 
+    def publish(table: Table, suffix: str, bindings: list[policies.Binding]) -> None:
+        sql.create_view(f"{warehouse.sql_name(table)}_{suffix}", warehouse.sql_name(table), bindings)
 
-def publish_named_views(warehouse: Warehouse, catalog: str, reader: str | None = None) -> None:
-    """After a rollout, add the views whose policies are bound by column name. They keep the masks that tags demand."""
-    sql = _sql_policies(warehouse, reader)
-    for policy in policies.NAMED_POLICIES:
-        sql.create_function(policy)
-    for table, suffix, bindings in NAMED_VIEWS:
-        if warehouse.version(table):
-            name, by_tag = warehouse.sql_name(table), stored_bindings(warehouse, catalog, table)
-            masks = [binding for binding in by_tag if isinstance(binding.policy, policies.Mask)]
-            sql.create_view(f"{name}_{suffix}", name, [*bindings, *masks])
+    in_parallel(warehouse.spark, [partial(publish, *view) for view in views])
 
 
-def stored_bindings(warehouse: Warehouse, catalog: str, table: Table) -> list[policies.Binding]:
-    """The tag policies that the last rollout bound to the columns of a stored table."""
-    return policies.bindings_of(warehouse.read(POLICY_BINDINGS), catalog, table, warehouse.current(table).schema.names)
+def stored_bindings(warehouse: Warehouse, catalog: str, *tables: Table) -> dict[Table, list[policies.Binding]]:
+    """The tag policies that the last rollout bound to the columns of stored tables."""
+    columns = {table: warehouse.current(table).schema.names for table in tables}
+    return policies.bindings_of(warehouse.read(POLICY_BINDINGS), catalog, columns)
 
 
-def _sql_policies(warehouse: Warehouse, reader: str | None) -> SqlPolicies:
-    return SqlPolicies(warehouse.spark, warehouse.sql_name(READER_GRANTS), warehouse.database("audit"), reader)
+def read_as(warehouse: Warehouse, catalog: str, table: Table, reader_email: str) -> DataFrame:
+    """Any stored table as a reader sees it under the tag policies of the last rollout."""
+    grants = warehouse.read(READER_GRANTS)
+    (reader,) = identify(grants, [reader_email], policies.TAG_POLICIES)
+    return as_seen_by(warehouse.read(table), stored_bindings(warehouse, catalog, table)[table], grants, reader)

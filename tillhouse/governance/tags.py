@@ -12,6 +12,7 @@ from tillhouse.operators.joins import attach
 
 TABLE = ("catalog_name", "schema_name", "table_name")
 COLUMN = (*TABLE, "column_name")
+SCHEMA = ", ".join(f"{name} string" for name in (*COLUMN, "tag_name", "tag_value"))
 
 # The governed tags and the values that each may take.
 ALLOWED_VALUES = {

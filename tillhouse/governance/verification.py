@@ -81,7 +81,7 @@ class _Inspector:
 
     def identify(self, email: str | None) -> Reader:
         email = email or self._spark.range(1).select(F.current_user()).first()[0]
-        if self._warehouse.version(READER_GRANTS) is None:
+        if not self._warehouse.exists(READER_GRANTS):
             return Reader(email)
         return identify(self._warehouse.read(READER_GRANTS), [email], [PII_MASK])[0]
 
@@ -109,7 +109,7 @@ class _Inspector:
     def wrongly_shown_addresses(self, reader: Reader) -> list[str]:
         shown, exempt = self._warehouse.read(SILVER_CUSTOMERS), reader.is_exempt(PII_MASK)
         if not exempt:
-            shown = masked(shown, stored_bindings(self._warehouse, self._catalog, SILVER_CUSTOMERS))
+            shown = masked(shown, stored_bindings(self._warehouse, self._catalog, SILVER_CUSTOMERS)[SILVER_CUSTOMERS])
         rows, wrong = mask_violations(shown, "customer_address", exempt).first()
         problem = f"{wrong} of {rows} addresses are {'hidden from' if exempt else 'clear to'} {reader.email}"
         return [problem] if wrong else []

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.audit.log import AuditLog
-from tillhouse.config import CollectionFeed, Config, FileFeed, TopicFeed
+from tillhouse.config import CollectionFeed, Config, CsvFeed, ExternalFeed, FileFeed, TopicFeed
 from tillhouse.operators.unions import labelled
 from tillhouse.plans.tables import audit_table
 from tillhouse.session import in_parallel, literal_rows
@@ -20,7 +20,6 @@ from tillhouse.sinks.warehouse import ROWS, Warehouse
 from tillhouse.sources import csv_files, csv_types, documents, topics
 from tillhouse.sources.csv_files import CsvFile
 from tillhouse.sources.lineage import SOURCE_FILE, SOURCE_SYSTEM, SOURCE_TOPIC, with_lineage
-from tillhouse.sources.secrets import Secrets
 from tillhouse.streaming.runs import append_stream, for_each_batch
 
 FILES_JOB, TOPICS_JOB, COLLECTIONS_JOB = "bronze_files", "bronze_topics", "bronze_collections"
@@ -36,12 +35,13 @@ class HeaderDriftError(ValueError):
 
 
 class BronzeJob:
+    """Loads the feeds of a configuration into a warehouse, all at once or one at a time."""
+
     def __init__(self, warehouse: Warehouse, config: Config):
         self.warehouse = warehouse
         self.config = config
         self._spark = warehouse.spark
-        self._secrets = Secrets()
-        self.log = AuditLog(warehouse, self._secrets.redact)
+        self.log = AuditLog(warehouse)
 
     def run(self) -> None:
         """Load all configured feeds side by side. One that fails does not hold up the others, but fails the job."""
@@ -89,7 +89,7 @@ class BronzeJob:
             report = literal_rows(self._spark, map(astuple, drifted), _DRIFT_SCHEMA)
             self.warehouse.append(HEADER_DRIFT, report, f"{feed.name}-{load}")
 
-    def remembered_schema(self, feed: FileFeed) -> StructType:
+    def remembered_schema(self, feed: CsvFeed) -> StructType:
         """The columns and types that earlier loads or :meth:`infer_schemas` settled on."""
         version = self.warehouse.version(feed.bronze_table)
         names = csv_files.cell_columns(version.schema.names) if version else []
@@ -112,7 +112,7 @@ class BronzeJob:
         stored = self.warehouse.store(COLUMN_PROFILES, labelled("entity", profiles))
         columns = sorted(stored.collect(), key=lambda column: column.ordinal)
 
-        def remember(feed: FileFeed) -> None:
+        def remember(feed: CsvFeed) -> None:
             types = {column.column_name: column.inferred_type for column in columns if column.entity == feed.name}
             if not self.remembered_schema(feed):
                 self.warehouse.declare(feed.bronze_table, csv_types.schema_of(types, feed.types))
@@ -120,20 +120,20 @@ class BronzeJob:
         in_parallel(self._spark, [partial(remember, feed) for feed in feeds.values()])
         return stored
 
-    def _landed_cells(self, feed: FileFeed) -> DataFrame:
+    def _landed_cells(self, feed: CsvFeed) -> DataFrame:
         files = csv_files.inspect_files(self._spark, [feed.path])
         if not files:
             raise FileNotFoundError(f"There is no CSV file below {feed.path}.")
         return csv_files.read_cells(self._spark, files)
 
-    def link_files(self, feed: FileFeed) -> str:
+    def link_files(self, feed: ExternalFeed) -> str:
         """Define a table over CSV files without copying them, and return its SQL name.
 
         Reading it fails, rather than shifting values, if a file's header stops matching.
         """
         with self.log.task(FILES_JOB, feed.table):
             schema = self.remembered_schema(feed) or csv_types.infer_schema(self._landed_cells(feed), feed.types)
-            options = {**csv_files.DIALECT, "enforceSchema": "false"}
+            options = {**csv_files.DIALECT, "multiLine": str(feed.multiline).lower(), "enforceSchema": "false"}
             self.warehouse.link(feed.bronze_table, schema, feed.path, "csv", options)
         return self.warehouse.sql_name(feed.bronze_table)
 
@@ -142,7 +142,7 @@ class BronzeJob:
     def load_topic(self, feed: TopicFeed) -> int:
         """Append each message that the topic has gained, exactly once, and count them."""
         with self.log.task(TOPICS_JOB, feed.table) as tally:
-            messages = topics.read_topic(self._spark, self.config.broker, feed, self._secrets)
+            messages = topics.read_topic(self._spark, self.config.broker, feed)
             decoded = topics.decode_messages(messages, feed.schema)
             rows = with_lineage(decoded, SOURCE_TOPIC, F.lit(f"topic: {feed.topic}"))
             tally.processed = append_stream(self.warehouse, feed.bronze_table, rows)
@@ -166,10 +166,11 @@ class BronzeJob:
     def load_snapshot(self, feed: CollectionFeed, snapshot: documents.Snapshot) -> int:
         """Replace the feed's table, rows and schema, with one snapshot. An empty one is refused."""
         with self.log.task(COLLECTIONS_JOB, feed.table) as tally:
-            found = documents.read_snapshot(self._spark, self.config.document_store, feed, snapshot, self._secrets)
+            found = documents.read_snapshot(self._spark, self.config.document_store, feed, snapshot)
             rows = with_lineage(found, SOURCE_SYSTEM, F.lit(feed.label), at=snapshot.taken_at)
             loaded = sorted({*self._loaded_exports(feed), snapshot.path} - {None})
-            tally.processed = self.warehouse.publish(feed.bronze_table, rows, {_LOADED_EXPORTS: loaded}).notes[ROWS]
+            notes = {"taken_at": snapshot.taken_at.isoformat(), _LOADED_EXPORTS: loaded}
+            tally.processed = self.warehouse.publish(feed.bronze_table, rows, notes).notes[ROWS]
         return tally.processed
 
     def _loaded_exports(self, feed: CollectionFeed) -> list[str]:

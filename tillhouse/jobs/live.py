@@ -1,4 +1,4 @@
-"""Bring a live table up to date straight from the configured topics, between the full refreshes."""
+"""Bring a live table up to date between the full refreshes, from the topics or from the new rows of bronze."""
 
 from __future__ import annotations
 
@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame
 
 from tillhouse.audit.log import AuditLog
 from tillhouse.config import Config
-from tillhouse.plans.tables import DIM_PRODUCTS, DIM_STORES
+from tillhouse.plans.tables import DIM_PRODUCTS, DIM_STORES, SILVER_PRODUCTS
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.secrets import Secrets
 from tillhouse.sources.topics import read_topic
 from tillhouse.streaming.alerts import ORDERS_AFTER_ALERT, maintain_orders_after_alerts
+from tillhouse.streaming.history import observations_table
 from tillhouse.streaming.orders import LIVE_ORDERS, maintain_orders
 from tillhouse.streaming.revenue import HOURLY_REVENUE, maintain_hourly_revenue
 from tillhouse.streaming.stock import CURRENT_STOCK, maintain_current_stock
+from tillhouse.streaming.summary import SUMMARY, maintain_sales_summary
 
 JOB_NAME = "live"
-LIVE_TABLES = (LIVE_ORDERS.name, CURRENT_STOCK.name, HOURLY_REVENUE.name, ORDERS_AFTER_ALERT.name)
+LIVE_TABLES = (LIVE_ORDERS.name, CURRENT_STOCK.name, HOURLY_REVENUE.name, ORDERS_AFTER_ALERT.name, SUMMARY.name)
 
 
 def update_live_table(warehouse: Warehouse, config: Config, name: str) -> DataFrame:
-    """Merge all unseen messages into one of ``LIVE_TABLES``, under an audit row, and return the table."""
-    secrets = Secrets()
+    """Merge all unseen input into one of ``LIVE_TABLES`` and return it. The audit row counts the table's rows."""
 
     def topic(feed: str) -> DataFrame:
-        return read_topic(warehouse.spark, config.broker, config.topics[feed], secrets)
+        return read_topic(warehouse.spark, config.broker, config.topics[feed])
 
     updates = {
         LIVE_ORDERS.name: lambda: maintain_orders(warehouse, topic("orders"), config),
@@ -35,8 +35,14 @@ def update_live_table(warehouse: Warehouse, config: Config, name: str) -> DataFr
         ORDERS_AFTER_ALERT.name: lambda: maintain_orders_after_alerts(
             warehouse, topic("orders"), topic("inventory"), config
         ),
+        SUMMARY.name: lambda: maintain_sales_summary(
+            warehouse,
+            warehouse.read_stream(config.files["transactions"].bronze_table),
+            warehouse.read_stream(observations_table(SILVER_PRODUCTS)),
+            config,
+        ),
     }
-    with AuditLog(warehouse, secrets.redact).task(JOB_NAME, name) as tally:
+    with AuditLog(warehouse).task(JOB_NAME, name) as tally:
         table = updates[name]()
         tally.processed = table.count()
     return table

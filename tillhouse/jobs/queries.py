@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.audit.events import RUN_EVENTS
+from tillhouse.audit.telemetry import rows_by_flow
 from tillhouse.config import load_config
+from tillhouse.governance.lineage import lineage_edges
 from tillhouse.jobs.bronze import BronzeJob
 from tillhouse.jobs.gold import GoldJob
+from tillhouse.jobs.refresh import run_layer
 from tillhouse.jobs.silver import SilverJob
-from tillhouse.plans.bronze import ExtractBronze
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.extracts import FEED_EXTRACTS, extract_path
+from tillhouse.workspace import Extracts
 
 
 def _load_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,17 +36,24 @@ def bronze_inventory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the whole silver layer and the quarantine, and summarize each stored table."""
-    config = load_config()
-    job = SilverJob(Warehouse.scratch(spark), config, ExtractBronze(spark, data_dir, config))
+    data = Extracts(spark, data_dir)
+    job = SilverJob(data.warehouse, data.config, data.bronze)
     job.run()
     return job.summary()
 
 
 def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver, then the whole gold layer from it, and summarize each stored gold table."""
-    config, warehouse = load_config(), Warehouse.scratch(spark)
-    bronze = ExtractBronze(spark, data_dir, config)
-    SilverJob(warehouse, config, bronze).run()
-    job = GoldJob(warehouse, config, bronze)
+    data = Extracts(spark, data_dir)
+    SilverJob(data.warehouse, data.config, data.bronze).run()
+    job = GoldJob(data.warehouse, data.config, data.bronze)
     job.run()
     return job.summary()
+
+
+def silver_flow_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver, and read from the run's own event log which table was built from what, with how many rows."""
+    data = Extracts(spark, data_dir)
+    run_layer(data.warehouse, data.config, "silver", SilverJob(data.warehouse, data.config, data.bronze))
+    events = data.warehouse.read(RUN_EVENTS)
+    return lineage_edges(events).join(rows_by_flow(events).toDF("output_dataset", "rows_written"), "output_dataset")

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from tillhouse.audit.events import recorded_run
 from tillhouse.audit.log import AuditLog
 from tillhouse.config import Config
+from tillhouse.governance.catalog import describe_warehouse
 from tillhouse.governance.rollout import roll_out
 from tillhouse.governance.verification import Check, verify
 from tillhouse.jobs.bronze import BronzeJob
 from tillhouse.jobs.gold import GoldJob
 from tillhouse.jobs.silver import SilverJob
-from tillhouse.operators.quality import DROPPED_ROWS
 from tillhouse.sinks.warehouse import Warehouse
 
 JOB_NAME = "refresh"
@@ -34,28 +35,38 @@ def load_bronze(warehouse: Warehouse, config: Config) -> None:
 
 
 def build_silver(warehouse: Warehouse, config: Config) -> None:
-    """Run the silver job under an audit row that counts the rows stored and those that rules dropped."""
-    job = SilverJob(warehouse, config)
-    with AuditLog(warehouse).task(JOB_NAME, "silver") as tally:
-        job.run()
-        tally.processed = sum(map(warehouse.row_count, job.tables))
-        tally.failed = sum(warehouse.current(table).notes.get(DROPPED_ROWS, 0) for table in job.tables)
+    """Run the silver job. Its audit row counts the rows stored and those that rules dropped."""
+    run_layer(warehouse, config, "silver", SilverJob(warehouse, config))
 
 
 def build_gold(warehouse: Warehouse, config: Config) -> None:
-    """Run the gold job under an audit row that counts the rows stored and those without a known product."""
-    job = GoldJob(warehouse, config)
-    with AuditLog(warehouse).task(JOB_NAME, "gold") as tally:
+    """Run the gold job. Its audit row counts the rows stored and those without a known product."""
+    run_layer(warehouse, config, "gold", GoldJob(warehouse, config))
+
+
+def run_layer(warehouse: Warehouse, config: Config, layer: str, job: SilverJob | GoldJob) -> None:
+    """Run a layer's job under an audit row, and record its states and flows in the event log."""
+    with (
+        AuditLog(warehouse).task(JOB_NAME, layer) as tally,
+        recorded_run(warehouse, layer, config.governance.tag_catalog) as record_flow,
+    ):
         job.run()
-        tally.processed = sum(map(warehouse.row_count, job.tables))
-        tally.failed = job.rows_without_product()
+        for table in job.tables:
+            rows = warehouse.row_count(table)
+            record_flow(table, job.inputs(table), rows)
+            tally.processed += rows
+        tally.failed = job.dropped_rows()
 
 
 def govern(warehouse: Warehouse, config: Config) -> list[Check]:
     """Install the configured tags and grants, then verify the result. Failed checks are counted, not raised."""
-    settings, read = config.governance, warehouse.spark.read
+    settings, spark = config.governance, warehouse.spark
     with AuditLog(warehouse).task(JOB_NAME, "governance") as tally:
-        roll_out(warehouse, read.parquet(settings.tags), read.parquet(settings.grants), settings.tag_catalog)
+        if settings.tags:
+            tags = spark.read.parquet(settings.tags)
+        else:
+            tags = describe_warehouse(warehouse, settings.tag_catalog, settings.assignments)
+        roll_out(warehouse, tags, spark.read.parquet(settings.grants), settings.tag_catalog)
         checks = verify(warehouse, settings.tag_catalog, settings.verify_as or None)
         tally.processed, tally.failed = len(checks), sum(not check.passed for check in checks)
     return checks

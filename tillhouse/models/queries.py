@@ -1,34 +1,29 @@
-"""Fit each model on a folder of extracts, store it in a scratch warehouse and return its predictions."""
+"""Fit each model, store it and return its predictions. The ``[models]`` settings say what is held out.
 
-from __future__ import annotations
+Each function takes a ``source``: a folder of extracts, or the TOML file of a deployment.
+"""
 
-from datetime import UTC, date, datetime
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import demand, segments, stockout
-from tillhouse.plans.model import RetailModel
-from tillhouse.sinks.warehouse import Warehouse
-
-# The extracts cover this trading year, whose last weeks are held out to test the models.
-TRADING_YEAR = 2024
-FORECAST_FROM = date(TRADING_YEAR, 12, 4)
-SCORE_FROM = datetime(TRADING_YEAR, 12, 1, tzinfo=UTC)
+from tillhouse.workspace import open_workspace
 
 
-def store_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's forecast units for the year's last four weeks, beside the actual units and a plain average."""
-    transactions = RetailModel.from_extracts(spark, data_dir).silver_transactions
-    return demand.forecast_demand(Warehouse.scratch(spark), transactions, FORECAST_FROM)
+def store_demand_forecast(spark: SparkSession, source: str) -> DataFrame:
+    """Each store's forecast units for four weeks, beside the actual units and a plain average."""
+    data = open_workspace(spark, source)
+    return demand.forecast_demand(data.warehouse, data.silver_transactions, data.config.models.forecast_from)
 
 
-def stockout_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each stocked shelf counted in December, the risk that its next count finds it empty, and whether it did."""
-    inventory = RetailModel.from_extracts(spark, data_dir).silver_inventory
-    return stockout.score_stockout_risk(Warehouse.scratch(spark), inventory, SCORE_FROM)
+def stockout_risk_model(spark: SparkSession, source: str) -> DataFrame:
+    """For each held-out count of a stocked shelf, the risk that the next count finds it empty, and whether it did."""
+    data = open_workspace(spark, source)
+    return stockout.score_stockout_risk(data.warehouse, data.silver_inventory, data.config.models.score_from)
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's recency, visits and revenue over the year, and one of five segments."""
-    sales = RetailModel.from_extracts(spark, data_dir).fact_sales
-    return segments.segment_customers(Warehouse.scratch(spark), sales, TRADING_YEAR)
+def customer_segments(spark: SparkSession, source: str) -> DataFrame:
+    """Each customer's recency, visits and revenue over the trading year, and one of five segments."""
+    data = open_workspace(spark, source)
+    return segments.segment_customers(data.warehouse, data.fact_sales, data.config.models.trading_year)

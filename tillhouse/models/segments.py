@@ -68,8 +68,9 @@ def fit(habits: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         for moment in (F.avg, F.stddev_pop)
     ]
     customers, means, deviations = habits.agg(F.count("*"), *moments).first()
-    centres = []
-    if customers:
+    # Customers who are all alike form one segment. There is nothing to learn from them, and k-means would fail.
+    centres = [[0.0] * len(MEASURES)]
+    if any(deviations):
         tasks = math.ceil(customers / CUSTOMERS_PER_TASK)
         ordered = habits.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
         with cached(ordered.select(array_to_vector(_point(means, deviations)).alias("features"))) as points:
@@ -86,7 +87,7 @@ def assign(habits: DataFrame, model: DataFrame) -> DataFrame:
     ]
     return (
         habits.withColumn("_point", _point(means, deviations))
-        .withColumn("_distances", F.array(*distances).cast("array<double>"))
+        .withColumn("_distances", F.array(*distances))
         .selectExpr(*habits.columns, "int(array_position(_distances, array_min(_distances)) - 1) AS segment")
     )
 

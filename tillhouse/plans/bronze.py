@@ -3,25 +3,42 @@
 from __future__ import annotations
 
 from collections.abc import Set
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.config import Config
+from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.extracts import FEED_EXTRACTS, read_for_parsing
+from tillhouse.sources.extracts import FEED_EXTRACTS, read_extract, read_for_parsing
 from tillhouse.sources.lineage import INGESTED_AT
-from tillhouse.sources.topics import decode_messages
+from tillhouse.sources.topics import decode_messages, read_retained
+
+
+class Loads(NamedTuple):
+    """Loads of a collection, and the number of the last one if the source numbers them."""
+
+    snapshots: list[DataFrame]
+    last: int | None
 
 
 class Bronze(Protocol):
+    """The raw feeds, by the names that the configuration gives them."""
+
     feeds: Set[str]
 
     def read(self, feed: str) -> DataFrame:
-        """All rows of a file or topic feed."""
+        """All rows of a feed. Messages are decoded."""
+
+    def row_count(self, feed: str) -> DataFrame:
+        """One row with the ``row_count`` of the feed's bronze table."""
+
+    def messages(self, feed: str) -> DataFrame:
+        """The undecoded messages of a topic, with their partitions and offsets."""
 
-    def snapshots(self, feed: str, after: int | None = None) -> tuple[list[DataFrame], int | None]:
-        """The loads of a collection after load number ``after``, and the number of the last, if they are numbered."""
+    def loads(self, feed: str, after: int | None = None) -> Loads:
+        """The loads of a collection after load number ``after``, by default all."""
 
 
 class StoredBronze:
@@ -35,10 +52,23 @@ class StoredBronze:
     def read(self, feed: str) -> DataFrame:
         return self._warehouse.read(self._config.feeds[feed].bronze_table)
 
-    def snapshots(self, feed: str, after: int | None = None) -> tuple[list[DataFrame], int | None]:
+    def row_count(self, feed: str) -> DataFrame:
+        return self.read(feed).agg(F.count("*").alias("row_count"))
+
+    def messages(self, feed: str) -> DataFrame:
+        return read_retained(self._warehouse.spark, self._config.broker, self._config.topics[feed])
+
+    def loads(self, feed: str, after: int | None = None) -> Loads:
         table = self._config.collections[feed].bronze_table
-        last = self._warehouse.current(table).number
-        return [self._warehouse.read(table, number) for number in range((after or 0) + 1, last + 1)], last
+        snapshots = [self._warehouse.read(table, number) for number in new_loads(self._warehouse, table, after or 0)]
+        return Loads(snapshots, self._warehouse.current(table).number)
+
+
+def new_loads(warehouse: Warehouse, table: Table, after: int = 0) -> list[int]:
+    """The versions of a collection's table beyond ``after``, without those that loaded the same export once more."""
+    numbers = range(max(after, 1), warehouse.current(table).number + 1)
+    notes = {number: warehouse.version(table, number).notes for number in numbers}
+    return [number for number in numbers if number > after and notes[number] != notes.get(number - 1)]
 
 
 class ExtractBronze:
@@ -55,8 +85,19 @@ class ExtractBronze:
         rows = read_for_parsing(self._spark, self._folder, FEED_EXTRACTS[feed])
         return decode_messages(rows, self._config.topics[feed].schema) if feed in self._config.topics else rows
 
-    def snapshots(self, feed: str, after: int | None = None) -> tuple[list[DataFrame], int | None]:
-        return [as_snapshot_rows(self.read(feed))], None
+    def row_count(self, feed: str) -> DataFrame:
+        """Each load of a collection replaces the one before, so only its newest snapshot counts."""
+        rows = read_extract(self._spark, self._folder, FEED_EXTRACTS[feed])
+        if feed not in self._config.collections:
+            return rows.agg(F.count("*").alias("row_count"))
+        per_snapshot = rows.groupBy("snapshot_ts").count()
+        return per_snapshot.agg(F.coalesce(F.max_by("count", "snapshot_ts"), F.lit(0)).alias("row_count"))
+
+    def messages(self, feed: str) -> DataFrame:
+        return read_for_parsing(self._spark, self._folder, FEED_EXTRACTS[feed])
+
+    def loads(self, feed: str, after: int | None = None) -> Loads:
+        return Loads([as_snapshot_rows(self.read(feed))], None)
 
 
 def as_snapshot_rows(documents: DataFrame) -> DataFrame:

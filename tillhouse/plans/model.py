@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Callable
+from functools import cached_property, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from tillhouse.config import Config, load_config
+from tillhouse.config import Config
 from tillhouse.operators.history import build_history
 from tillhouse.operators.quality import keep_valid
 from tillhouse.plans import gold, silver
-from tillhouse.plans.bronze import Bronze, ExtractBronze
+from tillhouse.plans.bronze import Bronze
+from tillhouse.sinks.table import Table
+
+
+def _table(compute: Callable[[RetailModel], DataFrame]) -> cached_property[DataFrame]:
+    """Make an attribute of a table's definition, which is used only if the model has no stored copy of it."""
+
+    @wraps(compute)
+    def stored_or_computed(model: RetailModel) -> DataFrame:
+        stored = model.stored(compute.__name__)
+        return compute(model) if stored is None else stored
+
+    return cached_property(stored_or_computed)
 
 
 class RetailModel:
@@ -20,10 +33,12 @@ class RetailModel:
         self.bronze = bronze
         self.config = config
 
-    @classmethod
-    def from_extracts(cls, spark: SparkSession, folder: str, config: Config | None = None) -> RetailModel:
-        config = config or load_config()
-        return cls(ExtractBronze(spark, folder, config), config)
+    def stored(self, name: str) -> DataFrame | None:
+        """The stored copy of a silver or gold table. A model that is not backed by a warehouse has none."""
+        return None
+
+    def table(self, table: Table) -> DataFrame:
+        return getattr(self, table.name)
 
     @cached_property
     def sales_lines(self) -> DataFrame:
@@ -33,7 +48,7 @@ class RetailModel:
     def staged_transactions(self) -> DataFrame:
         return silver.one_per_transaction(self.sales_lines)
 
-    @cached_property
+    @_table
     def silver_transactions(self) -> DataFrame:
         return keep_valid(self.staged_transactions, self.config.rules["transactions"])
 
@@ -41,54 +56,57 @@ class RetailModel:
     def staged_returns(self) -> DataFrame:
         return silver.distinct_returns(self.bronze.read("returns"), self.config.day_formats)
 
-    @cached_property
+    @_table
     def silver_returns(self) -> DataFrame:
         return keep_valid(self.staged_returns, self.config.rules["returns"])
 
-    @cached_property
+    @_table
     def silver_inventory(self) -> DataFrame:
         return silver.latest_counts(self.bronze.read("inventory"), day_formats=self.config.day_formats)
 
-    @cached_property
+    @_table
     def silver_stores(self) -> DataFrame:
         return silver.stores_with_regions(self.bronze.read("stores"), self.bronze.read("regions"))
 
-    @cached_property
+    @_table
     def silver_customers(self) -> DataFrame:
         return self._history(silver.CUSTOMERS)
 
-    @cached_property
+    @_table
     def silver_products(self) -> DataFrame:
         return self._history(silver.PRODUCTS)
 
-    @cached_property
+    @_table
     def dim_customers(self) -> DataFrame:
         return gold.current_dimension(self.silver_customers, "customer_id")
 
-    @cached_property
+    @_table
     def dim_products(self) -> DataFrame:
         return gold.current_dimension(self.silver_products, "product_id")
 
-    @property
+    @_table
     def dim_stores(self) -> DataFrame:
         return self.silver_stores
 
-    @cached_property
+    @_table
     def dim_calendar(self) -> DataFrame:
         return gold.calendar_dimension(self.bronze.read("calendar"))
 
-    @cached_property
+    @_table
     def fact_sales(self) -> DataFrame:
         return gold.sales_fact(self.silver_transactions, self.dim_products, self.dim_stores)
 
-    @cached_property
+    @_table
     def fact_returns(self) -> DataFrame:
         return gold.returns_fact(self.silver_returns, self.dim_products, self.dim_stores)
 
-    @cached_property
+    @_table
     def fact_inventory_snapshot(self) -> DataFrame:
         return gold.inventory_fact(self.silver_inventory, self.dim_products, self.dim_stores)
 
+    def snapshot_rows(self, master: silver.MasterData) -> DataFrame:
+        """Every document of every snapshot of a collection, before any rule or deduplication."""
+        return master.conform(*self.bronze.loads(master.feed).snapshots)
+
     def _history(self, master: silver.MasterData) -> DataFrame:
-        snapshots, _ = self.bronze.snapshots(master.feed)
-        return build_history(keep_valid(master.conform(*snapshots), self.config.rules[master.feed]), master.tracking)
+        return build_history(keep_valid(self.snapshot_rows(master), self.config.rules[master.feed]), master.tracking)

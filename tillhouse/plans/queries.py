@@ -9,14 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.config import load_config
+from tillhouse.config import Config, load_config
 from tillhouse.operators.quality import QUARANTINED_AT, quarantine
 from tillhouse.plans import silver, tables
-from tillhouse.plans.model import RetailModel
 from tillhouse.sinks.validated import publish_valid, publish_with_quarantine
-from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.extracts import read_for_parsing
-from tillhouse.sources.topics import decode_messages
+from tillhouse.workspace import Extracts
 
 SILVER_ORDERS = tables.silver_table("silver_orders", "Orders that meet every rule, keyed by the producer's id")
 QUARANTINE_ORDERS = tables.audit_table("quarantine_orders", "Orders that do not pass a rule, with the reasons")
@@ -24,94 +21,95 @@ QUARANTINE_ORDERS = tables.audit_table("quarantine_orders", "Orders that do not
 
 def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Till lines and live orders under one schema, one row per derived id, before any rule. Not stored."""
-    return RetailModel.from_extracts(spark, data_dir).staged_transactions
+    return Extracts(spark, data_dir).staged_transactions
 
 
 def silver_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions that meet every configured rule."""
-    model, warehouse = RetailModel.from_extracts(spark, data_dir), Warehouse.scratch(spark)
-    publish_valid(warehouse, tables.SILVER_TRANSACTIONS, model.staged_transactions, model.config.rules["transactions"])
-    return warehouse.read(tables.SILVER_TRANSACTIONS)
+    data = Extracts(spark, data_dir)
+    rules = data.config.rules["transactions"]
+    publish_valid(data.warehouse, tables.SILVER_TRANSACTIONS, data.staged_transactions, rules)
+    return data.warehouse.read(tables.SILVER_TRANSACTIONS)
 
 
 def quarantine_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged transactions for which a configured rule is false, with the reasons."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    rejected = quarantine(model.staged_transactions, model.config.rules["transactions"], unknown_fails=False)
-    return Warehouse.scratch(spark).store(tables.QUARANTINE_TRANSACTIONS, rejected)
+    data = Extracts(spark, data_dir)
+    rejected = quarantine(data.staged_transactions, data.config.rules["transactions"], unknown_fails=False)
+    return data.warehouse.store(tables.QUARANTINE_TRANSACTIONS, rejected)
 
 
 def silver_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per store, with its sales region and district."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.SILVER_STORES, model.silver_stores)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.SILVER_STORES, data.silver_stores)
 
 
 def silver_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct conformed returns that meet every configured rule."""
-    model, warehouse = RetailModel.from_extracts(spark, data_dir), Warehouse.scratch(spark)
-    publish_valid(warehouse, tables.SILVER_RETURNS, model.staged_returns, model.config.rules["returns"])
-    return warehouse.read(tables.SILVER_RETURNS)
+    data = Extracts(spark, data_dir)
+    publish_valid(data.warehouse, tables.SILVER_RETURNS, data.staged_returns, data.config.rules["returns"])
+    return data.warehouse.read(tables.SILVER_RETURNS)
 
 
 def silver_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last count sent for each store, product and date."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.SILVER_INVENTORY, model.silver_inventory)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.SILVER_INVENTORY, data.silver_inventory)
 
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 history of customers over all snapshots."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.SILVER_CUSTOMERS, model.silver_customers)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.SILVER_CUSTOMERS, data.silver_customers)
 
 
 def silver_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type 2 history of product prices and costs over all snapshots."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.SILVER_PRODUCTS, model.silver_products)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.SILVER_PRODUCTS, data.silver_products)
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every customer."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.DIM_CUSTOMERS, model.dim_customers)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.DIM_CUSTOMERS, data.dim_customers)
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every product."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.DIM_PRODUCTS, model.dim_products)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.DIM_PRODUCTS, data.dim_products)
 
 
 def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored silver stores, published as a dimension."""
-    model, warehouse = RetailModel.from_extracts(spark, data_dir), Warehouse.scratch(spark)
-    return warehouse.store(tables.DIM_STORES, warehouse.store(tables.SILVER_STORES, model.silver_stores))
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.DIM_STORES, data.warehouse.store(tables.SILVER_STORES, data.silver_stores))
 
 
 def dim_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed calendar, published as the date dimension."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.DIM_CALENDAR, model.dim_calendar)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.DIM_CALENDAR, data.dim_calendar)
 
 
 def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and profit per clean transaction at current prices, with the store's country and region."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.FACT_SALES, model.fact_sales)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.FACT_SALES, data.fact_sales)
 
 
 def fact_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Returned units and their current cost, with the store's country and region."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.FACT_RETURNS, model.fact_returns)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.FACT_RETURNS, data.fact_returns)
 
 
 def fact_inventory_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock reading, with its product's name and the store's country and region."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return Warehouse.scratch(spark).store(tables.FACT_INVENTORY, model.fact_inventory_snapshot)
+    data = Extracts(spark, data_dir)
+    return data.warehouse.store(tables.FACT_INVENTORY, data.fact_inventory_snapshot)
 
 
 def fact_sales_clustered_layout(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,20 +123,27 @@ def orders_by_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     Passing and quarantined orders are stored apart and returned together. Each order without an id is
     quarantined on its own.
     """
-    config, warehouse = load_config(), Warehouse.scratch(spark)
-    messages = read_for_parsing(spark, data_dir, "order_messages")
-    orders = decode_messages(messages, f"{config.topics['orders'].schema}, order_id string")
-    staged = silver.one_per_transaction(silver.order_lines(orders))
-    publish_with_quarantine(warehouse, SILVER_ORDERS, QUARANTINE_ORDERS, staged, config.rules["transactions"])
-    rejected = warehouse.read(QUARANTINE_ORDERS).drop(QUARANTINED_AT)
-    return warehouse.read(SILVER_ORDERS).unionByName(rejected, allowMissingColumns=True)
+    data = Extracts(spark, data_dir, _declaring("orders", "order_id string"))
+    staged = silver.one_per_transaction(silver.order_lines(_stored_bronze(data, "orders")))
+    publish_with_quarantine(data.warehouse, SILVER_ORDERS, QUARANTINE_ORDERS, staged, data.config.rules["transactions"])
+    rejected = data.warehouse.read(QUARANTINE_ORDERS).drop(QUARANTINED_AT)
+    return data.warehouse.read(SILVER_ORDERS).unionByName(rejected, allowMissingColumns=True)
 
 
 def inventory_date_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One reading per shelf and date, including those of old devices, which send ``stock_date``. Not stored."""
-    messages = read_for_parsing(spark, data_dir, "inventory_messages")
-    readings = decode_messages(messages, f"{load_config().topics['inventory'].schema}, stock_date string")
+    """One reading per shelf and date, including those of old devices, which send ``stock_date``."""
+    readings = _stored_bronze(Extracts(spark, data_dir, _declaring("inventory", "stock_date string")), "inventory")
     old_device = F.isnull("inventory_date") & F.isnotnull("stock_date")
     return silver.latest_counts(
         readings.where(~old_device).drop("stock_date"), readings.where(old_device).drop("inventory_date")
     )
+
+
+def _declaring(topic: str, field: str) -> Config:
+    """The default configuration, with one more field in the schema of a topic."""
+    return load_config(topics={topic: {"schema": f"{load_config().topics[topic].schema}, {field}"}})
+
+
+def _stored_bronze(data: Extracts, topic: str) -> DataFrame:
+    """Decode a topic into its bronze table, so that its messages are parsed once however often they are read."""
+    return data.warehouse.store(data.config.topics[topic].bronze_table, data.bronze.read(topic))

@@ -1,78 +1,79 @@
-"""Business reports over a folder of extracts."""
+"""Business reports. Each takes a ``source``: a folder of extracts, or the TOML file of a deployment."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans.model import RetailModel
+from tillhouse.plans.silver import CUSTOMERS
 from tillhouse.reports import customers, inventory, sales
-from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.sources.extracts import read_extract
+from tillhouse.sources.lineage import INGESTED_AT
+from tillhouse.workspace import open_workspace
 
 
-def revenue_by_country_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_country_region(spark: SparkSession, source: str) -> DataFrame:
     """Revenue and profit by store country and sales region, with country subtotals and a grand total."""
-    return sales.revenue_by_territory(RetailModel.from_extracts(spark, data_dir).fact_sales)
+    return sales.revenue_by_territory(open_workspace(spark, source).fact_sales)
 
 
-def daily_sales_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_calendar(spark: SparkSession, source: str) -> DataFrame:
     """Each region's sales on every calendar day, with trailing-week and month-to-date revenue."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return sales.daily_sales(model.fact_sales, model.dim_calendar)
+    data = open_workspace(spark, source)
+    return sales.daily_sales(data.fact_sales, data.dim_calendar)
 
 
-def top_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_region(spark: SparkSession, source: str) -> DataFrame:
     """The ten best-selling products of each region and month."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return sales.best_sellers(model.fact_sales, model.dim_products)
+    data = open_workspace(spark, source)
+    return sales.best_sellers(data.fact_sales, data.dim_products)
 
 
-def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_return_rates(spark: SparkSession, source: str) -> DataFrame:
     """Returns against sales per product and country, to find what comes back most."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return sales.return_rates(model.fact_sales, model.fact_returns, model.dim_products)
+    data = open_workspace(spark, source)
+    return sales.return_rates(data.fact_sales, data.fact_returns, data.dim_products)
 
 
-def store_monthly_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_monthly_scorecard(spark: SparkSession, source: str) -> DataFrame:
     """Each store's monthly revenue, profit, return cost, customers and revenue per floor area."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return sales.store_scorecard(model.fact_sales, model.fact_returns, model.dim_stores)
+    data = open_workspace(spark, source)
+    return sales.store_scorecard(data.fact_sales, data.fact_returns, data.dim_stores)
 
 
-def sales_at_historical_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_at_historical_price(spark: SparkSession, source: str) -> DataFrame:
     """Each sale at the price of its day, beside the current-price revenue that the sales fact reports."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return sales.at_historical_prices(model.silver_transactions, model.silver_products)
+    data = open_workspace(spark, source)
+    return sales.at_historical_prices(data.silver_transactions, data.silver_products)
 
 
-def basket_product_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_product_pairs(spark: SparkSession, source: str) -> DataFrame:
     """The products that share at least three baskets, with support and lift."""
-    return sales.bought_together(RetailModel.from_extracts(spark, data_dir).silver_transactions)
+    return sales.bought_together(open_workspace(spark, source).silver_transactions)
 
 
-def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reorder_alerts(spark: SparkSession, source: str) -> DataFrame:
     """The shelves that currently ask for a reorder, with recent sales and days of cover."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return inventory.shelves_to_reorder(model.fact_inventory_snapshot, model.fact_sales)
+    data = open_workspace(spark, source)
+    return inventory.shelves_to_reorder(data.fact_inventory_snapshot, data.fact_sales)
 
 
-def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
     """Each stretch of time in which a store was out of a product, and when it was restocked."""
-    return inventory.stockouts(RetailModel.from_extracts(spark, data_dir).silver_inventory)
+    return inventory.stockouts(open_workspace(spark, source).silver_inventory)
 
 
-def revenue_by_member_card(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_member_card(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales by the loyalty tier and income band that customers had at the time."""
-    model = RetailModel.from_extracts(spark, data_dir)
-    return customers.revenue_by_tier(model.fact_sales, model.silver_customers)
+    data = open_workspace(spark, source)
+    return customers.revenue_by_tier(data.fact_sales, data.silver_customers)
 
 
-def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_customers(spark: SparkSession, source: str) -> DataFrame:
     """Store a sketch of buyers per store and month, and estimate distinct customers at every level from them."""
-    sketches = customers.buyer_sketches(RetailModel.from_extracts(spark, data_dir).silver_transactions)
-    return customers.distinct_buyers(Warehouse.scratch(spark).store(customers.BUYER_SKETCHES, sketches))
+    data = open_workspace(spark, source)
+    sketches = data.warehouse.store(customers.BUYER_SKETCHES, customers.buyer_sketches(data.silver_transactions))
+    return customers.distinct_buyers(sketches)
 
 
-def linked_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_customer_accounts(spark: SparkSession, source: str) -> DataFrame:
     """Every customer with the group of accounts that shared addresses link it to."""
-    return customers.linked_accounts(read_extract(spark, data_dir, "customer_docs"), "snapshot_ts")
+    return customers.linked_accounts(open_workspace(spark, source).snapshot_rows(CUSTOMERS), INGESTED_AT)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
@@ -30,14 +30,16 @@ SETTINGS = {
     # A refresh runs hundreds of plans, and each stream has its own session. Let them all share generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Row counts reach the jobs as listener events, which a busy cluster must not drop.
+    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     "spark.ui.enabled": "false",
 }
 
 MAX_THREADS = 16
 
 
-def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Return a session with the recommended settings. Leave ``master`` unset under spark-submit."""
+def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
+    """Return a session with ``settings`` over the recommended ones. Leave ``master`` unset under spark-submit."""
     builder = SparkSession.builder.appName("tillhouse").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 

@@ -16,7 +16,7 @@ WHOLE = "all"
 
 @dataclass(frozen=True)
 class Table:
-    """The definition of a stored table.
+    """The definition of a stored table. Area and name identify it.
 
     ``key`` names the columns that identify a row, and ``cluster_by`` those that its files are sorted by.
     A table that is merged into has ``slice_by``: a SQL expression over the key whose equal values
@@ -25,11 +25,11 @@ class Table:
 
     area: str
     name: str
-    comment: str = ""
+    comment: str = field(default="", compare=False)
     properties: Mapping[str, str] = field(default_factory=dict, compare=False)
-    key: tuple[str, ...] = ()
-    cluster_by: tuple[str, ...] = ()
-    slice_by: str | None = None
+    key: tuple[str, ...] = field(default=(), compare=False)
+    cluster_by: tuple[str, ...] = field(default=(), compare=False)
+    slice_by: str | None = field(default=None, compare=False)
 
     def companion(self, suffix: str, comment: str) -> Table:
         """Define a table that lies beside this one and has the same owner and sensitivity."""

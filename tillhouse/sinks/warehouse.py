@@ -30,6 +30,7 @@ from tillhouse.operators.layout import cluster
 from tillhouse.session import literal_rows, scratch_folder
 from tillhouse.sinks.catalog import register_external, relocate
 from tillhouse.sinks.table import AREAS, WHOLE, Table, Version
+from tillhouse.sources.file_streams import file_stream
 
 ROWS = "rows"
 _LINK = "link"
@@ -69,14 +70,18 @@ class Warehouse:
     def path(self, table: Table, *below: str) -> str:
         return "/".join((self.root, table.area, table.name, *below))
 
+    def tables(self) -> list[Table]:
+        """The names of all stored tables."""
+        named = (Table(area, name) for area in AREAS for name in self.files.names(f"{self.root}/{area}"))
+        return [table for table in named if self.exists(table)]
+
     def attach(self) -> None:
         """Create the four areas, and make the tables stored in them known to this session's catalog."""
         for area in AREAS:
             self.database(area)
-            for name in self.files.names(f"{self.root}/{area}"):
-                table = Table(area, name)
-                if not self.spark.catalog.tableExists(self.sql_name(table)) and (version := self.version(table)):
-                    self._register(table, version)
+        for table in self.tables():
+            if not self.spark.catalog.tableExists(self.sql_name(table)):
+                self._register(table, self.current(table))
 
     # Reading
 
@@ -111,13 +116,13 @@ class Warehouse:
 
     def read_stream(self, table: Table) -> DataFrame:
         """Read an append-only table as a stream of its new rows."""
-        schema = self.current(table).schema
-        return self.spark.readStream.schema(schema).options(**_NESTED).parquet(self.path(table, "data"))
+        return file_stream(self.spark, "parquet", self.current(table).schema).load(self.path(table, "data"))
 
-    def superseded_folders(self, table: Table, keep_versions: int = 2) -> list[str]:
-        """List the data folders that the newest versions do not use, for a retention job to expire between runs."""
+    def superseded_folders(self, table: Table, keep_versions: int = 2, also_keep: Collection[int] = ()) -> list[str]:
+        """List the data folders that neither the newest versions nor those in ``also_keep`` use."""
         newest = self.current(table).number
-        kept = [self.version(table, number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1)]
+        numbers = {*range(max(newest - keep_versions, 0) + 1, newest + 1), *also_keep}
+        kept = [self.version(table, number) for number in numbers]
         used = {"/".join(folder.split("/")[:2]) for version in kept for folder in version.folders.values()}
         stored = [] if "data" in used else [f"data/{name}" for name in self.files.names(self.path(table, "data"))]
         return [self.path(table, folder) for folder in stored if folder not in used]
@@ -145,6 +150,10 @@ class Warehouse:
         """Make a table of files that belong to someone else and stay where they are."""
         location = self.files.qualified(location)
         link = {"location": location, "file_format": file_format, "options": {**_NESTED, **options}}
+        version = self.version(table)
+        if version and version.notes.get(_LINK) == link and version.schema == schema.toNullable():
+            self._register(table, version)
+            return version
         return self.commit(table, schema, {}, {_LINK: link})
 
     # Appending

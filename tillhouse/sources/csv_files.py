@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tillhouse.operators.unions import unite
+from tillhouse.sources.file_streams import file_stream
 from tillhouse.sources.lineage import INGESTED_AT, SOURCE_FILE
 
 RESCUED = "_rescued"
@@ -36,8 +37,8 @@ class CsvFile:
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A stream in which the ``path`` of every file below a folder appears once. No file is opened."""
-    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
-    return reader.load(folder, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).select("path")
+    reader = file_stream(spark, "binaryFile", _LISTING_SCHEMA)
+    return reader.load(folder, maxFilesPerTrigger=files_per_batch).select("path")
 
 
 def inspect_files(spark: SparkSession, locations: Sequence[str]) -> list[CsvFile]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.config import CollectionFeed, Endpoint
 from tillhouse.files import Files
-from tillhouse.sources.secrets import Secrets
+from tillhouse.sources.secrets import reveal_options
 
 EXPORT_FORMAT = "json"
 
@@ -47,13 +47,11 @@ def list_snapshots(files: Files, store: Endpoint, feed: CollectionFeed) -> list[
     return sorted(exports) or [Snapshot(datetime.now(UTC), feed.path)]
 
 
-def read_snapshot(
-    spark: SparkSession, store: Endpoint, feed: CollectionFeed, snapshot: Snapshot, secrets: Secrets
-) -> DataFrame:
+def read_snapshot(spark: SparkSession, store: Endpoint, feed: CollectionFeed, snapshot: Snapshot) -> DataFrame:
     """Read all documents, with a column for every field that any of them has, except the store's own ``_id``."""
     reader = spark.read.format(store.format).options(samplingRatio="1.0", mode="FAILFAST", collection=feed.collection)
     try:
-        documents = reader.options(**secrets.reveal_options(store.options)).load(snapshot.path)
+        documents = reader.options(**reveal_options(store.options)).load(snapshot.path)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise EmptyCollectionError(feed) from error

@@ -10,29 +10,30 @@ from typing import Any
 
 _PLACEHOLDER = re.compile(r"\$\{(env|file):([^}]+)\}")
 
+# Every secret that this process has looked up. Any later error may quote one, whichever job it comes from.
+_revealed: set[str] = set()
 
-class Secrets:
-    """Fills in ``${env:NAME}`` and ``${file:PATH}``, and remembers the values so that they can be hidden again."""
 
-    def __init__(self) -> None:
-        self._revealed: set[str] = set()
+def reveal(text: str) -> str:
+    """Fill in each ``${env:NAME}`` and ``${file:PATH}``."""
+    return _PLACEHOLDER.sub(_look_up, text)
 
-    def reveal(self, text: str) -> str:
-        return _PLACEHOLDER.sub(self._look_up, text)
 
-    def reveal_options(self, options: Mapping[str, Any]) -> dict[str, Any]:
-        return {key: self.reveal(value) if isinstance(value, str) else value for key, value in options.items()}
+def reveal_options(options: Mapping[str, Any]) -> dict[str, Any]:
+    return {key: reveal(value) if isinstance(value, str) else value for key, value in options.items()}
 
-    def redact(self, text: str) -> str:
-        """Blank out every revealed secret. Connectors like to quote their options in error messages."""
-        for secret in sorted(self._revealed - {""}, key=len, reverse=True):
-            text = text.replace(secret, "[redacted]")
-        return text
 
-    def _look_up(self, placeholder: re.Match[str]) -> str:
-        store, name = placeholder.groups()
-        if store == "env" and name not in os.environ:
-            raise LookupError(f"The secret {name} is not set in the environment.")
-        secret = os.environ[name] if store == "env" else Path(name).read_text("utf-8").rstrip("\n")
-        self._revealed.add(secret)
-        return secret
+def redact(text: str) -> str:
+    """Blank out every revealed secret. Connectors like to quote their options in error messages."""
+    for secret in sorted(_revealed - {""}, key=len, reverse=True):
+        text = text.replace(secret, "[redacted]")
+    return text
+
+
+def _look_up(placeholder: re.Match[str]) -> str:
+    store, name = placeholder.groups()
+    if store == "env" and name not in os.environ:
+        raise LookupError(f"The secret {name} is not set in the environment.")
+    secret = os.environ[name] if store == "env" else Path(name).read_text("utf-8").rstrip("\n")
+    _revealed.add(secret)
+    return secret

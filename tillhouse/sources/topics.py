@@ -9,36 +9,55 @@ from pyspark.sql import functions as F
 
 from tillhouse.config import Endpoint, TopicFeed
 from tillhouse.operators.payloads import with_json
-from tillhouse.sources.secrets import Secrets
+from tillhouse.sources.file_streams import file_stream
+from tillhouse.sources.secrets import reveal, reveal_options
 
+KAFKA = "kafka"
 MESSAGE_SCHEMA = "msg_offset bigint, msg_partition bigint, msg_timestamp timestamp, msg_key binary, msg_value binary"
 SENT_AT = "kafka_timestamp"
 
+# A busy topic partition is shared out among tasks in pieces of this many messages.
+MESSAGES_PER_TASK = 1_000_000
 _PLAIN_LOGIN = "org.apache.kafka.common.security.plain.PlainLoginModule"
 
 
-def read_topic(spark: SparkSession, broker: Endpoint, feed: TopicFeed, secrets: Secrets | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, broker: Endpoint, feed: TopicFeed) -> DataFrame:
     """Stream a topic from its start, with the columns of ``MESSAGE_SCHEMA``."""
-    secrets = secrets or Secrets()
-    reader = spark.readStream.format(broker.format)
-    if broker.format == "kafka":
-        return from_kafka(reader.options(**kafka_options(broker, feed.topic, secrets)).load())
+    if broker.format == KAFKA:
+        return from_kafka(spark.readStream.load(format=KAFKA, **kafka_options(broker, feed.topic)))
     # A file stream takes a single file only as a pattern, and the same pattern matches a folder.
     folder, _, name = feed.path.rstrip("/").rpartition("/")
-    return reader.schema(MESSAGE_SCHEMA).options(**secrets.reveal_options(broker.options)).load(f"{folder}/{{{name}}}")
+    reader = file_stream(spark, broker.format, MESSAGE_SCHEMA).options(**reveal_options(broker.options))
+    return reader.load(f"{folder or '.'}/{{{name}}}")
 
 
-def kafka_options(broker: Endpoint, topic: str, secrets: Secrets) -> dict[str, Any]:
+def read_retained(spark: SparkSession, broker: Endpoint, feed: TopicFeed) -> DataFrame:
+    """Read all messages that a topic still holds as one batch, with the columns of ``MESSAGE_SCHEMA``."""
+    if broker.format == KAFKA:
+        return from_kafka(spark.read.load(format=KAFKA, **kafka_options(broker, feed.topic)))
+    reader = spark.read.option("recursiveFileLookup", True).options(**reveal_options(broker.options))
+    return reader.load(feed.path, broker.format, MESSAGE_SCHEMA)
+
+
+def kafka_options(broker: Endpoint, topic: str) -> dict[str, Any]:
     """Subscribe from the earliest offset and go on past lost ones; with a user, log in by SASL over TLS."""
-    options = {"subscribe": topic, "startingOffsets": "earliest", "failOnDataLoss": "false"}
+    options = {
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "maxRecordsPerPartition": MESSAGES_PER_TASK,
+    }
     if broker.user:
-        user, password = (
-            secrets.reveal(text).replace("\\", "\\\\").replace('"', '\\"') for text in (broker.user, broker.password)
-        )
+        user, password = _login_text(broker.user), _login_text(broker.password)
         options["kafka.security.protocol"] = "SASL_SSL"
         options["kafka.sasl.mechanism"] = "PLAIN"
         options["kafka.sasl.jaas.config"] = f'{_PLAIN_LOGIN} required username="{user}" password="{password}";'
-    return options | secrets.reveal_options(broker.options)
+    return options | reveal_options(broker.options)
+
+
+def _login_text(setting: str) -> str:
+    """Reveal a setting, and escape it for use between the quotes of a login configuration."""
+    return reveal(setting).replace("\\", "\\\\").replace('"', '\\"')
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -38,13 +38,22 @@ def maintain_orders(warehouse: Warehouse, messages: DataFrame, config: Config) -
     status = F.when(passes(rules), CLEAN).when(breaks_a_rule, QUARANTINED).otherwise(DROPPED)
     lines = order_lines(decode_messages(messages, config.topics["orders"].schema).drop("order_id"), config.day_formats)
     survivors = partial(keep_one, keys=LIVE_ORDERS.key, highest=["quantity"])
-    merge = partial(upsert, warehouse, LIVE_ORDERS, combine=survivors)
-    return maintain(warehouse, LIVE_ORDERS, lines.withColumn("status", status), merge)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        upsert(warehouse, LIVE_ORDERS, batch, batch_id, survivors)
+        name = warehouse.sql_name(LIVE_ORDERS)
+        for shown in (CLEAN, QUARANTINED):
+            rows = f"SELECT {', '.join(lines.columns)} FROM {name} WHERE status = '{shown}'"
+            warehouse.spark.sql(f"CREATE VIEW IF NOT EXISTS {name}_{shown} AS {rows}")
+
+    return maintain(warehouse, LIVE_ORDERS, lines.withColumn("status", status), merge_batch)
 
 
 def clean_orders(warehouse: Warehouse) -> DataFrame:
+    """The stored orders that pass every rule. SQL finds them in the view ``live_orders_clean``."""
     return warehouse.read(LIVE_ORDERS).where(F.col("status") == CLEAN)
 
 
 def quarantined_orders(warehouse: Warehouse) -> DataFrame:
+    """The stored orders that break a rule. SQL finds them in the view ``live_orders_quarantined``."""
     return warehouse.read(LIVE_ORDERS).where(F.col("status") == QUARANTINED)

@@ -67,6 +67,6 @@ def for_each_batch(warehouse: Warehouse, table: Table, stream: DataFrame, handle
 def maintain(warehouse: Warehouse, table: Table, stream: DataFrame, handle: BatchHandler) -> DataFrame:
     """Run :func:`for_each_batch` and return the table, which exists afterwards even if nothing has arrived yet."""
     for_each_batch(warehouse, table, stream, handle)
-    if warehouse.version(table) is None:
+    if not warehouse.exists(table):
         handle(literal_rows(warehouse.spark, [], stream.schema), -1)
     return warehouse.read(table)
