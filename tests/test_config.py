@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 
 from tillhouse.config import load_config
@@ -38,3 +40,9 @@ def test_a_file_and_overrides_are_merged_over_the_defaults(tmp_path):
 def test_mistyped_settings_are_refused(overrides):
     with pytest.raises((TypeError, ValueError)):
         load_config(**overrides)
+
+
+def test_the_example_deployment_is_a_valid_configuration():
+    config = load_config(Path(__file__).parents[1] / "examples" / "production.toml")
+    assert config.broker.format == "kafka" and "broker-password" not in repr(config)
+    assert len(config.governance.assignments) == len(load_config().governance.assignments) + 3
