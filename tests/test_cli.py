@@ -7,11 +7,12 @@ import pytest
 
 from tests.awkward import to_arrow
 from tests.compare import assert_same_rows
-from tests.shop import FIRST_SALES, open_shop
+from tests.shop import FIRST_SALES, Shop, open_shop
 from tillhouse import cli
 from tillhouse.audit.log import AuditLog
 from tillhouse.governance.verification import AUDIT_COLUMNS, PERSONAL_COLUMNS
 from tillhouse.jobs.live import LIVE_TABLES
+from tillhouse.jobs.refresh import GOVERNANCE_CHECKS
 from tillhouse.jobs.reports import REPORTS, report_table
 from tillhouse.reports.queries import revenue_by_country_region
 from tillhouse.sinks.warehouse import Warehouse
@@ -107,6 +108,13 @@ def test_a_failed_check_is_reported_with_all_others_and_sets_the_exit_status(sho
     assert len(report) == 8 and report[0].startswith("FAILED") and "bronze.raw_customers" in report[0]
     shop.configure()
     assert command(shop, "govern") == 0
+    assert_same_rows(shop.warehouse.read(GOVERNANCE_CHECKS).where("NOT passed").select("name"), [("PII column tags",)])
+
+
+def test_sql_finds_the_governed_views_in_a_catalog_that_has_not_seen_the_rollout(shop, tmp_path, capsys):
+    later = Shop(Warehouse(shop.warehouse.spark, shop.warehouse.root, f"{shop.warehouse.catalog}_later"), tmp_path)
+    command(later, "sql", f"SELECT customer_address FROM {later.warehouse.catalog}_silver.silver_customers_governed")
+    assert "***MASKED_PII***" in capsys.readouterr().out
 
 
 @pytest.mark.parametrize("name", ["shop.toml", "shop.yaml"])

@@ -31,6 +31,7 @@ def test_a_file_and_overrides_are_merged_over_the_defaults(tmp_path):
     "overrides",
     [
         {"rule": {}},
+        {"rules": {"transaction": {"never_applied": "false"}}},
         {"warehouse": {"folder": "x"}},
         {"warehouse": {"catalog": "retail-eu"}},
         {"files": {"stores": {"typo": 1}}},

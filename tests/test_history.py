@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.frames import Inbox, frame
-from tillhouse.operators.history import Tracking, as_of, build_history, current
+from tillhouse.operators.history import Tracking, as_of, build_history, current, newest
 from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming.history import maintain_history, merge_into_history
@@ -45,6 +45,12 @@ def test_history_equals_a_plain_loop(spark, rows):
     assert_same_rows(build_history(frame(spark, SCHEMA, rows), TRACKING), versions_by_loop(rows))
 
 
+@given(rows=snapshot_rows)
+def test_the_newest_rows_are_those_of_the_open_versions(spark, rows):
+    still_open = [values for *values, _, end in versions_by_loop(rows) if end is None]
+    assert_same_rows(newest(frame(spark, SCHEMA, rows), TRACKING), still_open)
+
+
 def test_only_tracked_changes_open_versions(spark):
     rows = [(1, 1, 5, 0), (1, 2, 5, 9), (1, 3, None, 9), (1, 4, 5, 9), (2, 1, 7, 0)]
     history = build_history(frame(spark, SCHEMA, rows), TRACKING)

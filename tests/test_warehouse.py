@@ -13,7 +13,7 @@ from tests.frames import frame
 from tillhouse.plans.queries import fact_sales_clustered_layout
 from tillhouse.session import in_parallel
 from tillhouse.sinks.change_feed import read_changes, record_changes
-from tillhouse.sinks.table import Table
+from tillhouse.sinks.table import WHOLE, Table
 from tillhouse.sinks.validated import publish_with_quarantine
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming import upsert
@@ -70,6 +70,22 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     assert_same_rows(spark.table(warehouse.sql_name(THINGS)), [(5, 5)])
 
 
+def test_the_newest_of_any_number_of_versions_is_found(spark, warehouse):
+    assert warehouse.version(THINGS) is None
+    for number in range(1, 19):
+        assert warehouse.commit(THINGS, things(spark).schema, {WHOLE: "data"}, {}).number == number
+
+
+def test_files_that_a_lost_task_left_behind_are_not_part_of_a_streamed_table(spark, warehouse):
+    copy = THINGS.companion("copy", "")
+    warehouse.append(THINGS, things(spark, (1, 1)))
+    append_stream(warehouse, copy, warehouse.read_stream(THINGS))
+    pq.write_table(things(spark, (9, 9)).toArrow(), urlparse(warehouse.path(copy, "data", "part-lost.parquet")).path)
+    warehouse.refresh(copy)
+    for rows in (warehouse.read(copy), spark.table(warehouse.sql_name(copy))):
+        assert_same_rows(rows, [(1, 1)])
+
+
 def test_reading_an_unwritten_table_says_so(warehouse):
     with pytest.raises(LookupError, match="gold.things"):
         warehouse.read(THINGS)

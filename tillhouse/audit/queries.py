@@ -68,15 +68,22 @@ def payload_field_drift(spark: SparkSession, source: str) -> DataFrame:
 
 def parse_business_dates(spark: SparkSession, source: str) -> DataFrame:
     """Every spelling of a date in the four fact feeds, what it is read as, and how many rows use it."""
-    bronze = open_workspace(spark, source).bronze
-    spellings = {feed: feeds.date_spellings(bronze.read(feed), column) for feed, column in BUSINESS_DATES.items()}
+    data = open_workspace(spark, source)
+    spellings = {
+        feed: feeds.date_spellings(data.bronze.read(feed), column, data.config.day_formats)
+        for feed, column in BUSINESS_DATES.items()
+    }
     return labelled("feed", spellings)
 
 
 def approx_delivery_lag(spark: SparkSession, source: str) -> DataFrame:
     """Quantiles of the delay between business date and sending, per topic and month: when is a day complete?"""
     data = open_workspace(spark, source)
-    lags = {name: feeds.delivery_lag(data.bronze.read(name), BUSINESS_DATES[name]) for name in data.config.topics}
+    lags = {
+        topic: feeds.delivery_lag(data.bronze.read(topic), column, data.config.day_formats)
+        for topic, column in BUSINESS_DATES.items()
+        if topic in data.config.topics
+    }
     return labelled("topic", lags)
 
 
@@ -140,7 +147,7 @@ def sales_row_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     data = open_workspace(spark, source)
     raw = {FROM_FILES: data.bronze.row_count("transactions"), FROM_TOPIC: data.bronze.row_count("orders")}
     return reconciliation.sales_row_flow(
-        raw, data.staged_transactions, data.dim_products, data.dim_stores, data.config.rules["transactions"]
+        raw, data.staged_transactions, data.current_products, data.dim_stores, data.config.rules["transactions"]
     )
 
 
@@ -152,7 +159,7 @@ def orphan_dimension_keys(spark: SparkSession, source: str) -> DataFrame:
         "silver_returns": used(data.silver_returns, "return_date", "product", "store"),
         "silver_inventory": used(data.silver_inventory, "inventory_date", "product", "store"),
     }
-    dimensions = {"product": data.dim_products, "store": data.dim_stores, "customer": data.dim_customers}
+    dimensions = {"product": data.current_products, "store": data.dim_stores, "customer": data.current_customers}
     return reconciliation.orphan_keys(labelled("source_table", usage), dimensions)
 
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from tillhouse.audit.events import RUN_EVENTS
 from tillhouse.audit.telemetry import log_job_summaries
 from tillhouse.config import Config, load_config
-from tillhouse.governance.rollout import read_as
+from tillhouse.governance.rollout import read_as, restore_sql
 from tillhouse.governance.verification import Check, verify
 from tillhouse.jobs import refresh
 from tillhouse.jobs.bronze import BronzeJob
@@ -66,6 +66,7 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, config: Config) -> l
             table = Table(options.area, options.table)
             read_as(warehouse, governance.tag_catalog, table, options.reader).show(options.rows, truncate=False)
         case "sql":
+            restore_sql(warehouse, governance.tag_catalog)
             spark.sql(options.statement).show(options.rows, truncate=False)
         case "expired":
             for folder in expired_folders(warehouse, config, options.keep):

@@ -83,6 +83,8 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class GovernanceSettings:
+    """Where tags and grants come from, and as whom the result is verified."""
+
     tags: str
     grants: str
     tag_catalog: str
@@ -93,6 +95,8 @@ class GovernanceSettings:
 
 @dataclass(frozen=True)
 class ModelSettings:
+    """The periods that the models learn from and are tested on."""
+
     trading_year: int
     forecast_from: date
     score_from: datetime
@@ -100,6 +104,8 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class Config:
+    """All settings of a deployment, with paths resolved and disabled feeds left out."""
+
     root: str
     catalog: str
     spark: Mapping[str, Any] = field(repr=False)
@@ -130,7 +136,8 @@ def load_config(path: str | Path | None = None, **overrides: Mapping[str, Any])
     defaults = tomllib.loads(resources.files(__package__).joinpath("defaults.toml").read_text("utf-8"))
     values = _merged(_merged(defaults, tomllib.loads(Path(path).read_text("utf-8")) if path else {}), overrides)
     unknown = [name for name in values if name not in defaults]
-    unknown += [f"{name}.{key}" for name in ("warehouse", "landing") for key in values[name].keys() - defaults[name]]
+    for section in ("warehouse", "landing", "rules"):
+        unknown += [f"{section}.{key}" for key in values[section].keys() - defaults[section]]
     if unknown:
         raise ValueError(f"Unknown settings: {', '.join(unknown)}")
 

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 
 def revenue(quantity: str = "quantity", price: str = "product_retail_price") -> Column:
+    """Units times their retail price."""
     return F.col(quantity) * F.col(price)
 
 
 def cost(quantity: str = "quantity", unit_cost: str = "product_cost") -> Column:
+    """Units times what each cost the chain."""
     return F.col(quantity) * F.col(unit_cost)
 
 
 def profit(quantity: str = "quantity", price: str = "product_retail_price", unit_cost: str = "product_cost") -> Column:
+    """Revenue less cost, which may be negative."""
     return revenue(quantity, price) - cost(quantity, unit_cost)

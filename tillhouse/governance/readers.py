@@ -15,6 +15,8 @@ GROUP = "group"
 
 @dataclass(frozen=True)
 class Reader:
+    """Someone who reads governed tables, with those of their groups that matter to a policy."""
+
     email: str
     groups: frozenset[str] = frozenset()
 
@@ -23,6 +25,7 @@ class Reader:
 
 
 def is_grant(kind: str, *values: str) -> Column:
+    """Whether a row grants one of the values."""
     return (F.col("grant_kind") == kind) & F.col("grant_value").isin(list(values))
 
 
@@ -40,5 +43,6 @@ def identify(grants: DataFrame, emails: Sequence[str], policies: Iterable[Policy
 
 
 def granted_values(grants: DataFrame, reader: Reader, kind: str) -> DataFrame:
+    """The distinct countries or regions, as ``kind`` says, that one reader may see."""
     own = grants.where((F.col("user_email") == reader.email) & (F.col("grant_kind") == kind))
     return own.select("grant_value").distinct()

@@ -46,6 +46,17 @@ def roll_out(warehouse: Warehouse, tags: DataFrame, grants: DataFrame, catalog:
     if not grants.where(any_of(map(F.isnull, GRANT_COLUMNS))).isEmpty():
         raise ValueError("Every grant needs a reader, a kind and a value.")
     _store_tables(warehouse, tags, grants)
+    _install_sql(warehouse, catalog, reader)
+
+
+def restore_sql(warehouse: Warehouse, catalog: str) -> None:
+    """Bring back the functions and views of the last rollout, if this session's catalog has not kept them."""
+    mask = f"{warehouse.database('audit')}.{policies.PII_MASK.function}"
+    if warehouse.exists(POLICY_BINDINGS) and not warehouse.spark.catalog.functionExists(mask):
+        _install_sql(warehouse, catalog, None)
+
+
+def _install_sql(warehouse: Warehouse, catalog: str, reader: str | None) -> None:
     sql = SqlPolicies(warehouse.spark, warehouse.sql_name(READER_GRANTS), warehouse.database("audit"), reader)
     for policy in (*policies.TAG_POLICIES, *policies.NAMED_POLICIES):
         sql.create_function(policy)

@@ -29,6 +29,7 @@ class SqlPolicies:
 
     @classmethod
     def for_session(cls, grants: DataFrame, reader: str | None = None) -> SqlPolicies:
+        """Policies that last only for the session, over grants that need not be stored."""
         view = f"grants_{uuid.uuid4().hex}"
         grants.createTempView(view)
         return cls(grants.sparkSession, view, reader=reader)

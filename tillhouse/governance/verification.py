@@ -29,6 +29,8 @@ NAMED_IN_DETAIL = 100
 
 
 class Check(NamedTuple):
+    """The outcome of one check. ``detail`` names what is missing or wrong."""
+
     name: str
     passed: bool
     detail: str
@@ -55,10 +57,12 @@ def verify(warehouse: Warehouse, catalog: str, reader_email: str | None = None)
 
 
 def report(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:
+    """The checks as rows."""
     return literal_rows(spark, checks, "name string, passed boolean, detail string")
 
 
 def require_passed(checks: Sequence[Check]) -> None:
+    """Raise a :class:`GovernanceError` that names every failed check, if there is one."""
     if failed := [check for check in checks if not check.passed]:
         raise GovernanceError("; ".join(f"{check.name}: {check.detail}" for check in failed))
 

@@ -12,26 +12,44 @@ from tillhouse.jobs.bronze import BronzeJob
 from tillhouse.jobs.gold import GoldJob
 from tillhouse.jobs.refresh import run_layer
 from tillhouse.jobs.silver import SilverJob
+from tillhouse.plans.silver import order_lines
+from tillhouse.plans.tables import silver_table
+from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.extracts import FEED_EXTRACTS, extract_path
+from tillhouse.streaming.runs import append_stream
 from tillhouse.workspace import Extracts
 
+ORDER_LINES = silver_table("order_lines", "Every order message as a conformed line, before deduplication")
 
-def _load_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+
+def _load_topic(spark: SparkSession, data_dir: str, name: str) -> tuple[Warehouse, Table]:
     config = load_config(topics={name: {"path": extract_path(data_dir, FEED_EXTRACTS[name])}})
     warehouse, feed = Warehouse.scratch(spark), config.topics[name]
     BronzeJob(warehouse, config).load_topic(feed)
-    return warehouse.read(feed.bronze_table)
+    return warehouse, feed.bronze_table
 
 
 def bronze_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the archived order topic into bronze: one decoded row per message, broken ones included."""
-    return _load_topic(spark, data_dir, "orders")
+    warehouse, table = _load_topic(spark, data_dir, "orders")
+    return warehouse.read(table)
 
 
 def bronze_inventory_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the archived inventory topic into bronze: one decoded row per message, broken ones included."""
-    return _load_topic(spark, data_dir, "inventory")
+    warehouse, table = _load_topic(spark, data_dir, "inventory")
+    return warehouse.read(table)
+
+
+def table_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the bronze order table as a stream, and append its new rows, conformed, to a log of order lines.
+
+    Unlike the silver transactions, that log keeps every replay and correction.
+    """
+    warehouse, orders = _load_topic(spark, data_dir, "orders")
+    append_stream(warehouse, ORDER_LINES, order_lines(warehouse.read_stream(orders)))
+    return warehouse.read(ORDER_LINES)
 
 
 def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

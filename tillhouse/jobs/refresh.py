@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tillhouse.audit.events import recorded_run
 from tillhouse.audit.log import AuditLog
 from tillhouse.config import Config
 from tillhouse.governance.catalog import describe_warehouse
 from tillhouse.governance.rollout import roll_out
-from tillhouse.governance.verification import Check, verify
+from tillhouse.governance.verification import Check, report, verify
 from tillhouse.jobs.bronze import BronzeJob
 from tillhouse.jobs.gold import GoldJob
 from tillhouse.jobs.silver import SilverJob
+from tillhouse.plans.tables import audit_table
 from tillhouse.sinks.warehouse import Warehouse
 
 JOB_NAME = "refresh"
+GOVERNANCE_CHECKS = audit_table("governance_checks", "The outcome of every check after every rollout")
 
 
 def refresh(warehouse: Warehouse, config: Config) -> list[Check]:
@@ -59,7 +63,7 @@ def run_layer(warehouse: Warehouse, config: Config, layer: str, job: SilverJob |
 
 
 def govern(warehouse: Warehouse, config: Config) -> list[Check]:
-    """Install the configured tags and grants, then verify the result. Failed checks are counted, not raised."""
+    """Install the configured tags and grants, then verify the result. Failed checks are stored, not raised."""
     settings, spark = config.governance, warehouse.spark
     with AuditLog(warehouse).task(JOB_NAME, "governance") as tally:
         if settings.tags:
@@ -68,5 +72,6 @@ def govern(warehouse: Warehouse, config: Config) -> list[Check]:
             tags = describe_warehouse(warehouse, settings.tag_catalog, settings.assignments)
         roll_out(warehouse, tags, spark.read.parquet(settings.grants), settings.tag_catalog)
         checks = verify(warehouse, settings.tag_catalog, settings.verify_as or None)
+        warehouse.append(GOVERNANCE_CHECKS, report(spark, checks).withColumn("checked_at", F.current_timestamp()))
         tally.processed, tally.failed = len(checks), sum(not check.passed for check in checks)
     return checks

@@ -33,6 +33,7 @@ DEMAND_ERRORS = audit_table("demand_forecast_errors", "The forecast's held-out e
 
 
 def daily_units(transactions: DataFrame) -> DataFrame:
+    """The units that each store sold on each UTC day with a sale."""
     dated = transactions.dropna(subset=["store_id", "transaction_date"])
     return dated.groupBy("store_id", utc_day("transaction_date").alias("day")).agg(F.sum("quantity").alias("units"))
 
@@ -59,6 +60,7 @@ def fit(daily: DataFrame, cutoff: date) -> DataFrame:
 
 
 def predict(model: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
+    """The forecast and the baseline for each store of a fitted model, on ``days`` days from ``first_day``."""
     dates = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days - 1)))
     return model.withColumn("forecast_date", F.explode(dates)).selectExpr(
         "store_id",

@@ -79,6 +79,7 @@ def fit(training: DataFrame) -> DataFrame:
 
 
 def risk(model: DataFrame) -> Column:
+    """The probability of running out under a fitted model, as an expression over the features."""
     weights = model.first()
     log_odds = sum((F.col(name) * weights[name] for name in FEATURES), F.lit(weights.intercept))
     return 1 / (1 + F.exp(-log_odds))

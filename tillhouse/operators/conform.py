@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructType, TimestampType
+from pyspark.sql.types import DataType, FractionalType, IntegralType, StringType, StructField, StructType, TimestampType
 
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.parsing import business_time, whole_number
@@ -20,7 +21,7 @@ def conform(
     A value that does not fit its type and a column that ``df`` lacks both become null, so typed
     and all-text inputs give the same rows. ``keep_others`` appends the remaining columns unchanged.
     """
-    wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted = _fields_of(schema) if isinstance(schema, str) else schema
     found = {field.name.lower(): field for field in df.schema}
     columns: list[Column | str] = []
     for field in wanted:
@@ -30,18 +31,27 @@ def conform(
         elif source.dataType == field.dataType:
             columns.append(quoted(field.name))
         else:
-            value = _convert(F.col(quoted(source.name)), source.dataType, field.dataType, day_formats)
-            columns.append(value.alias(field.name))
+            columns.append(_converted(field.name, source.dataType, field.dataType, tuple(day_formats)))
     if keep_others:
         columns += [quoted(field.name) for field in found.values()]
     return df.select(*columns)
 
 
-def _convert(value: Column, source: DataType, target: DataType, day_formats: Sequence[str]) -> Column:
+# Every batch of a stream conforms the same columns, and building an expression takes many calls to the JVM.
+@lru_cache(maxsize=1024)
+def _converted(name: str, source: DataType, target: DataType, day_formats: tuple[str, ...]) -> Column:
+    value = F.col(quoted(name))
     if isinstance(target, TimestampType):
-        return business_time(value.cast("string"), day_formats)
-    if isinstance(target, IntegralType) and isinstance(source, StringType):
-        return whole_number(value, target)
-    if isinstance(target, IntegralType) and isinstance(source, FractionalType):
-        return F.when(value.try_cast(target) == value, value.try_cast(target))
-    return value.try_cast(target)
+        converted = business_time(value.cast("string"), day_formats)
+    elif isinstance(target, IntegralType) and isinstance(source, StringType):
+        converted = whole_number(value, target)
+    elif isinstance(target, IntegralType) and isinstance(source, FractionalType):
+        converted = F.when(value.try_cast(target) == value, value.try_cast(target))
+    else:
+        converted = value.try_cast(target)
+    return converted.alias(name)
+
+
+@lru_cache(maxsize=1024)
+def _fields_of(ddl: str) -> tuple[StructField, ...]:
+    return tuple(StructType.fromDDL(ddl))

@@ -49,6 +49,6 @@ def _ranking(df: DataFrame, keys: Sequence[str], highest: Sequence[str]) -> Wind
     for field in df.schema:
         if field.name not in (*keys, *highest):
             # Nested values may hold maps, which have no order of their own.
-            sortable = F.col if isinstance(field.dataType, AtomicType) else F.to_json
-            order.append(sortable(quoted(field.name)).asc_nulls_last())
+            name = quoted(field.name)
+            order.append(F.asc_nulls_last(name if isinstance(field.dataType, AtomicType) else F.to_json(name)))
     return Window.partitionBy(*keys).orderBy(*(order or keys))

@@ -74,10 +74,19 @@ def current(history: DataFrame) -> DataFrame:
     return history.where(F.isnull(END))
 
 
+def newest(df: DataFrame, tracking: Tracking) -> DataFrame:
+    """The :func:`current` versions without their interval, straight from the snapshots.
+
+    Each task keeps one row per key before the only shuffle, so this is much cheaper than building the history.
+    """
+    return keep_one(df.dropna(subset=[*tracking.keys, tracking.sequence]), tracking.keys, highest=[tracking.sequence])
+
+
 def as_of(df: DataFrame, history: DataFrame, key: str, at: str, *attributes: str) -> DataFrame:
     """Add ``__start_at`` and attributes of the version that was valid at each row's ``at``; null if none was.
 
-    This is an equi-join on the key. Versions never overlap, so it never multiplies rows.
+    This is an equi-join on the key. A row is tested against the versions of its own key, at most one per
+    snapshot. They never overlap, so no row is multiplied.
     """
     versions = history.select(F.col(key).cast(df.schema[key].dataType).alias("_key"), START, END, *attributes)
     valid = (F.col(START) <= F.col(at)) & (F.isnull(END) | (F.col(at) < F.col(END)))

@@ -60,7 +60,7 @@ class StoredBronze:
 
     def loads(self, feed: str, after: int | None = None) -> Loads:
         table = self._config.collections[feed].bronze_table
-        snapshots = [self._warehouse.read(table, number) for number in new_loads(self._warehouse, table, after or 0)]
+        snapshots = self._warehouse.read_versions(table, new_loads(self._warehouse, table, after or 0))
         return Loads(snapshots, self._warehouse.current(table).number)
 
 

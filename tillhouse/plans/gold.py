@@ -15,8 +15,13 @@ TERRITORY = ("store_country", "data_region")
 
 
 def current_dimension(history: DataFrame, key: str) -> DataFrame:
-    """The open versions of a history, with the key as text, as the facts have it."""
-    return current(history).withColumn(key, F.col(key).cast("string"))
+    """The open versions of a history, with the key as text."""
+    return with_text_key(current(history), key)
+
+
+def with_text_key(dimension: DataFrame, key: str) -> DataFrame:
+    """Facts hold their ids as text, and a dimension's key must match them."""
+    return dimension.withColumn(key, F.col(key).cast("string"))
 
 
 def calendar_dimension(calendar: DataFrame) -> DataFrame:
@@ -27,6 +32,7 @@ def calendar_dimension(calendar: DataFrame) -> DataFrame:
 
 
 def sales_fact(transactions: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each transaction with its territory, and its revenue and profit at today's price and cost."""
     return with_dimensions(transactions, products, stores, "product_retail_price", "product_cost").select(
         *transactions.drop("source_type").columns,
         *TERRITORY,
@@ -36,6 +42,7 @@ def sales_fact(transactions: DataFrame, products: DataFrame, stores: DataFrame)
 
 
 def returns_fact(returns: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each return with its territory and what its units cost today. It needs no matching sale."""
     return with_dimensions(returns, products, stores, "product_cost").select(
         "return_date",
         "store_id",
@@ -47,6 +54,7 @@ def returns_fact(returns: DataFrame, products: DataFrame, stores: DataFrame) ->
 
 
 def inventory_fact(readings: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Every stock reading, not only the latest, with its product's name and its territory."""
     enriched = with_dimensions(readings, products, stores, "product_name")
     return enriched.select(*readings.columns, "product_name", *TERRITORY)
 

@@ -8,7 +8,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame
 
 from tillhouse.config import Config
-from tillhouse.operators.history import build_history
+from tillhouse.operators.history import END, START, build_history, newest
 from tillhouse.operators.quality import keep_valid
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import Bronze
@@ -42,10 +42,12 @@ class RetailModel:
 
     @cached_property
     def sales_lines(self) -> DataFrame:
+        """Till lines and live orders under one schema, repeats included."""
         return silver.sales_lines(self.bronze.read("transactions"), self.bronze.read("orders"), self.config.day_formats)
 
     @cached_property
     def staged_transactions(self) -> DataFrame:
+        """One line per transaction, before any rule."""
         return silver.one_per_transaction(self.sales_lines)
 
     @_table
@@ -54,6 +56,7 @@ class RetailModel:
 
     @cached_property
     def staged_returns(self) -> DataFrame:
+        """The distinct returns, before any rule."""
         return silver.distinct_returns(self.bronze.read("returns"), self.config.day_formats)
 
     @_table
@@ -94,19 +97,37 @@ class RetailModel:
 
     @_table
     def fact_sales(self) -> DataFrame:
-        return gold.sales_fact(self.silver_transactions, self.dim_products, self.dim_stores)
+        return gold.sales_fact(self.silver_transactions, self.current_products, self.dim_stores)
 
     @_table
     def fact_returns(self) -> DataFrame:
-        return gold.returns_fact(self.silver_returns, self.dim_products, self.dim_stores)
+        return gold.returns_fact(self.silver_returns, self.current_products, self.dim_stores)
 
     @_table
     def fact_inventory_snapshot(self) -> DataFrame:
-        return gold.inventory_fact(self.silver_inventory, self.dim_products, self.dim_stores)
+        return gold.inventory_fact(self.silver_inventory, self.current_products, self.dim_stores)
+
+    @cached_property
+    def current_customers(self) -> DataFrame:
+        """The attributes of ``dim_customers``, for lookups that do not need to know since when they hold."""
+        return self._current(silver.CUSTOMERS, "dim_customers")
+
+    @cached_property
+    def current_products(self) -> DataFrame:
+        """The attributes of ``dim_products``, for lookups that do not need to know since when they hold."""
+        return self._current(silver.PRODUCTS, "dim_products")
 
     def snapshot_rows(self, master: silver.MasterData) -> DataFrame:
         """Every document of every snapshot of a collection, before any rule or deduplication."""
         return master.conform(*self.bronze.loads(master.feed).snapshots)
 
+    def _valid_rows(self, master: silver.MasterData) -> DataFrame:
+        return keep_valid(self.snapshot_rows(master), self.config.rules[master.feed])
+
     def _history(self, master: silver.MasterData) -> DataFrame:
-        return build_history(keep_valid(self.snapshot_rows(master), self.config.rules[master.feed]), master.tracking)
+        return build_history(self._valid_rows(master), master.tracking)
+
+    def _current(self, master: silver.MasterData, dimension: str) -> DataFrame:
+        if (stored := self.stored(dimension)) is not None:
+            return stored.drop(START, END)
+        return gold.with_text_key(newest(self._valid_rows(master), master.tracking), *master.tracking.keys)

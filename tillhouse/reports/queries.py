@@ -24,13 +24,13 @@ def daily_sales_calendar(spark: SparkSession, source: str) -> DataFrame:
 def top_products_by_region(spark: SparkSession, source: str) -> DataFrame:
     """The ten best-selling products of each region and month."""
     data = open_workspace(spark, source)
-    return sales.best_sellers(data.fact_sales, data.dim_products)
+    return sales.best_sellers(data.fact_sales, data.current_products)
 
 
 def product_return_rates(spark: SparkSession, source: str) -> DataFrame:
     """Returns against sales per product and country, to find what comes back most."""
     data = open_workspace(spark, source)
-    return sales.return_rates(data.fact_sales, data.fact_returns, data.dim_products)
+    return sales.return_rates(data.fact_sales, data.fact_returns, data.current_products)
 
 
 def store_monthly_scorecard(spark: SparkSession, source: str) -> DataFrame:

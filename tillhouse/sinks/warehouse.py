@@ -14,9 +14,12 @@ only appends may run side by side.
 
 from __future__ import annotations
 
+import json
 import threading
 import uuid
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -87,11 +90,11 @@ class Warehouse:
 
     def version(self, table: Table, number: int | None = None) -> Version | None:
         """Describe a version of a table, by default the current one; ``None`` if the table was never written."""
-        names = [_version_file(number)] if number else self.files.names(self.path(table, "versions"))
-        return Version.from_json(self.files.read_text(self.path(table, "versions", names[-1]))) if names else None
+        number = number or self._newest_number(table)
+        return Version.from_json(self.files.read_text(self._version_file(table, number))) if number else None
 
     def exists(self, table: Table) -> bool:
-        return bool(self.files.names(self.path(table, "versions")))
+        return self.files.exists(self._version_file(table, 1))
 
     def current(self, table: Table) -> Version:
         """Describe the current version of a table that must exist."""
@@ -101,6 +104,7 @@ class Warehouse:
         return version
 
     def row_count(self, table: Table) -> int:
+        """The rows of the current version, counted while it was written if possible."""
         notes = self.current(table).notes
         return notes[ROWS] if ROWS in notes else self.read(table).count()
 
@@ -114,6 +118,17 @@ class Warehouse:
             return literal_rows(self.spark, [], version.schema).limit(0)
         return self.spark.read.schema(version.schema).options(**_NESTED).parquet(*paths)
 
+    def read_versions(self, table: Table, numbers: Iterable[int]) -> list[DataFrame]:
+        """Read many versions of a replaced table together, as one DataFrame for each schema among them."""
+        paths_by_schema = defaultdict(list)
+        for number in numbers:
+            version = self.version(table, number)
+            paths_by_schema[version.schema.json()].append(self.path(table, version.folders[WHOLE]))
+        return [
+            self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
+            for schema, paths in paths_by_schema.items()
+        ]
+
     def read_stream(self, table: Table) -> DataFrame:
         """Read an append-only table as a stream of its new rows."""
         return file_stream(self.spark, "parquet", self.current(table).schema).load(self.path(table, "data"))
@@ -173,6 +188,7 @@ class Warehouse:
             return self.commit(table, StructType(list(known.values())), {WHOLE: "data"}, {})
 
     def has_load(self, table: Table, load: str) -> bool:
+        """Whether an append of this name has finished."""
         return self.files.exists(self.path(table, "data", load))
 
     def read_load(self, table: Table, load: str) -> DataFrame:
@@ -209,13 +225,27 @@ class Warehouse:
         previous = self.version(table)
         number = previous.number + 1 if previous else 1
         version = Version(number, schema.toNullable(), folders, slice_count, table.comment, table.properties, notes)
-        self.files.write_text(self.path(table, "versions", _version_file(number)), version.to_json())
+        self.files.write_text(self._version_file(table, number), version.to_json())
         if previous and version.only_moved_from(previous) and self.spark.catalog.tableExists(self.sql_name(table)):
             relocate(self.spark, self.sql_name(table), self.path(table, folders[WHOLE]))
         else:
             self._register(table, version)
         return version
 
+    def _version_file(self, table: Table, number: int) -> str:
+        return self.path(table, "versions", f"{number:010d}.json")
+
+    def _newest_number(self, table: Table) -> int:
+        """Versions count up from 1 without gaps. A live table soon has too many to list, so they are searched."""
+
+        def is_unused(number: int) -> bool:
+            return not self.files.exists(self._version_file(table, number))
+
+        beyond = 1
+        while not is_unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
+
     def _register(self, table: Table, version: Version) -> None:
         paths = {part: self.path(table, folder) for part, folder in version.folders.items()}
         if _LINK in version.notes:
@@ -233,10 +263,6 @@ def new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
 def _write_counted(df: DataFrame, folder: str) -> int:
     written = Observation()
     df.observe(written, F.count("*").alias(ROWS)).write.parquet(folder)

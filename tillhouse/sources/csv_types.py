@@ -28,7 +28,7 @@ def profile_columns(cells: DataFrame) -> DataFrame:
         F.struct(
             F.lit(name).alias("column_name"),
             F.lit(ordinal).alias("ordinal"),
-            F.bit_and(_fitting_types(F.col(quoted(name)))).alias("fits"),
+            F.bit_and(_fitting_types(quoted(name))).alias("fits"),
             F.count_if(F.isnull(quoted(name))).alias("empty_cells"),
         )
         for ordinal, name in enumerate(cell_columns(cells.columns), start=1)
@@ -41,15 +41,17 @@ def profile_columns(cells: DataFrame) -> DataFrame:
     )
 
 
-def _fitting_types(cell: Column) -> Column:
-    def is_a(type_name: str, pattern: str) -> Column:
-        return cell.rlike(rf"\A{pattern}\z") & cell.try_cast(type_name).isNotNull()
+def _fitting_types(cell: str) -> Column:
+    """The bits of all types that a cell fits; null for an empty one."""
 
-    return (
-        F.when(is_a("bigint", INTEGER), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
-        .when(is_a("date", DAY), _TYPE_BITS["date"])
-        .when(is_a("double", _DECIMAL), _TYPE_BITS["double"])
-        .when(cell.isNotNull(), 0)
+    def is_a(type_name: str, pattern: str) -> str:
+        return rf"{cell} RLIKE r'\A{pattern}\z' AND try_cast({cell} AS {type_name}) IS NOT NULL"
+
+    return F.expr(
+        f"""CASE WHEN {is_a("bigint", INTEGER)} THEN {_TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
+                 WHEN {is_a("date", DAY)} THEN {_TYPE_BITS["date"]}
+                 WHEN {is_a("double", _DECIMAL)} THEN {_TYPE_BITS["double"]}
+                 WHEN {cell} IS NOT NULL THEN 0 END"""
     )
 
 

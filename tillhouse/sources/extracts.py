@@ -53,6 +53,7 @@ def extract_path(folder: str, name: str) -> str:
 
 
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read one extract under its declared schema, which spares Spark a job to infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(extract_path(folder, name))
 
 

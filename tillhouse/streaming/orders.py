@@ -28,7 +28,7 @@ LIVE_ORDERS = silver_table(
 
 
 def maintain_orders(warehouse: Warehouse, messages: DataFrame, config: Config) -> DataFrame:
-    """Upsert unseen order messages by transaction id, and return all stored orders.
+    """Upsert unseen order messages by their derived id, which every message has, and return all stored orders.
 
     The survivor is chosen as in the batch model. Its ``status`` is clean if it passes the transaction
     rules, quarantined if one is false, and dropped if they are only unknown.

@@ -35,6 +35,7 @@ def last_batch(warehouse: Warehouse, table: Table) -> int | None:
 
 
 def is_merged(warehouse: Warehouse, table: Table, batch_id: int) -> bool:
+    """Whether the table already holds a batch, as it does when a stream replays one after a stop."""
     last = last_batch(warehouse, table)
     return last is not None and batch_id <= last
 
