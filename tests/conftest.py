@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -44,6 +46,28 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, request):
+    """Give a query's result on a data set. One query leaves most cores idle, so a module's queries run together."""
+    parameters = [item.callspec.params for item in request.session.items if _is_case_of(item, request.module)]
+    queries = dict.fromkeys(given["query"] for given in parameters if "query" in given)
+
+    def run(query, data_dir):
+        return query(spark, data_dir).toArrow()
+
+    @cache
+    def started_on(data_dir):
+        return {query: pool.submit(run, query, data_dir) for query in queries}
+
+    pool = ThreadPoolExecutor(6)
+    yield lambda query, data_dir: started_on(data_dir)[query].result()
+    pool.shutdown(cancel_futures=True)
+
+
+def _is_case_of(item, module) -> bool:
+    return item.module is module and hasattr(item, "callspec")
+
+
 @pytest.fixture
 def sliced_tables(monkeypatch):
     """Cut merged tables into slices from their first row on, as if they were large."""

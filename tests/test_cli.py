@@ -7,6 +7,7 @@ import pytest
 
 from tests.awkward import to_arrow
 from tests.compare import assert_same_rows
+from tests.frames import at
 from tests.shop import FIRST_SALES, Shop, open_shop
 from tillhouse import cli
 from tillhouse.audit.log import AuditLog
@@ -23,11 +24,6 @@ def command(shop, *arguments):
         return cli.main(["--config", shop.config_file, *arguments])
 
 
-def published(shop, name):
-    assert command(shop, "report", name) == 0
-    return shop.warehouse.read(report_table(name))
-
-
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory):
     shop = open_shop(Warehouse.scratch(spark), tmp_path_factory.mktemp("shop"))
@@ -36,6 +32,12 @@ def shop(spark, tmp_path_factory):
     return shop
 
 
+@pytest.fixture(scope="module")
+def published(shop):
+    assert command(shop, "report", *REPORTS) == 0
+    return {name: shop.warehouse.read(report_table(name)) for name in REPORTS}
+
+
 def test_the_layers_reach_gold_and_sql_finds_it(shop, capsys):
     assert_same_rows(shop.sales(), FIRST_SALES)
     command(shop, "sql", f"SELECT sum(total_revenue) FROM {shop.warehouse.catalog}_gold.fact_sales")
@@ -49,8 +51,16 @@ def test_live_tables_are_brought_up_to_date(shop, table):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_is_published_from_the_stored_tables(shop, name):
-    assert published(shop, name).count() == shop.warehouse.row_count(report_table(name))
+def test_every_report_is_published_from_the_stored_tables(shop, published, name):
+    assert published[name].count() == shop.warehouse.row_count(report_table(name))
+
+
+def test_diagnostics_account_for_the_stored_rows(published):
+    flows = [("BATCH_CSV", 3, 0, 1, 0, 1, 1, 0), ("KAFKA_STREAM", 1, 0, 0, 0, 0, 1, 1)]
+    assert_same_rows(published["sales_row_reconciliation"], flows)
+    rejected = published["quarantine_all_feeds"].select("dataset", "record_id", "record_time")
+    expected = [("transactions", "batch-1-1-1-2024-01-06", at("2024-01-06")), ("customers", None, at("2024-01-01"))]
+    assert_same_rows(rejected, expected)
 
 
 def test_reports_on_a_deployment_read_gold_rather_than_recompute_it(spark, shop):
@@ -59,12 +69,12 @@ def test_reports_on_a_deployment_read_gold_rather_than_recompute_it(spark, shop)
     assert_same_rows(report.where("total_level = 'all'").select("sales_rows", "total_revenue"), [(2, 6.0)])
 
 
-def test_the_warehouse_follows_personal_data_through_its_own_tables(shop):
+def test_the_warehouse_follows_personal_data_through_its_own_tables(published):
     assert_same_rows(
-        published(shop, "pii_lineage_reach").select("dataset", "hops"),
+        published["pii_lineage_reach"].select("dataset", "hops"),
         [("retail.bronze.raw_customers", 0), ("retail.silver.silver_customers", 0), ("retail.gold.dim_customers", 1)],
     )
-    escaped = published(shop, "untagged_pii_columns").select("table_name")
+    escaped = published["untagged_pii_columns"].select("table_name")
     assert_same_rows(escaped, zip(["dim_customers", "silver_customers_observations"]))
 
 
@@ -91,7 +101,8 @@ def test_telemetry_summarizes_the_own_event_log_or_one_job_of_another(spark, sho
 
 
 def test_expired_folders_are_listed_but_not_deleted(shop, capsys):
-    command(shop, "report", "access_matrix", "access_matrix")
+    for _ in range(2):
+        command(shop, "report", "access_matrix")
     capsys.readouterr()
     assert command(shop, "expired", "--keep", "1") == 0
     listed = capsys.readouterr().out.split()

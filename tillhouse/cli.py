@@ -13,7 +13,7 @@ from tillhouse.governance.verification import Check, verify
 from tillhouse.jobs import refresh
 from tillhouse.jobs.bronze import BronzeJob
 from tillhouse.jobs.live import LIVE_TABLES, update_live_table
-from tillhouse.jobs.reports import REPORTS, publish_report
+from tillhouse.jobs.reports import REPORTS, publish_reports
 from tillhouse.jobs.retention import expired_folders
 from tillhouse.session import build_session
 from tillhouse.sinks.table import AREAS, Table
@@ -60,8 +60,8 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, config: Config) -> l
             events = spark.read.parquet(options.events) if options.events else warehouse.read(RUN_EVENTS)
             log_job_summaries(warehouse, events, options.job_id)
         case "report":
-            for name in options.names:
-                print(warehouse.sql_name(publish_report(warehouse, options.config, name)))
+            for table in publish_reports(warehouse, options.config, options.names):
+                print(warehouse.sql_name(table))
         case "preview":
             table = Table(options.area, options.table)
             read_as(warehouse, governance.tag_catalog, table, options.reader).show(options.rows, truncate=False)

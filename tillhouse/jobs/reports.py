@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import inspect
+from collections.abc import Iterable
+from functools import partial
 
 from tillhouse.audit import queries as audit
 from tillhouse.audit.log import AuditLog
@@ -10,6 +12,7 @@ from tillhouse.governance import queries as governance
 from tillhouse.models import queries as models
 from tillhouse.plans.tables import audit_table, gold_table
 from tillhouse.reports import queries as business
+from tillhouse.session import in_parallel
 from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import ROWS, Warehouse
 
@@ -71,9 +74,13 @@ def report_table(name: str) -> Table:
     return audit_table(f"report_{name}", comment)
 
 
-def publish_report(warehouse: Warehouse, config_file: str, name: str) -> Table:
-    """Replace the table of one of ``REPORTS``, under an audit row."""
-    table = report_table(name)
-    with AuditLog(warehouse).task(JOB_NAME, name) as tally:
-        tally.processed = warehouse.publish(table, REPORTS[name](warehouse.spark, config_file)).notes[ROWS]
-    return table
+def publish_reports(warehouse: Warehouse, config_file: str, names: Iterable[str]) -> list[Table]:
+    """Replace the tables of some ``REPORTS`` side by side, each under an audit row. One that fails stops no other."""
+
+    def publish(name: str) -> Table:
+        table = report_table(name)
+        with AuditLog(warehouse).task(JOB_NAME, name) as tally:
+            tally.processed = warehouse.publish(table, REPORTS[name](warehouse.spark, config_file)).notes[ROWS]
+        return table
+
+    return in_parallel(warehouse.spark, [partial(publish, name) for name in dict.fromkeys(names)])
