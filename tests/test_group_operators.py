@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.frames import frame
-from tillhouse.operators import graph
+from tillhouse.operators import graph, pairs
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.running import with_running
 
@@ -67,8 +67,11 @@ def test_nearest_sources_equal_a_plain_search_at_any_depth(spark, monkeypatch):
     assert_same_rows(found, [(node, *nearest) for node, nearest in reached.items()])
 
 
-@pytest.mark.parametrize(("min_baskets", "tile_items"), [(3, 100), (3, 3), (1, 4), (2, 1)])
-def test_pair_counts_are_exact_for_baskets_of_every_size(spark, min_baskets, tile_items):
+@pytest.mark.parametrize(
+    ("min_baskets", "tile_items", "giants"), [(3, 100, 63), (3, 3, 63), (1, 4, 63), (2, 1, 63), (6, 4, 7), (7, 20, 63)]
+)
+def test_pair_counts_are_exact_for_baskets_of_every_size(spark, monkeypatch, min_baskets, tile_items, giants):
+    monkeypatch.setattr(pairs, "GIANTS", giants)
     rng = random.Random(4)
     baskets = [sorted(rng.sample(range(25), size)) for size in [1, 1, 2, 2, 3, 3, 3, 4, 5, 8, 8, 12, 20, 20, 25] * 2]
     support = Counter(item for basket in baskets for item in basket)

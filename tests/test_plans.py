@@ -64,7 +64,8 @@ def test_a_payload_is_parsed_once_however_many_filters_use_it(spark, small_dir):
 
 
 @pytest.mark.parametrize("join", ["attach", "enrich"])
-def test_a_hot_join_key_is_split_over_several_tasks(spark, session_settings, join):
+@pytest.mark.parametrize("grouped_afterwards", [False, True])
+def test_a_hot_join_key_is_split_over_several_tasks(spark, session_settings, join, grouped_afterwards):
     rows = spark.range(0, 90_000, 1, 9).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     counts = rows.groupBy("key").count()
     with session_settings(NO_BROADCAST | TINY_PARTITIONS):
@@ -72,10 +73,15 @@ def test_a_hot_join_key_is_split_over_several_tasks(spark, session_settings, joi
             joined = attach(rows, counts, ["key"])
         else:
             joined = enrich(rows, materialize(counts), "key", "count")
+        joined = joined.distinct() if grouped_afterwards else joined
         assert joined.toArrow().num_rows == 90_000
         assert "skew=true" in plan_of(joined)
 
 
+def test_historical_and_current_prices_come_from_one_join(spark, small_dir):
+    assert plan_of(reports.sales_at_historical_price(spark, small_dir)).count("Join") == 1
+
+
 def test_only_inputs_of_a_known_small_size_are_broadcast_or_spread(spark):
     small, large = spark.range(100_000), spark.range(10**10)
     unknown = spark.sparkContext.parallelize([(1,)]).toDF("id bigint")

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.operators.dedup import keep_one
-from tillhouse.operators.layout import broadcast_if_small
+from tillhouse.operators.joins import enrich
 
 START = "__start_at"
 END = "__end_at"
@@ -82,12 +82,15 @@ def newest(df: DataFrame, tracking: Tracking) -> DataFrame:
     return keep_one(df.dropna(subset=[*tracking.keys, tracking.sequence]), tracking.keys, highest=[tracking.sequence])
 
 
+def valid_at(at: str) -> Column:
+    """Whether a version's interval holds the instant in the column ``at``."""
+    return (F.col(START) <= F.col(at)) & (F.isnull(END) | (F.col(at) < F.col(END)))
+
+
 def as_of(df: DataFrame, history: DataFrame, key: str, at: str, *attributes: str) -> DataFrame:
     """Add ``__start_at`` and attributes of the version that was valid at each row's ``at``; null if none was.
 
     This is an equi-join on the key. A row is tested against the versions of its own key, at most one per
     snapshot. They never overlap, so no row is multiplied.
     """
-    versions = history.select(F.col(key).cast(df.schema[key].dataType).alias("_key"), START, END, *attributes)
-    valid = (F.col(START) <= F.col(at)) & (F.isnull(END) | (F.col(at) < F.col(END)))
-    return df.join(broadcast_if_small(versions), (F.col(key) == F.col("_key")) & valid, "left").drop("_key", END)
+    return enrich(df, history, key, START, END, *attributes, only_if=valid_at(at)).drop(END)

@@ -1,33 +1,46 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data."""
+"""Many-to-one joins that stay balanced when one key holds much of the data.
+
+Adaptive execution splits the partition of a hot join key, but only if the join shares its partitioning with
+no step before or after it. A plain equi-join next to a grouping or window on the same key would share it.
+The joins here compare null-safely, which Spark partitions in a way of its own, so they can always be split.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_of
 from tillhouse.operators.layout import broadcast_if_small
 
 
-def enrich(df: DataFrame, dimension: DataFrame, key: str, *attributes: str, required: bool = False) -> DataFrame:
-    """Add attributes of a dimension that has one row per ``key``.
+def attach(
+    df: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", only_if: Column | None = None
+) -> DataFrame:
+    """Add the other columns of ``lookup`` to the rows that share its ``keys`` and meet ``only_if``.
 
-    A row with a null or unknown key is dropped if the dimension is ``required``, and otherwise stays
-    with null attributes. A dimension too large to broadcast is shuffled, and adaptive execution then
-    splits the partitions of hot keys.
+    Null matches null.
     """
-    return df.join(broadcast_if_small(dimension.select(key, *attributes)), key, "inner" if required else "left")
+    aliases = {key: f"_lookup_{key}" for key in keys}
+    matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
+    condition = matches if only_if is None else matches & only_if
+    return df.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def attach(df: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows to a summary that was just grouped by the same ``keys``. Null matches null.
+def enrich(
+    df: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    *attributes: str,
+    required: bool = False,
+    only_if: Column | None = None,
+) -> DataFrame:
+    """Add attributes of a dimension that has one row per ``key``, or one that meets ``only_if``.
 
-    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle,
-    and a plain equi-join would reuse the summary's partitioning. The null-safe condition has a
-    partitioning of its own: the small side is shuffled once more, and the large side can be split.
+    A row with a null or unknown key is dropped if the dimension is ``required``, and otherwise stays
+    with null attributes. The dimension is broadcast if it is small enough, and shuffled otherwise.
     """
-    aliases = {key: f"_summary_{key}" for key in keys}
-    matches = all_of(F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items())
-    return df.join(summary.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    known = dimension.where(F.isnotnull(key)).select(F.col(key).cast(df.schema[key].dataType), *attributes)
+    return attach(df, broadcast_if_small(known), [key], "inner" if required else "left", only_if)

@@ -1,98 +1,101 @@
-"""Exact counts of the pairs of items that often share a basket."""
+"""Exact counts of the pairs of items that often share a basket.
+
+Listing a basket's pairs costs the square of its size, so baskets are treated by size:
+
+- A *small* one is paired up directly, which costs a bounded amount per item.
+- A *large* one is cut into tiles that many tasks pair up, so it is never gathered in one place.
+- The *giants*, the largest of those, are not counted by pairing at all. Each item has a bit for every giant
+  it is in, and a pair's share of them is the number of bits that its items have in common.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.layout import shuffle_tasks
-from tillhouse.session import in_parallel, materialize
+from tillhouse.session import literal_rows, materialize
 
 TILE_ITEMS = 64
+# As many giants as a positive 64-bit number has bits. Any further large baskets are tiled.
+GIANTS = 63
 
 
 def frequent_pairs(contents: DataFrame, min_baskets: int, tile_items: int = TILE_ITEMS) -> DataFrame:
     """Find the pairs that share at least ``min_baskets`` baskets, given non-null ``basket`` and ``item`` columns.
 
-    Returns ``item_a`` < ``item_b``, ``pair_baskets``, ``baskets_a``, ``baskets_b`` and ``lift``. A basket of
-    up to ``tile_items`` items is paired up directly, which costs a bounded amount per item. Larger ones are
-    never gathered in one place, and are thinned before any pairing: see :func:`_count_with_large_baskets`.
+    Returns ``item_a`` < ``item_b``, ``pair_baskets``, ``baskets_a``, ``baskets_b`` and ``lift``.
     """
     contents = materialize(contents.select("basket", "item").distinct())
     sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-    support = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
-    (all_baskets, largest), frequent = in_parallel(
-        contents.sparkSession, [sizes.agg(F.count("*"), F.max("size")).first, lambda: materialize(support)]
-    )
-    candidates = contents.join(frequent, "item", "left_semi")
-    if all_baskets and largest > tile_items:
-        large_sizes = materialize(sizes.where(F.col("size") > tile_items))
-        counts = _count_with_large_baskets(candidates, large_sizes, min_baskets, tile_items)
+    is_large = F.col("size") > tile_items
+    all_baskets, large_baskets = sizes.agg(F.count("*"), F.count_if(is_large)).first()
+    if large_baskets:
+        contents = contents.join(_with_giant_bits(sizes.where(is_large)), "basket", "left")
     else:
-        counts = _count(_pairs_of_small_baskets(candidates))
+        contents = contents.withColumns(dict.fromkeys(("size", "bit"), F.lit(None).cast("bigint")))
+
+    support = contents.groupBy("item").agg(F.count("*").alias("baskets"), F.expr("nvl(bit_or(bit), 0) AS giants"))
+    items = materialize(support.where(F.col("baskets") >= min_baskets))
+    candidates = contents.join(items, "item")
+    met = _pairs_of_small_baskets(candidates.where("size IS NULL"))
+    if large_baskets:
+        met = met.union(_pairs_by_tile(_thinned(candidates.where("size IS NOT NULL"), min_baskets), tile_items))
 
     lift = F.col("pair_baskets").cast("double") * all_baskets / (F.col("baskets_a").cast("double") * F.col("baskets_b"))
     return (
-        counts.where(F.col("pair_baskets") >= min_baskets)
-        .join(frequent.toDF("item_a", "baskets_a"), "item_a")
-        .join(frequent.toDF("item_b", "baskets_b"), "item_b")
+        met.groupBy("item_a", "item_b")
+        .agg(F.count_if("counted").alias("outside_giants"))
+        .where(F.col("outside_giants") + large_baskets >= min_baskets)
+        .join(items.toDF("item_a", "baskets_a", "giants_a"), "item_a")
+        .join(items.toDF("item_b", "baskets_b", "giants_b"), "item_b")
+        .withColumn("pair_baskets", F.expr("outside_giants + bit_count(giants_a & giants_b)"))
+        .where(F.col("pair_baskets") >= min_baskets)
         .select("item_a", "item_b", "pair_baskets", "baskets_a", "baskets_b", lift.alias("lift"))
     )
 
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("item_a", "item_b").agg(F.count("*").alias("pair_baskets"))
+def _with_giant_bits(large_sizes: DataFrame) -> DataFrame:
+    """Give each giant its ``bit``, the lowest to the largest. Other large baskets get null."""
+    large_sizes = materialize(large_sizes)
+    giants = large_sizes.orderBy(F.desc("size"), "basket").take(GIANTS)
+    bits = [(giant.basket, 1 << place) for place, giant in enumerate(giants)]
+    schema = f"basket {large_sizes.schema['basket'].dataType.simpleString()}, bit bigint"
+    return materialize(large_sizes.join(literal_rows(large_sizes.sparkSession, bits, schema), "basket", "left"))
 
 
-def _pairs_of_small_baskets(contents: DataFrame) -> DataFrame:
-    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    return baskets.selectExpr("items", "posexplode(items) AS (position, item_a)").selectExpr(
-        "item_a", "explode(slice(items, position + 2, size(items))) AS item_b"
-    )
+def _thinned(large: DataFrame, min_baskets: int) -> DataFrame:
+    """Leave in the giants only what is needed to find the pairs that share nothing but giants.
 
+    Each item sits out its ``min_baskets - 1`` largest giants. A pair that shares enough of them still meets in
+    the smallest. This is prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006).
+    """
+    return large.where(F.isnull("bit") | (F.expr("bit_count(giants & (bit - 1))") >= min_baskets - 1))
 
-def _count_with_large_baskets(
-    contents: DataFrame, large_sizes: DataFrame, min_baskets: int, tile_items: int
-) -> DataFrame:
-    """Count pairs exactly by prefix filtering (Chaudhuri et al., "A Primitive Operator for Similarity Joins", 2006).
 
-    Each item sits out its ``min_baskets - 1`` largest baskets. A pair that shares enough baskets still meets
-    in the smallest of them, so none is missed, while a giant basket yields no pairs at all. The baskets
-    that were sat out are then looked up for the pairs that did meet.
-    """
-    large = materialize(contents.join(large_sizes, "basket"))
-    sat_out = materialize(top_per_key(large, ["item"], ["size", "basket"], min_baskets - 1, "rank"))
-    small = contents.join(large_sizes, "basket", "left_anti")
-    thinned = large.join(sat_out, ["basket", "item"], "left_anti")
-    met = materialize(_count(_pairs_of_small_baskets(small).union(_pairs_by_tile(thinned, tile_items))))
-
-    either_way = met.selectExpr("item_a", "item_b", "stack(2, item_a, item_b, item_b, item_a) AS (item, partner)")
-    missed = (
-        either_way.join(sat_out, "item")
-        .join(large.selectExpr("basket", "item AS partner"), ["basket", "partner"], "left_semi")
-        .select("item_a", "item_b", "basket")
-        .distinct()
+def _pairs_of_small_baskets(contents: DataFrame) -> DataFrame:
+    baskets = contents.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    return baskets.selectExpr("items", "posexplode(items) AS (position, item_a)").selectExpr(
+        "item_a", "explode(slice(items, position + 2, size(items))) AS item_b", "true AS counted"
     )
-    return met.union(_count(missed)).groupBy("item_a", "item_b").agg(F.sum("pair_baskets").alias("pair_baskets"))
 
 
 def _pairs_by_tile(contents: DataFrame, tile_items: int) -> DataFrame:
-    """Pair up large baskets tile against tile, so that no join key holds much more than ``tile_items`` rows."""
+    """Pair up baskets tile against tile, so that no join key holds much more than ``tile_items`` rows."""
     tiles = F.ceil(F.col("size") / tile_items)
     tiled = (
-        contents.groupBy("basket", tiles.alias("tiles"), F.pmod(F.xxhash64("item"), tiles).alias("own"))
+        contents.groupBy("basket", "bit", tiles.alias("tiles"), F.pmod(F.xxhash64("item"), tiles).alias("own"))
         .agg(F.collect_list("item").alias("items"))
-        .selectExpr("basket", "own", "explode(sequence(0, tiles - 1)) AS other", "items")
+        .selectExpr("basket", "own", "explode(sequence(0, tiles - 1)) AS other", "items", "bit IS NULL AS counted")
     )
-    first = tiled.toDF("basket", "tile_a", "tile_b", "items_a")
-    second = tiled.toDF("basket", "tile_b", "tile_a", "items_b")
+    first = tiled.toDF("basket", "tile_a", "tile_b", "items_a", "counted")
+    second = tiled.drop("counted").toDF("basket", "tile_b", "tile_a", "items_b")
     # Tiles are small next to the pairs they turn into, so Spark must not merge their tasks by size.
     tasks, meeting = shuffle_tasks(contents), ["basket", "tile_a", "tile_b"]
     return (
         first.repartition(tasks, *meeting)
         .join(second.repartition(tasks, *meeting).hint("merge"), meeting)
-        .selectExpr("explode(items_a) AS item_a", "items_b")
-        .selectExpr("item_a", "explode(items_b) AS item_b")
+        .selectExpr("explode(items_a) AS item_a", "items_b", "counted")
+        .selectExpr("item_a", "explode(items_b) AS item_b", "counted")
         .where("item_a < item_b")
     )

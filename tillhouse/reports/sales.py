@@ -9,11 +9,11 @@ from tillhouse.functions import measures
 from tillhouse.functions.columns import total
 from tillhouse.functions.times import utc_day, utc_month
 from tillhouse.operators.dedup import top_per_key
-from tillhouse.operators.history import START, as_of
+from tillhouse.operators.history import END, START, valid_at
 from tillhouse.operators.joins import enrich
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.unions import labelled
-from tillhouse.plans.gold import TERRITORY, current_dimension
+from tillhouse.plans.gold import TERRITORY
 
 
 def revenue_by_territory(sales: DataFrame) -> DataFrame:
@@ -134,17 +134,27 @@ def store_scorecard(sales: DataFrame, returns: DataFrame, stores: DataFrame) ->
 
 def at_historical_prices(transactions: DataFrame, product_history: DataFrame) -> DataFrame:
     """Price each sale of a known product by the version valid at its time, beside its revenue at today's price."""
-    today = current_dimension(product_history, "product_id").withColumnRenamed("product_retail_price", "current_price")
-    known = enrich(transactions, today, "product_id", "current_price", required=True)
-    priced = as_of(known, product_history, "product_id", "transaction_date", "product_retail_price", "product_cost")
-    return priced.select(
+    of_product = Window.partitionBy("product_id")
+    versions = product_history.select(
+        "product_id",
+        START,
+        END,
+        "product_retail_price",
+        "product_cost",
+        F.min(START).over(of_product).alias("first_start"),
+        F.max_by("product_retail_price", START).over(of_product).alias("current_price"),
+    )
+    # A sale that no version covers is matched with the current one, so that one join finds both prices.
+    covered = valid_at("transaction_date")
+    uncovered = F.isnull(END) & F.expr("transaction_date IS NULL OR transaction_date < first_start")
+    return enrich(transactions, versions, *versions.columns, required=True, only_if=covered | uncovered).select(
         "transaction_id",
         "product_id",
         "transaction_date",
         "quantity",
-        F.col(START).alias("version_start"),
-        measures.revenue().alias("historical_revenue"),
-        measures.profit().alias("historical_profit"),
+        F.when(covered, F.col(START)).alias("version_start"),
+        F.when(covered, measures.revenue()).alias("historical_revenue"),
+        F.when(covered, measures.profit()).alias("historical_profit"),
         measures.revenue(price="current_price").alias("current_revenue"),
     )
 

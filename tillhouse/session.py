@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of a hot join key compress well, so by size they stand out less than they should.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The default timestamp encoding has no statistics, so time filters could not skip data.
