@@ -13,6 +13,8 @@ from tests.compare import assert_same_rows
 from tests.frames import Inbox, at, frame, message
 from tillhouse.config import Endpoint, load_config
 from tillhouse.jobs.bronze import BronzeJob, HeaderDriftError
+from tillhouse.operators.unions import unite
+from tillhouse.plans.bronze import StoredBronze
 from tillhouse.sources import csv_files, topics
 from tillhouse.sources.documents import EmptyCollectionError
 
@@ -103,6 +105,18 @@ def test_a_strict_feed_refuses_a_drifting_file_until_told_to_adapt(job_with, lan
     assert "2.csv" in failure.error_message and "Traceback" in failure.stack_trace
 
 
+def test_a_file_without_its_header_is_refused_until_it_is_sent_again(job_with, land):
+    job = job_with()
+    feed = job.config.files["calendar"]
+    land("calendar/1.csv", "a,b\n1,2\n")
+    job.load_files(feed)
+    land("calendar/2.csv", "3,4\n5,6\n")
+    with pytest.raises(HeaderDriftError):
+        job.load_files(feed)
+    land("calendar/2.csv", "a,b\n3,4\n5,6\n")
+    assert job.load_files(feed) == 2 and job.remembered_schema(feed).names == ["a", "b"]
+
+
 def test_cells_and_lines_that_do_not_fit_the_remembered_schema_are_rescued(job_with, land):
     job = job_with()
     feed = job.config.files["calendar"]
@@ -196,6 +210,12 @@ def test_broker_records_take_the_shape_of_archived_messages(spark):
     assert topics.from_kafka(frame(spark, schema, [])).dtypes == frame(spark, topics.MESSAGE_SCHEMA, []).dtypes
 
 
+def test_a_key_that_is_not_text_is_stored_as_valid_text(spark):
+    messages = frame(spark, topics.MESSAGE_SCHEMA, [(0, 0, at("2024-03-01"), b"a\xff", b"\xff")])
+    decoded = topics.decode_messages(messages, "quantity int").select("record_key", "quantity")
+    assert_same_rows(decoded, [("a\N{REPLACEMENT CHARACTER}", None)])
+
+
 def test_secrets_are_kept_out_of_the_audit_log(job_with, land, monkeypatch):
     monkeypatch.setenv("SHOP_STORE_SECRET", "made-up-secret")
     land("products/all.json", '{"product_id": 1}')
@@ -218,7 +238,21 @@ def test_a_snapshot_replaces_rows_and_schema_and_the_newest_always_ends_on_top(j
     assert stored.columns == ["name", "note", "product_id", "_ingestion_timestamp", "_source_system"]
     lineage = (at("2024-03-01"), feed.label)
     assert_same_rows(stored, [(" é", None, 1, *lineage), (None, "", None, *lineage)])
-    assert logged(job) == [("SUCCESS", 2), ("SUCCESS", 1), ("FAILED", 0), ("SUCCESS", 2)]
+    first, *caught_up, last = logged(job)
+    assert [first, *sorted(caught_up), last] == [("SUCCESS", 2), ("FAILED", 0), ("SUCCESS", 1), ("SUCCESS", 2)]
+
+
+def test_a_backlog_of_exports_is_loaded_once_each(job_with, land):
+    job = job_with()
+    feed = job.config.collections["products"]
+    for day in range(1, 7):
+        land(f"products/2024-01-0{day}/part.json", f'{{"product_id":{day},"field_{day % 2}":1}}')
+    for _ in range(2):
+        job.load_collection(feed)
+    snapshots, last = StoredBronze(job.warehouse, job.config).loads("products")
+    assert last == 7
+    assert_same_rows(unite(snapshots).select("product_id"), zip(range(1, 7)))
+    assert_same_rows(job.warehouse.read(feed.bronze_table).select("product_id"), [(6,)])
 
 
 @pytest.mark.parametrize("empty_export", ["part.json", "_SUCCESS"])

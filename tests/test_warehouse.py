@@ -187,6 +187,15 @@ def test_clustered_files_are_sorted_and_hold_disjoint_ranges(spark, medium_dir):
     assert sorted(count for _, count in layout.groupBy("file_name").count().collect()) == sorted(map(len, files))
 
 
+def test_a_read_of_one_store_skips_the_files_of_the_others(spark, warehouse):
+    table = Table("gold", "clustered", key=("id",), cluster_by=("store_id",))
+    one_store = warehouse.store(table, spark.range(8000).selectExpr("id", "string(id % 80) AS store_id"))
+    one_store = one_store.where("store_id = '7'")
+    assert len(one_store.collect()) == 100
+    scan = one_store._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 8000 / 3
+
+
 def test_clustering_splits_a_hot_value_over_several_files(spark, warehouse):
     table = Table("gold", "hot", key=("id",), cluster_by=("store_id", "product_id"))
     rows = spark.range(9000).selectExpr("id", "string(if(id % 2 = 0, 5, id)) AS store_id", "'1' AS product_id")

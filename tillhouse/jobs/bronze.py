@@ -27,11 +27,10 @@ FILES_JOB, TOPICS_JOB, COLLECTIONS_JOB = "bronze_files", "bronze_topics", "bronz
 HEADER_DRIFT = audit_table("csv_header_drift", "Loaded files whose header differs from the remembered columns")
 COLUMN_PROFILES = audit_table("csv_column_profiles", "The inferred type and empty cells of every landed column")
 _DRIFT_SCHEMA = "source_file string, added_columns array<string>, missing_columns array<string>, reordered boolean"
-_LOADED_EXPORTS = "loaded_exports"
 
 
 class HeaderDriftError(ValueError):
-    """A file's header differs from the remembered columns, and its feed is set to fail on that."""
+    """A file's header has none of the remembered columns, or differs from them in a feed that allows no drift."""
 
 
 class BronzeJob:
@@ -83,8 +82,10 @@ class BronzeJob:
 
     def _check_headers(self, feed: FileFeed, files: Sequence[CsvFile], expected: list[str], load: str) -> None:
         drifted = [drift for file in files if (drift := csv_files.header_drift(file, expected))]
-        if drifted and feed.on_drift == "fail":
-            raise HeaderDriftError(f"{len(drifted)} files of {feed.name} have another header, such as {drifted[0]}")
+        # A file with none of the known columns has lost its header or belongs to another feed.
+        refused = [drift for drift in drifted if feed.on_drift == "fail" or drift.missing_columns == expected]
+        if refused:
+            raise HeaderDriftError(f"{len(refused)} files of {feed.name} have another header, such as {refused[0]}")
         if drifted:
             report = literal_rows(self._spark, map(astuple, drifted), _DRIFT_SCHEMA)
             self.warehouse.append(HEADER_DRIFT, report, f"{feed.name}-{load}")
@@ -151,28 +152,31 @@ class BronzeJob:
     # Collections
 
     def load_collection(self, feed: CollectionFeed) -> int:
-        """Load the exports not loaded before, oldest first, and always the newest last. Returns its documents.
+        """Load the newest snapshot of a collection, and count its documents.
 
-        An empty export that a later one has superseded is logged as failed but does not block the feed.
+        Older exports that were never loaded go first, side by side, because the history needs them all.
+        One of those that is empty is logged as failed, but does not block the feed.
         """
-        snapshots = documents.list_snapshots(self.warehouse.files, self.config.document_store, feed)
-        loaded = self._loaded_exports(feed)
-        for snapshot in snapshots[:-1]:
-            if snapshot.path not in loaded:
+        *older, newest = documents.list_snapshots(self.warehouse.files, self.config.document_store, feed)
+
+        def catch_up(snapshot: documents.Snapshot) -> None:
+            if not self.warehouse.files.exists(self._marker(feed, snapshot)):
                 with suppress(documents.EmptyCollectionError):
                     self.load_snapshot(feed, snapshot)
-        return self.load_snapshot(feed, snapshots[-1])
+
+        in_parallel(self._spark, [partial(catch_up, snapshot) for snapshot in older])
+        return self.load_snapshot(feed, newest)
 
     def load_snapshot(self, feed: CollectionFeed, snapshot: documents.Snapshot) -> int:
         """Replace the feed's table, rows and schema, with one snapshot. An empty one is refused."""
         with self.log.task(COLLECTIONS_JOB, feed.table) as tally:
             found = documents.read_snapshot(self._spark, self.config.document_store, feed, snapshot)
             rows = with_lineage(found, SOURCE_SYSTEM, F.lit(feed.label), at=snapshot.taken_at)
-            loaded = sorted({*self._loaded_exports(feed), snapshot.path} - {None})
-            notes = {"taken_at": snapshot.taken_at.isoformat(), _LOADED_EXPORTS: loaded}
-            tally.processed = self.warehouse.publish(feed.bronze_table, rows, notes).notes[ROWS]
+            version = self.warehouse.publish(feed.bronze_table, rows, {"taken_at": snapshot.taken_at.isoformat()})
+            self.warehouse.files.make_folder(self._marker(feed, snapshot))
+            tally.processed = version.notes[ROWS]
         return tally.processed
 
-    def _loaded_exports(self, feed: CollectionFeed) -> list[str]:
-        version = self.warehouse.version(feed.bronze_table)
-        return version.notes[_LOADED_EXPORTS] if version else []
+    def _marker(self, feed: CollectionFeed, snapshot: documents.Snapshot) -> str:
+        """An empty folder that exists once the snapshot has been loaded."""
+        return self.warehouse.path(feed.bronze_table, "checkpoint", f"{snapshot.taken_at:%Y%m%dT%H%M%S.%f%z}")

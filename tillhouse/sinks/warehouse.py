@@ -6,10 +6,10 @@ folder instead, and one rename makes it visible::
     <root>/<area>/<table>/data/<folder>/     rows
                           versions/<n>.json  the schema and folders of version n; the highest is current
                           staging/           appends that are not finished
-                          checkpoint/        progress of the stream that feeds the table
+                          checkpoint/        which input the table has already taken in
 
-Nothing is ever deleted, so earlier versions stay readable. A table has one writing job at a time;
-only appends may run side by side.
+Nothing is ever deleted, so earlier versions stay readable. Only one job at a time may replace a
+table, while any number may append to it.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class Warehouse:
         self.root = self.files.qualified(root)
         self.catalog = catalog
         self._databases: set[str] = set()
-        self._lock = threading.RLock()
+        self._locks: dict[Table | str, threading.RLock] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -61,7 +61,7 @@ class Warehouse:
     def database(self, area: str) -> str:
         """Name the database of an area, creating it on first use."""
         name = f"{self.catalog}_{area}"
-        with self._lock:
+        with self._lock_for(area):
             if name not in self._databases:
                 self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION {sql_text(f'{self.root}/{area}')}")
                 self._databases.add(name)
@@ -175,7 +175,7 @@ class Warehouse:
 
     def declare(self, table: Table, schema: StructType) -> Version:
         """Create an append-only table, or add the columns that it lacks. Earlier rows read them as null."""
-        with self._lock:
+        with self._lock_for(table):
             version = self.version(table)
             known = {field.name: field for field in version.schema} if version else {}
             for field in schema.toNullable():
@@ -213,8 +213,9 @@ class Warehouse:
 
     def refresh(self, table: Table) -> None:
         """Make SQL see the files that were appended to a table."""
-        if self.spark.catalog.tableExists(self.sql_name(table)):
-            self.spark.catalog.refreshTable(self.sql_name(table))
+        with self._lock_for(table):
+            if self.spark.catalog.tableExists(self.sql_name(table)):
+                self.spark.catalog.refreshTable(self.sql_name(table))
 
     # Versions
 
@@ -222,16 +223,22 @@ class Warehouse:
         self, table: Table, schema: StructType, folders: dict[str, str], notes: Mapping[str, Any], slice_count: int = 0
     ) -> Version:
         """Make finished ``folders`` the table's next version, and point its SQL name at them."""
-        previous = self.version(table)
-        number = previous.number + 1 if previous else 1
-        version = Version(number, schema.toNullable(), folders, slice_count, table.comment, table.properties, notes)
-        self.files.write_text(self._version_file(table, number), version.to_json())
-        if previous and version.only_moved_from(previous) and self.spark.catalog.tableExists(self.sql_name(table)):
-            relocate(self.spark, self.sql_name(table), self.path(table, folders[WHOLE]))
-        else:
-            self._register(table, version)
+        schema, name = schema.toNullable(), self.sql_name(table)
+        with self._lock_for(table):
+            previous = self.version(table)
+            number = previous.number + 1 if previous else 1
+            version = Version(number, schema, folders, slice_count, table.comment, table.properties, notes)
+            self.files.write_text(self._version_file(table, number), version.to_json())
+            if previous and version.only_moved_from(previous) and self.spark.catalog.tableExists(name):
+                relocate(self.spark, name, self.path(table, folders[WHOLE]))
+            else:
+                self._register(table, version)
         return version
 
+    def _lock_for(self, target: Table | str) -> threading.RLock:
+        """The lock that the threads of a job hold while they change what a table or area is defined as."""
+        return self._locks.setdefault(target, threading.RLock())
+
     def _version_file(self, table: Table, number: int) -> str:
         return self.path(table, "versions", f"{number:010d}.json")
 

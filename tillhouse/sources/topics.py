@@ -78,5 +78,5 @@ def decode_messages(messages: DataFrame, payload_schema: str, *keep: str) -> Dat
     """
     decoded = with_json(messages, "_payload", F.col("msg_value").cast("string"), f"struct<{payload_schema}>")
     return decoded.selectExpr(
-        "CAST(msg_key AS string) AS record_key", "_payload.*", f"msg_timestamp AS {SENT_AT}", *keep
+        "make_valid_utf8(CAST(msg_key AS string)) AS record_key", "_payload.*", f"msg_timestamp AS {SENT_AT}", *keep
     )
