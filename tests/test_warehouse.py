@@ -49,6 +49,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse):
         with pytest.raises(PySparkException):
             write(table, failing)
         assert_same_rows(warehouse.read(table), [(1, 1)])
+        assert len(warehouse.superseded_folders(table)) == 1
 
 
 def test_another_catalog_finds_tables_with_their_comment_and_properties(spark, warehouse):

@@ -56,6 +56,7 @@ def visible_to_all(totals: DataFrame, filters: Sequence[Binding], grants: DataFr
     equi-join finds each pair once.
     """
     if not filters:
+        # Without a filter, every reader holds the only scope.
         everyone = grants.select("user_email", F.lit(_EVERYTHING).alias("_scope")).distinct()
         return totals.withColumn("_scope", F.explode(F.lit([_EVERYTHING]))).join(everyone, "_scope").drop("_scope")
     keys = ["_scope"]

@@ -140,7 +140,8 @@ class Warehouse:
         kept = [self.version(table, number) for number in numbers]
         used = {"/".join(folder.split("/")[:2]) for version in kept for folder in version.folders.values()}
         stored = [] if "data" in used else [f"data/{name}" for name in self.files.names(self.path(table, "data"))]
-        return [self.path(table, folder) for folder in stored if folder not in used]
+        unfinished = [f"staging/{name}" for name in self.files.names(self.path(table, "staging"))]
+        return [self.path(table, folder) for folder in (*stored, *unfinished) if folder not in used]
 
     # Replacing
 
