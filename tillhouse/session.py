@@ -38,6 +38,7 @@ SETTINGS = {
 }
 
 MAX_THREADS = 16
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, Any] | None = None) -> SparkSession:
@@ -61,11 +62,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to shared scratch storage and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer the
-    true size of the data, which it needs to choose the joins that follow.
+    true size of the data, which it needs to choose the joins that follow. Spark frees the
+    step's shuffle files at once, so a long job needs the disk of its largest step only.
     """
-    folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark = df.sparkSession
+    folder = scratch_folder(spark)
+    with _freeing_shuffles(spark):
+        df.write.parquet(folder, compression="zstd")
+    return spark.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop shuffle files when their query ends, unless the session has its own setting for that."""
+    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+        yield
+        return
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_FREE_SHUFFLES)
 
 
 @contextmanager
