@@ -1,15 +1,15 @@
 """Score texts with a context-mixing model of their bits, and with word frequencies as a baseline.
 
 The model follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). Each predictor
-knows how often a bit followed the hash of the last few bytes. A mixer adds up their log-odds, with a set of weights
-gated by how many of them know their context, and keeps learning those weights as it reads a document.
+knows how often a bit followed the hash of the last few bytes, or else defers to the next shorter one. A mixer adds
+up their log-odds with weights gated by the bit's place in its byte, and keeps learning them as it reads a document.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain, islice
+from itertools import chain, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,18 @@ from tillhouse.llm.counting import exact_counts, look_up
 from tillhouse.llm.words import Words, eight_bytes, expand, slices, text_bytes
 from tillhouse.session import materialize
 
-# How many preceding bytes each predictor sees.
-ORDERS = (1, 2, 3, 4, 6)
-LEARNING_RATE = 0.8
+# How many preceding bytes each predictor sees, and its weight at the start of a document.
+ORDERS = (1, 3, 4, 6)
+FIRST_WEIGHTS = (0.1, 0.3, 0.35, 0.25)
+LEARNING_RATE = 2.0
 # The mixer learns after each chunk of a document. Chunks double from the first size to the last.
 FIRST_CHUNK, LAST_CHUNK = 128, 2048
 
 # No UTF-8 text holds this byte. The first is scored as the end; the others keep contexts from crossing documents.
 _END = b"\xff" * 8
 _UNITS_PER_NAT = 12
+_HIGHEST_COST = 80
+_DAMPING = 200
 _PRIOR_COUNT = 0.2
 _FEWEST_SIGHTINGS = 3
 _TEXTS_PER_STEP = 24
@@ -44,7 +47,7 @@ class ContextMixer:
     """A model trained on all of ``training``, with ``2 ** slot_bits`` contexts of 64 bytes for each predictor.
 
     Tasks count into tables of that fixed size, Spark adds them up, and only the result is collected and broadcast:
-    80 MiB by default. A to Z are lower-cased. Without training text, every bit has probability one half.
+    64 MiB by default. A to Z are lower-cased. Without training text, every bit has probability one half.
     """
 
     def __init__(self, training: DataFrame, slot_bits: int = 18):
@@ -192,13 +195,6 @@ def _log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"part": [part], "log_odds": [zstandard.compress(odds, 1)]})
 
 
-def _first_weights() -> np.ndarray:
-    """For each number of predictors that know their context: weights that favour the longest of those contexts."""
-    gates, inputs = np.ogrid[: len(ORDERS) + 1, : len(ORDERS)]
-    weights = 0.5 ** np.abs(gates - 1 - inputs)
-    return (weights / (weights * (inputs < np.maximum(gates, 1))).sum(axis=1, keepdims=True)).astype(np.float32)
-
-
 def _code_lengths(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     """The cost of each text in nats. Texts of similar length are read side by side, each with its own mixer."""
     histories, starts, sizes = _histories(texts)
@@ -206,34 +202,39 @@ def _code_lengths(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     longest_first = np.argsort(-sizes)
     for first in range(0, len(texts), _TEXTS_PER_STEP):
         rows = longest_first[first : first + _TEXTS_PER_STEP]
-        weights = np.tile(_first_weights(), (len(rows), 1, 1))
+        weights = np.tile(np.float32(FIRST_WEIGHTS), (len(rows), 8, 1, 1))
         done, chunk = 0, FIRST_CHUNK
         while len(rows := rows[sizes[rows] > done]):
             places = np.arange(done, min(done + chunk, sizes[rows[0]]))
             inside = places < sizes[rows, None]
-            opinions = _opinions(histories[(starts[rows, None] + places) * inside], inside, table)
-            costs[rows] += _mix(opinions, np.repeat(inside, 8, axis=1), weights[: len(rows)])
+            opinions = _opinions(histories[(starts[rows, None] + places) * inside], table)
+            costs[rows] += (_mix(opinions, weights[: len(rows)]) * inside).sum(axis=1, dtype=np.float64)
             done, chunk = done + chunk, min(2 * chunk, LAST_CHUNK)
     return costs
 
 
-def _opinions(histories: np.ndarray, inside: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """By text, predictor and bit: the log-odds given to the bit that came. Zero beyond a text's end."""
+def _opinions(histories: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """By text, bit, predictor and byte: the log-odds given to the bit that came."""
     texts, size = histories.shape
-    opinions = np.empty((texts, len(ORDERS), size, 2), np.uint32)
+    packed = np.empty((texts, 2, 1, len(ORDERS), size), np.uint32)
     for predictor, halves in enumerate(_cells(histories, table.shape[1].bit_length() - 1)):
         for half, cells in enumerate(halves):
-            opinions[:, predictor, :, half] = table[predictor].take(cells) * inside
-    return opinions.view(np.int8).reshape(texts, len(ORDERS), -1)
+            packed[:, half, 0, predictor] = table[predictor].take(cells)
+    for shorter, longer in pairwise(np.moveaxis(packed.view(np.int8), 3, 0)):
+        longer += shorter * (longer == 0)
+    return (packed >> np.uint32([0, 8, 16, 24])[:, None, None]).astype(np.int8).reshape(texts, 8, len(ORDERS), size)
 
 
-def _mix(opinions: np.ndarray, inside: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Return each text's cost for one chunk, and then move its ``weights`` one gradient step."""
-    known = (opinions != 0).sum(axis=1, dtype=np.int8, keepdims=True)
-    gates = (known == np.arange(weights.shape[1], dtype=np.int8)[:, None]).astype(np.float32)
+def _mix(opinions: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Return the cost of each byte of a chunk, and then move the texts' ``weights`` one gradient step.
+
+    The step shrinks with a bound on the curvature, so that confident mistakes on unfamiliar text do not overshoot.
+    """
     inputs = opinions.astype(np.float32)
-    odds_against = np.exp(np.einsum("tgb,tgb->tb", weights / -_UNITS_PER_NAT @ inputs, gates).clip(-30, 30))
-    inverse_chances = 1 + odds_against
-    gates *= (odds_against / inverse_chances)[:, None]
-    weights += gates @ inputs.transpose(0, 2, 1) * np.float32(LEARNING_RATE / _UNITS_PER_NAT / inputs.shape[2])
-    return (np.log(inverse_chances) * inside).sum(axis=1, dtype=np.float64)
+    inverse_chances = np.exp(np.minimum(weights / -_UNITS_PER_NAT @ inputs, _HIGHEST_COST))
+    inverse_chances += 1
+    errors = 1 - 1 / inverse_chances
+    gradient = errors @ inputs.swapaxes(2, 3) / _UNITS_PER_NAT
+    curvature = (errors @ np.square(inputs, out=inputs).swapaxes(2, 3)).sum(axis=3, keepdims=True) / _UNITS_PER_NAT**2
+    weights += LEARNING_RATE * gradient / (curvature + _DAMPING)
+    return np.log(inverse_chances).sum(axis=(1, 2))
