@@ -14,6 +14,8 @@ UNLABELLED = -1
 
 # Votes assumed for each class before any is seen: a voter is more often right than wrong.
 _PRIOR_VOTES = np.array([[0.5, 0.5, 0.05], [0.25, 0.25, 0.5]])
+# The share of a voter's uncertainty that another must explain to count as its parent.
+_MIN_DEPENDENCE = 0.1
 _MAX_STEPS = 200
 
 
@@ -22,7 +24,7 @@ class LabelModel:
     """Given the hidden class, each voter's vote depends on that of its parent: the voter it is most correlated with.
 
     Voters that err together thus count as one piece of evidence. ``chances[voter, class, parent's vote, vote]`` holds
-    their accuracies and correlations. The first voter depends on no other.
+    their accuracies and correlations. An independent voter is its own parent.
     """
 
     prior: np.ndarray
@@ -33,9 +35,9 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
         """Run expectation maximization on patterns of ``votes`` that occur ``counts`` times.
 
-        Known ``labels`` (0 or 1) are held fixed. None is needed: the rest start as 1 if any voter says so.
+        Known ``labels`` (0 or 1) are held fixed. None is needed: the rest start from their share of votes.
         """
-        posterior = (votes == YES).any(axis=1).astype(float)
+        posterior = (votes == YES).sum(axis=1) / np.maximum((votes != ABSTAIN).sum(axis=1), 1)
         for _ in range(_MAX_STEPS):
             beliefs = np.where(labels == UNLABELLED, posterior, labels)
             model = cls._most_likely(votes, counts[:, None] * np.stack([1 - beliefs, beliefs], axis=1))
@@ -53,7 +55,8 @@ class LabelModel:
         alone /= alone.sum(axis=2, keepdims=True)
         parents = _dependency_tree(together)
         pairs = together[:, parents, :, np.arange(voters)] + alone.transpose(1, 0, 2)[:, :, None]
-        pairs[0] = alone[:, 0, None]
+        for voter in np.flatnonzero(parents == np.arange(voters)):
+            pairs[voter] = alone[:, voter, None]
         prior = masses.sum(axis=0) + [1, 0.1]
         return cls(prior / prior.sum(), parents, pairs / pairs.sum(axis=3, keepdims=True))
 
@@ -79,15 +82,20 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float = 0.1)
 
 
 def _dependency_tree(together: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the spanning tree of most mutual information given the class (Chow and Liu, 1968)."""
+    """Each voter's parent in the spanning tree of most mutual information given the class (Chow and Liu, 1968).
+
+    Weak edges are cut. Otherwise they would explain agreement that is really due to the class.
+    """
     joint = together + 1e-9
     expected = joint.sum(2, keepdims=True) * joint.sum(4, keepdims=True) / joint.sum((2, 4), keepdims=True)
     information = (joint * np.log(joint / expected)).sum(axis=(0, 2, 4))
-    parents, joined = np.zeros(len(information), int), np.arange(len(information)) == 0
+    parents, joined = np.arange(len(information)), np.arange(len(information)) == 0
     while not joined.all():
         crossing = np.where(joined[:, None] & ~joined, information, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], joined[child] = parent, True
+        joined[child] = True
+        if information[parent, child] > _MIN_DEPENDENCE * information[child, child] + 1:
+            parents[child] = parent
     return parents
 
 

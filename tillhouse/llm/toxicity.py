@@ -40,7 +40,7 @@ PATTERNS = {
 
 # Lexicons are learnt for whole words (0) and for stems of these numbers of bytes.
 TERM_BYTES = (0, 4, 5, 6, 7, 8)
-MIN_RATE_RATIO = 25
+MIN_RATE_RATIO = 12
 MIN_EVIDENCE = 12
 # A lexicon votes toxic from this many hits and this share of the words on, and clean without a hit.
 MIN_HITS, MIN_DENSITY = 2, 0.004
