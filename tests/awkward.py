@@ -35,6 +35,7 @@ DATES = [
 QUANTITIES = [*"1122347", "11", "04", " 3", "+2", "0", "-1", "2.5", "1,200", "2147483647", "2147483648", "٣", None]
 JSON_NUMBERS = [0, 0, 1, 1, 1, 2, 3, 12, -1, 2**31 - 1, -(2**31), 2**31, "3", 2.5, True, None, [1], {"n": 1}]
 BROKEN_JSON = [None, "", "{}", "ping ✓", "[1]", '"text"', "7", '{"quantity":1} trailing', '{"quantity":1,"store_i']
+BROKEN_JSON += ['{"quantity":1},"x":2', '{"quantity":1},"_body":{"quantity":9}', '{"quantity":1}] [']
 TEXTS = ["a", "a", "a", "A", " a", "é", "É", "", "😀", "～", "MASKED st", None]
 COUNTRIES = ["USA", "USA", "Canada", "Mexico", "usa", "Canada ", "*", None]
 REGIONS = ["North", "South", "north", None]

@@ -12,7 +12,6 @@ from hypothesis import HealthCheck, settings
 from tests import awkward
 from tillhouse.session import build_session
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.streaming import upsert
 
 settings.register_profile(
     "spark", max_examples=8, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -68,12 +67,6 @@ def _is_case_of(item, module) -> bool:
     return item.module is module and hasattr(item, "callspec")
 
 
-@pytest.fixture
-def sliced_tables(monkeypatch):
-    """Cut merged tables into slices from their first row on, as if they were large."""
-    monkeypatch.setattr(upsert, "MIN_SLICES", 8)
-
-
 @pytest.fixture
 def session_settings(spark):
     """Change session settings for the length of a ``with`` block."""

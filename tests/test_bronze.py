@@ -15,8 +15,12 @@ from tillhouse.config import Endpoint, load_config
 from tillhouse.jobs.bronze import BronzeJob, HeaderDriftError
 from tillhouse.operators.unions import unite
 from tillhouse.plans.bronze import StoredBronze
-from tillhouse.sources import csv_files, topics
+from tillhouse.sources import topics
+from tillhouse.sources.csv_types import rescued_cells
 from tillhouse.sources.documents import EmptyCollectionError
+from tillhouse.sources.secrets import redact
+
+FINDING = ("reason", "column_name", "raw_text")
 
 
 @pytest.fixture
@@ -125,14 +129,40 @@ def test_cells_and_lines_that_do_not_fit_the_remembered_schema_are_rescued(job_w
     land("calendar/2.csv", "a,b\n3,four\n5,6,7\n")
     job.load_files(feed)
     assert_same_rows(
-        job.warehouse.read(feed.bronze_table).select("a", "b", "_rescued"),
-        [(1, 2, None), (3, None, [("b", "four")]), (5, 6, [("_ragged_line", "5,6,7")])],
+        rescued_cells(job.warehouse.read(feed.bronze_table)).select(*FINDING, "a", "b"),
+        [("type_mismatch", "b", "four", 3, None), ("ragged_line", None, "5,6,7", 5, 6)],
+    )
+    assert_same_rows(job.log.read().select("records_processed", "records_failed"), [(1, 0), (2, 2)])
+
+
+def test_a_rescuing_feed_keeps_its_schema_and_everything_that_does_not_fit_it(job_with, land):
+    job = job_with(files={"calendar": {"on_drift": "rescue", "multiline": False, "types": "a bigint, b string"}})
+    feed = job.config.files["calendar"]
+    lines = ["", "b,a,B,a", '12" pizza,+7,,', '"x,""y""", 7,"",8', "b,a,B,a", '"x"y,1,,', " ", "", "x,1,,,"]
+    land("calendar/1.csv", "\n".join(lines))
+    land("calendar/2.csv", 'a,"b\n1,x\n')
+    land("calendar/3.csv", "a\n9223372036854775808\n")
+    assert [job.load_files(feed), job.load_files(feed)] == [8, 0]
+    ragged = [("ragged_line", None, line, None, None) for line in ('"x"y,1,,', " ", "x,1,,,", "1,x")]
+    assert_same_rows(
+        rescued_cells(job.warehouse.read(feed.bronze_table)).select(*FINDING, "a", "b"),
+        [
+            *ragged,
+            ("type_mismatch", "a", " 7", None, 'x,"y"'),
+            ("unknown_column", "a", "8", None, 'x,"y"'),
+            ("type_mismatch", "a", "a", None, "b"),
+            ("unknown_column", "B", "B", None, "b"),
+            ("unknown_column", "a", "a", None, "b"),
+            ("type_mismatch", "a", "9223372036854775808", None, None),
+        ],
     )
+    assert job.remembered_schema(feed).names == ["a", "b"]
+    assert_same_rows(job.log.read().select("records_processed", "records_failed"), [(8, 7), (0, 0)])
 
 
 def test_one_odd_cell_in_any_file_decides_a_type_and_later_loads_keep_it(job_with, land):
     others = dict.fromkeys(["transactions", "regions", "stores"], {"enabled": False})
-    job = job_with(files=others, external={"returns": {"enabled": False}})
+    job = job_with(files={**others, "calendar": {"files_per_batch": 1}}, external={"returns": {"enabled": False}})
     header = "whole,huge,real,day,no_day,padded,blank\n"
     land("calendar/1.csv", header + "+1,1,1,2024-02-29,2024-02-29,1,\n")
     land("calendar/2.csv", header + ",9223372036854775808,-1.5e3,,2023-02-29, 1,\n")
@@ -145,15 +175,20 @@ def test_one_odd_cell_in_any_file_decides_a_type_and_later_loads_keep_it(job_wit
     assert [kind for _, kind in job.warehouse.read(feed.bronze_table).dtypes[:7]] == types
 
 
-def test_large_files_are_split_unless_a_cell_spans_lines(spark, land, tmp_path, session_settings):
-    land("big/plain.csv", "n,text\n" + '1,"a ""b"", c"\n' * 500)
-    land("big/broken up.csv", "n,text\n" + '2,"a\nb"\n' * 500)
+def test_large_files_are_split_unless_their_cells_may_span_lines(spark, job_with, land, session_settings):
+    job = job_with()
+    land("transactions/1.csv", "product_id,quantity\n" + '1,"a ""b"", c"\n2,12" pizza\n' * 250)
+    land("returns/1.csv", "product_id,quantity\n" + "1,20\n" * 2000)
+    land("stores/1.csv", "store_id,store_name\n" + '2,"a\nb"\n' * 500)
     with session_settings({"spark.sql.files.maxPartitionBytes": "1000"}):
-        files = csv_files.inspect_files(spark, [str(tmp_path / "big")])
-        assert [(file.header, file.splittable) for file in files] == [(("n", "text"), False), (("n", "text"), True)]
-        cells = csv_files.read_cells(spark, files).selectExpr("*", "spark_partition_id() AS task")
-        assert_same_rows(cells.groupBy("n", "text").count(), [("1", 'a "b", c', 500), ("2", "a\nb", 500)])
-        assert cells.where("n = '1'").select("task").distinct().count() > 4
+        for name in ("transactions", "stores"):
+            job.load_files(job.config.files[name])
+        returns = spark.table(job.link_files(job.config.external["returns"]))
+        assert returns.count() == 2000 and returns.selectExpr("spark_partition_id()").distinct().count() > 4
+    lines, stores = (job.warehouse.read(job.config.files[name].bronze_table) for name in ("transactions", "stores"))
+    assert len(lines.inputFiles()) > 4
+    assert_same_rows(lines.groupBy("quantity").count(), [('a "b", c', 250), ('12" pizza', 250)])
+    assert_same_rows(stores.groupBy("store_name").count(), [("a\nb", 500)])
 
 
 def test_an_external_table_reads_its_files_in_place_and_refuses_another_header(spark, job_with, land):
@@ -193,6 +228,7 @@ def test_a_live_broker_is_read_from_the_start_with_secrets_filled_in(monkeypatch
     servers = {"kafka.bootstrap.servers": "broker.example.com:9092"}
     broker = Endpoint("kafka", servers, user="${env:SHOP_BROKER_USER}", password=f"${{file:{password_file}}}")
     options = topics.kafka_options(broker, "orders")
+    assert redact(options["kafka.sasl.jaas.config"]).endswith(' password="[redacted]";')
     assert options.pop("kafka.sasl.jaas.config").endswith(' required username="till" password="not\\"real";')
     assert options == {
         "kafka.bootstrap.servers": "broker.example.com:9092",
@@ -238,7 +274,7 @@ def test_a_snapshot_replaces_rows_and_schema_and_the_newest_always_ends_on_top(j
     assert stored.columns == ["name", "note", "product_id", "_ingestion_timestamp", "_source_system"]
     lineage = (at("2024-03-01"), feed.label)
     assert_same_rows(stored, [(" é", None, 1, *lineage), (None, "", None, *lineage)])
-    first, *caught_up, last = logged(job)
+    first, last, *caught_up = logged(job)
     assert [first, *sorted(caught_up), last] == [("SUCCESS", 2), ("FAILED", 0), ("SUCCESS", 1), ("SUCCESS", 2)]
 
 
@@ -250,7 +286,7 @@ def test_a_backlog_of_exports_is_loaded_once_each(job_with, land):
     for _ in range(2):
         job.load_collection(feed)
     snapshots, last = StoredBronze(job.warehouse, job.config).loads("products")
-    assert last == 7
+    assert last == 6
     assert_same_rows(unite(snapshots).select("product_id"), zip(range(1, 7)))
     assert_same_rows(job.warehouse.read(feed.bronze_table).select("product_id"), [(6,)])
 
@@ -268,6 +304,21 @@ def test_an_empty_snapshot_is_refused_and_the_table_kept(job_with, land, empty_e
     assert logged(job) == [("SUCCESS", 1), ("FAILED", 0)]
 
 
+@pytest.mark.parametrize("newest", ["", '{"product_id":'])
+def test_a_late_old_export_and_an_unusable_newest_one_leave_the_table_as_it_was(job_with, land, newest):
+    job = job_with()
+    feed = job.config.collections["products"]
+    land("products/2024-03-01/part.json", '{"product_id":3}')
+    job.load_collection(feed)
+    before = job.warehouse.current(feed.bronze_table)
+    land("products/2024-01-01/part.json", '{"product_id":1,"gone":true}')
+    land("products/2024-04-01/part.json", newest)
+    with pytest.raises((EmptyCollectionError, PySparkException, Py4JJavaError)):
+        job.load_collection(feed)
+    assert job.warehouse.current(feed.bronze_table) == before
+    assert logged(job) == [("SUCCESS", 1), ("FAILED", 0)]
+
+
 def test_a_live_collection_is_read_through_its_connector_and_refused_when_empty(spark, job_with, monkeypatch):
     class Documents(DataSourceReader):
         def __init__(self, options):

@@ -70,12 +70,13 @@ def test_reports_on_a_deployment_read_gold_rather_than_recompute_it(spark, shop)
 
 
 def test_the_warehouse_follows_personal_data_through_its_own_tables(published):
+    tagged = ["bronze.raw_customers", "silver.silver_customers", "silver.silver_customers_observations"]
     assert_same_rows(
         published["pii_lineage_reach"].select("dataset", "hops"),
-        [("retail.bronze.raw_customers", 0), ("retail.silver.silver_customers", 0), ("retail.gold.dim_customers", 1)],
+        [*((f"retail.{name}", 0) for name in tagged), ("retail.gold.dim_customers", 1)],
     )
     escaped = published["untagged_pii_columns"].select("table_name")
-    assert_same_rows(escaped, zip(["dim_customers", "silver_customers_observations"]))
+    assert_same_rows(escaped, [("dim_customers",)])
 
 
 def test_a_preview_is_masked_and_filtered_for_its_reader(shop, capsys):
@@ -90,6 +91,17 @@ def test_any_table_with_a_tagged_column_gets_a_governed_view(spark, shop):
     assert_same_rows(loaded.select("customer_address"), [("***MASKED_PII***",)] * 2)
 
 
+def test_the_views_pass_their_audit_and_nothing_was_rescued(shop, capsys):
+    assert command(shop, "audit-views") == command(shop, "rescued", "transactions") == 0
+    shown = capsys.readouterr().out
+    assert "Enforced: fact_sales" in shown and "raw_text" in shown and "ragged_line" not in shown
+
+
+def test_a_copy_cannot_start_from_a_feed_without_its_first_load(shop, tmp_path):
+    with pytest.raises(LookupError, match="first load"):
+        command(shop, "copy", str(tmp_path))
+
+
 def test_telemetry_summarizes_the_own_event_log_or_one_job_of_another(spark, shop, small_dir):
     events = f"{small_dir}/run_events.parquet"
     job_id = spark.read.parquet(events).first().job_id

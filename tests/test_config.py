@@ -46,4 +46,5 @@ def test_mistyped_settings_are_refused(overrides):
 def test_the_example_deployment_is_a_valid_configuration():
     config = load_config(Path(__file__).parents[1] / "examples" / "production.toml")
     assert config.broker.format == "kafka" and "broker-password" not in repr(config)
-    assert len(config.governance.assignments) == len(load_config().governance.assignments) + 3
+    assert len(config.governance.assignments) == len(load_config().governance.assignments) + 1
+    assert len(config.governance.bindings) == len(load_config().governance.bindings) + 1

@@ -4,13 +4,17 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.frames import frame
-from tillhouse.governance import policies, queries, rollout, verification
+from tillhouse.config import load_config
+from tillhouse.governance import policies, queries, relations, rollout, verification
 from tillhouse.governance.enforcement import as_seen_by_each, visible_to_all
+from tillhouse.governance.sql_access import acting_as
 from tillhouse.governance.tags import tagged
 from tillhouse.plans.tables import DIM_CUSTOMERS, DIM_STORES, SILVER_CUSTOMERS
+from tillhouse.sinks.change_feed import changes_table
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.extracts import SCHEMAS
 
+SETTINGS = load_config().governance
 MASK = "***MASKED_PII***"
 CUSTOMER = "customer_id int, first_name string, last_name string, customer_address string, customer_country string"
 CUSTOMERS = [(1, "A", "B", "1 Test Row", "USA"), (2, "C", None, None, "Canada"), (3, "E", "F", "3 Test Row", None)]
@@ -43,28 +47,31 @@ def grants_of(spark, rows=GRANTS):
     return frame(spark, SCHEMAS["reader_grants"], rows)
 
 
-def roll_out(warehouse, tags=TAGS, grants=GRANTS, reader=None):
+def roll_out(warehouse, tags=TAGS, grants=GRANTS):
     catalog = frame(warehouse.spark, SCHEMAS["catalog_tags"], tags)
-    rollout.roll_out(warehouse, catalog, grants_of(warehouse.spark, grants), "retail", reader)
+    rollout.roll_out(warehouse, catalog, grants_of(warehouse.spark, grants), SETTINGS)
 
 
 @pytest.fixture(scope="module")
 def shop(spark):
     warehouse = Warehouse.scratch(spark)
-    for table in (SILVER_CUSTOMERS, DIM_CUSTOMERS):
+    for table in (SILVER_CUSTOMERS, DIM_CUSTOMERS, changes_table(DIM_CUSTOMERS)):
         warehouse.publish(table, frame(spark, CUSTOMER, CUSTOMERS))
-    warehouse.publish(DIM_STORES, frame(spark, "sales_region string", [("North",), ("north",), (None,)]))
+    stores = [("North", "USA"), ("north", "Canada"), (None, "Canada")]
+    warehouse.publish(DIM_STORES, frame(spark, "sales_region string, store_country string", stores))
     return warehouse
 
 
 @pytest.mark.parametrize("reader", SEES)
 def test_dataframes_and_sql_views_show_a_reader_the_same(spark, shop, reader):
-    roll_out(shop, reader=reader)
-    bindings = rollout.stored_bindings(shop, "retail", DIM_CUSTOMERS)[DIM_CUSTOMERS]
+    roll_out(shop)
+    bindings = rollout.stored_bindings(shop, SETTINGS, DIM_CUSTOMERS)[DIM_CUSTOMERS]
     shown = as_seen_by_each(shop.read(DIM_CUSTOMERS), bindings, grants_of(spark), [reader])
     assert_same_rows(shown.drop("user_email"), SEES[reader])
-    assert_same_rows(rollout.read_as(shop, "retail", DIM_CUSTOMERS, reader), SEES[reader])
-    assert_same_rows(spark.table(f"{shop.sql_name(DIM_CUSTOMERS)}_governed"), SEES[reader])
+    assert_same_rows(rollout.read_as(shop, SETTINGS, DIM_CUSTOMERS, reader), SEES[reader])
+    with acting_as(spark, reader):
+        for table in (DIM_CUSTOMERS, changes_table(DIM_CUSTOMERS)):
+            assert_same_rows(spark.table(rollout.governed_name(shop, table)).collect(), SEES[reader])
 
 
 def test_views_follow_the_session_user_and_a_rerun_replaces_the_grants(spark, shop):
@@ -85,13 +92,42 @@ def test_views_follow_the_session_user_and_a_rerun_replaces_the_grants(spark, sh
     ],
 )
 def test_policies_can_be_called_from_sql(spark, shop, reader, answers, regions):
-    roll_out(shop, reader=reader)
+    roll_out(shop)
     calls = ["mask_pii_fn(NULL)", "filter_by_country_fn('USA')", "mask_pii_string('x')", "rls_user_region('North')"]
     selected = ", ".join(f"{shop.database('audit')}.{call}" for call in calls)
-    assert tuple(spark.sql(f"SELECT {selected}").first()) == answers
-    assert spark.table(f"{shop.sql_name(DIM_STORES)}_by_region").count() == regions
-    names = spark.table(f"{shop.sql_name(SILVER_CUSTOMERS)}_without_names").where("last_name = '***MASKED***'")
-    assert names.count() == (0 if reader == "admin" else 3)
+    with acting_as(spark, reader):
+        assert tuple(spark.sql(f"SELECT {selected}").first()) == answers
+        assert spark.table(rollout.governed_name(shop, DIM_STORES)).count() == regions
+        names = spark.table(rollout.governed_name(shop, SILVER_CUSTOMERS)).where("last_name = '***MASKED***'")
+        assert names.count() == (0 if reader == "admin" else 3)
+
+
+def test_one_view_per_table_applies_all_its_policies(spark, shop):
+    by_country = [("retail", "gold", "dim_stores", column, "data_country", "USA") for column in (None, "store_country")]
+    roll_out(shop, [*TAGS, *by_country, ("retail", "silver", "silver_customers", "last_name", "classification", "PII")])
+    with acting_as(spark, "o'neil"):
+        assert spark.table(rollout.governed_name(shop, DIM_STORES)).count() == 0
+        history = spark.table(rollout.governed_name(shop, SILVER_CUSTOMERS))
+        assert {row[1:4] for row in history.collect()} == {("***MASKED***", MASK, MASK)}
+    for area in ("silver", "gold"):
+        views = spark.sql(f"SHOW VIEWS IN {shop.database(area)}").where("NOT isTemporary").collect()
+        assert all(view.viewName.endswith("_governed") for view in views)
+
+
+def test_verification_and_audit_fail_on_a_view_that_stopped_masking(spark, shop):
+    roll_out(shop)
+    view, table = rollout.governed_name(shop, SILVER_CUSTOMERS), shop.sql_name(SILVER_CUSTOMERS)
+    spark.sql(f"ALTER VIEW {view} AS SELECT * FROM {table}")
+    assert list(failed(verification.verify(shop, SETTINGS, "o'neil"))) == ["Runtime: masking enforced"]
+    assert failed(relations.check_enforcement(shop, SETTINGS)) == {"Enforced: silver_customers": "wrong for 3 readers"}
+    report = shop.read(relations.ENFORCEMENT_AUDIT).where("NOT passed AND user_email = 'etl'")
+    assert_same_rows(report, [("etl", "silver_customers", 3, 3, 0, 5, False)])
+
+
+def test_verification_names_every_untagged_table(shop):
+    roll_out(shop, [*TAGS, *[("retail", "gold", f"table_{number}", None, None, None) for number in range(150)]])
+    detail = failed(verification.verify(shop, SETTINGS, "o'neil"))["Gold structural compliance"]
+    assert all(f"gold.table_{number} " in detail for number in range(150))
 
 
 def test_a_row_must_pass_every_filtered_column(spark):
@@ -118,14 +154,14 @@ def failed(checks):
 
 def test_verification_names_what_is_missing_and_hides_no_check(spark, shop):
     roll_out(shop)
-    verification.require_passed(verification.verify(shop, "retail", "o'neil"))
-    assert failed(verification.verify(shop, "retail", "admin")) == {
+    verification.require_passed(verification.verify(shop, SETTINGS, "o'neil"))
+    assert failed(verification.verify(shop, SETTINGS, "admin")) == {
         "Runtime: data visible to exempt user": "1 of 3 addresses are hidden from admin"
     }
 
     roll_out(shop, tags=[tag for tag in TAGS if not {"silver", "log_id", "owner_team"} & set(tag)])
     spark.sql(f"DROP FUNCTION {shop.database('audit')}.mask_pii_fn")
-    checks = verification.verify(shop, "retail", "o'neil")
+    checks = verification.verify(shop, SETTINGS, "o'neil")
     assert len(checks) == 8 and failed(checks) == {
         "PII column tags": "silver.silver_customers.customer_address is not tagged",
         "Gold structural compliance": "gold.dim_customers lacks a required tag",
@@ -138,7 +174,7 @@ def test_verification_names_what_is_missing_and_hides_no_check(spark, shop):
 
 
 def test_before_a_rollout_every_check_fails(warehouse):
-    assert len(failed(verification.verify(warehouse, "retail"))) == 8
+    assert len(failed(verification.verify(warehouse, SETTINGS))) == 8
 
 
 def test_the_report_fails_exactly_the_checks_that_the_extracts_break(spark, awkward_dir):

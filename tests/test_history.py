@@ -8,16 +8,16 @@ from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows
 from tests.frames import Inbox, frame
-from tillhouse.operators.history import Tracking, as_of, build_history, current, newest
+from tillhouse.operators.history import START, Tracking, as_of, build_history, current, newest
 from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.streaming.history import maintain_history, merge_into_history
-
-pytestmark = pytest.mark.usefixtures("sliced_tables")
+from tillhouse.streaming.history import history_with, maintain_history, merge_into_history
+from tillhouse.streaming.updates import updates_table
 
 SCHEMA = "id int, seen int, price int, name int"
 TRACKING = Tracking(keys=("id",), sequence="seen", tracked=("price",))
-HISTORY = Table("silver", "history", slice_by="id")
+HISTORY = Table("silver", "history", key=("id", START))
+REWRITTEN = Table("silver", "rewritten_history")
 
 value = st.none() | st.integers(0, 1)
 snapshot_rows = st.lists(
@@ -74,6 +74,17 @@ def test_after_each_batch_the_stored_history_is_that_of_all_rows_so_far(spark, b
         merge_into_history(warehouse, HISTORY, TRACKING, frame(spark, SCHEMA, rows), batch_id)
         seen += rows
         assert_same_rows(warehouse.read(HISTORY), versions_by_loop(seen))
+        whole = history_with(warehouse, REWRITTEN, TRACKING, frame(spark, SCHEMA, rows), batch_id)
+        assert_same_rows(warehouse.store(REWRITTEN, whole), versions_by_loop(seen))
+
+
+def test_a_batch_writes_only_the_versions_that_it_changes(spark, warehouse):
+    snapshots = [(key, seen, seen, 0) for key in range(2000) for seen in (2, 4, 6)]
+    newer_late_and_repeated = [(1, 7, 7, 0), (2, 3, 3, 0), (3, 2, 2, 0)]
+    for batch_id, rows in enumerate([snapshots, newer_late_and_repeated]):
+        merge_into_history(warehouse, HISTORY, TRACKING, frame(spark, SCHEMA, rows), batch_id)
+    written = warehouse.read(updates_table(HISTORY)).where("batch_id = 1").select("id", START)
+    assert_same_rows(written, [(1, 6), (1, 7), (2, 2), (2, 3)])
 
 
 def test_late_rows_split_a_version_or_move_its_start_and_replays_change_nothing(spark, warehouse, tmp_path):
@@ -92,7 +103,7 @@ def test_a_batch_that_fails_halfway_leaves_the_history_whole_and_is_retried(spar
     maintain_history(warehouse, HISTORY, TRACKING, inbox.stream)
     inbox.deliver(second)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(warehouse.files, "write_text", lambda *_: 1 / 0)
+        patch.setattr("tillhouse.streaming.history.append_updates", lambda *_: 1 / 0)
         maintain_history(warehouse, HISTORY, TRACKING, inbox.stream)
     assert_same_rows(warehouse.read(HISTORY), versions_by_loop(first))
     assert_same_rows(maintain_history(warehouse, HISTORY, TRACKING, inbox.stream), versions_by_loop(first + second))

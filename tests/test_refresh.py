@@ -4,12 +4,16 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same_rows, rows_of
+from tests.frames import at
 from tests.shop import FIRST_SALES, TILL_HEADER, open_shop
-from tillhouse.audit.queries import run_history
+from tillhouse.audit.queries import quarantine_all_feeds, run_history
 from tillhouse.config import load_config
+from tillhouse.jobs.downstream import update_copies
 from tillhouse.jobs.retention import expired_folders
 from tillhouse.plans import tables
-from tillhouse.sinks.change_feed import read_changes
+from tillhouse.sinks.change_feed import apply_to_copy, read_changes
+from tillhouse.sinks.exports import stored_exports
+from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.documents import EmptyCollectionError
 
 
@@ -29,13 +33,17 @@ def test_a_refresh_reaches_gold_and_a_rerun_changes_nothing(shop):
     assert shop.runs_of("transactions") == [("SUCCESS", 3, 0), ("SUCCESS", 0, 0)]
     assert shop.runs_of("silver")[0] == ("SUCCESS", 9, 2)
     assert shop.runs_of("gold") == [("SUCCESS", 8, 1)] * 2
-    assert shop.warehouse.current(tables.SILVER_CUSTOMERS).number == 1
+    assert {shop.warehouse.current(table).number for table in stable} == {1}
 
-    config = load_config(shop.config_file)
-    assert expired_folders(shop.warehouse, config) == []
-    expired = expired_folders(shop.warehouse, config, keep_versions=1)
+    shop.land("returns/1.csv", "return_date,product_id,store_id,quantity\n2024-01-07,1,1,2\n")
+    shop.refresh(rules={"transactions": {"valid_quantity": "quantity > 1"}}, governance={"enabled": False})
+    rebuilt = {table.name for table in stable if shop.warehouse.current(table).number > 1}
+    assert rebuilt == {"silver_transactions", "fact_sales", "silver_returns", "fact_returns"}
+
+    assert expired_folders(shop.warehouse, keep_versions=3) == []
+    expired = expired_folders(shop.warehouse, keep_versions=1)
     names = {folder.split("/")[-3] for folder in expired}
-    assert {"fact_sales", "silver_transactions"} <= names and not {"raw_products", "transactions"} & names
+    assert rebuilt <= names and not {"dim_products", "transactions"} & names
     in_use = " ".join(name for table in shop.warehouse.tables() for name in shop.warehouse.read(table).inputFiles())
     assert not any(folder.split("/")[-1] in in_use for folder in expired)
 
@@ -68,3 +76,40 @@ def test_a_failed_load_lets_the_others_finish_but_stops_the_layers_after_it(shop
         shop.refresh()
     assert shop.runs_of("raw_orders") == [("SUCCESS", 1, 0)]
     assert shop.warehouse.version(tables.SILVER_TRANSACTIONS) is None
+
+
+def test_odd_ids_in_a_first_load_cost_no_good_sale(shop):
+    odd = ["2024-01-05,1,,1,2", "2024-01-05,1,,12345678901234567890,1", "2024-01-05,1.5,,9,1"]
+    shop.land("transactions/1.csv", TILL_HEADER + "\n".join(odd))
+    shop.refresh(governance={"enabled": False})
+    assert_same_rows(shop.sales(), [("batch-1-1-2024-01-05", "North", 4.0), FIRST_SALES[1]])
+    assert shop.runs_of("transactions") == [("SUCCESS", 3, 2)]
+
+
+def test_older_exports_are_kept_and_their_rejects_quarantined(spark, shop):
+    shop.export("customers", "2024-02-01", {"customer_id": 1})
+    shop.refresh(governance={"enabled": False})
+    rejected = quarantine_all_feeds(spark, shop.config_file).where("dataset = 'customers'")
+    assert_same_rows(rejected.select("record_time"), [(at("2024-01-01"),)])
+    exports = stored_exports(shop.warehouse, load_config().collections["customers"].bronze_table)
+    assert len(exports) == 2 and expired_folders(shop.warehouse, keep_versions=1) == []
+
+
+def test_a_downstream_copy_follows_gold_from_the_changes_alone(spark, shop):
+    downstream = Warehouse.scratch(spark)
+    shop.configure("warehouse.feed_first_load = true", "governance.enabled = false")
+    shop.refresh()
+    update_copies(shop.warehouse, downstream)
+    shop.land("calendar/2.csv", "calendar_date\n2024-01-06\n2024-01-06\n")
+    shop.export("products", "2024-02-01", {"product_id": 1, "product_retail_price": 3, "product_cost": 1})
+    shop.refresh()
+    shop.refresh(rules={"transactions": {"valid_quantity": "quantity > 1"}})
+    report = update_copies(shop.warehouse, downstream).where("inserted_rows + deleted_rows + updated_rows > 0")
+    expected = [("dim_calendar", 2, 0, 0, 3, None), ("dim_products", 0, 0, 1, 1, None), ("fact_sales", 0, 1, 2, 1, 6.0)]
+    assert_same_rows(report, expected)
+    latest = read_changes(shop.warehouse, tables.FACT_SALES, after_refresh=2)
+    assert_same_rows(latest.select("change_type", "refresh_no"), [("delete", 3)])
+    for table in tables.GOLD_FEEDS:
+        apply_to_copy(downstream, table, read_changes(shop.warehouse, table))
+        copy = downstream.read(table)
+        assert_same_rows(copy, shop.warehouse.read(table).select(*copy.columns))

@@ -5,10 +5,18 @@ from datetime import date
 
 from tests.compare import assert_same_rows
 from tests.frames import at, frame
-from tillhouse.audit import events, feeds, master_data, telemetry
+from tillhouse.audit import events, feeds, master_data, reconciliation, telemetry
+from tillhouse.governance import access
+from tillhouse.governance.policies import COUNTRY_FILTER, Binding
 from tillhouse.operators.history import Tracking, build_history
+from tillhouse.plans.silver import till_lines
 from tillhouse.reports import customers, inventory, sales
 
+SHELF = "store_id string, product_id string"
+SOLD = f"{SHELF}, transaction_date timestamp, quantity int"
+COUNTED = f"{SHELF}, inventory_date timestamp, stock_on_hand int, data_region string"
+NAMES = "product_id string, product_name string"
+
 
 def day(number):
     return at(f"2024-03-{number:02}")
@@ -87,3 +95,85 @@ def test_clashing_cleared_and_vanished_documents_are_each_reported(spark):
     tracking = Tracking(("id",), "taken", ("name", "tier"))
     causes = master_data.change_causes(build_history(documents, tracking), tracking)
     assert_same_rows(causes, [(2, "name", 0, 0, 1), (2, "tier", 1, 0, 0)])
+
+
+def test_only_the_latest_reading_raises_an_alert_and_cover_looks_back_28_days(spark):
+    counts = [("a", day(1), 9, 0), ("a", day(29), 3, 1), ("b", day(1), 0, 1), ("b", day(2), 9, 0), ("c", day(1), -2, 1)]
+    counted = [("1", *count, "N", flag, "Tea") for *count, flag in counts]
+    readings = frame(spark, f"{COUNTED}, reorder_flag int, product_name string", counted)
+    sold = [("1", "a", *sale) for sale in [(at("2024-02-29"), 99), (day(1), 2), (day(28), 5), (day(29), 99)]]
+    alerts = inventory.shelves_to_reorder(readings, frame(spark, SOLD, sold))
+    assert_same_rows(alerts.select("product_id", "units_28_days", "days_of_cover"), [("a", 7, 12.0), ("c", 0, None)])
+
+
+def test_trade_at_the_instant_of_a_count_belongs_to_the_interval_that_it_opens(spark):
+    december = at("2024-12-01")
+    counts = [("1", "a", *count, "N") for count in [(day(2), 10), (day(3), None), (day(5), 4), (december, 20)]]
+    sold = [("1", "a", when, units) for when, units in [(day(1), 9), (day(2), 2), (day(4), 3), (day(5), 1), (None, 9)]]
+    returned = frame(spark, f"{SHELF}, return_date timestamp, returned_quantity int", [("1", "a", day(3), 1)])
+    readings = frame(spark, COUNTED, [*counts, ("1", "lone", day(2), 5, "N")])
+    intervals = inventory.reconcile_stock(readings, frame(spark, SOLD, sold), returned)
+    expected = [("N", day(2), day(5), 10, 4, 5, 1, -2), ("N", day(5), december, 4, 20, 1, 0, 17)]
+    assert_same_rows(intervals.drop("store_id", "product_id"), expected)
+
+
+def test_a_block_holds_many_readings_and_yet_splits_a_shelf(spark):
+    readings = spark.range(0, 366, 3).selectExpr("timestamp_seconds(id * 86400) AS inventory_date")
+    assert 4 < readings.select(inventory.reading_block()).distinct().count() < readings.count() / 10
+
+
+def test_a_scorecard_has_no_previous_revenue_after_a_month_without_trade(spark):
+    money = "total_revenue double, total_profit double"
+    schema = f"store_id string, customer_id string, transaction_date timestamp, {money}"
+    january = [("1", customer, at("2024-01-31"), 10.0, 1.0) for customer in ("x", "x", None)]
+    facts = frame(spark, schema, [*january, ("1", "y", at("2024-04-01"), 5.0, None), ("2", "y", day(1), 7.0, 2.0)])
+    february = [("1", at("2024-02-01"), 4.0)]
+    returns = frame(spark, "store_id string, return_date timestamp, total_return_cost double", february)
+    stores = frame(spark, "store_id string, store_type string, total_sqft int", [("1", "Mall", 10), ("2", "Kiosk", 0)])
+    assert_same_rows(
+        sales.store_scorecard(facts, returns, stores),
+        [
+            ("1", date(2024, 1, 1), "Mall", 30.0, 3.0, 0.0, 1, 3.0, None),
+            ("1", date(2024, 2, 1), "Mall", 0.0, 0.0, 4.0, 0, 0.0, 30.0),
+            ("1", date(2024, 4, 1), "Mall", 5.0, 0.0, 0.0, 1, 0.5, None),
+            ("2", date(2024, 3, 1), "Kiosk", 7.0, 2.0, 0.0, 1, None, None),
+        ],
+    )
+
+
+def test_a_product_that_was_returned_but_never_sold_has_no_rate(spark):
+    place = "product_id string, store_country string"
+    sold = frame(spark, f"{place}, quantity int", [("a", None, 3), ("a", None, 5), ("a", "USA", 1)])
+    returned = [("a", None, 1, 2.0), ("a", None, 1, None), ("a", "Canada", 2, 4.0)]
+    returns = frame(spark, f"{place}, returned_quantity int, total_return_cost double", returned)
+    rates = sales.return_rates(sold, returns, frame(spark, NAMES, [("a", "Tea")])).drop("product_id", "product_name")
+    assert_same_rows(rates, [(None, 8, 2, 0.25, 2.0), ("USA", 1, 0, 0.0, 0.0), ("Canada", 0, 2, None, 4.0)])
+
+
+def test_best_sellers_tie_by_id_as_text(spark):
+    sold = [("9", day(1), 2), ("9", day(31), 2), ("10", day(2), 4), ("7", day(2), 3), ("7", None, 9)]
+    facts = frame(spark, f"{SOLD}, data_region string, total_revenue double", [("1", *row, None, 1.0) for row in sold])
+    best = sales.best_sellers(facts, frame(spark, NAMES, [("9", "Tea"), ("10", "Jam"), ("7", "Oil")]), limit=2)
+    assert_same_rows(best.drop("data_region", "sale_month"), [(1, "10", "Jam", 4, 1.0), (2, "9", "Tea", 4, 2.0)])
+
+
+def test_resent_lines_do_not_collide_but_differing_ones_lose_units(spark):
+    sent = [("a", "1", 2), ("a", "1", 2), ("b", "1", 5), ("b", "2", 3), ("b", "2", 3), ("b", None, -4)]
+    lines = frame(spark, "transaction_id string, store_id string, quantity int", sent)
+    collisions = reconciliation.id_collisions(lines.selectExpr("*", "'T' AS source_type"))
+    assert_same_rows(collisions, [("b", "T", 4, 3, 2, 5, 3)])
+
+
+def test_a_misspelt_country_is_unreachable_and_a_misspelt_grant_unused(spark):
+    stores = frame(spark, "country string", zip(["USA", "USA", "usa", None]))
+    held = [("a", "country", "USA"), ("a", "country", "USA"), ("b", "country", "USA "), ("b", "region", "usa")]
+    grants = frame(spark, "user_email string, grant_kind string, grant_value string", held)
+    coverage = access.grant_coverage([(stores, Binding("country", COUNTRY_FILTER))], grants).drop("grant_kind")
+    unreachable = [(country, 0, 1, "unreachable") for country in ("usa", None)]
+    assert_same_rows(coverage, [("USA", 1, 2, "granted"), ("USA ", 1, 0, "unused"), *unreachable])
+
+
+def test_ids_that_arrive_as_fractions_or_padded_text_still_match_their_dimensions(spark):
+    schema = "store_id string, customer_id double, product_id double, transaction_date string"
+    lines = till_lines(frame(spark, schema, [("007", 1.5, 1.0, "2024-03-01")]))
+    assert_same_rows(lines.select(lines.columns[:4]), [("batch-7-1-2024-03-01", None, "1", "7")])

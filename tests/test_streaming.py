@@ -1,16 +1,16 @@
 """Live tables, checked after every batch."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.frames import Inbox, at, frame, message
 from tillhouse.config import load_config
+from tillhouse.operators.joins import pair_up
 from tillhouse.sources.topics import MESSAGE_SCHEMA
 from tillhouse.streaming import alerts, orders, revenue, stock, summary
-
-pytestmark = pytest.mark.usefixtures("sliced_tables")
+from tillhouse.streaming.updates import updates_table
 
 CONFIG = load_config()
 SHELF = {"store_id": 1, "product_id": 2}
@@ -35,11 +35,26 @@ def test_a_winning_correction_replaces_an_order_and_its_status(warehouse, topic)
             assert warehouse.spark.table(f"{warehouse.sql_name(orders.LIVE_ORDERS)}_{view}").count() == (status == view)
 
 
-def test_the_orders_of_one_day_share_a_slice(warehouse, topic):
+def test_the_orders_of_one_day_share_a_partition(warehouse, topic):
     times = ["2024-03-01", "2024-03-01 10:00:00", "2024-03-01T10:00:00-06:00"]
     topic.deliver(message(n, customer_id=1000 + n, product_id=10, transaction_date=times[n % 3]) for n in range(30))
-    orders.maintain_orders(warehouse, topic.stream, CONFIG)
-    assert len(warehouse.current(orders.LIVE_ORDERS).folders) == 1
+    assert len(orders.maintain_orders(warehouse, topic.stream, CONFIG).inputFiles()) == 1
+
+
+def test_a_batch_of_counts_writes_only_its_own_shelves(warehouse, topic):
+    for products in (range(500), [7]):
+        topic.deliver(message(n, store_id=1, product_id=n, inventory_date="2024-03-01") for n in products)
+        assert stock.maintain_current_stock(warehouse, topic.stream, CONFIG).count() == 500
+    assert warehouse.read(updates_table(stock.CURRENT_STOCK)).count() == 501
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_the_pairs_of_one_hot_shelf_are_made_by_several_tasks(spark, session_settings, broadcast_bytes):
+    sides = [spark.range(2000).selectExpr(f"id AS {name}", "greatest(id, 1989) AS shelf") for name in ("sale", "alert")]
+    with session_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        pairs = pair_up(*sides, ["shelf"], spread_by=["sale"]).selectExpr("spark_partition_id() AS task")
+        per_task = [count for _, count in pairs.groupBy("task").count().collect()]
+    assert sum(per_task) == 1990**2 + 10 and max(per_task) < sum(per_task) / 2
 
 
 def test_a_late_count_for_an_older_date_never_replaces_the_stock(warehouse, topic):
@@ -56,7 +71,7 @@ def test_a_late_count_for_an_older_date_never_replaces_the_stock(warehouse, topi
 def test_a_batch_that_is_replayed_after_a_crash_is_not_added_twice(spark, warehouse, topic, monkeypatch):
     products = frame(spark, "product_id string, product_retail_price double", [("2", 1.5)])
     stores = frame(spark, "store_id string, store_country string, sales_region string", [("1", "USA", "North")])
-    merge = revenue.upsert
+    merge = revenue.append_groups
 
     def run():
         return revenue.maintain_hourly_revenue(warehouse, topic.stream, products, stores, CONFIG)
@@ -65,7 +80,7 @@ def test_a_batch_that_is_replayed_after_a_crash_is_not_added_twice(spark, wareho
     run()
     topic.deliver([message(2, "2024-03-09 10:00", **SHELF, quantity=4), message(3, product_id=2, quantity=1)])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(revenue, "upsert", lambda *arguments: (merge(*arguments), 1 / 0))
+        patch.setattr(revenue, "append_groups", lambda *arguments: (merge(*arguments), 1 / 0))
         run()
     assert_same_rows(run(), [(at("2024-03-09 10:00"), "USA", 2, 6, 9.0), (at("2024-03-01"), None, 1, 1, 1.5)])
 
@@ -120,6 +135,23 @@ def test_the_summary_survives_a_crash_between_its_tables(warehouse, tmp_path, mo
     # The second line has the id of the February sale, but no product, and its quantity wins.
     live.lines.deliver([("2024-01-05", 1, 1, 7, "3"), ("2024-02-05", 1, 7, None, "9")])
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(summary, "rewrite_touched", lambda *_: 1 / 0)
+        patch.setattr(summary, "append_updates", lambda *_: 1 / 0)
         live.run()
     assert_same_rows(live.run(), [("7", JANUARY, 1, 3, 3.0)])
+
+
+def test_a_batch_of_one_day_reads_and_restates_little(warehouse, tmp_path, monkeypatch):
+    live = Summary(warehouse, tmp_path)
+    live.prices.deliver((product, 1.0, at("2024-01-01")) for product in range(10))
+    days = [str(JANUARY + timedelta(number)) for number in range(366)]
+    live.lines.deliver((day, 1, 1, product, "1") for day in days for product in range(10))
+    assert live.run().count() == 120
+
+    read, read_near = {}, warehouse.read_near
+    monkeypatch.setattr(warehouse, "read_near", lambda table, rows: read.setdefault(table, read_near(table, rows)))
+    live.lines.deliver([("2024-06-05", 1, 1, 3, "2")])
+    live.prices.deliver((product, 2.0 if product == 7 else 1.0, at("2024-02-01")) for product in range(10))
+    assert live.run().count() == 120
+    assert read[summary.LEDGER].count() == 70
+    restated = warehouse.read(updates_table(summary.SUMMARY)).where("batch_id = 1")
+    assert_same_rows(restated.groupBy("product_id").count(), [("3", 1), ("7", 12)])

@@ -6,30 +6,25 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.frames import frame
 from tillhouse.plans.queries import fact_sales_clustered_layout
 from tillhouse.session import in_parallel
 from tillhouse.sinks.change_feed import read_changes, record_changes
-from tillhouse.sinks.table import WHOLE, Table
+from tillhouse.sinks.table import Table
 from tillhouse.sinks.validated import publish_with_quarantine
 from tillhouse.sinks.warehouse import Warehouse
-from tillhouse.streaming import upsert
 from tillhouse.streaming.runs import append_stream
+from tillhouse.streaming.updates import append_updates, updates_table, upsert
 
-THINGS = Table("gold", "things", "The shop's things", {"owner_team": "Analytics"}, key=("id",), slice_by="id")
+THINGS = Table("gold", "things", "The shop's things", {"owner_team": "Analytics"}, key=("id",))
 
 
 def things(spark, *rows):
     return frame(spark, "id int, n bigint", rows)
 
 
-def add_up(rows):
-    return rows.groupBy("id").agg(F.sum("n").alias("n"))
-
-
 def test_publishing_replaces_rows_and_schema_and_keeps_earlier_versions(spark, warehouse):
     warehouse.publish(THINGS, things(spark, (1, 1)))
     version = warehouse.publish(THINGS, frame(spark, "name string", [("a",), ("b",)]))
@@ -74,7 +69,7 @@ def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
 def test_the_newest_of_any_number_of_versions_is_found(spark, warehouse):
     assert warehouse.version(THINGS) is None
     for number in range(1, 19):
-        assert warehouse.commit(THINGS, things(spark).schema, {WHOLE: "data"}, {}).number == number
+        assert warehouse.commit(THINGS, things(spark).schema, "data", {}).number == number
 
 
 def test_files_that_a_lost_task_left_behind_are_not_part_of_a_streamed_table(spark, warehouse):
@@ -112,25 +107,43 @@ def test_an_append_only_table_streams_each_row_once(spark, warehouse):
     assert_same_rows(spark.table(warehouse.sql_name(copy)), [(1, 1), (2, 2)])
 
 
-def test_a_merge_rewrites_only_touched_slices_and_ignores_a_replayed_batch(spark, warehouse, sliced_tables):
-    upsert.upsert(warehouse, THINGS, things(spark, *((n, 1) for n in range(100))), 0, add_up)
+def test_a_small_batch_writes_only_the_rows_that_it_changes_and_a_replay_none(spark, warehouse):
+    upsert(warehouse, THINGS, things(spark, *((n, 1) for n in range(20_000))), 0, ["n"])
     for _ in range(2):
-        upsert.upsert(warehouse, THINGS, things(spark, (7, 5)), 1, add_up)
-    first, second = warehouse.version(THINGS, 1), warehouse.current(THINGS)
-    assert second.number == 2 and len(second.folders.items() - first.folders.items()) == 1
-    expected = [(n, 6 if n == 7 else 1) for n in range(100)]
+        upsert(warehouse, THINGS, things(spark, (7, 5), (8, 1), (9, 0)), 1, ["n"])
+    assert warehouse.read(updates_table(THINGS)).count() == 20_001
+    expected = [(n, 5 if n == 7 else 1) for n in range(20_000)]
     assert_same_rows(warehouse.read(THINGS), expected)
-    assert_same_rows(spark.table(warehouse.sql_name(THINGS)).select("id", "n"), expected)
+    assert_same_rows(spark.table(warehouse.sql_name(THINGS)), expected)
+
+
+def test_a_live_table_is_defined_once_and_another_catalog_finds_it(spark, warehouse):
+    append_updates(warehouse, THINGS, things(spark, (1, 1), (2, 2), (None, 3)), 0)
+    append_updates(warehouse, THINGS, things(spark, (1, 9), (None, 4)).selectExpr("*", "n = 9 AS removed"), 1)
+    assert warehouse.current(THINGS).number == warehouse.current(updates_table(THINGS)).number == 1
+    later = Warehouse(spark, warehouse.root, f"{warehouse.catalog}_later")
+    later.attach()
+    assert_same_rows(spark.sql(f"SELECT * FROM {later.sql_name(THINGS)}"), [(2, 2), (None, 4)])
 
 
-def test_a_small_table_is_one_folder_until_it_outgrows_a_slice(spark, warehouse, monkeypatch):
-    for batch_id in (0, 1, 1):
-        upsert.upsert(warehouse, THINGS, things(spark, *((n, 1) for n in range(20))), batch_id, add_up)
-    assert warehouse.current(THINGS).slice_count == 0
-    monkeypatch.setattr(upsert, "SLICE_BYTES", 300)
-    upsert.upsert(warehouse, THINGS, things(spark, (2, 1)), 2, add_up)
-    assert len(warehouse.current(THINGS).folders) > 1
-    assert_same_rows(warehouse.read(THINGS), [(n, 3 if n == 2 else 2) for n in range(20)])
+def test_partitions_add_no_column_and_can_be_read_alone(spark, warehouse):
+    table = Table("silver", "by_tens", partition_by="id DIV 10")
+    for _ in range(2):
+        warehouse.append(table, things(spark, *((n, n) for n in range(-20, 120))))
+    assert spark.table(warehouse.sql_name(table)).columns == warehouse.read(table).columns == ["id", "n"]
+    near = warehouse.read_near(table, things(spark, (15, 0), (-20, 0), (999, 0)))
+    assert_same_rows(near, [(n, n) for n in (-20, *range(10, 20))] * 2)
+    assert warehouse.read_near(table, things(spark)).isEmpty()
+
+
+def test_only_folders_that_the_same_run_wrote_are_ever_removed(spark, warehouse):
+    warehouse.publish(THINGS, things(spark, (1, 1)))
+    later = Warehouse(spark, warehouse.root, warehouse.catalog)
+    for n in (2, 3):
+        later.publish(THINGS, things(spark, (1, n)))
+    left = later.discard_own(later.superseded_folders(THINGS, keep_versions=1))
+    first = later.path(THINGS, later.version(THINGS, 1).folder)
+    assert left == later.superseded_folders(THINGS, keep_versions=1) == [first]
 
 
 @pytest.mark.parametrize("rows", [[(1, 5), (2, 0), (3, None)], [(1, 5)], [(2, 0)], []])
@@ -151,16 +164,6 @@ def test_sql_follows_a_table_to_its_next_version(spark, warehouse):
         assert_same_rows(spark.table(warehouse.sql_name(THINGS)), [(1, n)])
 
 
-def test_a_growing_table_is_cut_into_more_slices(spark, warehouse, monkeypatch, sliced_tables):
-    warehouse.publish(THINGS, things(spark, *((n, 1) for n in range(40))))
-    upsert.upsert(warehouse, THINGS, things(spark, (1, 1)), 0, add_up)
-    assert warehouse.current(THINGS).slice_count == upsert.MIN_SLICES
-    monkeypatch.setattr(upsert, "SLICE_BYTES", 300)
-    upsert.upsert(warehouse, THINGS, things(spark, (2, 1)), 1, add_up)
-    assert warehouse.current(THINGS).slice_count > upsert.MIN_SLICES
-    assert_same_rows(warehouse.read(THINGS), [(n, 2 if n in (1, 2) else 1) for n in range(40)])
-
-
 def test_the_change_feed_catches_up_on_versions_it_missed(spark, warehouse):
     warehouse.publish(THINGS, things(spark, (1, 1), (2, 2)))
     record_changes(warehouse, THINGS)
@@ -171,7 +174,7 @@ def test_the_change_feed_catches_up_on_versions_it_missed(spark, warehouse):
         record_changes(warehouse, THINGS)
     updates = [("update_preimage", 1, 1, 2), ("update_postimage", 1, 9, 2)]
     assert_same_rows(read_changes(warehouse, THINGS), [*updates, ("delete", 2, 2, 3)])
-    assert_same_rows(read_changes(warehouse, THINGS, after_version=2), [("delete", 2, 2, 3)])
+    assert_same_rows(read_changes(warehouse, THINGS, after_refresh=2), [("delete", 2, 2, 3)])
 
 
 def pairs_per_file(df):

@@ -1,3 +1,3 @@
 """Tillhouse turns raw retail feeds into a governed star schema with open-source Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

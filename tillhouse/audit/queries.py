@@ -125,8 +125,8 @@ def _ruled_datasets(data: Workspace) -> dict[str, DataFrame]:
     return {
         "transactions": data.staged_transactions,
         "returns": data.staged_returns,
-        "customers": data.bronze.read("customers"),
-        "products": data.bronze.read("products"),
+        "customers": data.documents(CUSTOMERS),
+        "products": data.documents(PRODUCTS),
     }
 
 

@@ -15,6 +15,7 @@ from tillhouse.functions.parsing import whole_number
 from tillhouse.functions.times import DAY_SECONDS, period_number, seconds_between
 from tillhouse.operators.payloads import with_json
 from tillhouse.operators.running import with_running
+from tillhouse.session import materialize
 from tillhouse.sinks.warehouse import Warehouse
 
 # The suffix that makes a job's id the name of its audit task.
@@ -78,7 +79,7 @@ def log_job_summaries(
 def job_runs(events: DataFrame) -> DataFrame:
     """One row per run, which lasts from a start to the job's next. A run without a final state is UNFINISHED."""
     numbered = with_running(
-        run_signals(events),
+        materialize(run_signals(events).drop("flow_name")),
         {"run_no": (F.sum, F.when(F.col("state") == STARTING, 1))},
         keys=["job_id"],
         order=["event_ts", "event_id"],

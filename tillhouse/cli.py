@@ -8,16 +8,20 @@ from collections.abc import Sequence
 from tillhouse.audit.events import RUN_EVENTS
 from tillhouse.audit.telemetry import log_job_summaries
 from tillhouse.config import Config, load_config
+from tillhouse.governance.relations import check_enforcement
 from tillhouse.governance.rollout import read_as, restore_sql
 from tillhouse.governance.verification import Check, verify
 from tillhouse.jobs import refresh
 from tillhouse.jobs.bronze import BronzeJob
+from tillhouse.jobs.downstream import update_copies
+from tillhouse.jobs.erasure import erase_customers
 from tillhouse.jobs.live import LIVE_TABLES, update_live_table
 from tillhouse.jobs.reports import REPORTS, publish_reports
 from tillhouse.jobs.retention import expired_folders
 from tillhouse.session import build_session
 from tillhouse.sinks.table import AREAS, Table
 from tillhouse.sinks.warehouse import Warehouse
+from tillhouse.sources.csv_types import rescued_cells
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -45,7 +49,18 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, config: Config) -> l
         case "govern":
             return refresh.govern(warehouse, config)
         case "verify":
-            return verify(warehouse, governance.tag_catalog, governance.verify_as or None)
+            return verify(warehouse, governance, governance.verify_as or None)
+        case "audit-views":
+            restore_sql(warehouse, governance)
+            return check_enforcement(warehouse, governance)
+        case "erase":
+            counts, leftovers = erase_customers(warehouse, config, spark.read.parquet(options.ids))
+            counts.show(truncate=False)
+            return [Check("Still to be removed", False, folder) for folder in leftovers]
+        case "copy":
+            update_copies(warehouse, Warehouse(spark, options.root, options.catalog)).show(truncate=False)
+        case "rescued":
+            rescued_cells(warehouse.read(config.files[options.feed].bronze_table)).show(options.rows, truncate=False)
         case "bronze":
             refresh.load_bronze(warehouse, config)
         case "silver":
@@ -64,12 +79,12 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, config: Config) -> l
                 print(warehouse.sql_name(table))
         case "preview":
             table = Table(options.area, options.table)
-            read_as(warehouse, governance.tag_catalog, table, options.reader).show(options.rows, truncate=False)
+            read_as(warehouse, governance, table, options.reader).show(options.rows, truncate=False)
         case "sql":
-            restore_sql(warehouse, governance.tag_catalog)
+            restore_sql(warehouse, governance)
             spark.sql(options.statement).show(options.rows, truncate=False)
         case "expired":
-            for folder in expired_folders(warehouse, config, options.keep):
+            for folder in expired_folders(warehouse, options.keep):
                 print(folder)
     return []
 
@@ -85,8 +100,20 @@ def _parser() -> argparse.ArgumentParser:
     command("gold", help="publish the dimensions and facts")
     command("govern", help="install tags, grants, policies and views, then verify them")
     command("verify", help="verify an earlier rollout; needs a catalog that outlives the session")
+    command("audit-views", help="query every governed view as every reader, and check what it returns")
     command("infer-schemas", help="profile all landed CSV files and remember their types")
 
+    erase = command("erase", help="erase customers from all tables, and list the old folders that still hold them")
+    erase.add_argument("ids", help="Parquet files with a column customer_id")
+
+    copy = command("copy", help="bring copies of the gold tables up to date from their change feeds")
+    copy.add_argument("root", help="the folder of the downstream warehouse")
+    copy.add_argument("--catalog", default="downstream", help="the prefix of its SQL databases")
+
+    rescued = command("rescued", help="show the cells and lines of a CSV feed that did not fit its schema")
+    rescued.add_argument("feed")
+    rescued.add_argument("--rows", type=int, default=20)
+
     live = command("live", help="bring one live table up to date")
     live.add_argument("table", choices=LIVE_TABLES)
 
@@ -97,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     report = command("report", help="publish reports and models from the stored tables")
     report.add_argument("names", nargs="+", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
 
-    preview = command("preview", help="show some rows of a table as a reader sees them under the tag policies")
+    preview = command("preview", help="show some rows of a table as a reader sees them")
     preview.add_argument("area", choices=AREAS)
     preview.add_argument("table")
     preview.add_argument("--reader", required=True, help="the reader's e-mail address")

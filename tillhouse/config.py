@@ -31,16 +31,19 @@ class Feed:
 
 @dataclass(frozen=True, kw_only=True)
 class CsvFeed(Feed):
-    """Headered CSV files. ``types`` fixes the types of some columns, as DDL; the others are inferred."""
+    """Headered CSV files. ``types`` fixes the types of some columns, as DDL; the others are inferred.
+
+    Unless cells may be ``multiline``, many tasks can share one file.
+    """
 
     types: str = ""
+    multiline: bool = True
+    files_per_batch: int = 10_000
 
 
 @dataclass(frozen=True, kw_only=True)
 class ExternalFeed(CsvFeed):
-    """CSV files that are queried in place. Unless cells may be ``multiline``, many tasks can share one file."""
-
-    multiline: bool = True
+    """CSV files that are queried in place."""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -48,11 +51,12 @@ class FileFeed(CsvFeed):
     """CSV files that are appended to a table as they arrive."""
 
     on_drift: str = "adapt"
-    files_per_batch: int = 10_000
 
     def __post_init__(self) -> None:
-        if self.on_drift not in ("adapt", "fail"):
-            raise ValueError(f"on_drift of {self.name} must be 'adapt' or 'fail', not {self.on_drift!r}.")
+        if self.on_drift not in ("adapt", "fail", "rescue"):
+            raise ValueError(f"on_drift of {self.name} must be 'adapt', 'fail' or 'rescue', not {self.on_drift!r}.")
+        if self.on_drift == "rescue" and self.multiline:
+            raise ValueError(f"To rescue lines, {self.name} must set multiline = false.")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -83,13 +87,14 @@ class Endpoint:
 
 @dataclass(frozen=True)
 class GovernanceSettings:
-    """Where tags and grants come from, and as whom the result is verified."""
+    """Where tags and grants come from, what is bound by name, and as whom the result is verified."""
 
     tags: str
     grants: str
     tag_catalog: str
     verify_as: str
     assignments: Mapping[str, Mapping[str, str]]
+    bindings: Mapping[str, str]
     enabled: bool = True
 
 
@@ -108,6 +113,7 @@ class Config:
 
     root: str
     catalog: str
+    feed_first_load: bool
     spark: Mapping[str, Any] = field(repr=False)
     day_formats: tuple[str, ...]
     files: Mapping[str, FileFeed]
@@ -155,6 +161,7 @@ def load_config(path: str | Path | None = None, **overrides: Mapping[str, Any])
     return Config(
         root=values["warehouse"]["root"],
         catalog=values["warehouse"]["catalog"],
+        feed_first_load=values["warehouse"]["feed_first_load"],
         spark=values["spark"],
         day_formats=tuple(values["landing"]["day_formats"]),
         files=feeds("files", FileFeed),

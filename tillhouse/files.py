@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,9 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._jvm = spark._jvm
         self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._lines, self._characters = spark._jvm.java.io.BufferedReader, spark._jvm.java.io.InputStreamReader
 
     def _locate(self, location: str):
         path = self._path(location)
@@ -36,6 +39,11 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The locations that match a glob pattern."""
+        system, path = self._locate(pattern)
+        return [status.getPath().toString() for status in system.globStatus(path) or []]
+
     def make_folder(self, folder: str) -> None:
         system, path = self._locate(folder)
         system.mkdirs(path)
@@ -49,6 +57,24 @@ class Files:
         if not system.rename(self._path(source), path):
             raise OSError(f"Could not rename {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        system, path = self._locate(folder)
+        if not system.delete(path, True):
+            raise OSError(f"Could not remove {folder}")
+
+    def first_line(self, location: str, blank: str = "") -> str | None:
+        """The first line of a plain or compressed file with more than ``blank`` characters. The rest is not read."""
+        system, path = self._locate(location)
+        codec = self._codecs.getCodec(path)
+        stream = codec.createInputStream(system.open(path)) if codec else system.open(path)
+        with closing(self._lines(self._characters(stream, "UTF-8"))) as reader:
+            lines = (line.removeprefix("\N{BYTE ORDER MARK}") for line in iter(reader.readLine, None))
+            return next((line for line in lines if line.strip(blank)), None)
+
+    @cached_property
+    def _codecs(self):
+        return self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._conf)
+
     def read_text(self, location: str) -> str:
         system, path = self._locate(location)
         with closing(system.open(path)) as stream:
@@ -61,3 +87,8 @@ class Files:
         with closing(system.create(path, False)) as stream:
             stream.write(bytearray(text.encode()))
         self.rename(draft, location)
+
+
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

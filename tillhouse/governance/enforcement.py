@@ -6,13 +6,12 @@ This protects only readers who cannot open the files themselves; storage permiss
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillhouse.functions.columns import quoted
+from tillhouse.functions.columns import is_among, quoted
 from tillhouse.governance.policies import Binding, Mask, RowFilter
 from tillhouse.governance.readers import GROUP, Reader, granted_values, identify, is_grant
 
@@ -21,12 +20,13 @@ _EVERYTHING = "*"
 
 def masked(df: DataFrame, bindings: Sequence[Binding]) -> DataFrame:
     """Apply the masks among ``bindings``. A masked column is a constant, so it is not even read."""
-    replacements = {}
-    for column, policy in bindings:
-        if isinstance(policy, Mask):
-            data_type = df.schema[column].dataType
-            replacements[column] = F.lit(policy.text if isinstance(data_type, StringType) else None).cast(data_type)
-    return df.withColumns(replacements)
+    masks = [binding for binding in bindings if isinstance(binding.policy, Mask)]
+    return df.withColumns({column: _mask_value(df, column, mask) for column, mask in masks})
+
+
+def _mask_value(df: DataFrame, column: str, mask: Mask) -> Column:
+    data_type = df.schema[column].dataType
+    return F.lit(mask.text if isinstance(data_type, StringType) else None).cast(data_type)
 
 
 def as_seen_by(df: DataFrame, bindings: Sequence[Binding], grants: DataFrame, reader: Reader) -> DataFrame:
@@ -40,12 +40,24 @@ def as_seen_by(df: DataFrame, bindings: Sequence[Binding], grants: DataFrame, re
 
 
 def as_seen_by_each(df: DataFrame, bindings: Sequence[Binding], grants: DataFrame, emails: Sequence[str]) -> DataFrame:
-    """What each of a few named readers may see, with ``user_email`` in front."""
-    views = (
-        as_seen_by(df, bindings, grants, reader).select(F.lit(reader.email).alias("user_email"), "*")
-        for reader in identify(grants, emails, (binding.policy for binding in bindings))
-    )
-    return reduce(DataFrame.union, views)
+    """What each of a few named readers may see, with ``user_email`` in front. ``df`` is computed only once."""
+    readers = identify(grants, emails, (binding.policy for binding in bindings))
+    shown = df.withColumn("_readers", F.lit(list(emails)))
+    for column, policy in bindings:
+        if isinstance(policy, RowFilter):
+            held = grants.where((F.col("grant_kind") == policy.grant_kind) & is_among("user_email", emails))
+            holders = held.groupBy("grant_value").agg(F.collect_set("user_email")).toDF("_granted", "_holders")
+            exempt = F.lit([reader.email for reader in readers if reader.is_exempt(policy)]).cast("array<string>")
+            allowed = F.array_intersect("_readers", F.coalesce(F.concat("_holders", exempt), exempt))
+            shown = shown.join(holders, F.col(quoted(column)).cast("string") == F.col("_granted"), "left")
+            shown = shown.withColumn("_readers", allowed).drop("_granted", "_holders")
+    shown = shown.select(F.explode("_readers").alias("user_email"), *map(quoted, df.columns))
+    for column, policy in bindings:
+        if isinstance(policy, Mask):
+            is_exempt = is_among("user_email", (reader.email for reader in readers if reader.is_exempt(policy)))
+            value = F.when(is_exempt, F.col(quoted(column))).otherwise(_mask_value(df, column, policy))
+            shown = shown.withColumn(column, value)
+    return shown
 
 
 def visible_to_all(totals: DataFrame, filters: Sequence[Binding], grants: DataFrame) -> DataFrame:

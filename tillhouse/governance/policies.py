@@ -62,6 +62,7 @@ REGION_FILTER = RowFilter(name="region_filter", function="rls_user_region", gran
 
 TAG_POLICIES = (PII_MASK, COUNTRY_FILTER)
 NAMED_POLICIES = (NAME_MASK, REGION_FILTER)
+ALL_POLICIES = (*TAG_POLICIES, *NAMED_POLICIES)
 
 
 class Binding(NamedTuple):
@@ -71,9 +72,13 @@ class Binding(NamedTuple):
     policy: Policy
 
 
-CUSTOMER_NAMES = (Binding("first_name", NAME_MASK), Binding("last_name", NAME_MASK))
-STORE_REGION = (Binding("sales_region", REGION_FILTER),)
-SALE_REGION = (Binding("data_region", REGION_FILTER),)
+def named_bindings(configured: Mapping[str, str], table: Table) -> list[Binding]:
+    """What the configuration binds to a table, given as ``area.table.column`` and the name of a policy."""
+    by_name, prefix = {policy.name: policy for policy in NAMED_POLICIES}, f"{table.area}.{table.name}."
+    if unknown := set(configured.values()) - {"", *by_name}:
+        raise ValueError(f"Unknown policies: {', '.join(sorted(unknown))}")
+    own = {column.removeprefix(prefix): name for column, name in configured.items() if column.startswith(prefix)}
+    return [Binding(column, by_name[name]) for column, name in own.items() if name]
 
 
 def bound_columns(tags: DataFrame, policies: Sequence[Policy] = TAG_POLICIES) -> DataFrame:

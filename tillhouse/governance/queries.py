@@ -7,20 +7,19 @@ A function with a ``source`` takes a folder of extracts, or the TOML file of a d
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.governance import access, lineage, policies, rollout, tags, verification
+from tillhouse.governance import access, lineage, policies, relations, rollout, tags, verification
 from tillhouse.governance.enforcement import as_seen_by_each
-from tillhouse.governance.sql_access import SqlPolicies
+from tillhouse.governance.sql_access import SqlPolicies, acting_as
+from tillhouse.governance.trial import rolled_out
 from tillhouse.operators.unions import labelled
-from tillhouse.plans import gold
-from tillhouse.plans.tables import DIM_CUSTOMERS, DIM_STORES, SILVER_CUSTOMERS
-from tillhouse.session import in_parallel
+from tillhouse.plans.tables import DIM_CUSTOMERS, DIM_STORES, FACT_SALES, SILVER_CUSTOMERS
+from tillhouse.session import materialize
 from tillhouse.sinks.table import Table
 from tillhouse.sources.lineage import INGESTED_AT
-from tillhouse.workspace import Extracts, Workspace, open_workspace
+from tillhouse.workspace import Workspace, open_workspace
 
 # One reader of each kind, whose views the reports below put side by side.
 ADMINISTRATOR = "admin@example.com"
@@ -45,37 +44,34 @@ def _history_masks(data: Workspace) -> list[policies.Binding]:
     return _bindings(data, [policies.PII_MASK], SILVER_CUSTOMERS)[SILVER_CUSTOMERS]
 
 
-def _rolled_out(spark: SparkSession, data_dir: str, reader: str | None = None) -> Extracts:
-    """Store the three governed tables, and roll the extracts' tags and grants out over them."""
-    data = Extracts(spark, data_dir)
-    warehouse = data.warehouse
-
-    def store_customers() -> None:
-        history = warehouse.store(SILVER_CUSTOMERS, data.silver_customers)
-        warehouse.publish(DIM_CUSTOMERS, gold.current_dimension(history, "customer_id"))
-
-    in_parallel(spark, [store_customers, partial(warehouse.publish, DIM_STORES, data.dim_stores)])
-    rollout.roll_out(warehouse, data.catalog_tags, data.reader_grants, data.config.governance.tag_catalog, reader)
-    return data
+def _named(data: Workspace, table: Table) -> list[policies.Binding]:
+    return policies.named_bindings(data.config.governance.bindings, table)
 
 
 def governance_rollout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Install tags, grants, policies and views, and list every column that a policy binds to."""
-    return _rolled_out(spark, data_dir).warehouse.read(rollout.POLICY_BINDINGS)
+    return rolled_out(spark, data_dir).warehouse.read(rollout.POLICY_BINDINGS)
 
 
 def governance_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll governance out, then report each check as passed or failed for a reader without privileges."""
-    data = _rolled_out(spark, data_dir)
-    checks = verification.verify(data.warehouse, data.config.governance.tag_catalog, CANADIAN_ANALYST)
+    data = rolled_out(spark, data_dir)
+    checks = verification.verify(data.warehouse, data.config.governance, CANADIAN_ANALYST)
     return verification.report(spark, checks)
 
 
 def governed_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll governance out, then read the current customers as an analyst does: by SQL, through the governed view."""
-    warehouse = _rolled_out(spark, data_dir, CANADIAN_ANALYST).warehouse
+    warehouse = rolled_out(spark, data_dir).warehouse
     columns = "customer_id, customer_country, customer_address, service_note"
-    return spark.sql(f"SELECT {columns} FROM {warehouse.sql_name(DIM_CUSTOMERS)}_governed")
+    with acting_as(spark, CANADIAN_ANALYST):
+        return materialize(spark.sql(f"SELECT {columns} FROM {rollout.governed_name(warehouse, DIM_CUSTOMERS)}"))
+
+
+def governed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one view per protected table under all its policies, and count what every reader gets from four."""
+    data = rolled_out(spark, data_dir, everything=True)
+    return relations.what_readers_get(data.warehouse, data.config.governance, strangers=[UNKNOWN_READER])
 
 
 def mask_by_tag(spark: SparkSession, source: str) -> DataFrame:
@@ -96,7 +92,7 @@ def mask_named_columns(spark: SparkSession, source: str) -> DataFrame:
     data, readers = open_workspace(spark, source), [ADMINISTRATOR, SERVICE_ACCOUNT, UNKNOWN_READER]
     SqlPolicies.for_session(data.reader_grants).create_function(policies.NAME_MASK)
     names = data.silver_customers.select("customer_id", "__start_at", "first_name", "last_name", "customer_country")
-    return as_seen_by_each(names, policies.CUSTOMER_NAMES, data.reader_grants, readers)
+    return as_seen_by_each(names, _named(data, SILVER_CUSTOMERS), data.reader_grants, readers)
 
 
 def row_filter_by_tag(spark: SparkSession, source: str) -> DataFrame:
@@ -117,9 +113,9 @@ def row_filter_by_region(spark: SparkSession, source: str) -> DataFrame:
     sql = SqlPolicies.for_session(data.reader_grants)
     sql.create_function(policies.REGION_FILTER)
     data.dim_stores.createOrReplaceTempView("dim_stores_all_regions")
-    sql.create_view("dim_stores_by_region", "dim_stores_all_regions", policies.STORE_REGION)
+    sql.create_view("dim_stores_by_region", "dim_stores_all_regions", _named(data, DIM_STORES))
     sales = data.fact_sales.select("transaction_id", "store_id", "data_region", "total_revenue")
-    return as_seen_by_each(sales, policies.SALE_REGION, data.reader_grants, readers)
+    return as_seen_by_each(sales, _named(data, FACT_SALES), data.reader_grants, readers)
 
 
 def mask_leak_check(spark: SparkSession, source: str) -> DataFrame:
@@ -146,7 +142,8 @@ def grant_coverage(spark: SparkSession, source: str) -> DataFrame:
         (data.table(table), policies.Binding(column, policies.COUNTRY_FILTER))
         for table, column in _COUNTRY_COLUMNS.items()
     ]
-    return access.grant_coverage([*filtered, (data.dim_stores, *policies.STORE_REGION)], data.reader_grants)
+    regions = data.dim_stores, policies.Binding("sales_region", policies.REGION_FILTER)
+    return access.grant_coverage([*filtered, regions], data.reader_grants)
 
 
 def access_matrix(spark: SparkSession, source: str) -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.config import GovernanceSettings
 from tillhouse.functions.columns import any_of
 from tillhouse.governance import policies
 from tillhouse.governance.enforcement import as_seen_by
 from tillhouse.governance.readers import identify
 from tillhouse.governance.sql_access import SqlPolicies
 from tillhouse.governance.tags import ALLOWED_VALUES, invalid_assignments
-from tillhouse.plans.tables import DIM_CUSTOMERS, DIM_STORES, FACT_SALES, SILVER_CUSTOMERS, audit_table
+from tillhouse.plans.tables import DIM_CUSTOMERS, DIM_STORES, SILVER_CUSTOMERS, audit_table
 from tillhouse.session import in_parallel, literal_rows
 from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
@@ -29,38 +31,46 @@ _POLICY_SCHEMA = "policy_name string, function string, tag_name string, tag_valu
 
 GRANT_COLUMNS = ("user_email", "grant_kind", "grant_value")
 GOVERNED_TABLES = (SILVER_CUSTOMERS, DIM_CUSTOMERS, DIM_STORES)
-# The views whose policies are bound by column name: the table, the suffix of the view and the bindings.
-NAMED_VIEWS = (
-    (SILVER_CUSTOMERS, "without_names", policies.CUSTOMER_NAMES),
-    (DIM_STORES, "by_region", policies.STORE_REGION),
-    (FACT_SALES, "by_region", policies.SALE_REGION),
-)
 
 
-def roll_out(warehouse: Warehouse, tags: DataFrame, grants: DataFrame, catalog: str, reader: str | None = None) -> None:
+def roll_out(warehouse: Warehouse, tags: DataFrame, grants: DataFrame, settings: GovernanceSettings) -> None:
     """Replace the stored governance tables, the SQL functions of all policies and the views that apply them.
 
-    ``catalog`` is the name under which ``tags`` lists this warehouse. Grants with a null are refused before
-    anything is changed. The views answer for the session's user, or for ``reader`` if given.
+    Grants with a null are refused before anything is changed.
     """
     if not grants.where(any_of(map(F.isnull, GRANT_COLUMNS))).isEmpty():
         raise ValueError("Every grant needs a reader, a kind and a value.")
     _store_tables(warehouse, tags, grants)
-    _install_sql(warehouse, catalog, reader)
+    install_sql(warehouse, settings)
 
 
-def restore_sql(warehouse: Warehouse, catalog: str) -> None:
+def restore_sql(warehouse: Warehouse, settings: GovernanceSettings) -> None:
     """Bring back the functions and views of the last rollout, if this session's catalog has not kept them."""
     mask = f"{warehouse.database('audit')}.{policies.PII_MASK.function}"
     if warehouse.exists(POLICY_BINDINGS) and not warehouse.spark.catalog.functionExists(mask):
-        _install_sql(warehouse, catalog, None)
+        install_sql(warehouse, settings)
 
 
-def _install_sql(warehouse: Warehouse, catalog: str, reader: str | None) -> None:
-    sql = SqlPolicies(warehouse.spark, warehouse.sql_name(READER_GRANTS), warehouse.database("audit"), reader)
-    for policy in (*policies.TAG_POLICIES, *policies.NAMED_POLICIES):
+def governed_name(warehouse: Warehouse, table: Table) -> str:
+    """The one name under which readers query a protected table."""
+    return f"{warehouse.sql_name(table)}_governed"
+
+
+def install_sql(warehouse: Warehouse, settings: GovernanceSettings) -> None:
+    """Define the policies' functions, and for each protected table one view that applies all its policies.
+
+    A table that had a view keeps one, even when its last policy has gone.
+    """
+    spark = warehouse.spark
+    sql = SqlPolicies(spark, warehouse.sql_name(READER_GRANTS), warehouse.database("audit"))
+    for policy in policies.ALL_POLICIES:
         sql.create_function(policy)
-    _publish_views(warehouse, sql, catalog)
+    views = [
+        partial(sql.create_view, governed_name(warehouse, table), warehouse.sql_name(table), bindings)
+        for table, bindings in stored_bindings(warehouse, settings, *warehouse.tables()).items()
+        if bindings or table in GOVERNED_TABLES or spark.catalog.tableExists(governed_name(warehouse, table))
+    ]
+    in_parallel(spark, views)
 
 
 def _store_tables(warehouse: Warehouse, tags: DataFrame, grants: DataFrame) -> None:
@@ -81,32 +91,31 @@ def _store_tables(warehouse: Warehouse, tags: DataFrame, grants: DataFrame) -> N
     in_parallel(spark, [partial(warehouse.publish, table, rows) for table, rows in contents.items()])
 
 
-def _publish_views(warehouse: Warehouse, sql: SqlPolicies, catalog: str) -> None:
-    """Publish ``<table>_governed`` for the governed tables and any other with a bound column, and the named views.
+def stored_bindings(
+    warehouse: Warehouse, settings: GovernanceSettings, *tables: Table
+) -> dict[Table, list[policies.Binding]]:
+    """The policies on stored tables: those bound by name, then those of the last rollout's tags, whose mask wins.
 
-    A named view keeps the masks that tags demand, so that it cannot be used to get around them.
+    A change feed or log that repeats a table's rows has that table's policies beside its own.
     """
-    by_tag = stored_bindings(warehouse, catalog, *warehouse.tables())
-    views = [(table, "governed", bound) for table, bound in by_tag.items() if bound or table in GOVERNED_TABLES]
-    for table, suffix, named in NAMED_VIEWS:
-        if table in by_tag:
-            masks = [binding for binding in by_tag[table] if isinstance(binding.policy, policies.Mask)]
-            views.append((table, suffix, [*named, *masks]))
-
-    def publish(table: Table, suffix: str, bindings: list[policies.Binding]) -> None:
-        sql.create_view(f"{warehouse.sql_name(table)}_{suffix}", warehouse.sql_name(table), bindings)
-
-    in_parallel(warehouse.spark, [partial(publish, *view) for view in views])
+    columns = {table: warehouse.current(table).schema.names for table in tables}
+    asked = defaultdict(list)
+    for table, names in columns.items():
+        for source in {table, table.original}:
+            asked[source] += names
+    by_tag = policies.bindings_of(warehouse.read(POLICY_BINDINGS), settings.tag_catalog, asked)
 
+    def bindings(table: Table) -> list[policies.Binding]:
+        sources = (table.original, table)
+        named = [binding for source in sources for binding in policies.named_bindings(settings.bindings, source)]
+        tagged = [binding for source in sources for binding in by_tag[source]]
+        return [binding for binding in dict.fromkeys(named + tagged) if binding.column in columns[table]]
 
-def stored_bindings(warehouse: Warehouse, catalog: str, *tables: Table) -> dict[Table, list[policies.Binding]]:
-    """The tag policies that the last rollout bound to the columns of stored tables."""
-    columns = {table: warehouse.current(table).schema.names for table in tables}
-    return policies.bindings_of(warehouse.read(POLICY_BINDINGS), catalog, columns)
+    return {table: bindings(table) for table in tables}
 
 
-def read_as(warehouse: Warehouse, catalog: str, table: Table, reader_email: str) -> DataFrame:
-    """Any stored table as a reader sees it under the tag policies of the last rollout."""
+def read_as(warehouse: Warehouse, settings: GovernanceSettings, table: Table, reader_email: str) -> DataFrame:
+    """Any stored table as a reader sees it under all its policies."""
     grants = warehouse.read(READER_GRANTS)
-    (reader,) = identify(grants, [reader_email], policies.TAG_POLICIES)
-    return as_seen_by(warehouse.read(table), stored_bindings(warehouse, catalog, table)[table], grants, reader)
+    (reader,) = identify(grants, [reader_email], policies.ALL_POLICIES)
+    return as_seen_by(warehouse.read(table), stored_bindings(warehouse, settings, table)[table], grants, reader)

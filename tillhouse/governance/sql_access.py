@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
@@ -13,26 +14,36 @@ from tillhouse.governance.policies import Binding, Mask, Policy
 from tillhouse.governance.readers import GROUP
 
 
+@contextmanager
+def acting_as(spark: SparkSession, email: str) -> Iterator[None]:
+    """Let ``current_user()`` be a reader in the queries that this thread runs, as a SQL gateway does for its users."""
+    user = spark._jvm.org.apache.spark.sql.catalyst.CurrentUserContext.CURRENT_USER()
+    before = user.get()
+    user.set(email)
+    try:
+        yield
+    finally:
+        user.set(before)
+
+
 class SqlPolicies:
     """Defines functions and views that look the reader up in the relation named ``grants`` on every query.
 
-    They are kept in ``database``, or without one only for the session. The reader is the session's
-    user, unless a ``reader`` is given to preview what they would see.
+    They are kept in ``database``, or without one only for the session. The reader is the session's user.
     """
 
-    def __init__(self, spark: SparkSession, grants: str, database: str | None = None, reader: str | None = None):
+    def __init__(self, spark: SparkSession, grants: str, database: str | None = None):
         self._spark = spark
         self._grants = grants
-        self._reader = sql_text(reader) if reader else "current_user()"
         self._prefix = f"{database}." if database else ""
         self._create = "CREATE OR REPLACE" if database else "CREATE OR REPLACE TEMPORARY"
 
     @classmethod
-    def for_session(cls, grants: DataFrame, reader: str | None = None) -> SqlPolicies:
+    def for_session(cls, grants: DataFrame) -> SqlPolicies:
         """Policies that last only for the session, over grants that need not be stored."""
         view = f"grants_{uuid.uuid4().hex}"
         grants.createTempView(view)
-        return cls(grants.sparkSession, view, reader=reader)
+        return cls(grants.sparkSession, view)
 
     def create_function(self, policy: Policy) -> None:
         """Define the policy's function. That of a tag policy leaves exemptions to the view that calls it."""
@@ -64,5 +75,5 @@ class SqlPolicies:
         return self._has_grant(GROUP, f"IN ({', '.join(map(sql_text, policy.exempt_groups)) or 'NULL'})")
 
     def _has_grant(self, kind: str, test: str) -> str:
-        condition = f"user_email = {self._reader} AND grant_kind = {sql_text(kind)} AND grant_value {test}"
+        condition = f"user_email = current_user() AND grant_kind = {sql_text(kind)} AND grant_value {test}"
         return f"EXISTS (SELECT 1 FROM {self._grants} WHERE {condition})"

@@ -10,11 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.config import GovernanceSettings
 from tillhouse.governance.access import mask_violations
 from tillhouse.governance.enforcement import masked
 from tillhouse.governance.policies import PII_MASK, TAG_POLICIES, Policy
 from tillhouse.governance.readers import Reader, identify
-from tillhouse.governance.rollout import POLICIES, READER_GRANTS, TAG_ASSIGNMENTS, stored_bindings
+from tillhouse.governance.rollout import POLICIES, READER_GRANTS, TAG_ASSIGNMENTS, governed_name, stored_bindings
+from tillhouse.governance.sql_access import acting_as
 from tillhouse.governance.tags import has_tag, missing_required_tags
 from tillhouse.plans.tables import SILVER_CUSTOMERS
 from tillhouse.session import in_parallel, literal_rows
@@ -25,7 +27,6 @@ PERSONAL_COLUMNS = (("bronze", "raw_customers", "customer_address"), ("silver",
 AUDIT_COLUMNS = tuple(
     ("audit", "audit_logs", name) for name in ("log_id", "job_name", "execution_status", "start_time", "log_timestamp")
 )
-NAMED_IN_DETAIL = 100
 
 
 class Check(NamedTuple):
@@ -40,9 +41,9 @@ class GovernanceError(RuntimeError):
     """At least one governance check failed."""
 
 
-def verify(warehouse: Warehouse, catalog: str, reader_email: str | None = None) -> list[Check]:
+def verify(warehouse: Warehouse, settings: GovernanceSettings, reader_email: str | None = None) -> list[Check]:
     """Run all checks, as the given reader or the session's user. One that fails or breaks hides no other."""
-    inspector = _Inspector(warehouse, catalog)
+    inspector = _Inspector(warehouse, settings)
     reader = inspector.identify(reader_email)
     runtime = "data visible to exempt user" if reader.is_exempt(PII_MASK) else "masking enforced"
     inspections = {
@@ -78,10 +79,10 @@ def _check(name: str, inspect: Callable[[], list[str]]) -> Check:
 class _Inspector:
     """Each inspection lists its problems in words; none means that the check passes."""
 
-    def __init__(self, warehouse: Warehouse, catalog: str):
+    def __init__(self, warehouse: Warehouse, settings: GovernanceSettings):
         self._warehouse = warehouse
         self._spark = warehouse.spark
-        self._catalog = catalog
+        self._settings = settings
 
     def identify(self, email: str | None) -> Reader:
         email = email or self._spark.range(1).select(F.current_user()).first()[0]
@@ -97,10 +98,9 @@ class _Inspector:
         return [f"{column} is not listed" for column in self._absent(AUDIT_COLUMNS, self._tags())]
 
     def gold_tables_lacking_tags(self) -> list[str]:
-        lacking = missing_required_tags(self._tags())
-        named = lacking.orderBy("table_name").take(NAMED_IN_DETAIL)
-        problems = [f"gold.{row.table_name} lacks a required tag" for row in named]
-        return problems if len(named) < NAMED_IN_DETAIL else [*problems, f"{lacking.count()} tables in all"]
+        problems = F.sort_array(F.collect_list(F.format_string("gold.%s lacks a required tag", "table_name")))
+        (text,) = missing_required_tags(self._tags()).agg(F.array_join(problems, "; ")).first()
+        return [text] if text else []
 
     def missing_policy(self, policy: Policy) -> list[str]:
         absent = self._warehouse.read(POLICIES).where(F.col("policy_name") == policy.name).isEmpty()
@@ -111,15 +111,19 @@ class _Inspector:
         return [] if self._spark.catalog.functionExists(name) else [f"{name} is not defined"]
 
     def wrongly_shown_addresses(self, reader: Reader) -> list[str]:
-        shown, exempt = self._warehouse.read(SILVER_CUSTOMERS), reader.is_exempt(PII_MASK)
-        if not exempt:
-            shown = masked(shown, stored_bindings(self._warehouse, self._catalog, SILVER_CUSTOMERS)[SILVER_CUSTOMERS])
-        rows, wrong = mask_violations(shown, "customer_address", exempt).first()
+        """Look through the view that readers query. Rows that it filters out must be masked by their tags too."""
+        exempt, history = reader.is_exempt(PII_MASK), self._warehouse.read(SILVER_CUSTOMERS)
+        bindings = stored_bindings(self._warehouse, self._settings, SILVER_CUSTOMERS)[SILVER_CUSTOMERS]
+        rows, wrong = mask_violations(masked(history, [] if exempt else bindings), "customer_address", exempt).first()
+        if not wrong:
+            with acting_as(self._spark, reader.email):
+                view = self._spark.table(governed_name(self._warehouse, SILVER_CUSTOMERS))
+                rows, wrong = mask_violations(view, "customer_address", exempt).first()
         problem = f"{wrong} of {rows} addresses are {'hidden from' if exempt else 'clear to'} {reader.email}"
         return [problem] if wrong else []
 
     def _tags(self) -> DataFrame:
-        return self._warehouse.read(TAG_ASSIGNMENTS).where(F.col("catalog_name") == self._catalog)
+        return self._warehouse.read(TAG_ASSIGNMENTS).where(F.col("catalog_name") == self._settings.tag_catalog)
 
     def _absent(self, expected: Sequence[tuple[str, str, str]], tags: DataFrame) -> list[str]:
         wanted = [".".join(column) for column in expected]

@@ -2,31 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import suppress
 from dataclasses import astuple
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.audit.log import AuditLog
 from tillhouse.config import CollectionFeed, Config, CsvFeed, ExternalFeed, FileFeed, TopicFeed
-from tillhouse.operators.unions import labelled
+from tillhouse.jobs.erasure import without_erased
+from tillhouse.plans.silver import CUSTOMERS
 from tillhouse.plans.tables import audit_table
 from tillhouse.session import in_parallel, literal_rows
-from tillhouse.sinks.warehouse import ROWS, Warehouse
+from tillhouse.sinks.exports import Export, add_exports, stored_exports, write_export
+from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources import csv_files, csv_types, documents, topics
 from tillhouse.sources.csv_files import CsvFile
+from tillhouse.sources.csv_rescue import read_rescuing
 from tillhouse.sources.lineage import SOURCE_FILE, SOURCE_SYSTEM, SOURCE_TOPIC, with_lineage
 from tillhouse.streaming.runs import append_stream, for_each_batch
+from tillhouse.streaming.updates import batch_load
 
 FILES_JOB, TOPICS_JOB, COLLECTIONS_JOB = "bronze_files", "bronze_topics", "bronze_collections"
 
 HEADER_DRIFT = audit_table("csv_header_drift", "Loaded files whose header differs from the remembered columns")
 COLUMN_PROFILES = audit_table("csv_column_profiles", "The inferred type and empty cells of every landed column")
 _DRIFT_SCHEMA = "source_file string, added_columns array<string>, missing_columns array<string>, reordered boolean"
+_PROFILE_SCHEMA = "entity string, column_name string, ordinal int, inferred_type string, empty_cells bigint"
 
 
 class HeaderDriftError(ValueError):
@@ -58,27 +63,36 @@ class BronzeJob:
         """Append each CSV file that the feed's folder has gained, exactly once, and count the rows.
 
         The stream carries only file names, at most ``files_per_batch`` at a time, so that each batch
-        can be read under the headers that its files really have.
+        can be read under the headers that its files really have. The audit row counts as failed the lines
+        from which something was rescued; they are loaded too.
         """
         with self.log.task(FILES_JOB, feed.table) as tally:
 
             def load_batch(listing: DataFrame, batch_id: int) -> None:
-                paths = [file.path for file in listing.collect()]
-                if files := csv_files.inspect_files(self._spark, paths):
-                    tally.processed += self._append_files(feed, files, f"batch-{batch_id}")
+                paths, load = [file.path for file in listing.collect()], batch_load(batch_id)
+                files = csv_files.inspect_files(self.warehouse.files, paths, "" if feed.on_drift == "rescue" else " ")
+                if files and not self.warehouse.has_load(feed.bronze_table, load):
+                    rows, damage = self._typed_lines(feed, files, load), Observation()
+                    counted = rows.observe(damage, F.count(csv_files.RESCUED).alias("lines"))
+                    stamped = with_lineage(counted, SOURCE_FILE, F.col(SOURCE_FILE))
+                    tally.processed += self.warehouse.append(feed.bronze_table, stamped, load)
+                    tally.failed += damage.get["lines"]
 
             arrivals = csv_files.watch_files(self._spark, feed.path, feed.files_per_batch)
             for_each_batch(self.warehouse, feed.bronze_table, arrivals, load_batch)
         return tally.processed
 
-    def _append_files(self, feed: FileFeed, files: Sequence[CsvFile], load: str) -> int:
+    def _typed_lines(self, feed: FileFeed, files: Sequence[CsvFile], load: str) -> DataFrame:
         """Type known columns as remembered, and infer only those never seen before, which the table then gains."""
         remembered = self.remembered_schema(feed)
+        if feed.on_drift == "rescue":
+            if not remembered and not feed.types:
+                raise LookupError(f"{feed.name} has neither a remembered schema nor declared types to keep to.")
+            return read_rescuing(self._spark, files, remembered or StructType.fromDDL(feed.types))
         self._check_headers(feed, files, remembered.names or list(files[0].header), load)
-        cells = csv_files.read_cells(self._spark, files)
-        schema = StructType([*remembered, *csv_types.infer_schema(cells.drop(*remembered.names), feed.types)])
-        rows = with_lineage(csv_types.apply_schema(cells, schema), SOURCE_FILE, F.col(SOURCE_FILE))
-        return self.warehouse.append(feed.bronze_table, rows, load)
+        cells = csv_files.read_cells(self._spark, files, feed.multiline)
+        added = csv_types.infer_schema([cells.drop(*remembered.names)], feed.types)
+        return csv_types.apply_schema(cells, StructType([*remembered, *added]))
 
     def _check_headers(self, feed: FileFeed, files: Sequence[CsvFile], expected: list[str], load: str) -> None:
         drifted = [drift for file in files if (drift := csv_files.header_drift(file, expected))]
@@ -108,24 +122,29 @@ class BronzeJob:
         A feed that has no schema yet keeps the inferred one for its later loads.
         """
         feeds = {feed.name: feed for feed in (*self.config.files.values(), *self.config.external.values())}
-        landed = in_parallel(self._spark, [partial(self._landed_cells, feed) for feed in feeds.values()])
-        profiles = {name: csv_types.profile_columns(cells) for name, cells in zip(feeds, landed, strict=True)}
-        stored = self.warehouse.store(COLUMN_PROFILES, labelled("entity", profiles))
-        columns = sorted(stored.collect(), key=lambda column: column.ordinal)
-
-        def remember(feed: CsvFeed) -> None:
-            types = {column.column_name: column.inferred_type for column in columns if column.entity == feed.name}
-            if not self.remembered_schema(feed):
-                self.warehouse.declare(feed.bronze_table, csv_types.schema_of(types, feed.types))
-
-        in_parallel(self._spark, [partial(remember, feed) for feed in feeds.values()])
-        return stored
-
-    def _landed_cells(self, feed: CsvFeed) -> DataFrame:
-        files = csv_files.inspect_files(self._spark, [feed.path])
-        if not files:
+        profiles = dict(zip(feeds, in_parallel(self._spark, [partial(self._profile, feed) for feed in feeds.values()])))
+        rows = [
+            (entity, name, ordinal, *profile)
+            for entity, columns in profiles.items()
+            for ordinal, (name, profile) in enumerate(columns.items(), start=1)
+        ]
+        return self.warehouse.store(COLUMN_PROFILES, literal_rows(self._spark, rows, _PROFILE_SCHEMA))
+
+    def _profile(self, feed: CsvFeed) -> dict[str, csv_types.ColumnProfile]:
+        profiles = csv_types.profile_columns(self._landed_cells(feed))
+        if not self.remembered_schema(feed):
+            self.warehouse.declare(feed.bronze_table, csv_types.schema_of(profiles, feed.types))
+        return profiles
+
+    def _landed_cells(self, feed: CsvFeed) -> Iterator[DataFrame]:
+        """The cells of all the feed's files, one bounded batch of files after another."""
+        found = False
+        for paths in csv_files.list_files(self._spark, feed.path, feed.files_per_batch):
+            if files := csv_files.inspect_files(self.warehouse.files, paths):
+                found = True
+                yield csv_files.read_cells(self._spark, files, feed.multiline)
+        if not found:
             raise FileNotFoundError(f"There is no CSV file below {feed.path}.")
-        return csv_files.read_cells(self._spark, files)
 
     def link_files(self, feed: ExternalFeed) -> str:
         """Define a table over CSV files without copying them, and return its SQL name.
@@ -151,32 +170,33 @@ class BronzeJob:
 
     # Collections
 
-    def load_collection(self, feed: CollectionFeed) -> int:
-        """Load the newest snapshot of a collection, and count its documents.
+    def load_collection(self, feed: CollectionFeed, reload: bool = False) -> int:
+        """Replace the feed's table, rows and schema, with the newest snapshot, and count its documents.
 
-        Older exports that were never loaded go first, side by side, because the history needs them all.
-        One of those that is empty is logged as failed, but does not block the feed.
+        If that is empty or corrupt, nothing is written. Older exports that were never loaded, or with ``reload`` all
+        of them, are stored for the history without ever being shown. One of those that is empty is logged as
+        failed, but does not block the feed.
         """
-        *older, newest = documents.list_snapshots(self.warehouse.files, self.config.document_store, feed)
-
-        def catch_up(snapshot: documents.Snapshot) -> None:
-            if not self.warehouse.files.exists(self._marker(feed, snapshot)):
-                with suppress(documents.EmptyCollectionError):
-                    self.load_snapshot(feed, snapshot)
+        table = feed.bronze_table
 
-        in_parallel(self._spark, [partial(catch_up, snapshot) for snapshot in older])
-        return self.load_snapshot(feed, newest)
+        def catch_up(snapshot: documents.Snapshot) -> Export | None:
+            with suppress(documents.EmptyCollectionError), self.log.task(COLLECTIONS_JOB, feed.table) as own_tally:
+                export = write_export(self.warehouse, table, snapshot.label, self._documents(feed, snapshot))
+                own_tally.processed = export.rows
+                return export
+            return None
 
-    def load_snapshot(self, feed: CollectionFeed, snapshot: documents.Snapshot) -> int:
-        """Replace the feed's table, rows and schema, with one snapshot. An empty one is refused."""
         with self.log.task(COLLECTIONS_JOB, feed.table) as tally:
-            found = documents.read_snapshot(self._spark, self.config.document_store, feed, snapshot)
-            rows = with_lineage(found, SOURCE_SYSTEM, F.lit(feed.label), at=snapshot.taken_at)
-            version = self.warehouse.publish(feed.bronze_table, rows, {"taken_at": snapshot.taken_at.isoformat()})
-            self.warehouse.files.make_folder(self._marker(feed, snapshot))
-            tally.processed = version.notes[ROWS]
+            *older, newest = documents.list_snapshots(self.warehouse.files, self.config.document_store, feed)
+            loaded = {export.taken_at for export in stored_exports(self.warehouse, table)}
+            writes = [partial(write_export, self.warehouse, table, newest.label, self._documents(feed, newest))]
+            writes += [partial(catch_up, snapshot) for snapshot in older if reload or snapshot.label not in loaded]
+            shown, *caught_up = in_parallel(self._spark, writes)
+            add_exports(self.warehouse, table, shown, filter(None, caught_up))
+            tally.processed = shown.rows
         return tally.processed
 
-    def _marker(self, feed: CollectionFeed, snapshot: documents.Snapshot) -> str:
-        """An empty folder that exists once the snapshot has been loaded."""
-        return self.warehouse.path(feed.bronze_table, "checkpoint", f"{snapshot.taken_at:%Y%m%dT%H%M%S.%f%z}")
+    def _documents(self, feed: CollectionFeed, snapshot: documents.Snapshot) -> DataFrame:
+        found = documents.read_snapshot(self._spark, self.config.document_store, feed, snapshot)
+        allowed = without_erased(self.warehouse, found) if feed.name == CUSTOMERS.feed else found
+        return with_lineage(allowed, SOURCE_SYSTEM, F.lit(feed.label), at=snapshot.taken_at)

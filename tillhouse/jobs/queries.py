@@ -9,7 +9,7 @@ from tillhouse.audit.telemetry import rows_by_flow
 from tillhouse.config import load_config
 from tillhouse.governance.lineage import lineage_edges
 from tillhouse.jobs.bronze import BronzeJob
-from tillhouse.jobs.gold import GoldJob
+from tillhouse.jobs.gold import GoldJob, measure_tables
 from tillhouse.jobs.refresh import run_layer
 from tillhouse.jobs.silver import SilverJob
 from tillhouse.plans.silver import order_lines
@@ -66,7 +66,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     SilverJob(data.warehouse, data.config, data.bronze).run()
     job = GoldJob(data.warehouse, data.config, data.bronze)
     job.run()
-    return job.summary()
+    return measure_tables(data.warehouse, job.tables)
 
 
 def silver_flow_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ def refresh(warehouse: Warehouse, config: Config) -> list[Check]:
     """Run all layers in order, and return the results of the governance checks.
 
     A layer that fails is logged and stops those after it, while every table keeps its last whole version.
-    Running again is always safe: it loads only unseen files and messages.
+    Running again is always safe: it loads only unseen files and messages, and rebuilds only what they change.
     """
     warehouse.attach()
     load_bronze(warehouse, config)
@@ -70,8 +70,8 @@ def govern(warehouse: Warehouse, config: Config) -> list[Check]:
             tags = spark.read.parquet(settings.tags)
         else:
             tags = describe_warehouse(warehouse, settings.tag_catalog, settings.assignments)
-        roll_out(warehouse, tags, spark.read.parquet(settings.grants), settings.tag_catalog)
-        checks = verify(warehouse, settings.tag_catalog, settings.verify_as or None)
+        roll_out(warehouse, tags, spark.read.parquet(settings.grants), settings)
+        checks = verify(warehouse, settings, settings.verify_as or None)
         warehouse.append(GOVERNANCE_CHECKS, report(spark, checks).withColumn("checked_at", F.current_timestamp()))
         tally.processed, tally.failed = len(checks), sum(not check.passed for check in checks)
     return checks

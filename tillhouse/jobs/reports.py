@@ -28,6 +28,7 @@ _FOR_GOLD = (
     business.revenue_by_country_region,
     business.revenue_by_member_card,
     business.sales_at_historical_price,
+    business.stock_reconciliation,
     business.stockout_episodes,
     business.store_monthly_scorecard,
     business.top_products_by_region,

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from tillhouse.config import Config
-from tillhouse.plans.bronze import new_loads
 from tillhouse.plans.tables import GOLD_FEEDS
 from tillhouse.sinks.change_feed import unrecorded_versions
+from tillhouse.sinks.exports import stored_exports
 from tillhouse.sinks.warehouse import Warehouse
 
 
-def expired_folders(warehouse: Warehouse, config: Config, keep_versions: int = 2) -> list[str]:
+def expired_folders(warehouse: Warehouse, keep_versions: int = 2) -> list[str]:
     """List the folders of older versions and of failed writes.
 
     Versions whose changes are still to be recorded are spared. So is one load of every snapshot of a
@@ -17,13 +16,10 @@ def expired_folders(warehouse: Warehouse, config: Config, keep_versions: int = 2
     """
     if keep_versions < 1:
         raise ValueError("At least the current version of each table must be kept.")
-    collections = {feed.bronze_table for feed in config.collections.values()}
     folders = []
     for table in warehouse.tables():
-        needed = []
-        if table in collections:
-            needed = new_loads(warehouse, table)
-        elif table in GOLD_FEEDS:
-            needed = [number - 1 for number in unrecorded_versions(warehouse, table)]
+        needed = [export.folder for export in stored_exports(warehouse, table)]
+        if table in GOLD_FEEDS:
+            needed += [warehouse.version(table, number - 1).folder for number in unrecorded_versions(warehouse, table)]
         folders += warehouse.superseded_folders(table, keep_versions, needed)
     return folders

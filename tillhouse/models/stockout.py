@@ -9,10 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import DAY_SECONDS, period_number
 from tillhouse.operators.running import with_running
 from tillhouse.plans.tables import SHELF, audit_table, gold_table
-from tillhouse.reports.inventory import complete_readings
+from tillhouse.reports.inventory import complete_readings, reading_block
 from tillhouse.session import literal_rows, materialize
 from tillhouse.sinks.warehouse import Warehouse
 
@@ -35,7 +34,7 @@ def examples(inventory: DataFrame) -> DataFrame:
     along_shelf = {
         "keys": SHELF,
         "order": ["inventory_date"],
-        "block": period_number("inventory_date", DAY_SECONDS),
+        "block": reading_block(),
         "include_current": False,
     }
     following = {"next": (F.min, F.struct("inventory_date", "stock_on_hand"))}

@@ -37,8 +37,9 @@ def survivor_changes(known: DataFrame, arrivals: DataFrame, key: str, highest: S
     """
     challengers = keep_one(arrivals, [key], highest).withColumn(SIGN, F.lit(1))
     holders = known.join(arrivals.select(key).distinct(), key, "left_semi").withColumn(SIGN, F.lit(-1))
-    contest = challengers.unionByName(holders)
+    both = challengers.unionByName(holders, allowMissingColumns=True)
     # The sign is the last column, so a known row wins a tie.
+    contest = both.select(*map(quoted, both.drop(SIGN).columns), SIGN)
     ranking = _ranking(contest, [key], highest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranked = contest.withColumns({"_rank": F.row_number().over(ranking), "_winner": F.first(SIGN).over(ranking)})
     return ranked.where("_winner = 1 AND _rank IN (1, 2)").drop("_rank", "_winner")

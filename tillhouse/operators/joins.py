@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds much of the data.
+"""Joins that stay balanced when one key holds much of the data.
 
 Adaptive execution splits the partition of a hot join key, but only if the join shares its partitioning with
 no step before or after it. A plain equi-join next to a grouping or window on the same key would share it.
@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import all_of
-from tillhouse.operators.layout import broadcast_if_small
+from tillhouse.operators.layout import broadcast_if_small, shuffle_tasks
+
+ROWS_PER_SALT = 256
 
 
 def attach(
@@ -44,3 +46,17 @@ def enrich(
     """
     known = dimension.where(F.isnotnull(key)).select(F.col(key).cast(df.schema[key].dataType), *attributes)
     return attach(df, broadcast_if_small(known), [key], "inner" if required else "left", only_if)
+
+
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """A many-to-many join whose hot keys are shared among tasks by the pairs that they make.
+
+    Adaptive execution sees only input bytes, and a few thousand rows can make millions of pairs. So a key's left
+    rows are salted by their number, as ``spread_by`` hashes, and its right rows are repeated for every salt.
+    """
+    tasks = shuffle_tasks(left)
+    salts = left.groupBy(*keys).agg(F.least(F.ceil(F.count("*") / ROWS_PER_SALT), F.lit(tasks)).alias("_salts"))
+    salted = attach(left, salts, keys).withColumn("_salt", F.pmod(F.xxhash64(*spread_by), "_salts"))
+    repeated = attach(right, salts, keys).withColumn("_salt", F.explode(F.expr("sequence(0L, _salts - 1)")))
+    salted, repeated = (side.drop("_salts").repartition(tasks, *keys, "_salt") for side in (salted, repeated))
+    return salted.join(repeated, [*keys, "_salt"]).drop("_salt")

@@ -18,10 +18,12 @@ def with_json(df: DataFrame, name: str, text: Column, data_type: str) -> DataFra
 
     The column is null unless the text is one whole object. A field of the wrong type is null on its
     own. Spark's parser stops after the first value, so the text is wrapped in an object whose last
-    field is reached only if nothing trails it. The parse sits in a generator because the optimizer
-    would otherwise copy it into every filter on a decoded field.
+    field is reached only if nothing trails it, or only further fields. Those are caught by also counting
+    the text as one element of an array. The parse sits in a generator because the optimizer would
+    otherwise copy it into every filter on a decoded field.
     """
-    wrapped = F.concat(F.lit('{"_body":'), text, F.lit(',"_whole":true}'))
+    is_alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    wrapped = F.when(is_alone, F.concat(F.lit('{"_body":'), text, F.lit(',"_whole":true}')))
     parsed = F.from_json(wrapped, f"_body {data_type}, _whole boolean", _STRICT)
     return (
         df.select("*", F.inline(F.array(parsed)))

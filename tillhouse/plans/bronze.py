@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.config import Config
-from tillhouse.sinks.table import Table
+from tillhouse.sinks.exports import read_exports, stored_exports
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.extracts import FEED_EXTRACTS, read_extract, read_for_parsing
 from tillhouse.sources.lineage import INGESTED_AT
@@ -40,9 +40,12 @@ class Bronze(Protocol):
     def loads(self, feed: str, after: int | None = None) -> Loads:
         """The loads of a collection after load number ``after``, by default all."""
 
+    def state(self, feed: str) -> str | None:
+        """A text that changes whenever the feed's rows may have; ``None`` if that cannot be told."""
+
 
 class StoredBronze:
-    """The bronze tables of a warehouse. The versions of a collection's table are its snapshots."""
+    """The bronze tables of a warehouse."""
 
     def __init__(self, warehouse: Warehouse, config: Config):
         self._warehouse = warehouse
@@ -60,15 +63,11 @@ class StoredBronze:
 
     def loads(self, feed: str, after: int | None = None) -> Loads:
         table = self._config.collections[feed].bronze_table
-        snapshots = self._warehouse.read_versions(table, new_loads(self._warehouse, table, after or 0))
-        return Loads(snapshots, self._warehouse.current(table).number)
-
+        exports = stored_exports(self._warehouse, table)
+        return Loads(read_exports(self._warehouse, table, exports[after:]), len(exports))
 
-def new_loads(warehouse: Warehouse, table: Table, after: int = 0) -> list[int]:
-    """The versions of a collection's table beyond ``after``, without those that loaded the same export once more."""
-    numbers = range(max(after, 1), warehouse.current(table).number + 1)
-    notes = {number: warehouse.version(table, number).notes for number in numbers}
-    return [number for number in numbers if number > after and notes[number] != notes.get(number - 1)]
+    def state(self, feed: str) -> str | None:
+        return self._warehouse.state(self._config.feeds[feed].bronze_table)
 
 
 class ExtractBronze:
@@ -99,6 +98,9 @@ class ExtractBronze:
     def loads(self, feed: str, after: int | None = None) -> Loads:
         return Loads([as_snapshot_rows(self.read(feed))], None)
 
+    def state(self, feed: str) -> str | None:
+        return None
+
 
 def as_snapshot_rows(documents: DataFrame) -> DataFrame:
     """Give the rows of a document extract the shape that a bronze load gives them."""

@@ -33,10 +33,16 @@ _STORE_AREAS = "total_sqft int, grocery_sqft int"
 _REGION_NAMES = "sales_region string, sales_district string"
 
 
+def _with_whole_ids(rows: DataFrame) -> DataFrame:
+    """Ids become text by way of whole numbers, as the dimensions' do, so that ``1.0`` and ``001`` still match ``1``."""
+    others = [f"{name} bigint" for name, kind in rows.dtypes if name in (*SHELF, "customer_id") and kind != "bigint"]
+    return conform(rows, ", ".join(others), keep_others=True) if others else rows
+
+
 def till_lines(transactions: DataFrame, day_formats: Sequence[str] = ()) -> DataFrame:
     """Conform lines from the till files. They carry no id, so one is derived from their raw values."""
     line_id = composite_key("batch", "store_id", "customer_id", "product_id", "transaction_date")
-    labelled = transactions.withColumns({"transaction_id": line_id, "source_type": F.lit(FROM_FILES)})
+    labelled = _with_whole_ids(transactions).withColumns({"transaction_id": line_id, "source_type": F.lit(FROM_FILES)})
     return conform(labelled, TRANSACTION, day_formats=day_formats)
 
 
@@ -46,7 +52,7 @@ def order_lines(orders: DataFrame, day_formats: Sequence[str] = ()) -> DataFrame
         line_id = F.col("order_id")
     else:
         line_id = composite_key("stream", "customer_id", "product_id", "transaction_date")
-    labelled = orders.withColumns({"transaction_id": line_id, "source_type": F.lit(FROM_TOPIC)})
+    labelled = _with_whole_ids(orders).withColumns({"transaction_id": line_id, "source_type": F.lit(FROM_TOPIC)})
     return conform(labelled, TRANSACTION, day_formats=day_formats)
 
 
@@ -79,7 +85,7 @@ def stores_with_regions(stores: DataFrame, regions: DataFrame) -> DataFrame:
 
 def distinct_returns(returns: DataFrame, day_formats: Sequence[str] = ()) -> DataFrame:
     """Returns have no id, so rows that are equal once conformed count as one."""
-    return conform(returns, RETURN, day_formats=day_formats).distinct()
+    return conform(_with_whole_ids(returns), RETURN, day_formats=day_formats).distinct()
 
 
 def stock_readings(inventory: DataFrame, day_formats: Sequence[str] = ()) -> DataFrame:
@@ -87,7 +93,8 @@ def stock_readings(inventory: DataFrame, day_formats: Sequence[str] = ()) -> Dat
     date_column = first_present(inventory.columns, "inventory_date", "stock_date")
     if date_column is None:
         raise ValueError("An inventory feed needs an inventory_date or a stock_date column.")
-    return conform(inventory.withColumnRenamed(date_column, "inventory_date"), READING, day_formats=day_formats)
+    dated = _with_whole_ids(inventory).withColumnRenamed(date_column, "inventory_date")
+    return conform(dated, READING, day_formats=day_formats)
 
 
 def latest_counts(*inventories: DataFrame, day_formats: Sequence[str] = ()) -> DataFrame:

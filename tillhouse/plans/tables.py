@@ -33,12 +33,8 @@ SILVER_RETURNS = silver_table("silver_returns", "Distinct returns that meet ever
 SILVER_INVENTORY = silver_table(
     "silver_inventory", "One stock reading per store, product and date", key=(*SHELF, "inventory_date")
 )
-SILVER_CUSTOMERS = silver_table(
-    "silver_customers", "Every version of every customer", key=("customer_id", START), slice_by="customer_id"
-)
-SILVER_PRODUCTS = silver_table(
-    "silver_products", "Every price and cost of every product", key=("product_id", START), slice_by="product_id"
-)
+SILVER_CUSTOMERS = silver_table("silver_customers", "Every version of every customer", key=("customer_id", START))
+SILVER_PRODUCTS = silver_table("silver_products", "Every price and cost of every product", key=("product_id", START))
 
 DIM_CUSTOMERS = gold_table("dim_customers", "The current version of every customer", "high", key=("customer_id",))
 DIM_PRODUCTS = gold_table("dim_products", "The current version of every product", "low", key=("product_id",))

@@ -9,15 +9,24 @@ from tillhouse.functions.times import DAY_SECONDS, period_number, seconds_betwee
 from tillhouse.operators.dedup import keep_one
 from tillhouse.operators.joins import attach
 from tillhouse.operators.running import with_running
+from tillhouse.operators.unions import unite
 from tillhouse.plans.tables import SHELF
 from tillhouse.session import materialize
 
 COVER_DAYS = 28
+# Shelves are counted every few days, so a block this long holds many readings, and yet a year splits a hot shelf.
+BLOCK_DAYS = 45
 
 
-def complete_readings(inventory: DataFrame) -> DataFrame:
+def reading_block(instant: str = "inventory_date") -> Column:
+    """The block in which running values along a shelf are computed."""
+    return period_number(instant, BLOCK_DAYS * DAY_SECONDS)
+
+
+def complete_readings(inventory: DataFrame, *carried: str) -> DataFrame:
     """The readings that say which shelf had how much stock when."""
-    return inventory.select(*SHELF, "inventory_date", "stock_on_hand").dropna()
+    needed = [*SHELF, "inventory_date", "stock_on_hand"]
+    return inventory.select(*needed, *carried).dropna(subset=needed)
 
 
 def shelves_to_reorder(inventory: DataFrame, sales: DataFrame) -> DataFrame:
@@ -50,7 +59,7 @@ def stockouts(inventory: DataFrame) -> DataFrame:
         {"restocked_at": (F.min, F.when(F.col("stock_on_hand") > 0, F.col("inventory_date")))},
         keys=SHELF,
         order=["inventory_date"],
-        block=period_number("inventory_date", DAY_SECONDS),
+        block=reading_block(),
         backwards=True,
     )
     episodes = (
@@ -64,3 +73,40 @@ def stockouts(inventory: DataFrame) -> DataFrame:
     )
     days_out = (seconds_between("started_at", "restocked_at") / DAY_SECONDS).alias("days_out")
     return episodes.select(*SHELF, "started_at", "last_empty_at", "restocked_at", "readings", days_out)
+
+
+def reconcile_stock(inventory: DataFrame, sales: DataFrame, returns: DataFrame) -> DataFrame:
+    """Set the change between consecutive counts of a shelf against its sales and returns from the first until the next.
+
+    A negative rest means that goods are missing, a positive one that goods arrived. Trade is summed per instant and
+    then along the shelf, so an interval is the difference of two running totals and needs no range join.
+    """
+    counts = materialize(complete_readings(inventory, "data_region"))
+    trade = unite(
+        [
+            sales.selectExpr(*SHELF, "transaction_date AS at", "quantity AS sold", "0 AS returned"),
+            returns.selectExpr(*SHELF, "return_date AS at", "0 AS sold", "returned_quantity AS returned"),
+        ]
+    )
+    moments = (
+        attach(trade.dropna(), counts.select(*SHELF).distinct(), SHELF, "left_semi")
+        .groupBy(*SHELF, "at")
+        .agg(F.sum("sold").alias("sold"), F.sum("returned").alias("returned"))
+    )
+    along_shelf = {"keys": SHELF, "order": ["at", "is_trade"], "block": reading_block("at")}
+    events = unite([counts.withColumnRenamed("inventory_date", "at"), materialize(moments)])
+    events = events.fillna(0, ["sold", "returned"]).withColumn("is_trade", F.isnull("stock_on_hand"))
+    totals = with_running(events, {name: (F.sum, F.col(name)) for name in ("sold", "returned")}, **along_shelf)
+    previous = {"opening": (F.max, F.struct("at", "stock_on_hand", "sold", "returned"))}
+    intervals = with_running(materialize(totals.where("NOT is_trade")), previous, include_current=False, **along_shelf)
+    return intervals.where("opening IS NOT NULL").selectExpr(
+        *SHELF,
+        "data_region",
+        "opening.at AS opened_at",
+        "at AS closed_at",
+        "opening.stock_on_hand AS opening_stock",
+        "stock_on_hand AS closing_stock",
+        "sold - opening.sold AS units_sold",
+        "returned - opening.returned AS units_returned",
+        "units_sold - units_returned + closing_stock - opening_stock AS unexplained_units",
+    )

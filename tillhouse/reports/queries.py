@@ -61,6 +61,12 @@ def stockout_episodes(spark: SparkSession, source: str) -> DataFrame:
     return inventory.stockouts(open_workspace(spark, source).silver_inventory)
 
 
+def stock_reconciliation(spark: SparkSession, source: str) -> DataFrame:
+    """Each change in counted stock against the sales and returns in between, to show shrinkage and deliveries."""
+    data = open_workspace(spark, source)
+    return inventory.reconcile_stock(data.fact_inventory_snapshot, data.fact_sales, data.fact_returns)
+
+
 def revenue_by_member_card(spark: SparkSession, source: str) -> DataFrame:
     """Monthly sales by the loyalty tier and income band that customers had at the time."""
     data = open_workspace(spark, source)

@@ -8,7 +8,6 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import sql_text
-from tillhouse.sinks.table import SLICE
 
 
 def register_external(
@@ -21,12 +20,8 @@ def register_external(
     options: Mapping[str, str] | None = None,
     comment: str = "",
     properties: Mapping[str, str] | None = None,
-    slices: Mapping[str, str] | None = None,
 ) -> None:
-    """Define or redefine an external table over files that stay where they are.
-
-    ``slices`` maps slice numbers to their folders, each of which becomes a partition.
-    """
+    """Define or redefine an external table over files that stay where they are."""
     if spark.catalog.tableExists(name):
         _require_external(spark, name)
         spark.sql(f"DROP TABLE {name}")
@@ -35,12 +30,13 @@ def register_external(
         clauses.append(f"OPTIONS ({_assignments(options)})")
     if properties:
         clauses.append(f"TBLPROPERTIES ({_assignments(properties)})")
-    if slices is not None:
-        clauses.append(f"PARTITIONED BY ({SLICE} INT)")
     spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING {file_format} {' '.join(clauses)}")
-    if slices:
-        partitions = (f"PARTITION ({SLICE} = {number}) LOCATION {sql_text(path)}" for number, path in slices.items())
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(partitions)}")
+
+
+def register_view(spark: SparkSession, name: str, query: str, comment: str, properties: Mapping[str, str]) -> None:
+    """Define or redefine a view."""
+    described = f"TBLPROPERTIES ({_assignments(properties)})" if properties else ""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_text(comment)} {described} AS {query}")
 
 
 def relocate(spark: SparkSession, name: str, location: str) -> None:

@@ -10,8 +10,9 @@ from typing import Any
 from pyspark.sql.types import StructType
 
 AREAS = ("bronze", "silver", "gold", "audit")
-SLICE = "slice_no"
-WHOLE = "all"
+
+# The suffixes of the companion tables that repeat a table's rows, and so need the same protection.
+CHANGES, OBSERVATIONS, UPDATES = ROW_COPIES = ("changes", "observations", "updates")
 
 
 @dataclass(frozen=True)
@@ -19,8 +20,7 @@ class Table:
     """The definition of a stored table. Area and name identify it.
 
     ``key`` names the columns that identify a row, and ``cluster_by`` those that its files are sorted by.
-    A table that is merged into has ``slice_by``: a SQL expression over the key whose equal values
-    tend to change together, such as a day. A merge rewrites only the slices that it touches.
+    Appends are partitioned by ``partition_by``, a SQL expression that gives an integer and never null.
     """
 
     area: str
@@ -29,36 +29,38 @@ class Table:
     properties: Mapping[str, str] = field(default_factory=dict, compare=False)
     key: tuple[str, ...] = field(default=(), compare=False)
     cluster_by: tuple[str, ...] = field(default=(), compare=False)
-    slice_by: str | None = field(default=None, compare=False)
+    partition_by: str | None = field(default=None, compare=False)
 
-    def companion(self, suffix: str, comment: str) -> Table:
+    def companion(self, suffix: str, comment: str, **layout: Any) -> Table:
         """Define a table that lies beside this one and has the same owner and sensitivity."""
-        return Table(self.area, f"{self.name}_{suffix}", comment, self.properties)
+        return Table(self.area, f"{self.name}_{suffix}", comment, self.properties, **layout)
+
+    @property
+    def original(self) -> Table:
+        """The table whose rows this one repeats, or else itself."""
+        name, _, suffix = self.name.rpartition("_")
+        return Table(self.area, name) if name and suffix in ROW_COPIES else self
 
 
 @dataclass(frozen=True)
 class Version:
     """One committed state of a table.
 
-    ``folders`` maps each slice to its Parquet folder below the table's own; a table that is not sliced has
-    the one entry ``WHOLE`` and ``slice_count`` 0. ``notes`` holds what the writing job wants to remember.
+    ``folder`` holds its rows, below the table's own; a link or view has none. ``notes`` holds what the writing
+    job wants to remember.
     """
 
     number: int
     schema: StructType
-    folders: Mapping[str, str]
-    slice_count: int
+    folder: str | None
     comment: str
     properties: Mapping[str, str]
     notes: Mapping[str, Any]
 
     def only_moved_from(self, other: Version) -> bool:
-        """Whether both versions are one folder each, under the same columns and description."""
-        return (
-            self.folders.keys() == other.folders.keys() == {WHOLE}
-            and self.schema == other.schema
-            and (self.comment, self.properties) == (other.comment, other.properties)
-        )
+        """Whether both versions have a folder, under the same columns and description."""
+        alike = (self.schema, self.comment, self.properties) == (other.schema, other.comment, other.properties)
+        return alike and None not in (self.folder, other.folder)
 
     def to_json(self) -> str:
         return json.dumps({**vars(self), "schema": self.schema.jsonValue()}, indent=1)

@@ -4,22 +4,21 @@ Spark's own overwrite deletes the old rows before it writes the new ones. Here e
 folder instead, and one rename makes it visible::
 
     <root>/<area>/<table>/data/<folder>/     rows
-                          versions/<n>.json  the schema and folders of version n; the highest is current
+                          versions/<n>.json  the schema and folder of version n; the highest is current
                           staging/           appends that are not finished
                           checkpoint/        which input the table has already taken in
 
-Nothing is ever deleted, so earlier versions stay readable. Only one job at a time may replace a
-table, while any number may append to it.
+Earlier versions stay readable until the owner of the storage removes them. Only one job at a time may replace
+a table, while any number may append to it.
 """
 
 from __future__ import annotations
 
-import json
 import threading
 import uuid
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -27,16 +26,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillhouse.files import Files
+from tillhouse.files import Files, literal_pattern
 from tillhouse.functions.columns import sql_text
-from tillhouse.operators.layout import cluster
-from tillhouse.session import literal_rows, scratch_folder
-from tillhouse.sinks.catalog import register_external, relocate
-from tillhouse.sinks.table import AREAS, WHOLE, Table, Version
+from tillhouse.operators.layout import cluster, input_bytes
+from tillhouse.session import in_parallel, literal_rows, scratch_folder
+from tillhouse.sinks.catalog import register_external, register_view, relocate
+from tillhouse.sinks.table import AREAS, Table, Version
 from tillhouse.sources.file_streams import file_stream
 
+Notes = Mapping[str, Any] | None
+
 ROWS = "rows"
-_LINK = "link"
+_LINK, _VIEW = "link", "view"
+_PARTITION = "part"
 _NESTED = {"recursiveFileLookup": "true"}
 
 
@@ -49,6 +51,7 @@ class Warehouse:
         self.root = self.files.qualified(root)
         self.catalog = catalog
         self._databases: set[str] = set()
+        self._written: set[str] = set()
         self._locks: dict[Table | str, threading.RLock] = {}
 
     @classmethod
@@ -82,9 +85,9 @@ class Warehouse:
         """Create the four areas, and make the tables stored in them known to this session's catalog."""
         for area in AREAS:
             self.database(area)
-        for table in self.tables():
-            if not self.spark.catalog.tableExists(self.sql_name(table)):
-                self._register(table, self.current(table))
+        unknown = [table for table in self.tables() if not self.spark.catalog.tableExists(self.sql_name(table))]
+        for table in sorted(unknown, key=lambda table: _VIEW in self.current(table).notes):
+            self._register(table, self.current(table))
 
     # Reading
 
@@ -108,53 +111,79 @@ class Warehouse:
         notes = self.current(table).notes
         return notes[ROWS] if ROWS in notes else self.read(table).count()
 
-    def read(self, table: Table, number: int | None = None, slices: Collection[str] | None = None) -> DataFrame:
-        """Read the current or a numbered version of a table, or only some of its slices."""
+    def state(self, table: Table) -> str:
+        """A text that changes whenever the table's rows may have. No row is read for it."""
+        version = self.current(table)
+        if link := version.notes.get(_LINK):
+            listing = self.spark.read.load(link["location"], "binaryFile", **_NESTED)
+            content = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
+        else:
+            content = input_bytes(self.read(table))
+        return f"{version.number}:{content}"
+
+    def read(self, table: Table, number: int | None = None) -> DataFrame:
+        """Read the current or a numbered version of a table."""
         version = self.version(table, number) if number else self.current(table)
         if link := version.notes.get(_LINK):
             return self.spark.read.load(link["location"], link["file_format"], version.schema, **link["options"])
-        paths = [self.path(table, path) for part, path in version.folders.items() if slices is None or part in slices]
+        if view := version.notes.get(_VIEW):
+            return self.spark.sql(view["query"], source=self.read(Table(*view["source"])))
+        return self.read_folders(table, version.schema, version.folder)
+
+    def read_folders(self, table: Table, schema: StructType | str, *folders: str) -> DataFrame:
+        return self._scan(schema, [self.path(table, folder) for folder in folders])
+
+    def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Read just the partitions of an append-only table that ``rows`` would go to. No other file is listed."""
+        if not table.partition_by:
+            return self.read(table)
+        version = self.current(table)
+        wanted = ",".join(str(part) for (part,) in rows.selectExpr(table.partition_by).distinct().collect())
+        loads = literal_pattern(self.path(table, version.folder))
+        return self._scan(version.schema, self.files.matching(f"{loads}/*/{_PARTITION}={{{wanted}}}"))
+
+    def _scan(self, schema: StructType | str, paths: list[str]) -> DataFrame:
         if not paths:
-            return literal_rows(self.spark, [], version.schema).limit(0)
-        return self.spark.read.schema(version.schema).options(**_NESTED).parquet(*paths)
-
-    def read_versions(self, table: Table, numbers: Iterable[int]) -> list[DataFrame]:
-        """Read many versions of a replaced table together, as one DataFrame for each schema among them."""
-        paths_by_schema = defaultdict(list)
-        for number in numbers:
-            version = self.version(table, number)
-            paths_by_schema[version.schema.json()].append(self.path(table, version.folders[WHOLE]))
-        return [
-            self.spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(*paths)
-            for schema, paths in paths_by_schema.items()
-        ]
+            return literal_rows(self.spark, [], schema).limit(0)
+        return self.spark.read.schema(schema).options(**_NESTED).parquet(*paths)
 
     def read_stream(self, table: Table) -> DataFrame:
         """Read an append-only table as a stream of its new rows."""
-        return file_stream(self.spark, "parquet", self.current(table).schema).load(self.path(table, "data"))
+        version = self.current(table)
+        return file_stream(self.spark, "parquet", version.schema).load(self.path(table, version.folder))
 
-    def superseded_folders(self, table: Table, keep_versions: int = 2, also_keep: Collection[int] = ()) -> list[str]:
-        """List the data folders that neither the newest versions nor those in ``also_keep`` use."""
+    def superseded_folders(self, table: Table, keep_versions: int = 2, also_keep: Collection[str] = ()) -> list[str]:
+        """List the data folders that neither the newest versions use nor ``also_keep`` names."""
         newest = self.current(table).number
-        numbers = {*range(max(newest - keep_versions, 0) + 1, newest + 1), *also_keep}
-        kept = [self.version(table, number) for number in numbers]
-        used = {"/".join(folder.split("/")[:2]) for version in kept for folder in version.folders.values()}
-        stored = [] if "data" in used else [f"data/{name}" for name in self.files.names(self.path(table, "data"))]
-        unfinished = [f"staging/{name}" for name in self.files.names(self.path(table, "staging"))]
-        return [self.path(table, folder) for folder in (*stored, *unfinished) if folder not in used]
+        kept = [self.version(table, number).folder for number in range(max(newest - keep_versions, 0) + 1, newest + 1)]
+        used = {"/".join(folder.split("/")[:2]) for folder in (*kept, *also_keep) if folder}
+        stored = [f"{top}/{name}" for top in ("data", "staging") for name in self.files.names(self.path(table, top))]
+        return [self.path(table, folder) for folder in stored if folder not in used]
+
+    def discard_own(self, folders: Collection[str]) -> list[str]:
+        """Remove those of the folders that this run has written itself, and return the others untouched."""
+        others = [folder for folder in folders if folder not in self._written]
+        for folder in self._written.intersection(folders):
+            self.files.remove(folder)
+            self._written.remove(folder)
+        return others
 
     # Replacing
 
-    def publish(
-        self, table: Table, df: DataFrame, notes: Mapping[str, Any] | None = None, metrics: Observation | None = None
-    ) -> Version:
+    def publish(self, table: Table, df: DataFrame, notes: Notes = None, metrics: Observation | None = None) -> Version:
         """Replace a table's rows and schema. The version's notes also get its row count and ``metrics``."""
-        if table.cluster_by:
-            df = cluster(df, table.cluster_by, table.key)
+        folder, rows = self.write_folder(table, cluster(df, table.cluster_by, table.key) if table.cluster_by else df)
+        return self.commit(table, df.schema, folder, {**(notes or {}), **(metrics.get if metrics else {}), ROWS: rows})
+
+    def write_folder(self, table: Table, df: DataFrame) -> tuple[str, int]:
+        """Write rows that no reader sees until a version names their folder. Returns that folder and their count."""
+        folder = self._new_folder(table)
+        return folder, _write_counted(df, self.path(table, folder))
+
+    def _new_folder(self, table: Table) -> str:
         folder = new_folder()
-        rows = _write_counted(df, self.path(table, folder))
-        notes = {**(notes or {}), **(metrics.get if metrics else {}), ROWS: rows}
-        return self.commit(table, df.schema, {WHOLE: folder}, notes)
+        self._written.add(self.path(table, folder))
+        return folder
 
     def store(self, table: Table, df: DataFrame) -> DataFrame:
         """Publish a table and read it back."""
@@ -170,7 +199,14 @@ class Warehouse:
         if version and version.notes.get(_LINK) == link and version.schema == schema.toNullable():
             self._register(table, version)
             return version
-        return self.commit(table, schema, {}, {_LINK: link})
+        return self.commit(table, schema, None, {_LINK: link})
+
+    def define_view(self, table: Table, source: Table, query: str) -> None:
+        """Make a table of a ``query`` over ``{source}``. It is defined again only when the source gains a column."""
+        view = {"source": [source.area, source.name], "source_version": self.current(source).number, "query": query}
+        version = self.version(table)
+        if not version or version.notes.get(_VIEW) != view:
+            self.commit(table, self.spark.sql(query, source=self.read(source)).schema, None, {_VIEW: view})
 
     # Appending
 
@@ -185,32 +221,45 @@ class Warehouse:
                     raise ValueError(f"{table.name}.{field.name} is stored as {stored_type}, not {field.dataType}.")
             if version and len(known) == len(version.schema):
                 return version
-            self.files.make_folder(self.path(table, "data"))
-            return self.commit(table, StructType(list(known.values())), {WHOLE: "data"}, {})
+            folder = version.folder if version and version.folder else self._new_folder(table)
+            self.files.make_folder(self.path(table, folder))
+            return self.commit(table, StructType(list(known.values())), folder, {})
 
     def has_load(self, table: Table, load: str) -> bool:
         """Whether an append of this name has finished."""
-        return self.files.exists(self.path(table, "data", load))
+        version = self.version(table)
+        return version is not None and self.files.exists(self.path(table, version.folder, load))
 
     def read_load(self, table: Table, load: str) -> DataFrame:
         """Read the rows that one named append added."""
-        return self.spark.read.schema(self.current(table).schema).parquet(self.path(table, "data", load))
+        version = self.current(table)
+        return self.read_folders(table, version.schema, f"{version.folder}/{load}")
 
     def append(self, table: Table, df: DataFrame, load: str | None = None) -> int:
         """Append all rows or none, and count them. A ``load`` name that the table has seen is skipped."""
         if load and self.has_load(table, load):
             return 0
-        self.declare(table, df.schema)
-        draft = uuid.uuid4().hex
-        rows = _write_counted(df, self.path(table, "staging", draft))
-        self.files.rename(self.path(table, "staging", draft), self.path(table, "data", load or draft))
+        folder, draft = self.declare(table, df.schema).folder, uuid.uuid4().hex
+        rows = _write_counted(df, self.path(table, "staging", draft), table.partition_by)
+        self.files.rename(self.path(table, "staging", draft), self.path(table, folder, load or draft))
         self.refresh(table)
         return rows
 
+    def rewrite_loads(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace an append-only table by ``change`` of each of its loads, which keep their names."""
+        version, folder = self.current(table), self._new_folder(table)
+
+        def rewrite(load: str) -> None:
+            _write_counted(change(self.read_load(table, load)), self.path(table, folder, load), table.partition_by)
+
+        self.files.make_folder(self.path(table, folder))
+        in_parallel(self.spark, [partial(rewrite, load) for load in self.files.names(self.path(table, version.folder))])
+        self.commit(table, version.schema, folder, version.notes)
+
     def stream_writer(self, table: Table, stream: DataFrame) -> DataStreamWriter:
         """Point a stream at an append-only table through Spark's file sink, which commits each batch once."""
-        self.declare(table, stream.schema)
-        return stream.writeStream.format("parquet").option("path", self.path(table, "data"))
+        folder = self.declare(table, stream.schema).folder
+        return stream.writeStream.format("parquet").option("path", self.path(table, folder))
 
     def refresh(self, table: Table) -> None:
         """Make SQL see the files that were appended to a table."""
@@ -220,18 +269,16 @@ class Warehouse:
 
     # Versions
 
-    def commit(
-        self, table: Table, schema: StructType, folders: dict[str, str], notes: Mapping[str, Any], slice_count: int = 0
-    ) -> Version:
-        """Make finished ``folders`` the table's next version, and point its SQL name at them."""
+    def commit(self, table: Table, schema: StructType, folder: str | None, notes: Mapping[str, Any]) -> Version:
+        """Make a finished ``folder`` the table's next version, and point its SQL name at it."""
         schema, name = schema.toNullable(), self.sql_name(table)
         with self._lock_for(table):
             previous = self.version(table)
             number = previous.number + 1 if previous else 1
-            version = Version(number, schema, folders, slice_count, table.comment, table.properties, notes)
+            version = Version(number, schema, folder, table.comment, table.properties, notes)
             self.files.write_text(self._version_file(table, number), version.to_json())
             if previous and version.only_moved_from(previous) and self.spark.catalog.tableExists(name):
-                relocate(self.spark, name, self.path(table, folders[WHOLE]))
+                relocate(self.spark, name, self.path(table, folder))
             else:
                 self._register(table, version)
         return version
@@ -255,15 +302,13 @@ class Warehouse:
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unused) - 1
 
     def _register(self, table: Table, version: Version) -> None:
-        paths = {part: self.path(table, folder) for part, folder in version.folders.items()}
-        if _LINK in version.notes:
-            layout = version.notes[_LINK]
-        elif version.slice_count:
-            layout = {"location": self.path(table, "data"), "slices": paths}
+        name, described = self.sql_name(table), {"comment": version.comment, "properties": version.properties}
+        if view := version.notes.get(_VIEW):
+            query = view["query"].format(source=self.sql_name(Table(*view["source"])))
+            register_view(self.spark, name, query, **described)
         else:
-            layout = {"location": paths[WHOLE], "options": _NESTED}
-        described = {"comment": version.comment, "properties": version.properties}
-        register_external(self.spark, self.sql_name(table), version.schema, **layout, **described)
+            layout = version.notes.get(_LINK) or {"location": self.path(table, version.folder), "options": _NESTED}
+            register_external(self.spark, name, version.schema, **layout, **described)
 
 
 def new_folder() -> str:
@@ -271,7 +316,10 @@ def new_folder() -> str:
     return f"data/{uuid.uuid4().hex}"
 
 
-def _write_counted(df: DataFrame, folder: str) -> int:
-    written = Observation()
-    df.observe(written, F.count("*").alias(ROWS)).write.parquet(folder)
+def _write_counted(df: DataFrame, folder: str, partition_by: str | None = None) -> int:
+    """Rebalancing gives a partition few files, yet splits a hot one among tasks."""
+    written, partitions = Observation(), [_PARTITION] if partition_by else []
+    if partition_by:
+        df = df.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+    df.observe(written, F.count("*").alias(ROWS)).write.partitionBy(*partitions).parquet(folder)
     return written.get[ROWS]

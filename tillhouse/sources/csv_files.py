@@ -8,14 +8,19 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tillhouse.files import Files, literal_pattern
 from tillhouse.operators.unions import unite
+from tillhouse.session import MAX_THREADS
 from tillhouse.sources.file_streams import file_stream
 from tillhouse.sources.lineage import INGESTED_AT, SOURCE_FILE
 
@@ -28,11 +33,19 @@ _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, conte
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A file with its column names. It is ``splittable`` among tasks unless a quoted cell holds a line break."""
+    """A file and its header line."""
 
     path: str
-    header: tuple[str, ...]
-    splittable: bool
+    first_line: str
+
+    @cached_property
+    def header(self) -> tuple[str, ...]:
+        """Column names are trimmed and lower-cased, so that a restyled header still names the same columns."""
+        cells = next(csv.reader([self.first_line]))
+        names = tuple(cell.strip().lower() or f"_c{position}" for position, cell in enumerate(cells))
+        if len(set(names)) < len(names):
+            raise ValueError(f"The header of {self.path} names a column twice.")
+        return names
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -41,62 +54,43 @@ def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataF
     return reader.load(folder, maxFilesPerTrigger=files_per_batch).select("path")
 
 
-def inspect_files(spark: SparkSession, locations: Sequence[str]) -> list[CsvFile]:
-    """Find the header of every file at or below ``locations``, and whether it can be split. Blank files are left out.
+def list_files(spark: SparkSession, folder: str, files_per_batch: int) -> Iterator[list[str]]:
+    """The paths of all files below a folder, a bounded number at a time."""
+    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select("path").toLocalIterator()
+    while paths := [file.path for file in islice(listing, files_per_batch)]:
+        yield paths
 
-    The executors scan the raw lines, which is several times faster than parsing them, and return one row
-    per file. A cell can only span lines if some line has an odd number of quotes.
-    """
-    if not locations:
-        return []
-    lines = spark.read.text([_literal_pattern(location) for location in locations], recursiveFileLookup=True)
-    per_file = (
-        lines.selectExpr(
-            "value",
-            "_metadata.file_path",
-            "if(_metadata.file_block_start = 0 AND trim(value) != '', monotonically_increasing_id(), null) AS position",
-            """contains(value, '"') AND (octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS open""",
-        )
-        .groupBy("file_path")
-        # With a set among the aggregates, Spark groups in a hash table instead of sorting all the lines.
-        .agg(F.min_by("value", "position").alias("first_line"), F.collect_set("open").alias("open"))
-        .where("first_line IS NOT NULL")
-        .select(_decoded("file_path"), "first_line", ~F.array_contains("open", True))
-    )
-    return [CsvFile(path, _header(path, line), splittable) for path, line, splittable in sorted(per_file.collect())]
 
+def inspect_files(files: Files, paths: Sequence[str], blank: str = " ") -> list[CsvFile]:
+    """Read the header of each file, and nothing after it. Files with only ``blank`` lines are left out."""
+    ordered = sorted(paths)
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
+        lines = pool.map(partial(files.first_line, blank=blank), ordered)
+    return [CsvFile(path, line) for path, line in zip(ordered, lines, strict=True) if line is not None]
 
-def _header(path: str, line: str) -> tuple[str, ...]:
-    """Column names are trimmed and lower-cased, so that a restyled header still names the same columns."""
-    cells = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
-    names = tuple(cell.strip().lower() or f"_c{position}" for position, cell in enumerate(cells))
-    if len(set(names)) < len(names):
-        raise ValueError(f"The header of {path} names a column twice.")
-    return names
 
+def read_cells(spark: SparkSession, files: Sequence[CsvFile], multiline: bool) -> DataFrame:
+    """Read one or more files as text cells under their own headers, with ``_source_file``.
 
-def read_cells(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
-    """Read one or more files as text cells under their own headers, with ``_source_file``."""
+    Many tasks share a large file, unless its cells may be ``multiline``.
+    """
     groups = defaultdict(list)
     for file in files:
-        groups[file.header, file.splittable].append(_literal_pattern(file.path))
+        groups[file.header].append(literal_pattern(file.path))
     scans = [
         spark.read.options(**DIALECT)
         .schema(StructType([StructField(name, StringType()) for name in (*header, RAGGED_LINE)]))
-        .csv(paths, multiLine=not splittable, columnNameOfCorruptRecord=RAGGED_LINE)
-        .withColumn(SOURCE_FILE, _decoded("_metadata.file_path"))
-        for (header, splittable), paths in groups.items()
+        .csv(paths, multiLine=multiline, columnNameOfCorruptRecord=RAGGED_LINE)
+        .withColumn(SOURCE_FILE, file_path())
+        for header, paths in groups.items()
     ]
     return unite(scans)
 
 
-def _decoded(file_path: str) -> Column:
-    """Spell a path as listings do. The one in Spark's file metadata is percent-encoded."""
-    return F.expr(f"if(contains({file_path}, '%'), url_decode(replace({file_path}, '+', '%2B')), {file_path})")
-
-
-def _literal_pattern(path: str) -> str:
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
+def file_path() -> Column:
+    """The path of a row's file, spelled as listings do. The one in Spark's file metadata is percent-encoded."""
+    path = "_metadata.file_path"
+    return F.expr(f"if(contains({path}, '%'), url_decode(replace({path}, '+', '%2B')), {path})")
 
 
 def cell_columns(names: Iterable[str]) -> list[str]:

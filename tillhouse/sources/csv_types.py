@@ -2,84 +2,120 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StringType, StructField, StructType
 
 from tillhouse.functions.columns import quoted
 from tillhouse.functions.parsing import DAY, INTEGER
 from tillhouse.operators.conform import conform
 from tillhouse.sources.csv_files import RAGGED_LINE, RESCUED, cell_columns
+from tillhouse.sources.lineage import SOURCE_FILE
 
-_DECIMAL = rf"{INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# Why a text was rescued.
+RAGGED, TYPE_MISMATCH, UNKNOWN_COLUMN = "ragged_line", "type_mismatch", "unknown_column"
+_FINDING = "struct<reason: string, column_name: string, raw_text: string>"
 
-# The types that can be inferred, narrowest first, each with the bit that marks a cell as fitting it.
+# The types that can be inferred, narrowest first: their spelling, and the bit that marks a cell as fitting them.
+_SPELLINGS = {"bigint": INTEGER, "double": rf"{INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?", "date": DAY}
 _TYPE_BITS = {"bigint": 1, "double": 2, "date": 4}
 
 
-def profile_columns(cells: DataFrame) -> DataFrame:
-    """Give each column's ``ordinal``, ``empty_cells`` and the narrowest ``inferred_type`` that fits all its cells.
+class ColumnProfile(NamedTuple):
+    """The narrowest type that fits all cells of a column, and how many are empty. A column without values is text."""
 
-    Every cell is looked at, in one pass. A column without values is text.
-    """
-    profiles = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(ordinal).alias("ordinal"),
-            F.bit_and(_fitting_types(quoted(name))).alias("fits"),
-            F.count_if(F.isnull(quoted(name))).alias("empty_cells"),
-        )
-        for ordinal, name in enumerate(cell_columns(cells.columns), start=1)
-    ]
-    narrowest = [F.when(F.col("fits").bitwiseAND(bit) > 0, name) for name, bit in _TYPE_BITS.items()]
-    return (
-        cells.agg(F.array(*profiles).alias("profiles"))
-        .select(F.inline("profiles"))
-        .select("column_name", "ordinal", F.coalesce(*narrowest, F.lit("string")).alias("inferred_type"), "empty_cells")
-    )
+    inferred_type: str
+    empty_cells: int
+
+
+def profile_columns(batches: Iterable[DataFrame], as_text: Iterable[str] = ()) -> dict[str, ColumnProfile]:
+    """Look at every cell, in one pass over each batch of files. Columns named in ``as_text`` are not examined."""
+    lines, filled, fits, skipped = 0, Counter(), {}, set(as_text)
+    for cells in batches:
+        fits |= {name: fits.get(name, -1) for name in cell_columns(cells.columns)}
+        if names := [name for name in cell_columns(cells.columns) if name not in skipped]:
+            measures = [F.struct(F.count(quoted(name)), F.bit_and(_fitting_types(quoted(name)))) for name in names]
+            count, *columns = cells.agg(F.count("*"), *measures).first()
+            lines += count
+            for name, (values, bits) in zip(names, columns, strict=True):
+                filled[name] += values
+                fits[name] &= bits if values else -1
+
+    def narrowest(name: str) -> str:
+        return next((kind for kind, bit in _TYPE_BITS.items() if filled[name] and fits[name] & bit), "string")
+
+    return {name: ColumnProfile(narrowest(name), lines - filled[name]) for name in fits}
 
 
 def _fitting_types(cell: str) -> Column:
     """The bits of all types that a cell fits; null for an empty one."""
 
-    def is_a(type_name: str, pattern: str) -> str:
-        return rf"{cell} RLIKE r'\A{pattern}\z' AND try_cast({cell} AS {type_name}) IS NOT NULL"
+    def is_a(kind: str) -> str:
+        return rf"{cell} RLIKE r'\A{_SPELLINGS[kind]}\z' AND try_cast({cell} AS {kind}) IS NOT NULL"
 
     return F.expr(
-        f"""CASE WHEN {is_a("bigint", INTEGER)} THEN {_TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
-                 WHEN {is_a("date", DAY)} THEN {_TYPE_BITS["date"]}
-                 WHEN {is_a("double", _DECIMAL)} THEN {_TYPE_BITS["double"]}
+        f"""CASE WHEN {is_a("bigint")} THEN {_TYPE_BITS["bigint"] | _TYPE_BITS["double"]}
+                 WHEN {is_a("date")} THEN {_TYPE_BITS["date"]}
+                 WHEN {is_a("double")} THEN {_TYPE_BITS["double"]}
                  WHEN {cell} IS NOT NULL THEN 0 END"""
     )
 
 
-def schema_of(inferred_types: Mapping[str, str], declared: str = "") -> StructType:
+def strictly_typed(cell: Column, data_type: DataType) -> Column:
+    """A cell's value if it is spelled, untrimmed, as inference demands of the type; else null."""
+    spelling = INTEGER if isinstance(data_type, IntegralType) else _SPELLINGS.get(data_type.simpleString())
+    return F.when(cell.rlike(rf"\A{spelling}\z"), cell.try_cast(data_type)) if spelling else cell.try_cast(data_type)
+
+
+def schema_of(profiles: Mapping[str, ColumnProfile], declared: str = "") -> StructType:
     """Build a schema from inferred types, letting the ``declared`` columns keep the type they were given."""
-    fixed = {field.name: field for field in StructType.fromDDL(declared)} if declared else {}
-    inferred = (StructField(name, DataType.fromDDL(kind)) for name, kind in inferred_types.items())
-    return StructType([fixed.get(field.name, field) for field in inferred])
+    fixed = _fields(declared)
+    return StructType(
+        [fixed.get(name) or StructField(name, DataType.fromDDL(kind)) for name, (kind, _) in profiles.items()]
+    )
 
 
-def infer_schema(cells: DataFrame, declared: str = "") -> StructType:
-    """Infer a schema from all cells. Declared columns are not looked at."""
-    types = dict.fromkeys(cell_columns(cells.columns), "string")
-    undeclared = cells.drop(*StructType.fromDDL(declared).names) if declared else cells
-    if cell_columns(undeclared.columns):
-        types |= {row.column_name: row.inferred_type for row in profile_columns(undeclared).collect()}
-    return schema_of(types, declared)
+def infer_schema(batches: Iterable[DataFrame], declared: str = "") -> StructType:
+    """Infer a schema from all cells. If every column is declared, none is read."""
+    return schema_of(profile_columns(batches, as_text=_fields(declared)), declared)
+
+
+def _fields(declared: str) -> dict[str, StructField]:
+    return {field.name: field for field in StructType.fromDDL(declared)} if declared else {}
 
 
 def apply_schema(cells: DataFrame, schema: StructType) -> DataFrame:
-    """Type the cells. What would be lost goes to the map ``_rescued``, which is otherwise null.
+    """Type the cells. What would be lost goes to ``_rescued``.
 
     That is a cell that does not fit its column's type, or a whole line with too few or too many cells.
     """
     typed = [field.name for field in schema if field.dataType != StringType() and field.name in cells.columns]
     originals = cells.withColumn("_text", F.struct(*map(quoted, typed), RAGGED_LINE))
     lost = {name: F.when(F.isnull(quoted(name)), F.col("_text")[name]) for name in typed}
-    lost[RAGGED_LINE] = F.col(RAGGED_LINE)
-    entries = [F.nvl2(text, F.create_map(F.lit(name), text), F.create_map()) for name, text in lost.items()]
-    rescued = F.when(F.coalesce(*lost.values()).isNotNull(), F.map_concat(*entries))
-    return conform(originals, schema, keep_others=True).withColumn(RESCUED, rescued).drop("_text", RAGGED_LINE)
+    findings = [finding(TYPE_MISMATCH, F.lit(name), text) for name, text in lost.items()]
+    listed = rescued(F.array(*findings, finding(RAGGED, F.lit(None), F.col(RAGGED_LINE))))
+    conformed = conform(originals, schema, keep_others=True)
+    is_damaged = F.coalesce(*lost.values(), RAGGED_LINE).isNotNull()
+    return conformed.withColumn(RESCUED, F.when(is_damaged, listed)).drop("_text", RAGGED_LINE)
+
+
+def finding(reason: str, column_name: Column, raw_text: Column) -> Column:
+    """One entry of ``_rescued``."""
+    return F.struct(
+        F.lit(reason).alias("reason"), column_name.cast("string").alias("column_name"), raw_text.alias("raw_text")
+    )
+
+
+def rescued(findings: Column) -> Column:
+    """The findings that have a text; null if none has."""
+    return F.nullif(F.filter(findings, lambda each: each["raw_text"].isNotNull()), F.array())
+
+
+def rescued_cells(loaded: DataFrame) -> DataFrame:
+    """One row for everything that was rescued from the loaded lines, with the values that its line did give."""
+    lines = conform(loaded, f"{RESCUED} array<{_FINDING}>, {SOURCE_FILE} string", keep_others=True)
+    return lines.select(F.inline(RESCUED), "*").drop(RESCUED)

@@ -30,6 +30,10 @@ class Snapshot:
     taken_at: datetime
     path: str | None = None
 
+    @property
+    def label(self) -> str:
+        return self.taken_at.isoformat()
+
 
 def list_snapshots(files: Files, store: Endpoint, feed: CollectionFeed) -> list[Snapshot]:
     """List the one or more snapshots that can be loaded, oldest first.

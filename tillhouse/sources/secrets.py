@@ -23,8 +23,13 @@ def reveal_options(options: Mapping[str, Any]) -> dict[str, Any]:
     return {key: reveal(value) if isinstance(value, str) else value for key, value in options.items()}
 
 
+def escaped(text: str) -> str:
+    """The text as it is written between double quotes."""
+    return text.replace("\\", "\\\\").replace('"', '\\"')
+
+
 def redact(text: str) -> str:
-    """Blank out every revealed secret. Connectors like to quote their options in error messages."""
+    """Blank out every revealed secret, plain or escaped. Connectors like to quote their options in errors."""
     for secret in sorted(_revealed - {""}, key=len, reverse=True):
         text = text.replace(secret, "[redacted]")
     return text
@@ -35,5 +40,5 @@ def _look_up(placeholder: re.Match[str]) -> str:
     if store == "env" and name not in os.environ:
         raise LookupError(f"The secret {name} is not set in the environment.")
     secret = os.environ[name] if store == "env" else Path(name).read_text("utf-8").rstrip("\n")
-    _revealed.add(secret)
+    _revealed.update([secret, escaped(secret)])
     return secret

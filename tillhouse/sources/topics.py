@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.config import Endpoint, TopicFeed
 from tillhouse.operators.payloads import with_json
 from tillhouse.sources.file_streams import file_stream
-from tillhouse.sources.secrets import reveal, reveal_options
+from tillhouse.sources.secrets import escaped, reveal, reveal_options
 
 KAFKA = "kafka"
 MESSAGE_SCHEMA = "msg_offset bigint, msg_partition bigint, msg_timestamp timestamp, msg_key binary, msg_value binary"
@@ -48,18 +48,13 @@ def kafka_options(broker: Endpoint, topic: str) -> dict[str, Any]:
         "maxRecordsPerPartition": MESSAGES_PER_TASK,
     }
     if broker.user:
-        user, password = _login_text(broker.user), _login_text(broker.password)
+        user, password = escaped(reveal(broker.user)), escaped(reveal(broker.password))
         options["kafka.security.protocol"] = "SASL_SSL"
         options["kafka.sasl.mechanism"] = "PLAIN"
         options["kafka.sasl.jaas.config"] = f'{_PLAIN_LOGIN} required username="{user}" password="{password}";'
     return options | reveal_options(broker.options)
 
 
-def _login_text(setting: str) -> str:
-    """Reveal a setting, and escape it for use between the quotes of a login configuration."""
-    return reveal(setting).replace("\\", "\\\\").replace('"', '\\"')
-
-
 def from_kafka(records: DataFrame) -> DataFrame:
     """Give the Kafka source's columns the names that archives use."""
     return records.selectExpr(

@@ -6,17 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import Config
-from tillhouse.functions.columns import is_among
 from tillhouse.functions.times import HOUR_SECONDS, period_number, seconds_between
+from tillhouse.operators.joins import attach, pair_up
 from tillhouse.plans.tables import SHELF, gold_table
+from tillhouse.session import materialize
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.topics import SENT_AT, decode_messages
 from tillhouse.streaming.runs import maintain
+from tillhouse.streaming.updates import BATCH_ID, batch_load
 
 WINDOW_SECONDS = 72 * HOUR_SECONDS
 
 ORDERS_AFTER_ALERT = gold_table("orders_after_stock_alert", "Orders sent soon after a reorder alert", "medium")
-SEEN = ORDERS_AFTER_ALERT.companion("inputs", "The orders and alerts seen so far, waiting for late partners")
+SEEN = ORDERS_AFTER_ALERT.companion(
+    "inputs", "The orders and alerts seen so far, waiting for late partners", partition_by="period"
+)
 
 
 def maintain_orders_after_alerts(
@@ -34,11 +38,12 @@ def maintain_orders_after_alerts(
     )
 
     def pair_batch(batch: DataFrame, batch_id: int) -> None:
-        load = f"batch-{batch_id}"
-        warehouse.append(SEEN, batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), load)
-        new = warehouse.read_load(SEEN, load)
-        periods = {period + step for (period,) in new.select("period").distinct().collect() for step in (-1, 0, 1)}
-        old = warehouse.read(SEEN).where((F.col("batch_id") < batch_id) & is_among("period", periods))
+        load = batch_load(batch_id)
+        new = materialize(batch.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")))
+        warehouse.append(SEEN, new, load)
+        nearby = new.selectExpr(*SHELF, "explode(array(period - 1, period, period + 1)) AS period")
+        old = warehouse.read_near(SEEN, nearby).where(F.col(BATCH_ID) < batch_id)
+        old = materialize(attach(old, nearby.distinct(), nearby.columns, "left_semi"))
         warehouse.append(ORDERS_AFTER_ALERT, _pairs(new, old.union(new)).union(_pairs(old, new)), load)
 
     return maintain(warehouse, ORDERS_AFTER_ALERT, orders.union(alerts), pair_batch)
@@ -71,6 +76,7 @@ def _pairs(with_orders: DataFrame, with_alerts: DataFrame) -> DataFrame:
         "units AS stock_on_hand",
     )
     delay = seconds_between("alerted_at", "ordered_at")
-    matched = orders.join(alerts, [*SHELF, "period"]).where((delay >= 0) & (delay < WINDOW_SECONDS))
+    paired = pair_up(orders, alerts, [*SHELF, "period"], spread_by=["order_partition", "order_offset"])
+    matched = paired.where((delay >= 0) & (delay < WINDOW_SECONDS))
     positions = ["order_partition", "order_offset", "alert_partition", "alert_offset"]
     return matched.select(*positions, *SHELF, "ordered_at", "alerted_at", "quantity", "stock_on_hand")

@@ -2,28 +2,26 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import Config
-from tillhouse.operators.dedup import keep_one
 from tillhouse.operators.quality import failure_reasons, passes
 from tillhouse.plans.silver import order_lines
 from tillhouse.plans.tables import silver_table
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.topics import decode_messages
 from tillhouse.streaming.runs import maintain
-from tillhouse.streaming.upsert import upsert
+from tillhouse.streaming.updates import upsert
 
 CLEAN, QUARANTINED, DROPPED = "clean", "quarantined", "dropped"
 
-# A derived id ends in the business date, and a batch mostly holds a few days. Other ids are spread evenly.
-DAY_IN_ID = r"coalesce(regexp_substr(transaction_id, r'\d{4}-\d\d-\d\d(?![-\d])'), transaction_id)"
+# A derived id ends in the business date, and a batch mostly holds a few days. Ids without a date share week 0.
+_DAY_IN_ID = r"try_cast(regexp_substr(transaction_id, r'\d{4}-\d\d-\d\d(?![-\d])') AS date)"
+WEEK_IN_ID = f"coalesce(unix_date({_DAY_IN_ID}) DIV 7, 0)"
 
 LIVE_ORDERS = silver_table(
-    "live_orders", "The current state of every live order", key=("transaction_id",), slice_by=DAY_IN_ID
+    "live_orders", "The current state of every live order", key=("transaction_id",), partition_by=WEEK_IN_ID
 )
 
 
@@ -37,10 +35,9 @@ def maintain_orders(warehouse: Warehouse, messages: DataFrame, config: Config) -
     breaks_a_rule = failure_reasons(rules, unknown_fails=False).isNotNull()
     status = F.when(passes(rules), CLEAN).when(breaks_a_rule, QUARANTINED).otherwise(DROPPED)
     lines = order_lines(decode_messages(messages, config.topics["orders"].schema).drop("order_id"), config.day_formats)
-    survivors = partial(keep_one, keys=LIVE_ORDERS.key, highest=["quantity"])
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert(warehouse, LIVE_ORDERS, batch, batch_id, survivors)
+        upsert(warehouse, LIVE_ORDERS, batch, batch_id, highest=["quantity"])
         name = warehouse.sql_name(LIVE_ORDERS)
         for shown in (CLEAN, QUARANTINED):
             rows = f"SELECT {', '.join(lines.columns)} FROM {name} WHERE status = '{shown}'"

@@ -2,49 +2,46 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import Config
 from tillhouse.functions import measures
-from tillhouse.functions.times import DAY_SECONDS, HOUR_SECONDS, period_number
+from tillhouse.functions.times import HOUR_SECONDS, period_number
 from tillhouse.plans.gold import with_dimensions
 from tillhouse.plans.tables import gold_table
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.topics import SENT_AT, decode_messages
 from tillhouse.streaming.runs import maintain
-from tillhouse.streaming.upsert import upsert
+from tillhouse.streaming.updates import append_groups
 
 HOURLY_REVENUE = gold_table(
     "hourly_order_revenue",
     "Live orders per hour and country, before deduplication",
     "medium",
     key=("hour_start", "store_country"),
-    slice_by=f"unix_seconds(hour_start) div {DAY_SECONDS}",
 )
 
 
 def maintain_hourly_revenue(
     warehouse: Warehouse, messages: DataFrame, products: DataFrame, stores: DataFrame, config: Config
 ) -> DataFrame:
-    """Add unseen orders with a positive quantity and a known product to the totals of the hour they were sent in."""
+    """Add unseen orders with a positive quantity and a known product to the totals of the hour they were sent in.
+
+    Spark's state store holds one row per hour and country, and hands on only those that a batch changed. There is
+    no watermark, since a message counts however late it is.
+    """
     orders = decode_messages(messages, config.topics["orders"].schema).where("quantity > 0")
     lines = orders.select(
         F.timestamp_seconds(period_number(SENT_AT, HOUR_SECONDS) * HOUR_SECONDS).alias("hour_start"),
         F.col("store_id").cast("string"),
         F.col("product_id").cast("string"),
-        F.lit(1).alias("messages"),
-        F.col("quantity").alias("units"),
+        "quantity",
     )
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        priced = with_dimensions(batch, products, stores, "product_retail_price")
-        totals = _add_up(priced.withColumn("revenue", measures.revenue("units")))
-        upsert(warehouse, HOURLY_REVENUE, totals, batch_id, _add_up)
-
-    return maintain(warehouse, HOURLY_REVENUE, lines, add_batch)
-
-
-def _add_up(rows: DataFrame) -> DataFrame:
-    sums = [F.sum(name).alias(name) for name in ("messages", "units", "revenue")]
-    return rows.groupBy(*HOURLY_REVENUE.key).agg(*sums)
+    hours = with_dimensions(lines, products, stores, "product_retail_price").groupBy(*HOURLY_REVENUE.key)
+    totals = hours.agg(
+        F.count("*").alias("messages"), F.sum("quantity").alias("units"), F.sum(measures.revenue()).alias("revenue")
+    )
+    return maintain(warehouse, HOURLY_REVENUE, totals, partial(append_groups, warehouse, HOURLY_REVENUE))

@@ -44,6 +44,7 @@ def append_stream(warehouse: Warehouse, table: Table, stream: DataFrame) -> int:
 def for_each_batch(warehouse: Warehouse, table: Table, stream: DataFrame, handle: BatchHandler) -> None:
     """Hand every new batch to ``handle``, which writes ``table`` and must tolerate seeing a batch id again.
 
+    The batch of an aggregation holds the groups that changed.
     The checkpoint lies in the table's folder, so that progress and rows are kept or discarded together.
     An error in ``handle`` reaches the caller as itself rather than wrapped by the stream.
     """
@@ -57,7 +58,7 @@ def for_each_batch(warehouse: Warehouse, table: Table, stream: DataFrame, handle
             raise
 
     try:
-        drain(stream.writeStream.foreachBatch(guarded), warehouse.path(table, "checkpoint"))
+        drain(stream.writeStream.outputMode("update").foreachBatch(guarded), warehouse.path(table, "checkpoint"))
     except StreamingQueryException:
         if errors:
             raise errors[0] from None

@@ -13,28 +13,25 @@ from tillhouse.plans.tables import SHELF, silver_table
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.topics import SENT_AT, decode_messages
 from tillhouse.streaming.runs import maintain
-from tillhouse.streaming.upsert import upsert
+from tillhouse.streaming.updates import append_groups
 
-CURRENT_STOCK = silver_table(
-    "current_stock", "The latest reading of every shelf", key=SHELF, slice_by="struct(store_id, product_id)"
-)
+CURRENT_STOCK = silver_table("current_stock", "The latest reading of every shelf", key=SHELF)
 
 # The greatest of these wins: the latest date, the newest message, then the smallest stock and flag, nulls last.
 _PRECEDENCE = "struct(inventory_date, reported_at, -bigint(stock_on_hand), -bigint(reorder_flag))"
 
 
 def maintain_current_stock(warehouse: Warehouse, messages: DataFrame, config: Config) -> DataFrame:
-    """Upsert unseen inventory messages by shelf. A late message for an older date is counted but replaces nothing."""
+    """Upsert unseen inventory messages by shelf. A late message for an older date is counted but replaces nothing.
+
+    Spark's state store holds one row per shelf, and hands on only those that a batch changed.
+    """
     readings = stock_readings(decode_messages(messages, config.topics["inventory"].schema), config.day_formats)
     usable = readings.dropna(subset=[*SHELF, "inventory_date"]).withColumnRenamed(SENT_AT, "reported_at")
-    merge = partial(upsert, warehouse, CURRENT_STOCK, combine=_latest_per_shelf)
-    return maintain(warehouse, CURRENT_STOCK, usable.withColumn("messages", F.lit(1).cast("bigint")), merge)
-
-
-def _latest_per_shelf(readings: DataFrame) -> DataFrame:
     reading = F.struct("inventory_date", "stock_on_hand", "reorder_flag", "reported_at")
-    return (
-        readings.groupBy(*SHELF)
-        .agg(F.max_by(reading, F.expr(_PRECEDENCE)).alias("latest"), F.sum("messages").alias("messages"))
+    shelves = (
+        usable.groupBy(*SHELF)
+        .agg(F.max_by(reading, F.expr(_PRECEDENCE)).alias("latest"), F.count("*").alias("messages"))
         .select(*SHELF, "latest.*", "messages")
     )
+    return maintain(warehouse, CURRENT_STOCK, shelves, partial(append_groups, warehouse, CURRENT_STOCK))

@@ -2,42 +2,50 @@
 
 A line can be corrected at any later time, so the surviving lines must be remembered. They go into a
 ledger that is only ever appended to: a batch posts the lines that won, and reverses those they displaced.
-The summary then moves by the sum of that batch's entries.
+Only the months and products of those entries, and the products whose price changed, are then restated.
 """
 
 from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.config import Config
 from tillhouse.functions import measures
-from tillhouse.functions.columns import is_among
 from tillhouse.functions.times import utc_month
 from tillhouse.operators.dedup import SIGN, keep_one, survivor_changes
 from tillhouse.operators.joins import enrich
 from tillhouse.operators.quality import keep_valid
 from tillhouse.plans.silver import PRODUCTS, till_lines
 from tillhouse.plans.tables import gold_table, silver_table
-from tillhouse.session import in_parallel
+from tillhouse.session import cached, in_parallel, materialize
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.lineage import INGESTED_AT
-from tillhouse.streaming.orders import DAY_IN_ID
+from tillhouse.streaming.orders import WEEK_IN_ID
 from tillhouse.streaming.runs import maintain
-from tillhouse.streaming.upsert import is_merged, rewrite_touched, upsert
+from tillhouse.streaming.updates import (
+    BATCH_ID,
+    REMOVED,
+    append_updates,
+    batch_load,
+    newest_rows,
+    updates_table,
+    upsert,
+)
 
-LEDGER = silver_table("till_line_ledger", "Till lines as they became, and ceased to be, the survivor of their id")
-PRICES = silver_table("live_products", "The newest document per product", key=("product_id",), slice_by="product_id")
+LEDGER = silver_table(
+    "till_line_ledger", "Till lines as they became, and ceased to be, the survivor of their id", partition_by=WEEK_IN_ID
+)
+PRICES = silver_table("live_products", "The newest document per product", key=("product_id",))
 SUMMARY = gold_table(
     "monthly_product_sales",
     "Till sales per product and month; rows count once product_known is true",
     "medium",
     key=("product_id", "sale_month"),
-    slice_by="product_id",
+    partition_by="coalesce(year(sale_month) * 100 + month(sale_month), 0)",
 )
-DAY_BUCKETS = 4096
 
 
 def maintain_sales_summary(
@@ -57,53 +65,59 @@ def sales_summary(warehouse: Warehouse) -> DataFrame:
 
 def _merge_batch(warehouse: Warehouse, config: Config, batch: DataFrame, batch_id: int) -> None:
     """Store lines and prices first, then move the summary by what changed. A replay skips the steps that are done."""
-    if is_merged(warehouse, SUMMARY, batch_id):
-        return
     lines = till_lines(batch.where("line IS NOT NULL").select("line.*"), config.day_formats)
     documents = PRODUCTS.conform(batch.where("product IS NOT NULL").select("product.*"))
     products = keep_valid(documents, config.rules["products"])
-    newest = partial(keep_one, keys=PRICES.key, highest=[INGESTED_AT])
-    entries, _ = in_parallel(
-        warehouse.spark,
-        [
-            partial(_post, warehouse, lines, f"batch-{batch_id}"),
-            partial(upsert, warehouse, PRICES, products, batch_id, newest),
-        ],
-    )
-
-    moved = keep_valid(entries.where("product_id IS NOT NULL"), config.rules["transactions"]).select(
+    posting = partial(_post, warehouse, lines, batch_load(batch_id))
+    entries, repriced = in_parallel(warehouse.spark, [posting, partial(_reprice, warehouse, products, batch_id)])
+    moves = keep_valid(entries.where("product_id IS NOT NULL"), config.rules["transactions"]).select(
         "product_id",
         utc_month("transaction_date").alias("sale_month"),
         F.col(SIGN).alias("sales_rows"),
         (F.col(SIGN) * F.col("quantity").cast("bigint")).alias("units"),
     )
-    touched = moved.select("product_id").union(products.selectExpr("string(product_id)"))
-    rewrite_touched(warehouse, SUMMARY, touched, batch_id, partial(_restated, moved, warehouse.read(PRICES)))
+    totals = materialize(_added_up(moves))
+    if warehouse.exists(SUMMARY):
+        totals = _added_up(totals.union(_touched_rows(warehouse, totals, repriced).select(*totals.columns)))
+    prices = warehouse.read(PRICES).selectExpr("string(product_id)", "product_retail_price", "true AS product_known")
+    restated = enrich(totals, prices, "product_id", "product_retail_price", "product_known").select(
+        *totals.columns,
+        measures.revenue("units").alias("total_revenue"),
+        "product_known",
+        (F.col("sales_rows") == 0).alias(REMOVED),
+    )
+    append_updates(warehouse, SUMMARY, restated, batch_id)
 
 
 def _post(warehouse: Warehouse, lines: DataFrame, load: str) -> DataFrame:
-    """Append and return the ledger entries of a batch.
-
-    Only lines of the batch's own days can be displaced, and Parquet skips the files that hold none of those days.
-    """
-    if not warehouse.has_load(LEDGER, load):
+    """Append and return the ledger entries of a batch. Only lines of its own weeks can be displaced, or are read."""
+    with cached(lines):
         if warehouse.exists(LEDGER):
-            days = [bucket for (bucket,) in lines.select(_day_bucket()).distinct().collect()]
-            known = warehouse.read(LEDGER).where(is_among("day_bucket", days) & (F.col(SIGN) == 1))
-            entries = survivor_changes(known.select(*lines.columns), lines, "transaction_id", ["quantity"])
+            known = warehouse.read_near(LEDGER, lines).where(F.col(SIGN) == 1).drop(SIGN)
+            entries = survivor_changes(known, lines, "transaction_id", ["quantity"])
         else:
             entries = keep_one(lines, ["transaction_id"], ["quantity"]).withColumn(SIGN, F.lit(1))
-        warehouse.append(LEDGER, entries.withColumn("day_bucket", _day_bucket()), load)
+        warehouse.append(LEDGER, entries, load)
     return warehouse.read_load(LEDGER, load)
 
 
-def _day_bucket() -> Column:
-    return F.pmod(F.xxhash64(F.expr(DAY_IN_ID)), DAY_BUCKETS)
+def _reprice(warehouse: Warehouse, products: DataFrame, batch_id: int) -> DataFrame:
+    """Store the newest documents, and return the products that are new or have another price."""
+    upsert(warehouse, PRICES, products, batch_id, highest=[INGESTED_AT])
+    log, price = warehouse.read(updates_table(PRICES)), ["product_id", "product_retail_price"]
+    newer = log.where(F.col(BATCH_ID) == batch_id)
+    before = newest_rows(PRICES, log.where(F.col(BATCH_ID) < batch_id), newer.select("product_id"))
+    return materialize(newer.select(*price).subtract(before.select(*price)).selectExpr("string(product_id)"))
+
+
+def _touched_rows(warehouse: Warehouse, moves: DataFrame, repriced: DataFrame) -> DataFrame:
+    """The stored rows that a batch restates. Without a new price, only the months of its lines are read."""
+    log, keys = updates_table(SUMMARY), moves.select(*SUMMARY.key)
+    if repriced.isEmpty():
+        return newest_rows(SUMMARY, warehouse.read_near(log, moves), keys)
+    stored = warehouse.read(log)
+    return newest_rows(SUMMARY, stored, keys.union(stored.join(repriced, "product_id").select(*SUMMARY.key)))
 
 
-def _restated(moved: DataFrame, products: DataFrame, stored: DataFrame | None) -> DataFrame:
-    rows = moved if stored is None else stored.select(*moved.columns).union(moved)
-    totals = rows.groupBy(*SUMMARY.key).agg(F.sum("sales_rows").alias("sales_rows"), F.sum("units").alias("units"))
-    prices = products.selectExpr("string(product_id)", "product_retail_price", "true AS product_known")
-    priced = enrich(totals.where("sales_rows > 0"), prices, "product_id", "product_retail_price", "product_known")
-    return priced.select(*totals.columns, measures.revenue("units").alias("total_revenue"), "product_known")
+def _added_up(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*SUMMARY.key).agg(F.sum("sales_rows").alias("sales_rows"), F.sum("units").alias("units"))

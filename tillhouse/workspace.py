@@ -15,6 +15,7 @@ from tillhouse.governance.rollout import READER_GRANTS, TAG_ASSIGNMENTS
 from tillhouse.plans import tables
 from tillhouse.plans.bronze import ExtractBronze, StoredBronze
 from tillhouse.plans.model import RetailModel
+from tillhouse.plans.silver import MasterData
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.sources.extracts import read_extract
 
@@ -28,6 +29,10 @@ class Extracts(RetailModel):
         self._spark = spark
         self._folder = folder
 
+    def documents(self, master: MasterData) -> DataFrame:
+        """The documents of all exports of a collection, with the store's own ids."""
+        return self.bronze.read(master.feed)
+
     @cached_property
     def warehouse(self) -> Warehouse:
         return Warehouse.scratch(self._spark)
@@ -54,6 +59,10 @@ class Deployment(RetailModel):
         self.warehouse = Warehouse(spark, config.root, config.catalog)
         super().__init__(StoredBronze(self.warehouse, config), config)
 
+    def documents(self, master: MasterData) -> DataFrame:
+        """The documents of all exports of a collection, not only of the one that bronze shows."""
+        return self.snapshot_rows(master)
+
     def stored(self, name: str) -> DataFrame | None:
         (table,) = (table for table in (*tables.SILVER_FEEDS, *tables.GOLD_FEEDS) if table.name == name)
         return self.warehouse.read(table) if self.warehouse.exists(table) else None
