@@ -51,7 +51,7 @@ def test_components_equal_brute_force(spark, rows, size, percent, boundary):
 def test_no_link_is_lost_wherever_the_boundary_lies(spark, rows, boundary, monkeypatch):
     monkeypatch.setattr(jaccard, "LIST_SLICE", 8)
     sets = {doc_id: shingles(text, 4) for doc_id, text in rows}
-    smallest = {doc_id: min(other for other in sets if sets[other] == own) if own else doc_id for doc_id, own in sets.items()}
+    smallest = {key: min(other for other in sets if sets[other] == own) if own else key for key, own in sets.items()}
     join = JaccardJoin(corpus(spark, rows), 4, 0.8, boundary)
     assert_same_rows(join.pairs(), links({doc_id: sets[doc_id] for doc_id in smallest.values()}, 80))
     assert_same_rows(join.membership(), [(doc_id, len(sets[doc_id]), smallest[doc_id]) for doc_id in sets])

@@ -75,7 +75,8 @@ def test_sources_come_near_their_capped_targets(spark, rows, volume):
 
 def test_the_seed_alone_decides_the_selection(spark, rows):
     docs = frame(spark, SCHEMA, rows)
-    assert rows_of(planned(spark, docs.repartition(7))) == rows_of(planned(spark, docs)) != rows_of(planned(spark, docs, seed=1))
+    plan = rows_of(planned(spark, docs))
+    assert rows_of(planned(spark, docs.repartition(7))) == plan != rows_of(planned(spark, docs, seed=1))
 
 
 def test_the_mixed_documents_hold_exactly_the_planned_words(spark, rows):

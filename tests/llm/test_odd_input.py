@@ -36,7 +36,8 @@ OPERATORS = {
 
 def on_odd_tables(spark, step):
     """Check that nameless rows and clashing columns change nothing and that no rows give none. Return the result."""
-    tables = [frame(spark, SCHEMA, ROWS), with_clashing_columns(frame(spark, SCHEMA, ROWS + NAMELESS)), frame(spark, SCHEMA, [])]
+    tables = [frame(spark, SCHEMA, rows) for rows in (ROWS, ROWS + NAMELESS, [])]
+    tables[1] = with_clashing_columns(tables[1])
     plain, crowded, empty = in_parallel(spark, [lambda docs=docs: step(docs).toArrow() for docs in tables])
     assert_same_rows(crowded.select(plain.column_names), plain)
     assert all(set(column.to_pylist()) == {"mine"} for column in crowded.drop_columns(plain.column_names).columns)
@@ -52,7 +53,13 @@ def test_an_operator_answers_for_every_row_with_an_id(spark, small_dir, name):
 
 @pytest.mark.parametrize(
     ("name", "gone"),
-    [("toxicity", []), ("line_dedup", [5]), ("ngram_jaccard_join", [4, 5]), ("source_mixing", [0, 1, 2]), ("best_fit_packing", [])],
+    [
+        ("toxicity", []),
+        ("line_dedup", [5]),
+        ("ngram_jaccard_join", [4, 5]),
+        ("source_mixing", [0, 1, 2]),
+        ("best_fit_packing", []),
+    ],
 )
 def test_a_stage_drops_only_what_it_says(spark, small_dir, name, gone):
     result = on_odd_tables(spark, lambda docs: dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir))

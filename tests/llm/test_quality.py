@@ -35,7 +35,8 @@ def test_a_bad_host_loses_its_good_pages_but_a_small_unlucky_one_does_not(spark)
     shares |= {"spam.example": (10, 90), "tiny.example": (1, 2), None: (1, 50)}
     pages = [(host, text) for host, (fine, bad) in shares.items() for text in [good] * fine + ["too short"] * bad]
     rows = [(doc_id, text, host and f"https://{host}/{doc_id}") for doc_id, (host, text) in enumerate(pages)]
-    judged = judge_quality(frame(spark, "doc_id long, text string, url string", rows), F.try_parse_url("url", F.lit("HOST")))
+    docs = frame(spark, "doc_id long, text string, url string", rows)
+    judged = judge_quality(docs, F.try_parse_url("url", F.lit("HOST")))
     kept = dict(rows_of(judged.groupBy("host").agg(F.count_if("kept"))))
     assert kept == {host: 0 if host == "spam.example" else fine for host, (fine, _) in shares.items()}
     assert rows_of(judged.select("failed_rules").distinct()) == [([],), (["too_short"],)]

@@ -167,7 +167,8 @@ def _tally(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.Rec
 
 
 def _counts_row(part: int | pa.Scalar, group: pa.Scalar, cells: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "group": [group], "counts": [zstandard.compress(cells.astype(np.int64), 1)]})
+    packed = zstandard.compress(cells.astype(np.int64), 1)
+    return pa.record_batch({"part": [part], "group": [group], "counts": [packed]})
 
 
 def _unpacked(counts: pa.Scalar) -> np.ndarray:

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.session import materialize
 
+_LONGEST_FIRST = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending"), ("item", "ascending")]
+
 
 def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) -> DataFrame:
     """Add a ``sequence_id`` and an ``offset`` to pieces that have a ``doc_id``, a ``piece`` number and a ``length``.
@@ -33,7 +35,7 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000) ->
     shard_count = max(1, math.ceil(numbered.count() / shard_pieces))
 
     def place(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "descending"), *((name, "ascending") for name in ("doc_id", "piece", "item"))])
+        shard = shard.sort_by(_LONGEST_FIRST)
         bins, offsets = np.array(fill_bins(shard["length"].to_pylist(), capacity)).T
         sequence_ids = bins * shard_count + shard["shard"][0].as_py()
         return pa.table({"item": shard["item"], "sequence_id": sequence_ids, "offset": offsets})

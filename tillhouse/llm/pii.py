@@ -69,8 +69,8 @@ def redacted(text: str = "text", spans: str = "spans") -> Column:
 
     def cut(done: Column, span: Column) -> Column:
         gap = F.substr(F.col(text), done.end + 1, span.start - done.end)
-        longer = F.struct(F.concat(done.text, gap, F.format_string("[%s]", span.kind)).alias("text"), span.end.alias("end"))
-        return F.when(span.end > done.end, longer).otherwise(done)
+        longer = F.concat(done.text, gap, F.format_string("[%s]", span.kind))
+        return F.when(span.end > done.end, F.struct(longer.alias("text"), span.end.alias("end"))).otherwise(done)
 
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
     return F.aggregate(spans, nothing, cut, lambda done: F.concat(done.text, F.substr(F.col(text), done.end + 1)))

@@ -17,7 +17,8 @@ from tillhouse.llm.substrings import remove_repeated_passages
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
-    vectors = recipe.read_table(spark, folder, "embeddings").select("vec_id", quantized("embedding", 256).alias("vector"))
+    embeddings = recipe.read_table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 256).alias("vector"))
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 

@@ -65,7 +65,8 @@ def top_inner_products(
     floor = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
     floors = first_hits.groupBy(F.col("query_id").alias("vec_id")).agg(floor)
     bounded = queries.join(floors, "vec_id", "left").fillna({"floor": -math.inf})
-    further_hits = search(bounded.withColumn("bucket", F.explode(reachable)).where("bucket > 0"), candidates.where("bucket > 0"))
+    asking = bounded.withColumn("bucket", F.explode(reachable))
+    further_hits = search(asking.where("bucket > 0"), candidates.where("bucket > 0"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")).alias("rank")
     return first_hits.union(further_hits).select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 

@@ -190,7 +190,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _learn_lexicons(labelled: DataFrame, max_terms: int) -> list[tuple[int, np.ndarray]]:
     """The terms that are far, and significantly, more frequent in toxic texts. A family of copies counts once."""
     families = labelled.withColumn("family", from_text(_family, "long")).groupBy("family", "toxic")
-    uses = families.agg(F.min("text").alias("text")).mapInArrow(_count_terms, "size long, term long, toxic long, clean long")
+    texts = families.agg(F.min("text").alias("text"))
+    uses = texts.mapInArrow(_count_terms, "size long, term long, toxic long, clean long")
     terms = materialize(uses.groupBy("size", "term").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean"))))
     all_toxic, all_clean = terms.where("size = 0").agg(F.sum("toxic"), F.sum("clean")).first()
     learnt = []
