@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import BLOCK_BYTES, Blocks
 from tillhouse.llm.counting import LARGEST_ESTIMATE, estimate_counts, look_up
-from tillhouse.llm.words import Runs, Words, expand, from_binary, mix, offsets_of, slices, to_binary
+from tillhouse.llm.words import Runs, Words, expand, from_binary, group_bounds, mix, offsets_of, slices, to_binary
 from tillhouse.operators.joins import attach
 from tillhouse.session import materialize
 
@@ -86,6 +86,11 @@ def _lines_with_shared_variants(blocks: Blocks, max_edits: int, min_words: int)
         lines, keys, _ = zip(*_neighbourhoods(words, bounds, max_edits, min_words), strict=True)
         return words, bounds, np.concatenate(lines), np.concatenate(keys)
 
+    def once_per_line(block: pa.Table) -> np.ndarray:
+        """Deleting either of two equal neighbours gives the same variant, which must not make its line a suspect."""
+        *_, lines, keys = variants(block)
+        return keys[group_bounds(keys + lines.view(np.uint64))[:-1]]
+
     def suspects(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, bounds, lines, keys = variants(block)
         estimates = look_up(keys, answers)
@@ -104,7 +109,7 @@ def _lines_with_shared_variants(blocks: Blocks, max_edits: int, min_words: int)
             }
         )
 
-    estimates = estimate_counts(blocks, lambda block: variants(block)[-1])
+    estimates = estimate_counts(blocks, once_per_line)
     return blocks.apply(suspects, "doc_id long, place long, words binary, estimates binary", estimates)
 
 
