@@ -35,9 +35,11 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
         """Run expectation maximization on patterns of ``votes`` that occur ``counts`` times.
 
-        Known ``labels`` (0 or 1) are held fixed. None is needed: the rest start from their share of votes.
+        Known ``labels`` (0 or 1) are held fixed. None is needed: the rest start from their share of votes, where
+        a vote weighs the more, the more rarely its voter casts it.
         """
-        posterior = (votes == YES).sum(axis=1) / np.maximum((votes != ABSTAIN).sum(axis=1), 1)
+        yes, no = ((votes == vote) @ -np.log((counts @ (votes == vote) + 1) / (counts.sum() + 1)) for vote in (YES, NO))
+        posterior = yes / (yes + no + 1e-9)
         for _ in range(_MAX_STEPS):
             beliefs = np.where(labels == UNLABELLED, posterior, labels)
             model = cls._most_likely(votes, counts[:, None] * np.stack([1 - beliefs, beliefs], axis=1))
