@@ -64,7 +64,8 @@ def test_the_chances_of_the_next_byte_add_up_to_one(model):
     data = np.array([[*b"keli bamo ke", byte] for byte in range(256)], np.uint8)
     histories = np.ascontiguousarray(data[:, -8:]).view("<u8")
     weights = np.tile(np.random.default_rng(18).random((8, 1, 4), np.float32), (256, 1, 1, 1))
-    costs = language_model._mix(language_model._opinions(histories, model._table()), weights)
+    bends = np.full((256, 1, len(language_model.KNOTS)), 0.2, np.float32)
+    costs = language_model._mix(language_model._opinions(histories, model._table()), weights, bends)
     assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-5)
 
 

@@ -2,7 +2,8 @@
 
 The model follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). Each predictor
 knows how often a bit followed the hash of the last few bytes, or else defers to the next shorter one. A mixer adds
-up their log-odds with weights gated by the bit's place in its byte, and keeps learning them as it reads a document.
+up their log-odds with weights gated by the bit's place in its byte, and an adaptive probability map refines
+the result. Mixer and map keep learning as they read a document.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from tillhouse.session import materialize
 # How many preceding bytes each predictor sees, and its weight at the start of a document.
 ORDERS = (1, 3, 4, 6)
 FIRST_WEIGHTS = (0.1, 0.3, 0.35, 0.25)
-LEARNING_RATE = 2.0
-# The mixer learns after each chunk of a document. Chunks double from the first size to the last.
+# The log-odds at which the adaptive map can bend the mixer's output.
+KNOTS = (2.0, 5.0)
+MIXER_RATE, MAP_RATE = 2.0, 0.4
+# Mixer and map learn after each chunk of a document. Chunks double from the first size to the last.
 FIRST_CHUNK, LAST_CHUNK = 128, 2048
 
 # No UTF-8 text holds this byte. The first is scored as the end; the others keep contexts from crossing documents.
@@ -204,12 +207,13 @@ def _code_lengths(texts: pa.Array, table: np.ndarray) -> np.ndarray:
     for first in range(0, len(texts), _TEXTS_PER_STEP):
         rows = longest_first[first : first + _TEXTS_PER_STEP]
         weights = np.tile(np.float32(FIRST_WEIGHTS), (len(rows), 8, 1, 1))
+        bends = np.zeros((len(rows), 1, len(KNOTS)), np.float32)
         done, chunk = 0, FIRST_CHUNK
         while len(rows := rows[sizes[rows] > done]):
             places = np.arange(done, min(done + chunk, sizes[rows[0]]))
             inside = places < sizes[rows, None]
             opinions = _opinions(histories[(starts[rows, None] + places) * inside], table)
-            costs[rows] += (_mix(opinions, weights[: len(rows)]) * inside).sum(axis=1, dtype=np.float64)
+            costs[rows] += (_mix(opinions, weights[: len(rows)], bends[: len(rows)]) * inside).sum(axis=1, dtype=np.float64)
             done, chunk = done + chunk, min(2 * chunk, LAST_CHUNK)
     return costs
 
@@ -226,16 +230,22 @@ def _opinions(histories: np.ndarray, table: np.ndarray) -> np.ndarray:
     return (packed >> np.uint32([0, 8, 16, 24])[:, None, None]).astype(np.int8).reshape(texts, 8, len(ORDERS), size)
 
 
-def _mix(opinions: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Return the cost of each byte of a chunk, and then move the texts' ``weights`` one gradient step.
-
-    The step shrinks with a bound on the curvature, so that confident mistakes on unfamiliar text do not overshoot.
-    """
+def _mix(opinions: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
+    """Return the cost of each byte of a chunk, and then let the texts' ``weights`` and ``bends`` learn from it."""
     inputs = opinions.astype(np.float32)
-    inverse_chances = np.exp(np.minimum(weights / -_UNITS_PER_NAT @ inputs, _HIGHEST_COST))
+    mixed = (weights @ inputs).reshape(len(inputs), 1, -1)
+    knots = np.float32(KNOTS)[:, None] * _UNITS_PER_NAT
+    ramps = np.clip(mixed, -knots, knots)
+    inverse_chances = np.exp(np.minimum((mixed + bends @ ramps) / -_UNITS_PER_NAT, _HIGHEST_COST))
     inverse_chances += 1
     errors = 1 - 1 / inverse_chances
-    gradient = errors @ inputs.swapaxes(2, 3) / _UNITS_PER_NAT
-    curvature = (errors @ np.square(inputs, out=inputs).swapaxes(2, 3)).sum(axis=3, keepdims=True) / _UNITS_PER_NAT**2
-    weights += LEARNING_RATE * gradient / (curvature + _DAMPING)
-    return np.log(inverse_chances).sum(axis=(1, 2))
+    bends += MAP_RATE * _step(errors, ramps)
+    weights += MIXER_RATE * _step(errors.reshape(len(inputs), 8, 1, -1), inputs)
+    return np.log(inverse_chances).reshape(len(inputs), 8, -1).sum(axis=1)
+
+
+def _step(errors: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """A gradient step that shrinks with a bound on the curvature, so that confident mistakes do not overshoot."""
+    gradient = errors @ inputs.mT / _UNITS_PER_NAT
+    curvature = (errors @ np.square(inputs, out=inputs).mT).sum(axis=-1, keepdims=True) / _UNITS_PER_NAT**2
+    return gradient / (curvature + _DAMPING)
