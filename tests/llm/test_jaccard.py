@@ -4,10 +4,9 @@ from itertools import combinations
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.frames import frame
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, edited, numbered, prose, words_of
 from tillhouse.llm import jaccard
-from tillhouse.llm.jaccard import JaccardJoin, cheapest_boundary, drop_near_duplicates
+from tillhouse.llm.jaccard import JaccardJoin, drop_near_duplicates
 
 
 def shingles(text, size):
@@ -41,13 +40,13 @@ def rows():
     return numbered([*map(" ".join, texts), *ODD_TEXTS, *ODD_TEXTS])
 
 
-@pytest.mark.parametrize(("size", "percent", "boundary"), [(4, 85, None), (5, 80, 4), (2, 60, 1000), (3, 100, None)])
+@pytest.mark.parametrize(("size", "percent", "boundary"), [(4, 85, None), (5, 80, 57), (2, 60, 1000), (3, 100, None)])
 def test_components_equal_brute_force(spark, rows, size, percent, boundary):
     join = JaccardJoin(corpus(spark, rows), size, percent / 100, boundary, block_bytes=50_000)
     assert rows_of(join.components()) == components({doc_id: shingles(text, size) for doc_id, text in rows}, percent)
 
 
-@pytest.mark.parametrize("boundary", [0, 6, 1000])
+@pytest.mark.parametrize("boundary", [0, 57, 1000])
 def test_no_link_is_lost_wherever_the_boundary_lies(spark, rows, boundary, monkeypatch):
     monkeypatch.setattr(jaccard, "LIST_SLICE", 8)
     sets = {doc_id: shingles(text, 4) for doc_id, text in rows}
@@ -63,12 +62,14 @@ def test_a_similarity_exactly_at_the_threshold_links(spark):
     assert rows_of(JaccardJoin(corpus(spark, rows), 1, 0.85).pairs()) == [(1, 2, 0.85)]
 
 
-def test_the_boundary_takes_in_the_prefixes_whose_lists_are_long(spark):
-    def boundary(*prefixes):
-        return cheapest_boundary(frame(spark, "length long, scanned long, fewest_rivals long", prefixes))
+def test_subsets_are_chosen_where_strangers_crowd_the_lists_and_scans_where_near_copies_do(spark):
+    def boundary(texts):
+        return JaccardJoin(corpus(spark, enumerate(map(" ".join, texts))), shingle_words=1).boundary
 
-    assert boundary((3, 5000, 1), (7, 5000, 1), (200, 5000, 1)) == 8
-    assert boundary((3, 3, 1), (200, 5000, 1)) == boundary() == 0
+    rng = random.Random(24)
+    vocabulary = [f"w{number}" for number in range(300)]
+    assert boundary(rng.sample(vocabulary, size) for size in (30, 200) for _ in range(2000)) == 32
+    assert boundary([*vocabulary[:29], f"own{number}"] for number in range(2000)) == 0
 
 
 def test_a_large_family_of_near_copies_is_one_component(spark):

@@ -2,19 +2,19 @@
 
 Shingles are ordered rarest first. Two similar sets then share at least two of their first few shingles, their
 *prefixes*, which makes the search an overlap join (Deng, Tao and Li, "Overlap Set Similarity Joins with
-Theoretical Guarantees", 2018). Small prefixes meet on their two-element subsets, large ones scan inverted lists,
-and the boundary between them is the one of least estimated cost. Every candidate is verified on the whole sets.
+Theoretical Guarantees", 2018). Small sets meet on the two-element subsets of their prefixes, large ones scan
+inverted lists, and the size that parts them is the one of least cost. Every candidate is verified on the whole sets.
 
 A document's set holds the 64-bit hashes of its runs of ``shingle_words`` words, with A to Z lower-cased. A shorter
-text is one shingle. A text without words, or a null one, has an empty set and links with nothing. Rows that share
-an id are one node of the graph. See ``corpus`` for missing ids, other columns and empty input.
+text is one shingle. A text without words, or a null one, has an empty set and links with nothing. A repeated row is a
+copy like any other. See ``corpus`` for missing ids, other columns and empty input.
 """
 
 from __future__ import annotations
 
 import math
 from fractions import Fraction
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +33,15 @@ from tillhouse.session import materialize
 LIST_SLICE = 512
 # A shuffled row costs about as much as this many list entries that a join passes over.
 ROW_COST = 8
+# Subsets are tried out only for the sizes that have no more than this many per shingle. Larger sets always scan.
+SUBSETS_PER_SHINGLE = 2
 
 
 class JaccardJoin:
     """The documents' shingle sets, stored once, and the links between those of similarity ``threshold`` or more.
 
     Equal sets are collapsed into their smallest id, their representative. ``boundary`` overrides the largest
-    prefix that counts as light; it changes the cost, never the result.
+    size that counts as light; it changes the cost, never the result.
     """
 
     def __init__(
@@ -53,11 +55,14 @@ class JaccardJoin:
         if not 0.5 < threshold <= 1:
             raise ValueError("The threshold must be above 0.5 and at most 1.")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
-        self._boundary = boundary
         self._sets = materialize(_shingle_sets(Blocks(docs, block_bytes), shingle_words, self._threshold))
         self._linkable = self._sets.where("n_shared > 0")
-        smallest = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("representative"))
-        self._classes = materialize(attach(self._linkable.drop("shared"), smallest, ["digest"]))
+        equals = self._linkable.groupBy("digest").agg(
+            F.min("doc_id").alias("representative"), F.count("*").alias("copies")
+        )
+        self._classes = materialize(attach(self._linkable.drop("shared"), equals, ["digest"]))
+        self._prefixes = self._classes.where("doc_id = representative").withColumn("component", F.col("doc_id"))
+        self.boundary = _cheapest_boundary(self._prefixes) if boundary is None else boundary
 
     def membership(self) -> DataFrame:
         """Each document's ``doc_id``, ``n_shingles`` and ``representative``."""
@@ -67,72 +72,57 @@ class JaccardJoin:
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_id``, the larger ``other_id``, and ``similarity``."""
-        postings = materialize(self._postings().withColumn("component", F.col("doc_id")))
-        return self._verified(self._candidates(postings))
+        candidates = self._across_components(self._index(self._prefixes))
+        return self._verified(candidates).select("doc_id", "other_id", "similarity")
 
     def components(self) -> DataFrame:
         """Each document's ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that its links reach.
 
-        The members of each inverted list are first compared with its most typical one. That settles a family of
-        near copies in linear time, and the join proper need only compare sets that are not connected yet.
+        The index is joined in two steps, so that a family of near copies never yields all its pairs. First each
+        list meets only its most typical member. Then it meets those members that are not connected to it yet.
         """
-        postings = self._postings()
-        families = connected_components(self._verified(self._led(postings)).drop("similarity"))
-        labelled = materialize(_labelled(postings, "doc_id", families))
-        links = self._verified(self._candidates(labelled)).drop("similarity")
-        copies = self._classes.select("doc_id", "representative")
-        components = connected_components(families.union(links).union(copies))
-        return _labelled(self._sets, "doc_id", components).selectExpr(
-            "doc_id", "size AS n_shingles", "component AS component_id"
-        )
-
-    def _postings(self) -> DataFrame:
-        """One row per prefix shingle. ``reach`` bounds the overlap with a set that shares at most one before it."""
-        prefixes = self._classes.where("doc_id = representative")
-        entries = prefixes.select("doc_id", "size", "n_shared", F.posexplode("prefix").alias("place", "key"))
-        return entries.selectExpr("key", "doc_id", "size", "n_shared - greatest(place - 1, 0) AS reach")
-
-    def _led(self, postings: DataFrame) -> DataFrame:
-        """Pair each set with the leaders of its lists, a leader being the set that has the shingle earliest."""
-        leader = F.struct(
-            (-F.col("reach") / F.col("size")).alias("lateness"),
-            F.col("doc_id").alias("other_id"),
-            F.col("size").alias("other_size"),
-            F.col("reach").alias("other_reach"),
-        )
-        leaders = postings.groupBy("key").agg(F.min(leader).alias("leader")).select("key", "leader.*")
+        led = self._verified(self._with_leaders(self._index(self._prefixes)))
+        families = connected_components(led.select("doc_id", "other_id"))
+        labelled = materialize(_relabelled(self._prefixes, families))
+        links = self._verified(self._across_components(self._index(labelled)))
+        mergers = connected_components(links.select("component", "other_component"))
+        members = self.membership().withColumnRenamed("representative", "component")
+        return _relabelled(_relabelled(members, families), mergers).withColumnRenamed("component", "component_id")
+
+    def _index(self, prefixes: DataFrame) -> DataFrame:
+        """Lists by subset for the light sets, and by shingle for the heavy ones and those large enough to match one."""
+        prefixes = prefixes.withColumn("heavy", F.col("size") > self.boundary)
+        near_heavy = prefixes.where(F.col("size") >= math.ceil(self._threshold * (self.boundary + 1)))
+        subsets = _subsets(prefixes.where("NOT heavy")).withColumn("shingles", F.lit(2))
+        postings = _postings(near_heavy).withColumn("shingles", F.lit(1))
+        entry = ["key", "shingles", "doc_id", "size", "heavy", "reach", "component"]
+        return subsets.select(*entry).union(postings.select(*entry))
+
+    def _with_leaders(self, index: DataFrame) -> DataFrame:
+        """Pair each set with the leaders of its lists, a leader being the set with the fewest rarer shingles."""
+        leader = F.struct((-F.col("reach") / F.col("size")).alias("lateness"), *_as_other("size", "reach"))
+        leaders = index.groupBy("key").agg(F.min(leader).alias("leader")).select("key", "leader.*")
         possible = (F.col("doc_id") != F.col("other_id")) & self._is_enough(F.least("reach", "other_reach"))
-        return attach(postings, leaders, ["key"], only_if=possible).select("doc_id", "other_id").distinct()
-
-    def _candidates(self, postings: DataFrame) -> DataFrame:
-        """The pairs from different components that share two prefix shingles."""
-        contested = materialize(_contested(postings))
-        prefixes = materialize(
-            contested.groupBy("doc_id", "size", "component").agg(
-                F.sort_array(F.collect_list(F.struct("key", "reach"))).alias("entries"),
-                F.count("*").alias("length"),
-                F.sum("rivals").alias("scanned"),
-                F.min("rivals").alias("fewest_rivals"),
-            )
-        )
-        boundary = cheapest_boundary(prefixes) if self._boundary is None else self._boundary
-        prefixes = prefixes.withColumn("heavy", F.col("length") > boundary)
-        weighed = contested.join(prefixes.select("doc_id", "size", "heavy"), ["doc_id", "size"])
-        hits = self._meetings(weighed, F.col("heavy") | F.col("other_heavy"))
-        subsets = materialize(_contested(_subsets(prefixes.where("NOT heavy"))))
-        by_scan = hits.groupBy("doc_id", "other_id").count().where("count >= 2").drop("count")
-        return by_scan.union(self._meetings(subsets, F.lit(True)).distinct())
-
-    def _meetings(self, contested: DataFrame, wanted: Column) -> DataFrame:
-        """Let each outsider of a list scan all of its slices, for sets of other components that may be similar."""
+        return attach(index, leaders, ["key"], only_if=possible).select("doc_id", "other_id").distinct()
+
+    def _across_components(self, index: DataFrame) -> DataFrame:
+        """The pairs from different components that share a subset or, if one is heavy, two inverted lists.
+
+        Only the sets outside a list's largest component scan it, and a long list is cut into slices for many tasks.
+        """
+        contested = materialize(_contested(index))
         probes = contested.where("outsider").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        others = [F.col(name).alias(f"other_{name}") for name in ("size", "reach", "component", "outsider", "heavy")]
         own_slice = F.pmod(F.xxhash64("doc_id"), "slices").alias("slice")
-        members = contested.select("key", own_slice, F.col("doc_id").alias("other_id"), *others)
+        members = contested.select("key", own_slice, *_as_other("size", "reach", "component", "outsider", "heavy"))
         once = F.expr("component != other_component AND (doc_id < other_id OR NOT other_outsider)")
-        possible = once & wanted & self._is_enough(F.least("reach", "other_reach"))
-        met = attach(probes, members, ["key", "slice"], only_if=possible)
-        return met.selectExpr("least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id")
+        possible = F.expr("shingles = 2 OR heavy OR other_heavy") & self._is_enough(F.least("reach", "other_reach"))
+        met = attach(probes, members, ["key", "slice"], only_if=once & possible).groupBy(
+            F.least("doc_id", "other_id").alias("doc_id"),
+            F.greatest("doc_id", "other_id").alias("other_id"),
+            F.least("component", "other_component").alias("component"),
+            F.greatest("component", "other_component").alias("other_component"),
+        )
+        return met.agg(F.sum("shingles").alias("common")).where("common >= 2").drop("common")
 
     def _verified(self, pairs: DataFrame) -> DataFrame:
         sets = self._linkable.select("doc_id", "size", "shared")
@@ -140,7 +130,7 @@ class JaccardJoin:
         both = attach(attach(materialize(pairs), sets, ["doc_id"]), others, ["other_id"])
         overlap = F.size(F.array_intersect("shared", "other_shared")).cast("long")
         similarity = overlap / (F.col("size") + F.col("other_size") - overlap)
-        return both.where(self._is_enough(overlap)).select("doc_id", "other_id", similarity.alias("similarity"))
+        return both.where(self._is_enough(overlap)).select(*pairs.columns, similarity.alias("similarity"))
 
     def _is_enough(self, overlap: Column) -> Column:
         union = F.col("size") + F.col("other_size") - overlap
@@ -155,56 +145,65 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.select(F.struct("*").alias("document"), copy.alias("copy")).where("copy = 1").select("document.*")
 
 
-def cheapest_boundary(prefixes: DataFrame) -> int:
-    """The power of two up to which prefixes cost less as subsets than as scans, or 0 if none does.
+def _cheapest_boundary(prefixes: DataFrame) -> int:
+    """The power of two up to which sets cost less as subsets than as scans, or 0 if none do.
 
-    A scan passes over the rivals on each of its lists. A subset costs a row, and meets once more the rivals that
-    are on all of those lists.
+    Either way costs its index rows and the entries met on their lists. For scans the sketch tells those. For subsets
+    they are counted, since near copies meet again in every subset while strangers do not.
     """
-    subsets = F.col("length") * (F.col("length") - 1) / 2
-    saving = F.col("scanned") - subsets * (ROW_COST + F.col("fewest_rivals"))
-    classes = sorted(prefixes.groupBy(F.ceil(F.log2("length"))).agg(F.sum(saving)).collect())
-    savings = accumulate((saved for _, saved in classes), initial=0)
-    return max(zip(savings, [0, *(2**exponent for exponent, _ in classes)], strict=True))[1]
+    sized = prefixes.withColumn("limit", F.pow(2, F.ceil(F.log2("size"))).cast("long"))
+    length = F.size("prefix").cast("long")
+    scan_cost = length * (ROW_COST - F.col("copies")) + F.col("listed")
+    affordable = F.sum(length * (length - 1) / 2) <= SUBSETS_PER_SHINGLE * F.sum("size")
+    classes = sorted(sized.groupBy("limit").agg(F.sum(scan_cost), affordable).collect())
+    scan_costs = {limit: cost for limit, cost, _ in takewhile(lambda row: row[-1], classes)}
+
+    lists = _subsets(sized.where(F.col("limit") <= max(scan_costs, default=0))).groupBy("limit", "key").count()
+    subset_costs = dict(lists.groupBy("limit").agg(F.expr(f"sum(count * ({ROW_COST}D + count - 1))")).collect())
+    savings = accumulate((cost - subset_costs.get(limit, 0) for limit, cost in scan_costs.items()), initial=0)
+    return max(zip(savings, [0, *scan_costs], strict=True))[1]
 
 
-def _labelled(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    joined = rows.join(components.withColumnRenamed("node", node), node, "left")
-    return joined.withColumn("component", F.coalesce("component", node))
+def _postings(prefixes: DataFrame) -> DataFrame:
+    """One row per prefix shingle. ``reach`` bounds the overlap with a set that shares at most one shingle before it."""
+    entries = prefixes.select("*", F.posexplode("prefix").alias("place", "key"))
+    return entries.withColumn("reach", F.expr("n_shared - greatest(place - 1, 0)"))
 
 
-def _contested(postings: DataFrame) -> DataFrame:
-    """The postings of lists that span several components. Those outside a list's largest component are outsiders."""
+def _subsets(prefixes: DataFrame) -> DataFrame:
+    """One row per pair of prefix shingles, with the reach of the later."""
+    pairs = _postings(prefixes).withColumn("earlier", F.explode(F.slice("prefix", 1, F.col("place"))))
+    return pairs.withColumn("key", F.xxhash64("earlier", "key"))
+
+
+def _contested(index: DataFrame) -> DataFrame:
+    """The entries of lists that span several components. Those outside a list's largest component are outsiders."""
     lists = (
-        postings.groupBy("key", "component")
+        index.groupBy("key", "component")
         .count()
         .groupBy("key")
         .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"))
         .where("members > largest.count")
     )
-    return attach(postings, lists, ["key"]).selectExpr(
-        *postings.columns,
-        "component != largest.component AS outsider",
-        "members - if(component = largest.component, largest.count, 1) AS rivals",
-        f"ceil(members / {LIST_SLICE}) AS slices",
+    return attach(index, lists, ["key"]).selectExpr(
+        *index.columns, "component != largest.component AS outsider", f"ceil(members / {LIST_SLICE}) AS slices"
     )
 
 
-def _subsets(prefixes: DataFrame) -> DataFrame:
-    firsts = prefixes.select("*", F.posexplode("entries").alias("place", "first"))
-    both = firsts.withColumn("second", F.explode(F.expr("slice(entries, place + 2, size(entries))")))
-    return both.selectExpr(
-        "xxhash64(first.key, second.key) AS key",
-        "least(first.reach, second.reach) AS reach",
-        "doc_id",
-        "size",
-        "component",
-        "heavy",
-    )
+def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    joined = attach(rows, components.toDF("component", "smallest"), ["component"], "left")
+    return joined.withColumn("component", F.coalesce("smallest", "component")).drop("smallest")
+
+
+def _as_other(*names: str) -> list[Column]:
+    return [F.col("doc_id").alias("other_id"), *(F.col(name).alias(f"other_{name}") for name in names)]
 
 
 def _shingle_sets(blocks: Blocks, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Each set's size and digest and, unless too many are its own, the shingles that others may have, rarest first."""
+    """Each set's size and digest and, unless too many are its own, the shingles that others may have, rarest first.
+
+    ``listed`` adds up the estimated frequencies of the prefix.
+    """
 
     def shingles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = Words(pc.ascii_lower(block["text"]))
@@ -220,24 +219,27 @@ def _shingle_sets(blocks: Blocks, shingle_words: int, threshold: Fraction) -> Da
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, bounds = shingles(block)
         frequencies = look_up(keys, answers)
-        digests, shared, prefixes = [], [], []
+        digests, shared, prefixes, listed = [], [], [], []
         for first, last in pairwise(bounds.tolist()):
             own, counts = keys[first:last].view(np.int64), frequencies[first:last]
             common = np.flatnonzero(counts > 1)
             spare = len(common) - math.ceil(threshold * len(own))
+            order = common[np.argsort(counts[common], kind="stable")] if spare >= 0 else common[:0]
             digests.append(xxhash.xxh3_128_digest(own))
-            shared.append(own[common[np.argsort(counts[common], kind="stable")]] if spare >= 0 else own[:0])
-            prefixes.append(shared[-1][: spare + 2])
+            shared.append(own[order])
+            prefixes.append(own[order[: spare + 2]])
+            listed.append(int(counts[order[: spare + 2]].sum()))
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "size": np.diff(bounds),
                 "digest": digests,
                 "n_shared": [len(each) for each in shared],
+                "listed": listed,
                 "shared": pa.array(shared, pa.list_(pa.int64())),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             }
         )
 
-    schema = "doc_id long, size long, digest binary, n_shared long, shared array<long>, prefix array<long>"
+    schema = "doc_id long, size long, digest binary, n_shared long, listed long, shared array<long>, prefix array<long>"
     return blocks.apply(describe, schema, estimate_counts(blocks, lambda block: shingles(block)[0]))
