@@ -33,7 +33,7 @@ _DOUBT = 1.0
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.7, min_support: int = 3
+    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.5, min_support: int = 2
 ) -> DataFrame:
     """Add ``spans``: each find's ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``confidence``.
 
