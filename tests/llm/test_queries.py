@@ -6,6 +6,8 @@ import random
 import zlib
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,6 +21,7 @@ from tests.llm.test_mixing import reshared_targets
 from tests.llm.test_packing import assert_gapless, plain_pieces
 from tillhouse.llm import queries
 from tillhouse.session import materialize
+from tillhouse.statements import standalone_sql
 
 
 def table(folder, name, *columns):
@@ -38,6 +41,14 @@ def texts(medium_dir):
     return table(medium_dir, "documents", "doc_id", "text")
 
 
+@pytest.mark.parametrize("report", [queries.nearest_vectors, queries.repeated_passages])
+def test_a_query_equals_its_sql(spark, small_dir, report):
+    with duckdb.connect() as connection:
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
+        assert_same_rows(report(spark, small_dir), pa.table(connection.sql(standalone_sql(report.__name__))))
+
+
 def test_nearest_vectors(spark, medium_dir):
     vectors = table(medium_dir, "embeddings", "vec_id", "embedding")
     rows = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in vectors]
