@@ -64,3 +64,13 @@ def test_an_operator_answers_for_every_row_with_an_id(spark, small_dir, name):
 def test_a_stage_drops_only_what_it_says(spark, small_dir, name, gone):
     result = on_odd_tables(spark, lambda docs: dict(corpus_pipeline.STAGES)[name](spark, docs, small_dir))
     assert sorted({row[0] for row in ROWS} - set(result["doc_id"].to_pylist())) == gone
+
+
+@pytest.mark.parametrize("rewrite", [remove_repeated_passages, remove_similar_lines])
+def test_columns_of_any_type_and_broken_utf8_pass_through(spark, rewrite):
+    others = ["timestamp'2024-03-01 10:00:00'", "timestamp_ntz'2024-03-01 10:00:00'", "map('a', array(1.5))", "NULL"]
+    others += ["named_struct('day', date'2024-03-01', 'raw', X'00')", "INTERVAL 1 DAY"]
+    columns = [f"{value} AS other_{number}" for number, value in enumerate(others)]
+    docs = spark.range(1).selectExpr("id AS doc_id", "string(X'61FF2062') AS text", *columns)
+    before, after = (rows.select(docs.columns).withColumn("text", F.hex("text")) for rows in (docs, rewrite(docs)))
+    assert after.dtypes == before.dtypes and after.collect() == before.collect()

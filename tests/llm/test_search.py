@@ -54,9 +54,9 @@ def test_null_and_repeated_rows_and_empty_tables(spark):
 
 
 def test_quantizing_floors_and_rejects_what_is_not_finite(spark):
-    vectors = [[0.5, -0.001], [math.nan], [1.0, -math.inf], [None], None, []]
+    vectors = [[0.5, -0.001], [math.nan], [1.0, -math.inf], [None], None, [], [3e38]]
     rows = frame(spark, "id long, vector array<float>", enumerate(vectors)).select("id", quantized("vector", 256))
-    assert [vector for _, vector in rows_of(rows)] == [[128, -1], None, None, None, None, []]
+    assert [vector for _, vector in rows_of(rows)] == [[128, -1], None, None, None, None, [], [2**63 - 1]]
 
 
 def test_the_local_cosine_decides_how_a_bucket_is_pruned():

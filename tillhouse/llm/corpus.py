@@ -17,6 +17,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.words import slices
@@ -25,6 +26,7 @@ T = TypeVar("T")
 
 BLOCK_BYTES = 4 << 20
 _ROW_BYTES = 64
+_ROW_ORDER = [("doc_id", "ascending"), ("text", "ascending")]
 
 
 def identified(docs: DataFrame) -> DataFrame:
@@ -81,12 +83,15 @@ class Blocks:
         self, work: Callable[..., pa.Table], schema: StructType | str, notes: DataFrame | None = None, *carried: Column
     ) -> DataFrame:
         """Call ``work`` on each block and, if given, on the rows of ``notes`` whose ``block`` names it."""
+        declared = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+        def run(block: pa.Table, *noted: pa.Table) -> pa.Table:
+            return work(block.sort_by(_ROW_ORDER), *noted).select(declared.names).cast(declared)
+
         grouped = self.docs.select(self.block, "doc_id", "text", *carried).groupBy("block")
-        order = [("doc_id", "ascending"), ("text", "ascending")]
         if notes is None:
-            return grouped.applyInArrow(lambda block: work(block.sort_by(order)), schema)
-        paired = grouped.cogroup(notes.groupBy("block"))
-        return paired.applyInArrow(lambda block, noted: work(block.sort_by(order), noted), schema)
+            return grouped.applyInArrow(lambda block: run(block), schema)
+        return grouped.cogroup(notes.groupBy("block")).applyInArrow(lambda block, noted: run(block, noted), schema)
 
     def rewrite(self, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str, notes: DataFrame) -> DataFrame:
         """The documents with all their columns, and those that ``work`` gives for each row of a block."""
