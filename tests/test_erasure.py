@@ -1,5 +1,6 @@
 """Erasing customers. All addresses are made up."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -73,7 +74,9 @@ def test_a_stopped_erasure_is_finished_by_another_run_which_lists_what_it_may_no
     later = Warehouse(spark, shop.warehouse.root, shop.warehouse.catalog)
     counts, leftovers = erase(shop, later)
     assert_same_rows(counts, COUNTS)
-    folders, remains = tuple(urlparse(folder).path for folder in leftovers), files_with_the_secret(shop)
-    assert remains and all(file.startswith(folders) for file in remains)
-    in_use = [urlparse(name).path for table in later.tables() for name in later.read(table).inputFiles()]
-    assert not any(file.startswith(folders) for file in in_use)
+    assert files_with_the_secret(shop)
+    for folder in leftovers:
+        shutil.rmtree(urlparse(folder).path)
+    assert files_with_the_secret(shop) == erase(shop, later).leftovers == []
+    export(shop, 4)
+    assert_same_rows(shop.warehouse.read(DIM_CUSTOMERS).select("customer_address"), [("4 Open Row",)])

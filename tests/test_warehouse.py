@@ -9,7 +9,10 @@ from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows
 from tests.frames import frame
+from tillhouse.jobs.gold import GoldJob
+from tillhouse.jobs.silver import SilverJob
 from tillhouse.plans.queries import fact_sales_clustered_layout
+from tillhouse.plans.tables import FACT_SALES
 from tillhouse.session import in_parallel
 from tillhouse.sinks.change_feed import read_changes, record_changes
 from tillhouse.sinks.table import Table
@@ -17,6 +20,7 @@ from tillhouse.sinks.validated import publish_with_quarantine
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming.runs import append_stream
 from tillhouse.streaming.updates import append_updates, updates_table, upsert
+from tillhouse.workspace import Extracts
 
 THINGS = Table("gold", "things", "The shop's things", {"owner_team": "Analytics"}, key=("id",))
 
@@ -204,3 +208,14 @@ def test_clustering_splits_a_hot_value_over_several_files(spark, warehouse):
     table = Table("gold", "hot", key=("id",), cluster_by=("store_id", "product_id"))
     rows = spark.range(9000).selectExpr("id", "string(if(id % 2 = 0, 5, id)) AS store_id", "'1' AS product_id")
     assert max(map(len, pairs_per_file(warehouse.store(table, rows)))) < 9000 / 4
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_the_gold_job_clusters_facts_whether_or_not_it_broadcasts(spark, small_dir, session_settings, broadcast_bytes):
+    data = Extracts(spark, small_dir)
+    SilverJob(data.warehouse, data.config, data.bronze).run()
+    with session_settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        GoldJob(data.warehouse, data.config, data.bronze).run()
+    files = pairs_per_file(data.warehouse.read(FACT_SALES))
+    in_file_order = [pair for pairs in files for pair in pairs]
+    assert len(files) >= 4 and in_file_order == sorted(in_file_order)

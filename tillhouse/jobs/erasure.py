@@ -53,16 +53,17 @@ def erase_customers(warehouse: Warehouse, config: Config, ids: DataFrame) -> Era
     """
     with AuditLog(warehouse).task(JOB_NAME, CUSTOMERS.feed) as tally:
         request = _remember(warehouse, ids)
-        if warehouse.exists(DIM_CUSTOMERS):
-            record_gold_changes(warehouse, DIM_CUSTOMERS, config.feed_first_load)
+        _settle_change_feed(warehouse, config)
         held = stored_customer_ids(warehouse, config)
         measures = F.count("*").alias("erased_rows"), F.count_distinct("customer_id").alias("erased_customers")
         counts = {table.name: _matched(warehouse, rows, "left_semi").agg(*measures) for table, rows in held.items()}
         warehouse.append(ERASURES, labelled("table_name", counts).withColumn("request", F.lit(request)), request)
-        leftovers = in_parallel(warehouse.spark, [partial(_erase_from, warehouse, table) for table in held])
+        in_parallel(warehouse.spark, [partial(_erase_from, warehouse, *stored) for stored in held.items()])
+        _settle_change_feed(warehouse, config)
+        leftovers = warehouse.discard_own([folder for table in held for folder in _unused_folders(warehouse, table)])
         recorded = warehouse.read_load(ERASURES, request).drop("request")
         tally.processed = recorded.agg(total("erased_rows")).first()[0]
-    return Erasure(recorded, [folder for folders in leftovers for folder in folders])
+    return Erasure(recorded, leftovers)
 
 
 def without_erased(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
@@ -94,7 +95,15 @@ def _matched(warehouse: Warehouse, rows: DataFrame, how: str) -> DataFrame:
     return numbered.join(warehouse.read(ERASED_CUSTOMERS).toDF("_erased_id"), "_erased_id", how).drop("_erased_id")
 
 
-def _erase_from(warehouse: Warehouse, table: Table) -> list[str]:
+def _settle_change_feed(warehouse: Warehouse, config: Config) -> None:
+    """Record all pending changes, so that the feed needs no earlier version of the dimension."""
+    if warehouse.exists(DIM_CUSTOMERS):
+        record_gold_changes(warehouse, DIM_CUSTOMERS, config.feed_first_load)
+
+
+def _erase_from(warehouse: Warehouse, table: Table, ids: DataFrame) -> None:
+    if _matched(warehouse, ids, "left_semi").isEmpty():
+        return
     version, keep = warehouse.current(table), partial(without_erased, warehouse)
 
     def rewritten(export: Export) -> Export:
@@ -109,5 +118,8 @@ def _erase_from(warehouse: Warehouse, table: Table) -> list[str]:
     elif version.folder:
         # Recording these rows as deleted would put them into the change feed again.
         warehouse.publish(table, keep(warehouse.read(table)), {**version.notes, SILENT: True})
+
+
+def _unused_folders(warehouse: Warehouse, table: Table) -> list[str]:
     needed = [export.folder for export in stored_exports(warehouse, table)]
-    return warehouse.discard_own(warehouse.superseded_folders(table, keep_versions=1, also_keep=needed))
+    return warehouse.superseded_folders(table, keep_versions=1, also_keep=needed)

@@ -33,14 +33,19 @@ def shuffle_tasks(df: DataFrame) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def is_small(dimension: DataFrame) -> bool:
+    """Whether the files under a plan are within the session's broadcast threshold."""
+    threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(dimension) <= threshold
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Hint a broadcast only if the dimension's files are within the session's broadcast threshold.
+    """Hint a broadcast only if the dimension :func:`is_small`.
 
     Meant for dimensions, which never have more rows than their input. Spark estimates a join as the
     product of its sides, so it would shuffle a fact for a tiny dimension that was itself joined.
     """
-    threshold = dimension.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(dimension) if input_bytes(dimension) <= threshold else dimension
+    return F.broadcast(dimension) if is_small(dimension) else dimension
 
 
 def spread(df: DataFrame, *columns: str) -> DataFrame:
