@@ -57,9 +57,7 @@ class JaccardJoin:
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self._sets = materialize(_shingle_sets(Blocks(docs, block_bytes), shingle_words, self._threshold))
         self._linkable = self._sets.where("n_shared > 0")
-        equals = self._linkable.groupBy("digest").agg(
-            F.min("doc_id").alias("representative"), F.count("*").alias("copies")
-        )
+        equals = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("representative"))
         self._classes = materialize(attach(self._linkable.drop("shared"), equals, ["digest"]))
         self._prefixes = self._classes.where("doc_id = representative").withColumn("component", F.col("doc_id"))
         self.boundary = _cheapest_boundary(self._prefixes) if boundary is None else boundary
@@ -148,20 +146,20 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
 def _cheapest_boundary(prefixes: DataFrame) -> int:
     """The power of two up to which sets cost less as subsets than as scans, or 0 if none do.
 
-    Either way costs its index rows and the entries met on their lists. For scans the sketch tells those. For subsets
-    they are counted, since near copies meet again in every subset while strangers do not.
+    Either way costs its index rows and the entries met on their lists. Those are counted per class of sizes, since
+    near copies meet again in every subset while strangers do not.
     """
     sized = prefixes.withColumn("limit", F.pow(2, F.ceil(F.log2("size"))).cast("long"))
     length = F.size("prefix").cast("long")
-    scan_cost = length * (ROW_COST - F.col("copies")) + F.col("listed")
     affordable = F.sum(length * (length - 1) / 2) <= SUBSETS_PER_SHINGLE * F.sum("size")
-    classes = sorted(sized.groupBy("limit").agg(F.sum(scan_cost), affordable).collect())
-    scan_costs = {limit: cost for limit, cost, _ in takewhile(lambda row: row[-1], classes)}
+    classes = takewhile(lambda row: row[-1], sorted(sized.groupBy("limit").agg(affordable).collect()))
+    small = sized.where(F.col("limit") <= max((limit for limit, _ in classes), default=0))
 
-    lists = _subsets(sized.where(F.col("limit") <= max(scan_costs, default=0))).groupBy("limit", "key").count()
-    subset_costs = dict(lists.groupBy("limit").agg(F.expr(f"sum(count * ({ROW_COST}D + count - 1))")).collect())
-    savings = accumulate((cost - subset_costs.get(limit, 0) for limit, cost in scan_costs.items()), initial=0)
-    return max(zip(savings, [0, *scan_costs], strict=True))[1]
+    ways = _postings(small).selectExpr("limit", "key", "1 AS sign"), _subsets(small).selectExpr("limit", "key", "-1")
+    lists = DataFrame.union(*ways).groupBy("limit", "key", "sign").count()
+    saved = sorted(lists.groupBy("limit").agg(F.expr(f"sum(sign * count * ({ROW_COST}D + count - 1))")).collect())
+    savings = accumulate((saving for _, saving in saved), initial=0)
+    return max(zip(savings, [0, *(limit for limit, _ in saved)], strict=True))[1]
 
 
 def _postings(prefixes: DataFrame) -> DataFrame:
@@ -200,10 +198,7 @@ def _as_other(*names: str) -> list[Column]:
 
 
 def _shingle_sets(blocks: Blocks, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """Each set's size and digest and, unless too many are its own, the shingles that others may have, rarest first.
-
-    ``listed`` adds up the estimated frequencies of the prefix.
-    """
+    """Each set's size and digest and, unless too many are its own, the shingles that others may have, rarest first."""
 
     def shingles(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         words = Words(pc.ascii_lower(block["text"]))
@@ -219,7 +214,7 @@ def _shingle_sets(blocks: Blocks, shingle_words: int, threshold: Fraction) -> Da
     def describe(block: pa.Table, answers: pa.Table) -> pa.Table:
         keys, bounds = shingles(block)
         frequencies = look_up(keys, answers)
-        digests, shared, prefixes, listed = [], [], [], []
+        digests, shared, prefixes = [], [], []
         for first, last in pairwise(bounds.tolist()):
             own, counts = keys[first:last].view(np.int64), frequencies[first:last]
             common = np.flatnonzero(counts > 1)
@@ -228,18 +223,16 @@ def _shingle_sets(blocks: Blocks, shingle_words: int, threshold: Fraction) -> Da
             digests.append(xxhash.xxh3_128_digest(own))
             shared.append(own[order])
             prefixes.append(own[order[: spare + 2]])
-            listed.append(int(counts[order[: spare + 2]].sum()))
         return pa.table(
             {
                 "doc_id": block["doc_id"],
                 "size": np.diff(bounds),
                 "digest": digests,
                 "n_shared": [len(each) for each in shared],
-                "listed": listed,
                 "shared": pa.array(shared, pa.list_(pa.int64())),
                 "prefix": pa.array(prefixes, pa.list_(pa.int64())),
             }
         )
 
-    schema = "doc_id long, size long, digest binary, n_shared long, listed long, shared array<long>, prefix array<long>"
+    schema = "doc_id long, size long, digest binary, n_shared long, shared array<long>, prefix array<long>"
     return blocks.apply(describe, schema, estimate_counts(blocks, lambda block: shingles(block)[0]))
