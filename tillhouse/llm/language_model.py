@@ -213,7 +213,8 @@ def _code_lengths(texts: pa.Array, table: np.ndarray) -> np.ndarray:
             places = np.arange(done, min(done + chunk, sizes[rows[0]]))
             inside = places < sizes[rows, None]
             opinions = _opinions(histories[(starts[rows, None] + places) * inside], table)
-            costs[rows] += (_mix(opinions, weights[: len(rows)], bends[: len(rows)]) * inside).sum(axis=1, dtype=np.float64)
+            per_byte = _mix(opinions, weights[: len(rows)], bends[: len(rows)])
+            costs[rows] += (per_byte * inside).sum(axis=1, dtype=np.float64)
             done, chunk = done + chunk, min(2 * chunk, LAST_CHUNK)
     return costs
 
