@@ -21,10 +21,11 @@ _EVERYTHING = "*"
 def masked(df: DataFrame, bindings: Sequence[Binding]) -> DataFrame:
     """Apply the masks among ``bindings``. A masked column is a constant, so it is not even read."""
     masks = [binding for binding in bindings if isinstance(binding.policy, Mask)]
-    return df.withColumns({column: _mask_value(df, column, mask) for column, mask in masks})
+    return df.withColumns({column: mask_value(df, column, mask) for column, mask in masks})
 
 
-def _mask_value(df: DataFrame, column: str, mask: Mask) -> Column:
+def mask_value(df: DataFrame, column: str, mask: Mask) -> Column:
+    """What a mask shows in place of a column's cells."""
     data_type = df.schema[column].dataType
     return F.lit(mask.text if isinstance(data_type, StringType) else None).cast(data_type)
 
@@ -55,7 +56,7 @@ def as_seen_by_each(df: DataFrame, bindings: Sequence[Binding], grants: DataFram
     for column, policy in bindings:
         if isinstance(policy, Mask):
             is_exempt = is_among("user_email", (reader.email for reader in readers if reader.is_exempt(policy)))
-            value = F.when(is_exempt, F.col(quoted(column))).otherwise(_mask_value(df, column, policy))
+            value = F.when(is_exempt, F.col(quoted(column))).otherwise(mask_value(df, column, policy))
             shown = shown.withColumn(column, value)
     return shown
 

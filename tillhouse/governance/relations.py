@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.config import GovernanceSettings
-from tillhouse.functions.columns import any_of, is_among, quoted, total
+from tillhouse.functions.columns import any_of, quoted
 from tillhouse.governance.access import MASK_MARKER
-from tillhouse.governance.enforcement import visible_to_all
+from tillhouse.governance.enforcement import mask_value, visible_to_all
 from tillhouse.governance.policies import NAME_MASK, PII_MASK, Binding, Mask, RowFilter
 from tillhouse.governance.readers import GROUP, is_grant
 from tillhouse.governance.rollout import READER_GRANTS, governed_name, stored_bindings
@@ -106,21 +106,19 @@ def _violations(shown: DataFrame, bindings: Sequence[Binding], held: Sequence[Ro
         return {grant.grant_value for grant in held if grant.grant_kind == kind}
 
     in_force = [binding for binding in bindings if granted(GROUP).isdisjoint(binding.policy.exempt_groups)]
-    texts = shown.withColumns({column: F.col(quoted(column)).cast("string") for column, _ in in_force})
-    leaks = {
-        column: F.col(quoted(column)).contains(MASK_MARKER).eqNullSafe(False)
-        for column, policy in in_force
-        if isinstance(policy, Mask)
-    }
+    masks = {column: policy for column, policy in in_force if isinstance(policy, Mask)}
+    is_hidden = {column: F.col(quoted(column)).eqNullSafe(mask_value(shown, column, masks[column])) for column in masks}
     forbidden = any_of(
-        leaks.get(column, F.lit(True)) & ~is_among(column, granted(policy.grant_kind)).eqNullSafe(True)
+        ~is_hidden.get(column, F.lit(False))
+        & ~F.col(quoted(column)).cast("string").isin(sorted(granted(policy.grant_kind))).eqNullSafe(True)
         for column, policy in in_force
         if isinstance(policy, RowFilter)
     )
-    return texts.agg(
+    leaks = [F.count_if(~F.col(quoted(column)).cast("string").contains(MASK_MARKER)) for column in masks]
+    return shown.agg(
         F.count("*").alias("rows_seen"),
         F.count_if(forbidden).alias("forbidden_rows"),
-        total(sum((leak.cast("int") for leak in leaks.values()), F.lit(0))).alias("leaked_cells"),
+        sum(leaks, F.lit(0).cast("bigint")).alias("leaked_cells"),
     )
 
 
