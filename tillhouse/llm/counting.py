@@ -70,7 +70,7 @@ def _exchange(blocks: Blocks, tally: _Tally, merge: Callable, dtype: type, *carr
 
     def answer(parts: pa.Table) -> pa.Table:
         keys, bounds = from_binary(parts["keys"], dtype)
-        totals = merge(keys, from_binary(parts["counts"], dtype)[0].astype(np.float64))
+        totals = merge(keys, from_binary(parts["counts"], dtype)[0])
         return parts.select(["block", "shard"]).append_column("counts", to_binary(totals.astype(dtype), bounds))
 
     parts = blocks.apply(send, "block long, shard long, keys binary, counts binary", None, *carried)
@@ -79,10 +79,13 @@ def _exchange(blocks: Blocks, tally: _Tally, merge: Callable, dtype: type, *carr
 
 def _count_min(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
     width_bits = (CELLS_PER_KEY * len(keys)).bit_length()
-    estimates = np.full(len(keys), float(LARGEST_ESTIMATE))
+    row = np.empty(1 << width_bits, np.uint32 if counts.sum() <= LARGEST_ESTIMATE else np.uint64)
+    counts, estimates = counts.astype(row.dtype), np.full(len(keys), LARGEST_ESTIMATE, row.dtype)
     for factor in mix(np.arange(1, SKETCH_DEPTH + 1)) | 1:
         cells = (keys * factor >> (64 - width_bits)).view(np.int64)
-        np.minimum(estimates, np.bincount(cells, counts)[cells], out=estimates)
+        row[:] = 0
+        np.add.at(row, cells, counts)
+        np.minimum(estimates, row[cells], out=estimates)
     return estimates
 
 

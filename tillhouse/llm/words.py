@@ -19,10 +19,14 @@ _RUN_BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut a batch between texts into parts of about ``size`` bytes, which bounds the memory of what follows."""
+    """Cut a batch between texts into parts of about ``size`` bytes, which bounds the memory of what follows.
+
+    Workers outlive their tasks, so what Arrow has set aside meanwhile is given back afterwards.
+    """
     before = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())[:-1]
     for first, last in pairwise(group_bounds(before // size)):
         yield texts[first:last]
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:
