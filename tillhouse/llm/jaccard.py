@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from fractions import Fraction
-from itertools import accumulate, pairwise, takewhile
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,8 +33,8 @@ from tillhouse.session import materialize
 LIST_SLICE = 512
 # A shuffled row costs about as much as this many list entries that a join passes over.
 ROW_COST = 8
-# Subsets are tried out only for the sizes that have no more than this many per shingle. Larger sets always scan.
-SUBSETS_PER_SHINGLE = 2
+# Beyond this size or this length of prefix, sets always scan: merely counting their subsets would cost too much.
+LARGEST_BOUNDARY, LONGEST_LIGHT_PREFIX = 1024, 32
 
 
 class JaccardJoin:
@@ -60,7 +60,7 @@ class JaccardJoin:
         equals = self._linkable.groupBy("digest").agg(F.min("doc_id").alias("representative"))
         self._classes = materialize(attach(self._linkable.drop("shared"), equals, ["digest"]))
         self._prefixes = self._classes.where("doc_id = representative").withColumn("component", F.col("doc_id"))
-        self.boundary = _cheapest_boundary(self._prefixes) if boundary is None else boundary
+        self.boundary = _cheapest_boundary(self._prefixes, self._threshold) if boundary is None else boundary
 
     def membership(self) -> DataFrame:
         """Each document's ``doc_id``, ``n_shingles`` and ``representative``."""
@@ -143,23 +143,26 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     return kept.select(F.struct("*").alias("document"), copy.alias("copy")).where("copy = 1").select("document.*")
 
 
-def _cheapest_boundary(prefixes: DataFrame) -> int:
-    """The power of two up to which sets cost less as subsets than as scans, or 0 if none do.
+def _cheapest_boundary(prefixes: DataFrame, threshold: Fraction) -> int:
+    """Double the boundary for as long as the sets that it takes in cost less as subsets than as scans.
 
-    Either way costs its index rows and the entries met on their lists. Those are counted per class of sizes, since
-    near copies meet again in every subset while strangers do not.
+    Either way costs its index rows and the entries met on their lists. Those are counted, since near copies meet
+    again in every subset while strangers do not.
     """
-    sized = prefixes.withColumn("limit", F.pow(2, F.ceil(F.log2("size"))).cast("long"))
-    length = F.size("prefix").cast("long")
-    affordable = F.sum(length * (length - 1) / 2) <= SUBSETS_PER_SHINGLE * F.sum("size")
-    classes = takewhile(lambda row: row[-1], sorted(sized.groupBy("limit").agg(affordable).collect()))
-    small = sized.where(F.col("limit") <= max((limit for limit, _ in classes), default=0))
-
-    ways = _postings(small).selectExpr("limit", "key", "1 AS sign"), _subsets(small).selectExpr("limit", "key", "-1")
-    lists = DataFrame.union(*ways).groupBy("limit", "key", "sign").count()
-    saved = sorted(lists.groupBy("limit").agg(F.expr(f"sum(sign * count * ({ROW_COST}D + count - 1))")).collect())
-    savings = accumulate((saving for _, saving in saved), initial=0)
-    return max(zip(savings, [0, *(limit for limit, _ in saved)], strict=True))[1]
+    boundary = 1
+    while boundary < LARGEST_BOUNDARY:
+        longest_prefix = math.floor((1 - threshold) * 2 * boundary) + 2
+        if longest_prefix > LONGEST_LIGHT_PREFIX:
+            break
+        # Up to three shingles have no more pairs than members, so their subsets always win.
+        if longest_prefix > 3:
+            taken_in = prefixes.where(F.col("size").between(boundary + 1, 2 * boundary))
+            scans = _postings(taken_in).selectExpr("key", "1 AS sign")
+            lists = scans.union(_subsets(taken_in).selectExpr("key", "-1")).groupBy("key", "sign").count()
+            if (lists.selectExpr(f"sum(sign * count * ({ROW_COST}D + count - 1))").first()[0] or 0) < 0:
+                break
+        boundary *= 2
+    return boundary
 
 
 def _postings(prefixes: DataFrame) -> DataFrame:
