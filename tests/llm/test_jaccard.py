@@ -68,8 +68,8 @@ def test_subsets_are_chosen_where_strangers_crowd_the_lists_and_scans_where_near
 
     rng = random.Random(24)
     vocabulary = [f"w{number}" for number in range(300)]
-    assert boundary(rng.sample(vocabulary, size) for size in (30, 200) for _ in range(2000)) == 32
-    assert boundary([*vocabulary[:29], f"own{number}"] for number in range(2000)) == 0
+    assert boundary(rng.sample(vocabulary, size) for size in (30, 200) for _ in range(2000)) == 128
+    assert boundary([*vocabulary[:29], f"own{number}"] for number in range(2000)) == 16
 
 
 def test_a_large_family_of_near_copies_is_one_component(spark):
@@ -78,6 +78,13 @@ def test_a_large_family_of_near_copies_is_one_component(spark):
     assert rows_of(JaccardJoin(docs).components().groupBy("component_id").count()) == [(0, 20_000)]
 
 
+def test_many_documents_around_one_passage_are_not_compared_with_each_other(spark):
+    passage = " ".join(prose(random.Random(25), 44))
+    tail = "array_join(transform(sequence(1, 8), n -> concat(id, '-', n)), ' ')"
+    docs = spark.range(60_000).selectExpr("id AS doc_id", f"concat('{passage} ', {tail}) AS text")
+    assert JaccardJoin(docs).components().where("doc_id = component_id").count() == 60_000
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = [(5, "a b c"), (2, "A  b c"), (2, "A  b c"), (3, "other"), (7, ""), (8, ""), (9, None)]
     assert_same_rows(drop_near_duplicates(corpus(spark, rows)), rows[2:])

@@ -6,13 +6,11 @@ import random
 import zlib
 from collections import Counter
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.frames import frame
 from tests.llm import test_jaccard, test_pii, test_quality, test_search, test_substrings
 from tests.llm.corpora import prose, words_of
@@ -43,10 +41,7 @@ def texts(medium_dir):
 
 @pytest.mark.parametrize("report", [queries.nearest_vectors, queries.repeated_passages])
 def test_a_query_equals_its_sql(spark, small_dir, report):
-    with duckdb.connect() as connection:
-        for name in ("documents", "embeddings"):
-            connection.read_parquet(f"{small_dir}/{name}.parquet").create_view(name)
-        assert_same_rows(report(spark, small_dir), pa.table(connection.sql(standalone_sql(report.__name__))))
+    assert_matches_sql(report(spark, small_dir), small_dir, standalone_sql(report.__name__))
 
 
 def test_nearest_vectors(spark, medium_dir):

@@ -107,11 +107,14 @@ class JaccardJoin:
         """The pairs from different components that share a subset or, if one is heavy, two inverted lists.
 
         Only the sets outside a list's largest component scan it, and a long list is cut into slices for many tasks.
+        The smaller set of a link has the key early enough to match one of its own size, so two late entries never
+        meet. That spares documents which share a long passage but are too different to link.
         """
-        contested = materialize(_contested(index))
-        probes = contested.where("outsider").withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        own_slice = F.pmod(F.xxhash64("doc_id"), "slices").alias("slice")
-        members = contested.select("key", own_slice, *_as_other("size", "reach", "component", "outsider", "heavy"))
+        early = self._is_enough(F.col("reach"), other_size="size")
+        contested = materialize(_contested(index.withColumn("early", early)))
+        scanned = F.expr("explode(sequence(0L, early_slices + if(early, late_slices, 0) - 1))")
+        probes = contested.where("outsider").withColumn("slice", scanned)
+        members = contested.select("key", "slice", *_as_other("size", "reach", "component", "outsider", "heavy"))
         once = F.expr("component != other_component AND (doc_id < other_id OR NOT other_outsider)")
         possible = F.expr("shingles = 2 OR heavy OR other_heavy") & self._is_enough(F.least("reach", "other_reach"))
         met = attach(probes, members, ["key", "slice"], only_if=once & possible).groupBy(
@@ -130,8 +133,8 @@ class JaccardJoin:
         similarity = overlap / (F.col("size") + F.col("other_size") - overlap)
         return both.where(self._is_enough(overlap)).select(*pairs.columns, similarity.alias("similarity"))
 
-    def _is_enough(self, overlap: Column) -> Column:
-        union = F.col("size") + F.col("other_size") - overlap
+    def _is_enough(self, overlap: Column, other_size: str = "other_size") -> Column:
+        union = F.col("size") + F.col(other_size) - overlap
         return overlap * self._threshold.denominator >= union * self._threshold.numerator
 
 
@@ -179,15 +182,19 @@ def _subsets(prefixes: DataFrame) -> DataFrame:
 
 def _contested(index: DataFrame) -> DataFrame:
     """The entries of lists that span several components. Those outside a list's largest component are outsiders."""
-    lists = (
-        index.groupBy("key", "component")
-        .count()
-        .groupBy("key")
-        .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("largest"))
-        .where("members > largest.count")
+    parts = index.groupBy("key", "component").agg(F.count("*").alias("count"), F.count_if("early").alias("early"))
+    lists = parts.groupBy("key").agg(
+        F.count("*").alias("components"),
+        F.max(F.struct("count", "component")).alias("largest"),
+        F.expr(f"ceil(sum(early) / {LIST_SLICE}) AS early_slices"),
+        F.expr(f"ceil(sum(count - early) / {LIST_SLICE}) AS late_slices"),
     )
-    return attach(index, lists, ["key"]).selectExpr(
-        *index.columns, "component != largest.component AS outsider", f"ceil(members / {LIST_SLICE}) AS slices"
+    return attach(index, lists.where("components > 1 AND early_slices > 0"), ["key"]).selectExpr(
+        *index.columns,
+        "early_slices",
+        "late_slices",
+        "component != largest.component AS outsider",
+        "if(early, 0, early_slices) + pmod(xxhash64(doc_id), if(early, early_slices, late_slices)) AS slice",
     )
 
 
