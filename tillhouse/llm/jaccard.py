@@ -35,6 +35,7 @@ LIST_SLICE = 512
 ROW_COST = 8
 # Beyond this size or this length of prefix, sets always scan: merely counting their subsets would cost too much.
 LARGEST_BOUNDARY, LONGEST_LIGHT_PREFIX = 1024, 32
+BITMAP_WORDS = 4
 
 
 class JaccardJoin:
@@ -93,7 +94,7 @@ class JaccardJoin:
         near_heavy = prefixes.where(F.col("size") >= math.ceil(self._threshold * (self.boundary + 1)))
         subsets = _subsets(prefixes.where("NOT heavy")).withColumn("shingles", F.lit(2))
         postings = _postings(near_heavy).withColumn("shingles", F.lit(1))
-        entry = ["key", "shingles", "doc_id", "size", "heavy", "reach", "component"]
+        entry = ["key", "shingles", "doc_id", "size", "heavy", "reach", "component", "n_shared", "bitmap"]
         return subsets.select(*entry).union(postings.select(*entry))
 
     def _with_leaders(self, index: DataFrame) -> DataFrame:
@@ -114,9 +115,11 @@ class JaccardJoin:
         contested = materialize(_contested(index.withColumn("early", early)))
         scanned = F.expr("explode(sequence(0L, early_slices + if(early, late_slices, 0) - 1))")
         probes = contested.where("outsider").withColumn("slice", scanned)
-        members = contested.select("key", "slice", *_as_other("size", "reach", "component", "outsider", "heavy"))
+        others = _as_other("size", "reach", "component", "outsider", "heavy", "n_shared", "bitmap")
+        members = contested.select("key", "slice", *others)
         once = F.expr("component != other_component AND (doc_id < other_id OR NOT other_outsider)")
-        possible = F.expr("shingles = 2 OR heavy OR other_heavy") & self._is_enough(F.least("reach", "other_reach"))
+        most_overlap = F.least("reach", "other_reach", _overlap_by_bitmaps())
+        possible = F.expr("shingles = 2 OR heavy OR other_heavy") & self._is_enough(most_overlap)
         met = attach(probes, members, ["key", "slice"], only_if=once & possible).groupBy(
             F.least("doc_id", "other_id").alias("doc_id"),
             F.greatest("doc_id", "other_id").alias("other_id"),
@@ -198,6 +201,18 @@ def _contested(index: DataFrame) -> DataFrame:
     )
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """Each shingle flips one bit."""
+    bits = 64 * BITMAP_WORDS
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).view(np.int64)
+
+
+def _overlap_by_bitmaps() -> Column:
+    """A bound on the overlap: a bit in which two bitmaps differ stands for a shingle that only one set has."""
+    differing = " + ".join(f"bit_count(bitmap[{word}] ^ other_bitmap[{word}])" for word in range(BITMAP_WORDS))
+    return F.expr(f"(n_shared + other_n_shared - ({differing})) DIV 2")
+
+
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = attach(rows, components.toDF("component", "smallest"), ["component"], "left")
     return joined.withColumn("component", F.coalesce("smallest", "component")).drop("smallest")
@@ -239,10 +254,12 @@ def _shingle_sets(blocks: Blocks, shingle_words: int, threshold: Fraction) -> Da
                 "size": np.diff(bounds),
                 "digest": digests,
                 "n_shared": [len(each) for each in shared],
-                "shared": pa.array(shared, pa.list_(pa.int64())),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                "shared": shared,
+                "prefix": prefixes,
+                "bitmap": [_bitmap(each) for each in shared],
             }
         )
 
-    schema = "doc_id long, size long, digest binary, n_shared long, shared array<long>, prefix array<long>"
+    schema = """doc_id long, size long, digest binary, n_shared long,
+        shared array<long>, prefix array<long>, bitmap array<long>"""
     return blocks.apply(describe, schema, estimate_counts(blocks, lambda block: shingles(block)[0]))
