@@ -45,7 +45,7 @@ def test_labels_teach_another_language_and_copies_do_not_taint_their_words(spark
     model = fit_toxicity(docs, frame(spark, LABELS, labels), max_training_rows=1000)
     assert errors(model, docs, rows[500:]) <= 0.01 * 700
 
-    ending = " ".join(prose(random.Random(20), 20_000) + FOREIGN * 40)
+    ending = " ".join(prose(random.Random(20), 20_000) + FOREIGN)
     kept = model.keep_clean(corpus(spark, enumerate([*ODD_TEXTS, ending])), 0.3)
     assert [text for _, text in rows_of(kept)] == ODD_TEXTS
 

@@ -35,13 +35,15 @@ class LabelModel:
     def fit(cls, votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> LabelModel:
         """Run expectation maximization on patterns of ``votes`` that occur ``counts`` times.
 
-        Known ``labels`` (0 or 1) are held fixed. None is needed: the rest start from their share of votes, where
-        a vote weighs the more, the more rarely its voter casts it.
+        Known ``labels`` (0 or 1) are held fixed, and also speak for the unlabelled rows with the same votes. None is
+        needed: rows start from their share of votes, where a vote weighs the more, the more rarely its voter casts it.
         """
+        _, kinds = np.unique(votes, axis=0, return_inverse=True)
+        labelled, positive = (np.bincount(kinds, counts * rows)[kinds] for rows in (labels != UNLABELLED, labels == 1))
         yes, no = ((votes == vote) @ -np.log((counts @ (votes == vote) + 1) / (counts.sum() + 1)) for vote in (YES, NO))
         posterior = yes / (yes + no + 1e-9)
         for _ in range(_MAX_STEPS):
-            beliefs = np.where(labels == UNLABELLED, posterior, labels)
+            beliefs = np.where(labels == UNLABELLED, (positive + posterior) / (labelled + 1), labels)
             model = cls._most_likely(votes, counts[:, None] * np.stack([1 - beliefs, beliefs], axis=1))
             before, posterior = posterior, model.posterior(votes)
             if np.abs(posterior - before).max(initial=0) < 1e-4:

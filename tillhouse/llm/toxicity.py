@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import from_text, identified
 from tillhouse.llm.label_model import ABSTAIN, NO, UNLABELLED, YES, LabelModel, fit_logistic
-from tillhouse.llm.words import Runs, Words, eight_bytes, expand, mix, offsets_of, slices
+from tillhouse.llm.words import Runs, Words, eight_bytes, expand, group_bounds, mix, offsets_of, slices
 from tillhouse.session import materialize
 
 # Abusive English words, by theme.
@@ -42,6 +42,7 @@ PATTERNS = {
 TERM_BYTES = (0, 4, 5, 6, 7, 8)
 MIN_RATE_RATIO = 12
 MIN_EVIDENCE = 12
+PASSAGE_WORDS = 600
 # A lexicon votes toxic from this many hits and this share of the words on, and clean without a hit.
 MIN_HITS, MIN_DENSITY = 2, 0.004
 
@@ -55,17 +56,19 @@ class Voters:
     lexicons: tuple[tuple[int, np.ndarray], ...]
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """Per text: its words, its distinct listed words, and the hits of each lexicon, the union and each pattern."""
+        """Per text: words, distinct listed words, and the hits of each lexicon, the union and each pattern.
+
+        All but the patterns are counted in the text's worst passage, so that no amount of other text hides it.
+        """
         words = _letter_words(texts)
         terms = _terms(words)
         hits = [pc.is_in(terms[size], pa.array(keys)).to_numpy(zero_copy_only=False) for size, keys in self.lexicons]
-        hits.append(np.any(hits, axis=0))
-        rows = np.repeat(np.arange(len(texts)), words.counts)
-        listed = np.flatnonzero(hits[-1])
-        firsts = listed[np.unique(terms[0][listed] + mix(rows[listed]), return_index=True)[1]]
-        counted = [np.bincount(rows[marked], minlength=len(texts)) for marked in (firsts, *hits)]
+        rows, listed = _in_worst_passages(words, np.flatnonzero(np.any(hits, axis=0)))
+        firsts = np.unique(terms[0][listed] + mix(rows), return_index=True)[1]
+        chosen = (rows[firsts], *(rows[marked[listed]] for marked in hits), rows)
+        counted = [np.bincount(each, minlength=len(texts)) for each in chosen]
         matched = [pc.match_substring_regex(texts, pattern).fill_null(False) for pattern in PATTERNS.values()]
-        return np.column_stack([words.counts, *counted, *matched])
+        return np.column_stack([np.minimum(words.counts, PASSAGE_WORDS), *counted, *matched])
 
     def votes(self, evidence: np.ndarray) -> np.ndarray:
         sizes, _, hits, matched = self._parts(evidence)
@@ -123,7 +126,8 @@ def fit_toxicity(
     everything. See ``corpus`` for ids and other columns.
     """
     docs = identified(docs).select("doc_id", "text")
-    known = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    valid = labels.selectExpr("doc_id", "int(toxic)").where("toxic IN (0, 1)")
+    known = valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     clean, toxic = (_bounded_sample(known.where(F.col("toxic") == label), max_labelled) for label in (0, 1))
     sample = F.broadcast(materialize(clean.union(toxic)))
     seeds = [(0, _terms(_letter_words(pa.array([listed])))[0]) for listed in seed_lexicons.values()]
@@ -136,7 +140,7 @@ def fit_toxicity(
     polled = from_text(poll, "evidence array<long>, votes array<long>").alias("poll")
     polls = materialize(docs.select("doc_id", polled).select("doc_id", "poll.*"))
     # The number of patterns is bounded by the voters, whatever the size of the corpus.
-    tally = polls.join(sample, "doc_id", "left").fillna({"toxic": UNLABELLED}).groupBy("votes", "toxic").count()
+    tally = polls.join(known, "doc_id", "left").fillna({"toxic": UNLABELLED}).groupBy("votes", "toxic").count()
     blank = voters.evidence(pa.array([""]))
     patterns = [(voters.votes(blank)[0], 0, 1), *sorted(tally.collect())]
     votes, classes, counts = map(np.array, zip(*patterns, strict=True))
@@ -163,6 +167,16 @@ def _terms(words: Words) -> dict[int, np.ndarray]:
     return {size: (heads << 64 - 8 * size) * (lengths >= size) if size else words.hashes() for size in TERM_BYTES}
 
 
+def _in_worst_passages(words: Words, listed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those ``listed`` words, with their texts, that lie in each text's first passage with the most of them."""
+    rows = np.searchsorted(words.bounds, listed, "right") - 1
+    ends = np.minimum(listed + PASSAGE_WORDS, words.bounds[rows + 1])
+    counts = np.searchsorted(listed, ends) - np.arange(len(listed))
+    worst = np.lexsort((-counts, rows))[group_bounds(rows)[:-1]]
+    _, inside = expand(worst, counts[worst])
+    return rows[inside], listed[inside]
+
+
 def _family(texts: pa.Array) -> pa.Array:
     """The smallest hash of five consecutive words, which near copies mostly share."""
     words = _letter_words(texts)
