@@ -45,6 +45,12 @@ def relocate(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(location)}")
 
 
+def forget_files(spark: SparkSession, name: str) -> None:
+    """Let the next query list a table's files anew. ``REFRESH TABLE`` would list them all at once, for every append."""
+    state = spark._jsparkSession.sessionState()
+    state.catalog().invalidateCachedTable(state.sqlParser().parseTableIdentifier(name))
+
+
 def _require_external(spark: SparkSession, name: str) -> None:
     if spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is not an external table; redefining it would lose its data.")

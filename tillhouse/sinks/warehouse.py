@@ -30,7 +30,7 @@ from tillhouse.files import Files, literal_pattern
 from tillhouse.functions.columns import sql_text
 from tillhouse.operators.layout import cluster, input_bytes
 from tillhouse.session import in_parallel, literal_rows, scratch_folder
-from tillhouse.sinks.catalog import register_external, register_view, relocate
+from tillhouse.sinks.catalog import forget_files, register_external, register_view, relocate
 from tillhouse.sinks.table import AREAS, Table, Version
 from tillhouse.sources.file_streams import file_stream
 
@@ -264,8 +264,7 @@ class Warehouse:
     def refresh(self, table: Table) -> None:
         """Make SQL see the files that were appended to a table."""
         with self._lock_for(table):
-            if self.spark.catalog.tableExists(self.sql_name(table)):
-                self.spark.catalog.refreshTable(self.sql_name(table))
+            forget_files(self.spark, self.sql_name(table))
 
     # Versions
 
