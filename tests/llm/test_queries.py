@@ -8,6 +8,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
@@ -17,7 +18,7 @@ from tests.llm.corpora import prose, words_of
 from tests.llm.test_language_model import plain_unigram_scores
 from tests.llm.test_mixing import reshared_targets
 from tests.llm.test_packing import assert_gapless, plain_pieces
-from tillhouse.llm import queries
+from tillhouse.llm import queries, recipe
 from tillhouse.session import materialize
 from tillhouse.statements import standalone_sql
 
@@ -116,6 +117,21 @@ def test_toxicity_scores(spark, medium_dir):
     assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[1, 0] + outcomes[0, 1]) > 0.75
 
 
+def test_held_out_labels_and_texts_teach_nothing(spark, small_dir, tmp_path):
+    def scores_with(report, name, column, altered):
+        folder = str(tmp_path / name)
+        for each in ("documents", "labels"):
+            rows = recipe.read_table(spark, small_dir, each)
+            (rows.withColumn(column, altered) if each == name else rows).write.parquet(f"{folder}/{each}.parquet")
+        results = (report(spark, source).where("NOT held_out") for source in (small_dir, folder))
+        return [result.select("doc_id", "score") for result in results]
+
+    flipped = F.when(recipe.label_is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    assert_same_rows(*scores_with(queries.toxicity_scores, "labels", "toxic", flipped))
+    garbled = F.when(recipe.in_fold(0, 10), F.reverse("text")).otherwise(F.col("text"))
+    assert_same_rows(*scores_with(queries.language_model_scores, "documents", "text", garbled))
+
+
 def test_near_duplicate_components(spark, small_dir):
     sets = {key: test_jaccard.shingles(text, 4) for key, text in table(small_dir, "documents", "doc_id", "text")}
     assert rows_of(queries.near_duplicate_components(spark, small_dir)) == test_jaccard.components(sets, 85)
