@@ -8,9 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import rows_of
-from tests.llm.corpora import corpus, numbered, prose, words_of
+from tests.llm.corpora import ODD_TEXTS, corpus, edited, numbered, prose, words_of
+from tillhouse.llm import counting
 from tillhouse.llm.corpus import Blocks
-from tillhouse.llm.counting import estimate_counts, look_up
+from tillhouse.llm.counting import estimate_counts, exact_counts, look_up, route
+from tillhouse.llm.lines import remove_similar_lines
+from tillhouse.llm.substrings import remove_repeated_passages
 from tillhouse.llm.words import Words, slices
 
 texts = st.lists(st.none() | st.text("ab \n\t\x00é😀", max_size=60) | st.text("ab", min_size=7, max_size=40))
@@ -32,7 +35,9 @@ def test_slices_keep_every_text_whole(given_texts):
     assert [text.as_py() for part in slices(pa.array(given_texts, pa.string()), 20) for text in part] == given_texts
 
 
-def test_merged_sketches_never_underestimate_and_are_mostly_exact(spark):
+@pytest.mark.parametrize("fan_in", [counting.FAN_IN, 3])
+def test_merged_sketches_never_underestimate_and_are_mostly_exact(spark, monkeypatch, fan_in):
+    monkeypatch.setattr(counting, "FAN_IN", fan_in)
     rng = random.Random(2)
     rows = numbered(" ".join(["hot", *prose(rng, 100)]) for _ in range(100))
     blocks = Blocks(corpus(spark, rows), block_bytes=5000)
@@ -46,10 +51,53 @@ def test_merged_sketches_never_underestimate_and_are_mostly_exact(spark):
     estimates = rows_of(blocks.apply(estimated, "word binary, count long", answers).distinct())
     truth = Counter(word.encode() for _, text in rows for word in words_of(text))
     excess = [count - truth[word] for word, count in estimates]
-    assert answers.select("shard").distinct().count() > 5
+    senders = [count for _, count in answers.groupBy("shard").count().collect()]
+    assert len(senders) > 5 and max(senders) <= fan_in
     assert len(excess) == len(truth) and min(excess) == 0 and np.mean(np.array(excess) > 0) < 0.02
 
 
+def test_exact_counts_stay_exact_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(counting, "FAN_IN", 6)
+    rng, weight = random.Random(26), 2**33 + 1
+    rows = numbered([*(" ".join(["hot", *prose(rng, 50, 300)]) for _ in range(60)), *ODD_TEXTS])
+    blocks = Blocks(corpus(spark, rows), block_bytes=3000)
+
+    def weighted(block):
+        keys = Words(block["text"]).hashes()
+        return keys, np.full(len(keys), weight)
+
+    def counted(block, answers):
+        words = Words(block["text"])
+        counts = look_up(words.hashes(), answers, exact=True).astype(np.int64)
+        return pa.table({"word": words.take(np.arange(len(counts))), "count": counts})
+
+    counts = rows_of(blocks.apply(counted, "word binary, count long", exact_counts(blocks, weighted)).distinct())
+    truth = Counter(word.encode() for _, text in rows for word in words_of(text))
+    assert sorted(counts) == sorted((word, count * weight) for word, count in truth.items())
+
+
+@pytest.mark.parametrize("block_count", [1, 7, 8192, 8193, 25_000_000, 8192**2 + 1])
+def test_a_key_of_every_block_reaches_one_shard_through_bounded_groups(block_count):
+    key = np.array([0xFEDCBA9876543210], np.uint64)
+    senders = {*range(min(block_count, 20_000)), *range(max(block_count - 20_000, 0), block_count)}
+    for hop in route(block_count):
+        senders = Counter(int(hop.receivers(sender, key)[0]) for sender in senders)
+        assert max(senders.values()) <= counting.FAN_IN and hop.cuts <= counting.FAN_IN
+    assert len(senders) == 1
+
+
+@pytest.mark.parametrize("shorten", [remove_repeated_passages, remove_similar_lines])
+def test_relays_change_no_result(spark, monkeypatch, shorten):
+    rng = random.Random(27)
+    lines = [prose(rng, 30) for _ in range(40)]
+    written = ["\n".join(" ".join(edited(rng, line, 1)) for line in rng.sample(lines, 3)) for _ in range(50)]
+    docs = corpus(spark, numbered([*written, *ODD_TEXTS]))
+    direct = shorten(docs, block_bytes=8000)
+    monkeypatch.setattr(counting, "FAN_IN", 4)
+    assert rows_of(shorten(docs, block_bytes=8000)) == rows_of(direct)
+    assert direct.where("n_removed > 0").count() > 3
+
+
 def test_answers_for_other_keys_are_refused():
     with pytest.raises(ValueError, match="changed between two passes"):
         look_up(np.arange(3), pa.table({"shard": [0], "counts": [bytes(8)]}))

@@ -4,12 +4,17 @@ A sketch small enough to broadcast would fill up on a large corpus. This one is
 number grows with the corpus. Each block adds up its own keys and sends each shard its part of that sparse
 sketch in one row. The shard merges the parts and answers every block with the totals of the keys it sent.
 Nothing is broadcast or collected, a key costs about four bytes of shuffle, and a hot key is sent once per block.
+
+No task hears from more than ``FAN_IN`` senders. Where there are more blocks, relays stand between them and the
+shards. A relay is a shard to a group of blocks, adds up their parts, and is itself a block to the next hop.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,27 +25,49 @@ from tillhouse.llm.words import from_binary, group_bounds, mix, to_binary
 from tillhouse.session import materialize
 
 BLOCKS_PER_SHARD = 2
+# A block's part for one of this many receivers still holds about a hundred keys, which outweigh the cost of a row.
+FAN_IN = 8192
 SKETCH_DEPTH = 4
 CELLS_PER_KEY = 4
 LARGEST_ESTIMATE = 2**32 - 1
 
 _Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+_PARTS = "block long, shard long, keys binary, counts binary"
+_ANSWERS = "block long, shard long, counts binary"
+
+
+class Hop(NamedTuple):
+    """One step towards the shards: ``fan_in`` groups of senders become one, and each key range is cut into ``cuts``.
+
+    Senders, which have ``ranges`` key ranges per group, and receivers are numbered by group and then by range.
+    """
+
+    fan_in: int
+    ranges: int
+    cuts: int
+
+    def receivers(self, sender: int, keys: np.ndarray) -> np.ndarray:
+        group, ranges = sender // self.ranges // self.fan_in, self.ranges * self.cuts
+        return group * ranges + ((keys >> 32) * ranges >> 32).astype(np.int64)
+
+
+def route(block_count: int) -> list[Hop]:
+    """The fewest hops that bring equal keys of all blocks together. A relay holds about as many keys as a block."""
+    length = next(hops for hops in count(1) if FAN_IN**hops >= block_count)
+    fan_in = next(senders for senders in count(1) if senders**length >= block_count)
+    ranges = fan_in ** (length - 1)
+    last = Hop(fan_in, ranges, math.ceil(block_count / ranges / BLOCKS_PER_SHARD))
+    return [*(Hop(fan_in, fan_in**hop, fan_in) for hop in range(length - 1)), last]
 
 
 def estimate_counts(blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
     """Count-min estimates, to be read with ``look_up``. They are never too low, and equal for equal keys."""
-    return _exchange(blocks, lambda block: np.unique(keys_of(block), return_counts=True), _count_min, np.uint32)
+    return _exchange(blocks, lambda block: np.unique(keys_of(block), return_counts=True), exact=False)
 
 
 def exact_counts(blocks: Blocks, weighted_keys_of: _Tally, *carried: Column) -> DataFrame:
     """The exact total weight of each key, to be read with ``look_up``."""
-
-    def tally(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        keys, weights = weighted_keys_of(block)
-        distinct, places = np.unique(keys, return_inverse=True)
-        return distinct, np.bincount(places, weights)
-
-    return _exchange(blocks, tally, _totals, np.uint64, *carried)
+    return _exchange(blocks, lambda block: _added_up(*weighted_keys_of(block)), *carried, exact=True)
 
 
 def look_up(keys: np.ndarray, answers: pa.Table, exact: bool = False) -> np.ndarray:
@@ -52,29 +79,52 @@ def look_up(keys: np.ndarray, answers: pa.Table, exact: bool = False) -> np.ndar
     return counts[places]
 
 
-def _exchange(blocks: Blocks, tally: _Tally, merge: Callable, dtype: type, *carried: Column) -> DataFrame:
-    shard_count = math.ceil(blocks.count / BLOCKS_PER_SHARD)
+def _exchange(blocks: Blocks, tally: _Tally, *carried: Column, exact: bool) -> DataFrame:
+    merge, dtype = (_totals, np.uint64) if exact else (_count_min, np.uint32)
 
-    def send(block: pa.Table) -> pa.Table:
-        keys, counts = tally(block)
-        shards = ((keys >> 32) * shard_count >> 32).astype(np.int64)
+    def send(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, hops: Sequence[Hop]) -> pa.Table:
+        """Relays need whole keys, to pass them on by their high bits."""
+        shards = hops[0].receivers(sender.as_py(), keys)
         bounds = group_bounds(shards)
         return pa.table(
             {
-                "block": pa.repeat(block["block"][0], len(bounds) - 1),
+                "block": pa.repeat(sender, len(bounds) - 1),
                 "shard": shards[bounds[:-1]],
-                "keys": to_binary(keys.astype(dtype), bounds),
-                "counts": to_binary(counts.astype(dtype), bounds),
+                "keys": to_binary(keys if hops[1:] else keys.astype(dtype), bounds),
+                "counts": to_binary((counts if exact else np.minimum(counts, LARGEST_ESTIMATE)).astype(dtype), bounds),
             }
         )
 
+    def reply(parts: pa.Table, totals: np.ndarray, bounds: np.ndarray) -> pa.Table:
+        return parts.select(["block", "shard"]).append_column("counts", to_binary(totals.astype(dtype), bounds))
+
     def answer(parts: pa.Table) -> pa.Table:
         keys, bounds = from_binary(parts["keys"], dtype)
-        totals = merge(keys, from_binary(parts["counts"], dtype)[0])
-        return parts.select(["block", "shard"]).append_column("counts", to_binary(totals.astype(dtype), bounds))
+        return reply(parts, merge(keys, from_binary(parts["counts"], dtype)[0]), bounds)
+
+    def pass_on(parts: pa.Table, hops: Sequence[Hop]) -> pa.Table:
+        keys, counts = from_binary(parts["keys"], np.uint64)[0], from_binary(parts["counts"], dtype)[0]
+        return send(parts["shard"][0], *_added_up(keys, counts), hops)
+
+    def pass_back(parts: pa.Table, answers: pa.Table) -> pa.Table:
+        keys, bounds = from_binary(parts["keys"], np.uint64)
+        return reply(parts, look_up(keys, answers, exact), bounds)
 
-    parts = blocks.apply(send, "block long, shard long, keys binary, counts binary", None, *carried)
-    return materialize(parts.groupBy("shard").applyInArrow(answer, "block long, shard long, counts binary"))
+    def answered(sent: DataFrame, hops: Sequence[Hop]) -> DataFrame:
+        if not hops:
+            return materialize(sent.groupBy("shard").applyInArrow(answer, _ANSWERS))
+        relays = materialize(sent).groupBy("shard")
+        answers = answered(relays.applyInArrow(lambda parts: pass_on(parts, hops), _PARTS), hops[1:])
+        return materialize(relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS))
+
+    hops = route(blocks.count)
+    sent = blocks.apply(lambda block: send(block["block"][0], *tally(block), hops), _PARTS, None, *carried)
+    return answered(sent, hops[1:])
+
+
+def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, counts)
 
 
 def _count_min(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
