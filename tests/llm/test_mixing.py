@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.compare import rows_of
 from tests.frames import frame
 from tests.llm.corpora import prose, words_of
+from tillhouse.llm import mixing
 from tillhouse.llm.mixing import apportion, mixed_documents, plan_mix
 
 SCHEMA = "doc_id long, text string, source string"
@@ -57,8 +58,9 @@ def test_apportionment_equals_giving_out_seat_by_seat(spark):
     assert [row[-1] for row in won] == [count for house in houses for count in seat_by_seat(*house)]
 
 
-@pytest.mark.parametrize("volume", [0.3, 1.5, 5])
-def test_sources_come_near_their_capped_targets(spark, rows, volume):
+@pytest.mark.parametrize(("volume", "district"), [(0.3, 4096), (1.5, 4096), (5, 4096), (1.5, 2)])
+def test_sources_come_near_their_capped_targets(spark, rows, monkeypatch, volume, district):
+    monkeypatch.setattr(mixing, "SHARDS_PER_DISTRICT", district)
     plan = planned(spark, frame(spark, SCHEMA, rows), volume).collect()
     sizes = Counter()
     for _, text, source in rows:

@@ -12,6 +12,8 @@ from tillhouse.llm.words import WORD
 from tillhouse.operators.joins import attach
 from tillhouse.session import materialize
 
+SHARDS_PER_DISTRICT = 4096
+
 
 def plan_mix(
     docs: DataFrame,
@@ -44,7 +46,7 @@ def plan_mix(
     shard_count = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
     sharded = attach(sizes, sources, ["source"]).withColumn("shard", F.pmod(F.xxhash64("doc_id"), shard_count))
     shards = sharded.groupBy("source", "shard", "blocks").agg(F.sum("size").alias("shard_size"))
-    quotas = apportion(shards, "shard_size", F.col("blocks"), "shard", within=["source"]).drop("blocks")
+    quotas = _shard_quotas(materialize(shards))
 
     drawn = Window.partitionBy("source", "shard").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "size")
     placed = attach(sharded, quotas, ["source", "shard"]).withColumns(
@@ -92,6 +94,16 @@ def apportion(parties: DataFrame, votes: str, seats: Column, name: str, within:
     return ranked.groupBy(*parties.columns).agg((F.max("_sure") + F.count_if("_won")).alias("seats"))
 
 
+def _shard_quotas(shards: DataFrame) -> DataFrame:
+    """Hand a source's ``blocks`` to districts and then to their shards, so no task ranks all shards of a source."""
+    shards = shards.withColumn("district", F.expr(f"shard DIV {SHARDS_PER_DISTRICT}"))
+    districts = shards.groupBy("source", "district", "blocks").agg(F.sum("shard_size").alias("district_size"))
+    shares = apportion(districts, "district_size", F.col("blocks"), "district", within=["source"])
+    within = ["source", "district"]
+    shards = attach(shards.drop("blocks"), shares.select(*within, F.col("seats").alias("blocks")), within)
+    return apportion(shards, "shard_size", F.col("blocks"), "shard", within).drop("district", "blocks")
+
+
 def _capped_targets(sources: DataFrame, volume: float, max_repeats: int) -> DataFrame:
     """Raise all targets in step with their weights until the volume is used, each stopping at its cap."""
     cap, everyone = F.col("source_size") * max_repeats, Window.partitionBy()
