@@ -67,22 +67,22 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = scratch_folder(spark)
-    with _freeing_shuffles(spark):
+    with preferring(spark, _FREE_SHUFFLES, "true"):
         df.write.parquet(folder, compression="zstd")
     return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Let Spark drop shuffle files when their query ends, unless the session has its own setting for that."""
-    if spark.conf.get(_FREE_SHUFFLES, None) is not None:
+def preferring(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Apply a setting for a while, unless the session has its own. Other threads see it, so it may only affect cost."""
+    if spark.conf.get(setting, None) is not None:
         yield
         return
-    spark.conf.set(_FREE_SHUFFLES, "true")
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.unset(_FREE_SHUFFLES)
+        spark.conf.unset(setting)
 
 
 @contextmanager

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from tillhouse.files import Files, literal_pattern
 from tillhouse.functions.columns import sql_text
 from tillhouse.operators.layout import cluster, input_bytes
-from tillhouse.session import in_parallel, literal_rows, scratch_folder
+from tillhouse.session import in_parallel, literal_rows, preferring, scratch_folder
 from tillhouse.sinks.catalog import forget_files, register_external, register_view, relocate
 from tillhouse.sinks.table import AREAS, Table, Version
 from tillhouse.sources.file_streams import file_stream
@@ -40,6 +40,8 @@ ROWS = "rows"
 _LINK, _VIEW = "link", "view"
 _PARTITION = "part"
 _NESTED = {"recursiveFileLookup": "true"}
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 class Warehouse:
@@ -145,7 +147,9 @@ class Warehouse:
     def _scan(self, schema: StructType | str, paths: list[str]) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], schema).limit(0)
-        return self.spark.read.schema(schema).options(**_NESTED).parquet(*paths)
+        # Spark would start one listing task per folder, which costs more than the listing.
+        with preferring(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
+            return self.spark.read.schema(schema).options(**_NESTED).parquet(*paths)
 
     def read_stream(self, table: Table) -> DataFrame:
         """Read an append-only table as a stream of its new rows."""
@@ -316,9 +320,15 @@ def new_folder() -> str:
 
 
 def _write_counted(df: DataFrame, folder: str, partition_by: str | None = None) -> int:
-    """Rebalancing gives a partition few files, yet splits a hot one among tasks."""
-    written, partitions = Observation(), [_PARTITION] if partition_by else []
+    """Rebalancing gives a partition few files, yet splits a hot one among tasks.
+
+    Small partitions cost a file each whatever their bytes, so they are not all left to one task.
+    """
+    written, count = Observation(), F.count("*").alias(ROWS)
     if partition_by:
-        df = df.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
-    df.observe(written, F.count("*").alias(ROWS)).write.partitionBy(*partitions).parquet(folder)
+        parted = df.withColumn(_PARTITION, F.expr(partition_by)).hint("rebalance", _PARTITION)
+        with preferring(df.sparkSession, _SMALLEST_TASK, "32k"):
+            parted.observe(written, count).write.partitionBy(_PARTITION).parquet(folder)
+    else:
+        df.observe(written, count).write.parquet(folder)
     return written.get[ROWS]
