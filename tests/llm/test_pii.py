@@ -66,6 +66,17 @@ def test_trusted_patterns_find_identifiers_that_induce_further_patterns(spark):
     assert not any(twice[doc_id] for doc_id in (*range(76, 106), 1001))
 
 
+def test_labelled_and_known_values_are_seeds(spark):
+    texts = [f'Sign in with DB_PASSWORD = "madeup{number}" when asked' for number in range(4)]
+    texts += [f"My badge reads ZX-900{number}" for number in range(4)]
+    texts += ["It was madeup0 all along", 'Type "other77" when asked', "A spin: 123456", "Our token sold 250000 times"]
+    rows, known = list(enumerate(texts)), spark.range(3).selectExpr("concat('ZX-900', id) AS instance")
+    spans = spans_of(spark, rows, known=known)
+    found = [texts[doc_id][start:end] for doc_id, _ in rows for _, start, end in spans[doc_id]]
+    assert found == [*(f"{stem}{n}" for stem in ("madeup", "ZX-900") for n in range(4)), "madeup0", "other77"]
+    assert not any(spans_of(spark, rows, iterations=1, labels=()).values())
+
+
 def test_copies_add_no_support(spark):
     rows = [*enumerate(["write to a1@example.org"] * 50), (99, "write to room12345")]
     assert spans_of(spark, rows)[99] == []

@@ -1,12 +1,16 @@
 """Find personal data by fixed formats, and further identifiers by the contexts in which those formats occur.
 
-Matches of the formats are the seeds. The words around them are lexical patterns, and every token that looks like
-an identifier is an instance of the patterns around it. Confidence then flows back and forth on this graph, as in
-Agichtein and Gravano, "Snowball" (2000). Only DataFrame functions are used.
+Matches of the formats, labelled values and any identifiers that the caller knows are the seeds. The words around them
+are lexical patterns, and every token that looks like an identifier is an instance of the patterns around it.
+Confidence then flows back and forth on this graph, as in Agichtein and Gravano, "Snowball" (2000). Only DataFrame
+functions are used.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +28,12 @@ FORMATS = {
 DISCOVERED = "identifier"
 KINDS = (*FORMATS, DISCOVERED)
 
+# Field names that announce a secret or a personal number, as in "password: …" or "API_KEY = …".
+LABELS = (
+    *("password", "passwd", "passphrase", "pin", "secret", "token", "api key", "access key", "secret key"),
+    *("ssn", "social security number", "passport number", "tax id", "iban", "account number", "customer id"),
+)
+
 # The slot of a pattern: six or more token characters with a digit among them. A space may part two digits.
 _TOKEN = r"[\w.@/-]"
 _SLOT = rf"(?<!{_TOKEN})(?=[A-Za-z_.@/-]*+[0-9])(?:[.@/-]*+\w|(?<=[0-9])\x20(?=[0-9])){{6,}}+"
@@ -33,7 +43,12 @@ _DOUBT = 1.0
 
 
 def find_personal_data(
-    docs: DataFrame, iterations: int = 3, min_confidence: float = 0.5, min_support: int = 2
+    docs: DataFrame,
+    iterations: int = 3,
+    min_confidence: float = 0.5,
+    min_support: int = 2,
+    labels: Sequence[str] = LABELS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``spans``: each find's ``start`` and ``end`` (code points, end exclusive), ``kind`` and ``confidence``.
 
@@ -42,12 +57,18 @@ def find_personal_data(
     distinct confirmed instances give it ``min_confidence``. What it extracts is confirmed in turn, wherever it
     stands, and becomes an ``identifier`` span unless it overlaps a format. Spans are ordered by start, then kind.
 
+    An identifier has six or more characters, a digit among them. It is a seed too if it follows one of ``labels`` and
+    a colon or equals sign, or stands in the column ``instance`` of ``known``, a table of any size.
+
     A null or empty text has no spans. Copies and repeated rows get the same spans and add no support. See ``corpus``
     for ids, other columns and empty input.
     """
     docs = identified(docs)
-    mentions = materialize(_mentions(docs))
-    instances = _bootstrap(mentions, iterations, min_confidence, min_support)
+    mentions = materialize(_mentions(docs, labels))
+    seeds = mentions.where("seed").select("instance")
+    if known is not None:
+        seeds = seeds.union(known.select(F.col("instance").cast("string")))
+    instances = _bootstrap(mentions, seeds, iterations, min_confidence, min_support)
     span = F.struct("start", F.col("kind").alias("rank"), "end", "confidence")
     in_order = F.sort_array(F.collect_list(span))
     named = F.transform(
@@ -80,7 +101,7 @@ def _version() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("version")
 
 
-def _mentions(docs: DataFrame) -> DataFrame:
+def _mentions(docs: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The valid matches of the formats and the slots outside them, with their places and patterns."""
     has_digit = F.col("text").rlike("[0-9]")
     needs = {"email": F.col("text").contains("@"), "phone": F.col("text").contains("+")}
@@ -120,7 +141,15 @@ def _mentions(docs: DataFrame) -> DataFrame:
     seed_start = F.min(F.when(F.col("seed"), F.col("start"))).over(within.orderBy(F.desc("start")))
     overlapped = F.coalesce((seed_end > F.col("start")) | (seed_start < F.col("end")), F.lit(False))
     distinct = valid.withColumn("overlapped", overlapped).where("seed OR NOT overlapped")
-    return distinct.select("version", "kind", "start", "end", "instance", "seed", _patterns().alias("patterns"))
+    seed = (F.col("seed") | _follows_label(labels)).alias("seed")
+    return distinct.select("version", "kind", "start", "end", "instance", seed, _patterns().alias("patterns"))
+
+
+def _follows_label(labels: Sequence[str]) -> Column:
+    if not labels:
+        return F.lit(False)
+    names = "|".join("[ _-]?".join(map(re.escape, label.split())) for label in labels)
+    return F.col("left").rlike(rf"""(?iu)(?<!\pL)(?:{names})["']?\h*+[:=]\h*+["']?\z""")
 
 
 def _is_valid() -> Column:
@@ -156,14 +185,16 @@ def _patterns() -> Column:
     return F.array_compact(F.array(*(F.concat(before, F.lit("\n"), after) for before, after in shapes)))
 
 
-def _bootstrap(mentions: DataFrame, iterations: int, min_confidence: float, min_support: int) -> DataFrame:
+def _bootstrap(
+    mentions: DataFrame, seeds: DataFrame, iterations: int, min_confidence: float, min_support: int
+) -> DataFrame:
     """The confirmed instances with their ``confidence``, which is 1 for seeds.
 
     A pattern's confidence is the mean of its instances', and an instance's that of its best pattern. So trust fades
     with each step away from the seeds. Decimal sums make the outcome independent of the order of rows.
     """
     edges = materialize(mentions.select(F.explode("patterns").alias("pattern"), "instance").distinct())
-    seeds = mentions.where("seed").select("instance", F.lit(1.0).alias("confidence"))
+    seeds = seeds.withColumn("confidence", F.lit(1.0))
     confirmed = seeds.distinct()
     for _ in range(iterations):
         mean = F.sum(F.col("confidence").cast("decimal(7, 6)")) / (F.count("*") + _DOUBT)
