@@ -50,6 +50,11 @@ def test_live_tables_are_brought_up_to_date(shop, table):
     assert shop.runs_of(table) == [("SUCCESS", 1, 0)]
 
 
+def test_compaction_leaves_tables_of_one_batch_alone(shop, capsys):
+    assert command(shop, "live", "current_stock") == command(shop, "compact") == 0
+    assert "current_stock: 0 superseded rows fewer" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_every_report_is_published_from_the_stored_tables(shop, published, name):
     assert published[name].count() == shop.warehouse.row_count(report_table(name))

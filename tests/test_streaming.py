@@ -7,6 +7,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.frames import Inbox, at, frame, message
 from tillhouse.config import load_config
+from tillhouse.jobs.live import compact_live_tables
 from tillhouse.operators.joins import pair_up
 from tillhouse.sources.topics import MESSAGE_SCHEMA
 from tillhouse.streaming import alerts, orders, revenue, stock, summary
@@ -140,6 +141,20 @@ def test_the_summary_survives_a_crash_between_its_tables(warehouse, tmp_path, mo
     assert_same_rows(live.run(), [("7", JANUARY, 1, 3, 3.0)])
 
 
+def test_a_half_finished_batch_is_completed_after_a_compaction(warehouse, tmp_path, monkeypatch):
+    live = Summary(warehouse, tmp_path)
+    live.lines.deliver([("2024-01-05", 1, 1, 7, "2")])
+    for month in (1, 2):
+        live.prices.deliver([(7, float(month), at(f"2024-0{month}-01"))])
+        live.run()
+    live.prices.deliver([(7, 3.0, at("2024-03-01"))])
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(summary, "append_updates", lambda *_: 1 / 0)
+        live.run()
+    assert compact_live_tables(warehouse) == {summary.SUMMARY.name: 0, summary.PRICES.name: 1}
+    assert_same_rows(live.run(), [("7", JANUARY, 1, 2, 6.0)])
+
+
 def test_a_batch_of_one_day_reads_and_restates_little(warehouse, tmp_path, monkeypatch):
     live = Summary(warehouse, tmp_path)
     live.prices.deliver((product, 1.0, at("2024-01-01")) for product in range(10))

@@ -19,7 +19,7 @@ from tillhouse.sinks.table import Table
 from tillhouse.sinks.validated import publish_with_quarantine
 from tillhouse.sinks.warehouse import Warehouse
 from tillhouse.streaming.runs import append_stream
-from tillhouse.streaming.updates import append_updates, updates_table, upsert
+from tillhouse.streaming.updates import append_updates, compact, updates_table, upsert
 from tillhouse.workspace import Extracts
 
 THINGS = Table("gold", "things", "The shop's things", {"owner_team": "Analytics"}, key=("id",))
@@ -130,6 +130,24 @@ def test_a_live_table_is_defined_once_and_another_catalog_finds_it(spark, wareho
     assert_same_rows(spark.sql(f"SELECT * FROM {later.sql_name(THINGS)}"), [(2, 2), (None, 4)])
 
 
+def test_compaction_sheds_superseded_rows_and_changes_nothing_that_readers_see(spark, warehouse, monkeypatch):
+    table = Table("silver", "by_tens", key=("id",), partition_by="coalesce(id DIV 10, 0)")
+    batches = {-1: [], 8: [(1, 1), (2, 1), (30, 1), (None, 1)], 9: [(1, 2), (2, 0), (None, 2)], 10: [(30, 0), (4, 3)]}
+    for batch_id, rows in batches.items():
+        append_updates(warehouse, table, things(spark, *rows).selectExpr("*", "n = 0 AS removed"), batch_id)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehouse, "commit", lambda *_: 1 / 0)
+        compact(warehouse, table)
+    for shed in (4, 0):
+        assert compact(warehouse, table) == shed
+        assert_same_rows(spark.table(warehouse.sql_name(table)), [(1, 2), (4, 3), (None, 2)])
+    assert spark.table(warehouse.sql_name(updates_table(table))).count() == sum(map(len, batches.values())) - 4
+
+    append_updates(warehouse, table, things(spark, (99, 9)), 10)
+    upsert(warehouse, table, things(spark, (1, 1), (2, 1), (4, 5)), 11, ["n"])
+    assert_same_rows(spark.table(warehouse.sql_name(table)), [(1, 2), (2, 1), (4, 5), (None, 2)])
+
+
 def test_partitions_add_no_column_and_can_be_read_alone(spark, warehouse):
     table = Table("silver", "by_tens", partition_by="id DIV 10")
     for _ in range(2):

@@ -15,7 +15,7 @@ from tillhouse.jobs import refresh
 from tillhouse.jobs.bronze import BronzeJob
 from tillhouse.jobs.downstream import update_copies
 from tillhouse.jobs.erasure import erase_customers
-from tillhouse.jobs.live import LIVE_TABLES, update_live_table
+from tillhouse.jobs.live import LIVE_TABLES, compact_live_tables, update_live_table
 from tillhouse.jobs.reports import REPORTS, publish_reports
 from tillhouse.jobs.retention import expired_folders
 from tillhouse.session import build_session
@@ -71,6 +71,9 @@ def _run(options: argparse.Namespace, warehouse: Warehouse, config: Config) -> l
             BronzeJob(warehouse, config).infer_schemas()
         case "live":
             update_live_table(warehouse, config, options.table)
+        case "compact":
+            for name, rows in compact_live_tables(warehouse).items():
+                print(f"{name}: {rows} superseded rows fewer")
         case "telemetry":
             events = spark.read.parquet(options.events) if options.events else warehouse.read(RUN_EVENTS)
             log_job_summaries(warehouse, events, options.job_id)
@@ -101,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     command("govern", help="install tags, grants, policies and views, then verify them")
     command("verify", help="verify an earlier rollout; needs a catalog that outlives the session")
     command("audit-views", help="query every governed view as every reader, and check what it returns")
+    command("compact", help="fold the older updates of the live tables; run it between their updates")
     command("infer-schemas", help="profile all landed CSV files and remember their types")
 
     erase = command("erase", help="erase customers from all tables, and list the old folders that still hold them")

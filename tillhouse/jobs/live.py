@@ -14,7 +14,8 @@ from tillhouse.streaming.history import observations_table
 from tillhouse.streaming.orders import LIVE_ORDERS, maintain_orders
 from tillhouse.streaming.revenue import HOURLY_REVENUE, maintain_hourly_revenue
 from tillhouse.streaming.stock import CURRENT_STOCK, maintain_current_stock
-from tillhouse.streaming.summary import SUMMARY, maintain_sales_summary
+from tillhouse.streaming.summary import PRICES, SUMMARY, maintain_sales_summary
+from tillhouse.streaming.updates import compact
 
 JOB_NAME = "live"
 LIVE_TABLES = (LIVE_ORDERS.name, CURRENT_STOCK.name, HOURLY_REVENUE.name, ORDERS_AFTER_ALERT.name, SUMMARY.name)
@@ -46,3 +47,12 @@ def update_live_table(warehouse: Warehouse, config: Config, name: str) -> DataFr
         table = updates[name]()
         tally.processed = table.count()
     return table
+
+
+def compact_live_tables(warehouse: Warehouse) -> dict[str, int]:
+    """Drop the superseded updates of every stored live table. Returns, and logs, how many rows each one sheds."""
+    shed = {}
+    for table in filter(warehouse.exists, (LIVE_ORDERS, CURRENT_STOCK, HOURLY_REVENUE, SUMMARY, PRICES)):
+        with AuditLog(warehouse).task("compact", table.name) as tally:
+            shed[table.name] = tally.processed = compact(warehouse, table)
+    return shed

@@ -229,6 +229,10 @@ class Warehouse:
             self.files.make_folder(self.path(table, folder))
             return self.commit(table, StructType(list(known.values())), folder, {})
 
+    def loads(self, table: Table) -> list[str]:
+        """The names of a table's finished appends."""
+        return self.files.names(self.path(table, self.current(table).folder))
+
     def has_load(self, table: Table, load: str) -> bool:
         """Whether an append of this name has finished."""
         version = self.version(table)
@@ -251,14 +255,19 @@ class Warehouse:
 
     def rewrite_loads(self, table: Table, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace an append-only table by ``change`` of each of its loads, which keep their names."""
+        self.replace_loads(table, {load: change(self.read_load(table, load)) for load in self.loads(table)})
+
+    def replace_loads(self, table: Table, loads: Mapping[str, DataFrame]) -> int:
+        """Replace all appends of a table by these, all or none, and count their rows."""
         version, folder = self.current(table), self._new_folder(table)
 
-        def rewrite(load: str) -> None:
-            _write_counted(change(self.read_load(table, load)), self.path(table, folder, load), table.partition_by)
+        def write(load: str) -> int:
+            return _write_counted(loads[load], self.path(table, folder, load), table.partition_by)
 
         self.files.make_folder(self.path(table, folder))
-        in_parallel(self.spark, [partial(rewrite, load) for load in self.files.names(self.path(table, version.folder))])
+        rows = sum(in_parallel(self.spark, [partial(write, load) for load in loads]))
         self.commit(table, version.schema, folder, version.notes)
+        return rows
 
     def stream_writer(self, table: Table, stream: DataFrame) -> DataStreamWriter:
         """Point a stream at an append-only table through Spark's file sink, which commits each batch once."""

@@ -15,6 +15,7 @@ from tillhouse.sinks.table import UPDATES, Table
 from tillhouse.sinks.warehouse import Warehouse
 
 BATCH_ID, REMOVED = "batch_id", "removed"
+_LOAD_PREFIX = "batch-"
 
 
 def updates_table(table: Table) -> Table:
@@ -25,7 +26,7 @@ def updates_table(table: Table) -> Table:
 
 def batch_load(batch_id: int) -> str:
     """The name under which a batch is appended, so that a replay of it is skipped."""
-    return f"batch-{batch_id}"
+    return f"{_LOAD_PREFIX}{batch_id}"
 
 
 def append_updates(warehouse: Warehouse, table: Table, changed: DataFrame, batch_id: int) -> None:
@@ -60,7 +61,24 @@ def upsert(warehouse: Warehouse, table: Table, rows: DataFrame, batch_id: int, h
         append_updates(warehouse, table, contest.where(F.col(SIGN) == 1).drop(SIGN), batch_id)
 
 
-def _newest_per_key(table: Table) -> str:
+def compact(warehouse: Warehouse, table: Table) -> int:
+    """Fold a live table's older batches into one row per key, and count the stored rows that this saves.
+
+    The table shows the same rows before, during and after. The last batch stays as it is, because a restarted
+    stream may replay it and must then find both that batch and the state before it. The stream must not be running.
+    """
+    log = updates_table(table)
+    batch_ids = sorted(int(load.removeprefix(_LOAD_PREFIX)) for load in warehouse.loads(log))
+    if len(batch_ids) <= 2:
+        return 0
+    *_, settled, last = batch_ids
+    updates = warehouse.read(log)
+    folded = warehouse.spark.sql(_newest_per_key(table, hidden=()), source=updates.where(F.col(BATCH_ID) < last))
+    loads = {batch_load(settled): folded, batch_load(last): warehouse.read_load(log, batch_load(last))}
+    return updates.count() - warehouse.replace_loads(log, loads)
+
+
+def _newest_per_key(table: Table, hidden: Sequence[str] = (BATCH_ID, REMOVED)) -> str:
     recency = f"row_number() OVER (PARTITION BY {', '.join(map(quoted, table.key))} ORDER BY {BATCH_ID} DESC)"
     ranked = f"SELECT *, {recency} AS _recency FROM {{source}}"
-    return f"SELECT * EXCEPT (_recency, {BATCH_ID}, {REMOVED}) FROM ({ranked}) WHERE _recency = 1 AND NOT {REMOVED}"
+    return f"SELECT * EXCEPT ({', '.join(['_recency', *hidden])}) FROM ({ranked}) WHERE _recency = 1 AND NOT {REMOVED}"
