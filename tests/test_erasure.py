@@ -11,9 +11,10 @@ from tests.compare import assert_same_rows
 from tests.frames import frame
 from tests.shop import Shop
 from tillhouse.config import load_config
+from tillhouse.jobs.downstream import update_copies
 from tillhouse.jobs.erasure import erase_customers
 from tillhouse.plans.tables import DIM_CUSTOMERS, SILVER_CUSTOMERS
-from tillhouse.sinks.change_feed import read_changes
+from tillhouse.sinks.change_feed import REFRESH, read_changes
 from tillhouse.sinks.warehouse import Warehouse
 
 COUNTS = [
@@ -67,6 +68,16 @@ def test_no_file_keeps_an_erased_customer_and_no_later_export_brings_them_back(s
     assert_same_rows(read_changes(shop.warehouse, DIM_CUSTOMERS).groupBy("customer_id").count(), [("2", 4)])
 
 
+def test_a_downstream_copy_loses_an_erased_customer_and_keeps_its_place_in_the_feed(spark, shop):
+    source, target = shop.warehouse, Warehouse.scratch(spark)
+    latest = read_changes(source, DIM_CUSTOMERS).agg({REFRESH: "max"}).first()[0]
+    target.publish(DIM_CUSTOMERS, source.read(DIM_CUSTOMERS), {REFRESH: latest})
+    erase(shop, source)
+    update_copies(source, target)
+    assert_same_rows(target.read(DIM_CUSTOMERS).select("customer_address"), [("3 Open Row",)])
+    assert target.current(DIM_CUSTOMERS).notes[REFRESH] == latest
+
+
 def test_a_stopped_erasure_is_finished_by_another_run_which_lists_what_it_may_not_remove(spark, shop, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(shop.warehouse, "rewrite_loads", lambda *_: 1 / 0)

@@ -73,6 +73,14 @@ def without_erased(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
     return _matched(warehouse, customers, "left_anti")
 
 
+def erase_from_copy(source: Warehouse, target: Warehouse) -> None:
+    """Take the customers erased in ``source`` out of a copy of its dimension, since the change feed never names them."""
+    if source.exists(ERASED_CUSTOMERS) and target.exists(DIM_CUSTOMERS):
+        copy = target.read(DIM_CUSTOMERS)
+        if not _matched(source, copy, "left_semi").isEmpty():
+            target.publish(DIM_CUSTOMERS, without_erased(source, copy), target.current(DIM_CUSTOMERS).notes)
+
+
 def stored_customer_ids(warehouse: Warehouse, config: Config) -> dict[Table, DataFrame]:
     """The ``customer_id`` of every stored row, by customer table. In bronze that covers all exports."""
     bronze = config.collections[CUSTOMERS.feed].bronze_table
