@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, corpus, numbered, prose, words_of
-from tillhouse.llm import language_model
+from tillhouse.llm import contexts, counting, language_model, queries
 from tillhouse.llm.language_model import ContextMixer, unigram_scores
 
 
@@ -30,7 +30,36 @@ def training(spark):
 
 @pytest.fixture(scope="module")
 def model(training):
-    return ContextMixer(training, slot_bits=14)
+    return ContextMixer(training)
+
+
+@pytest.fixture(scope="module")
+def odds_of(training):
+    counts = language_model._tally(training.toArrow()["text"])
+    return lambda keys: contexts.log_odds(keys, *counts)
+
+
+def choices(text):
+    """Each bit of a text, with what each predictor has seen before it."""
+    data = b"\xff" * 6 + (text or "").encode().lower() + b"\xff"
+    for place in range(6, len(data)):
+        bits = f"{data[place]:08b}"
+        for done, bit in enumerate(bits):
+            yield [(data[place - order : place], bits[:done]) for order in language_model.ORDERS], int(bit)
+
+
+def plain_score(counts, text):
+    """The score of a text that ends before the mixer first learns."""
+    score = 0
+    for seen, bit in choices(text):
+        mixed = odds = 0
+        for context, weight in zip(seen, language_model.FIRST_WEIGHTS, strict=True):
+            same, other = counts[context, bit], counts[context, 1 - bit]
+            if same + other >= 3:
+                odds = max(-127, min(127, round(12 * math.log((same + 0.2) / (other + 0.2))))) or odds
+            mixed += weight * odds / 12
+        score -= math.log10(1 + math.exp(-mixed))
+    return score
 
 
 def scores(spark, model, texts, column="bits_per_byte"):
@@ -46,6 +75,25 @@ def test_unigram_scores_equal_brute_force(spark, modulus):
     assert_same_rows(scored, plain_unigram_scores(rows, lambda doc_id: doc_id % modulus))
 
 
+@pytest.mark.parametrize(("settings", "fan_in"), [({}, counting.FAN_IN), ({"block_bytes": 8000}, 3)])
+def test_no_context_takes_the_counts_of_another(spark, monkeypatch, settings, fan_in):
+    monkeypatch.setattr(counting, "FAN_IN", fan_in)
+    rng = random.Random(19)
+    # Random letters, made up for the test, so that nearly every long context is a new one.
+    texts = ["".join(rng.choices("abcdefGHIJ é", k=80)) for _ in range(240)]
+    learnt, scored = texts[:200] * 3, [*texts[180:], "", None, "\0\0\0\0\0\0a"]
+    counts = Counter((context, bit) for text in learnt for seen, bit in choices(text) for context in seen)
+    found = scores(spark, ContextMixer(corpus(spark, enumerate(learnt)), **settings), scored, "score")
+    assert found == pytest.approx([plain_score(counts, text) for text in scored], rel=1e-5)
+
+
+def test_rows_that_share_an_id_keep_their_own_scores(spark, tmp_path):
+    docs = corpus(spark, [(1, "ba ke"), (1, "ba ke"), (1, "li mo nu"), (1, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted((row.n_tokens, row.score) for row in queries.language_model_scores(spark, str(tmp_path)).collect())
+    assert [tokens for tokens, _ in found] == [1, 3, 3, 4] and len({score for _, score in found}) == 3
+
+
 def test_held_out_text_costs_little_more_than_its_entropy_and_noise_far_more(spark, model):
     rng = random.Random(16)
     text = " ".join(prose(rng, 3000, 300))
@@ -60,21 +108,25 @@ def test_the_mixer_adapts_to_an_unfamiliar_document(spark, model):
     assert whole < 0.6 * start
 
 
-def test_the_chances_of_the_next_byte_add_up_to_one(model):
+def test_the_chances_of_the_next_byte_add_up_to_one(odds_of):
     data = np.array([[*b"keli bamo ke", byte] for byte in range(256)], np.uint8)
     histories = np.ascontiguousarray(data[:, -8:]).view("<u8")
     weights = np.tile(np.random.default_rng(18).random((8, 1, 4), np.float32), (256, 1, 1, 1))
     bends = np.full((256, 1, len(language_model.KNOTS)), 0.2, np.float32)
-    costs = language_model._mix(language_model._opinions(histories, model._table()), weights, bends)
+    keys = language_model._keyed(histories)
+    longest, table = language_model._odds_table(language_model._with_shorter(keys.ravel()), odds_of)
+    costs = language_model._mix(language_model._opinions(longest.searchsorted(keys), table), weights, bends)
     assert np.exp(-costs).sum() == pytest.approx(1, abs=1e-5)
 
 
-def test_a_score_depends_neither_on_neighbours_nor_on_partitions(spark, training, model):
+def test_a_score_depends_neither_on_neighbours_nor_on_partitions(spark, training, odds_of):
     texts = [" ".join(prose(random.Random(size), size, 300)) for size in range(0, 900, 30)] + ODD_TEXTS
-    alone = [-language_model._code_lengths(pa.array([text], pa.string()), model._table())[0] for text in texts]
-    together = scores(spark, ContextMixer(training.repartition(5), slot_bits=14), texts, "score")
+    singles = [pa.array([text], pa.string()) for text in texts]
+    tables = [language_model._odds_table(language_model._wanted(single), odds_of) for single in singles]
+    alone = [-language_model._code_lengths(single, *table)[0] for single, table in zip(singles, tables, strict=True)]
+    together = scores(spark, ContextMixer(training.repartition(5)), texts, "score")
     assert together == pytest.approx(np.array(alone) / math.log(10), rel=1e-5) and max(together) < 0
 
 
 def test_without_training_text_every_byte_costs_eight_bits(spark):
-    assert scores(spark, ContextMixer(corpus(spark, []), 12), ["abc", "", None]) == pytest.approx([8, 8, 8])
+    assert scores(spark, ContextMixer(corpus(spark, [])), ["abc", "", None]) == pytest.approx([8, 8, 8])

@@ -27,7 +27,7 @@ OPERATORS = {
     "quality": lambda docs, folder: judge_quality(docs),
     "mix": lambda docs, folder: recipe.standard_mix(docs),
     "lines": lambda docs, folder: remove_similar_lines(docs),
-    "context mixing": lambda docs, folder: ContextMixer(docs, slot_bits=12).score(docs),
+    "context mixing": lambda docs, folder: ContextMixer(docs).score(docs),
     "unigrams": lambda docs, folder: unigram_scores(docs, F.col("source") == "web"),
     "toxicity": lambda docs, folder: recipe.toxicity_model(docs, folder).score(docs),
     "components": lambda docs, folder: JaccardJoin(docs).components(),

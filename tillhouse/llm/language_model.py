@@ -1,7 +1,7 @@
 """Score texts with a context-mixing model of their bits, and with word frequencies as a baseline.
 
 The model follows Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). Each predictor
-knows how often a bit followed the hash of the last few bytes, or else defers to the next shorter one. A mixer adds
+knows how often a bit followed exactly the last few bytes, or else defers to the next shorter one. A mixer adds
 up their log-odds with weights gated by the bit's place in its byte, and an adaptive probability map refines
 the result. Mixer and map keep learning as they read a document.
 """
@@ -9,19 +9,18 @@ the result. Mixer and map keep learning as they read a document.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import chain, islice, pairwise
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import BLOCK_BYTES, Blocks, from_text, identified, once_per_worker, with_fields
+from tillhouse.llm.contexts import UNITS_PER_NAT, ContextCounts, added_up, distinct
+from tillhouse.llm.corpus import BLOCK_BYTES, Blocks, with_fields
 from tillhouse.llm.counting import exact_counts, look_up
-from tillhouse.llm.words import Words, eight_bytes, expand, slices, text_bytes
+from tillhouse.llm.words import Words, eight_bytes, expand, offsets_of, slices, text_bytes
 from tillhouse.session import materialize
 
 # How many preceding bytes each predictor sees, and its weight at the start of a document.
@@ -32,37 +31,27 @@ KNOTS = (2.0, 5.0)
 MIXER_RATE, MAP_RATE = 2.0, 0.4
 # Mixer and map learn after each chunk of a document. Chunks double from the first size to the last.
 FIRST_CHUNK, LAST_CHUNK = 128, 2048
+# A block asks for each of its contexts once, so large blocks send less for each byte of text.
+CONTEXT_BLOCK_BYTES = 16 << 20
 
 # No UTF-8 text holds this byte. The first is scored as the end; the others keep contexts from crossing documents.
 _END = b"\xff" * 8
-_UNITS_PER_NAT = 12
 _HIGHEST_COST = 80
 _DAMPING = 200
-_PRIOR_COUNT = 0.2
-_FEWEST_SIGHTINGS = 3
 _TEXTS_PER_STEP = 24
-_CELLS_PER_PART = 1 << 16
-_SLICES_PER_TALLY = 2048
-_MERGE_FAN_IN = 1024
+_KEYS_PER_SEARCH = 1 << 20
 
 
 class ContextMixer:
-    """A model trained on all of ``training``, with ``2 ** slot_bits`` contexts of 64 bytes for each predictor.
+    """A model trained on all of ``training``, with exact counts for every context that occurs in it.
 
-    Tasks count into tables of that fixed size, Spark adds them up, and only the result is collected and broadcast:
-    64 MiB by default. A to Z are lower-cased. Without training text, every bit has probability one half.
+    The counts are stored in a distributed table that grows with the corpus, and are looked up per block of
+    ``block_bytes``. A to Z are lower-cased. Without training text, every bit has probability one half.
     """
 
-    def __init__(self, training: DataFrame, slot_bits: int = 18):
-        if not 12 <= slot_bits <= 22:
-            raise ValueError("slot_bits must be from 12 to 22.")
-        schema = "part long, group long, counts binary"
-        texts = identified(training).select("text", F.expr(f"spark_partition_id() DIV {_MERGE_FAN_IN} AS group"))
-        counts = texts.mapInArrow(lambda batches: _tally(batches, slot_bits), schema)
-        for keys in (["part", "group"], ["part"]):
-            counts = counts.groupBy(*keys).applyInArrow(_add_up, schema)
-        parts = materialize(counts.mapInArrow(_log_odds, "part long, log_odds binary")).toArrow()
-        self._table = once_per_worker(training.sparkSession, _assemble, parts.to_pydict(), slot_bits)
+    def __init__(self, training: DataFrame, *, block_bytes: int = CONTEXT_BLOCK_BYTES):
+        self._block_bytes = block_bytes
+        self._counts = ContextCounts(Blocks(training, block_bytes), lambda block: _tally(block["text"]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of the whole text and its end, and ``bits_per_byte``.
@@ -70,10 +59,16 @@ class ContextMixer:
         A text's score depends on no other scored row. A null or empty text is its end alone. See ``corpus`` for
         ids, other columns and empty input.
         """
-        table = self._table
-        nats = from_text(lambda texts: pa.array(_code_lengths(texts, table())), "double")
+        blocks = Blocks(docs, self._block_bytes)
+        answers, read_odds = self._counts.ask(blocks, lambda block: _wanted(block["text"]))
+
+        def score_block(block: pa.Table, noted: pa.Table) -> pa.Table:
+            table = _odds_table(_wanted(block["text"]), lambda keys: read_odds(keys, noted))
+            nats = np.concatenate([_code_lengths(texts, *table) for texts in slices(block["text"])])
+            return pa.table({"text": block["text"], "score": -nats / math.log(10)})
+
+        scored = blocks.rewrite(score_block, "text string, score double", answers)
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
-        scored = identified(docs).withColumn("score", -nats / math.log(10))
         return scored.withColumn("bits_per_byte", -F.col("score") * math.log2(10) / size)
 
 
@@ -130,78 +125,59 @@ def unigram_scores(
     return with_fields(sums, scores)
 
 
-def _assemble(parts: dict[str, list], slot_bits: int) -> np.ndarray:
-    """For each predictor, context and half byte: the log-odds of its four bits, one signed byte each."""
-    table = np.zeros((len(ORDERS), 1 << slot_bits, 16), np.uint32)
-    for part, packed in zip(parts["part"], parts["log_odds"], strict=True):
-        table.reshape(-1, _CELLS_PER_PART)[part] = np.frombuffer(zstandard.decompress(packed), np.uint32)
-    return table
-
-
-def _histories(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The eight bytes that end at each position, and the start and number of the positions scored for each text."""
+def _longest_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The last predictor's key at each position, and the start and number of the positions scored for each text."""
     data, offsets = text_bytes(pc.ascii_lower(texts), _END)
     histories = eight_bytes(np.concatenate([np.frombuffer(_END[1:], np.uint8), data]))
-    return histories, offsets[:-1], np.diff(offsets) - len(_END) + 1
+    sizes = np.diff(offsets) - len(_END) + 1
+    return _keyed(histories[expand(offsets[:-1], sizes)[1]]), offsets_of(sizes)[:-1], sizes
 
 
-def _cells(histories: np.ndarray, slot_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each predictor, the table cells of the high and the low half of each history's last byte."""
-    high, low = histories >> 60, (histories >> 56) & 15
-    before, after_high = histories << 8, (high + 1) * np.uint64(0xD6E8FEB86659FD93)
-    for order in ORDERS:
-        context = (before >> (64 - 8 * order)) * np.uint64(0x9E3779B97F4A7C15)
-        slots = context >> (64 - slot_bits), (context + after_high) >> (64 - slot_bits)
-        yield (slots[0] << 4 | high).view(np.int64), (slots[1] << 4 | low).view(np.int64)
+def _keyed(histories: np.ndarray) -> np.ndarray:
+    """Key each run of eight bytes by the longest order, the context of that length, and the last byte."""
+    return ORDERS[-1] << 56 | histories << 8 >> (64 - 8 * ORDERS[-1]) << 8 | histories >> 56
 
 
-def _tally(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
-    """Count a task's half bytes by context. The counts are passed on long before they can overflow."""
-    pending = ((batch["group"][0], texts) for batch in batches for texts in slices(batch["text"], 1 << 18))
-    for group, first in pending:
-        counts = np.zeros((len(ORDERS), 16 << slot_bits), np.uint32)
-        for _, texts in chain([(group, first)], islice(pending, _SLICES_PER_TALLY)):
-            histories, starts, sizes = _histories(texts)
-            for table, halves in zip(counts, _cells(histories[expand(starts, sizes)[1]], slot_bits), strict=True):
-                for cells in halves:
-                    np.add.at(table, cells, np.uint32(1))
-        for part, cells in enumerate(counts.reshape(-1, _CELLS_PER_PART)):
-            yield _counts_row(part, group, cells)
+def _shortened(longest: np.ndarray, order: int) -> np.ndarray:
+    """The keys of the same bytes for the predictor that sees ``order`` bytes."""
+    return order << 56 | longest << 8 >> (64 - 8 * order) << 8 | longest & 255
 
 
-def _counts_row(part: int | pa.Scalar, group: pa.Scalar, cells: np.ndarray) -> pa.RecordBatch:
-    packed = zstandard.compress(cells.astype(np.int64), 1)
-    return pa.record_batch({"part": [part], "group": [group], "counts": [packed]})
+def _tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all predictors that occur in the texts, ascending, and how often each does."""
+    parts = (np.unique(_longest_keys(part)[0], return_counts=True) for part in slices(texts))
+    longest, counts = added_up(*map(np.concatenate, zip(*parts, strict=True)))
+    keys, totals = zip(*(added_up(_shortened(longest, order), counts) for order in ORDERS[:-1]), strict=True)
+    return np.concatenate([*keys, longest]), np.concatenate([*totals, counts])
 
 
-def _unpacked(counts: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(counts.as_py()), np.int64)
+def _wanted(texts: pa.Array) -> np.ndarray:
+    """The keys of ``_tally``, without the cost of counting them."""
+    return _with_shorter(distinct(np.concatenate([distinct(_longest_keys(part)[0]) for part in slices(texts)])))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros(_CELLS_PER_PART, np.int64)
-    for batch in batches:
-        total += sum(map(_unpacked, batch["counts"]))
-    yield _counts_row(batch["part"][0], batch["group"][0], total)
+def _with_shorter(longest: np.ndarray) -> np.ndarray:
+    return np.concatenate([*(distinct(_shortened(longest, order)) for order in ORDERS[:-1]), longest])
 
 
-def _log_odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the counts of each context's 16 half bytes into the odds of the four binary choices that lead to each."""
-    for batch in batches:
-        for part, packed in zip(batch["part"], batch["counts"], strict=True):
-            counts = _unpacked(packed).reshape(-1, 16)
-            odds = np.empty((*counts.shape, 4), np.int8)
-            for bit in range(4):
-                sides = counts.reshape(-1, 2, 8 >> bit).sum(axis=2)
-                ratios = np.log(sides + _PRIOR_COUNT) - np.log(sides[:, ::-1] + _PRIOR_COUNT)
-                ratios[sides.sum(axis=1) < _FEWEST_SIGHTINGS] = 0
-                odds[..., bit] = np.rint(ratios * _UNITS_PER_NAT).clip(-127, 127).repeat(8 >> bit).reshape(-1, 16)
-            yield pa.record_batch({"part": [part], "log_odds": [zstandard.compress(odds, 1)]})
+def _odds_table(keys: np.ndarray, odds_of: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The last predictor's keys, and for each the log-odds of all predictors. One without an opinion defers."""
+    odds, longest = odds_of(keys), keys[keys >> 56 == ORDERS[-1]]
+    table, shorter = np.empty((len(longest), len(ORDERS)), np.uint64), np.int8(0)
+    for predictor, order in enumerate(ORDERS):
+        own = odds[keys.searchsorted(_shortened(longest, order))].view(np.int8)
+        own += shorter * (own == 0)
+        table[:, predictor], shorter = own.view(np.uint64), own
+    return longest, table
 
 
-def _code_lengths(texts: pa.Array, table: np.ndarray) -> np.ndarray:
+def _code_lengths(texts: pa.Array, longest: np.ndarray, table: np.ndarray) -> np.ndarray:
     """The cost of each text in nats. Texts of similar length are read side by side, each with its own mixer."""
-    histories, starts, sizes = _histories(texts)
+    keys, starts, sizes = _longest_keys(texts)
+    entries = np.empty(len(keys), np.int64)
+    for first in range(0, len(keys), _KEYS_PER_SEARCH):
+        ascending = first + np.argsort(keys[first : first + _KEYS_PER_SEARCH])
+        entries[ascending] = longest.searchsorted(keys[ascending])
     costs = np.zeros(len(texts))
     longest_first = np.argsort(-sizes)
     for first in range(0, len(texts), _TEXTS_PER_STEP):
@@ -212,32 +188,26 @@ def _code_lengths(texts: pa.Array, table: np.ndarray) -> np.ndarray:
         while len(rows := rows[sizes[rows] > done]):
             places = np.arange(done, min(done + chunk, sizes[rows[0]]))
             inside = places < sizes[rows, None]
-            opinions = _opinions(histories[(starts[rows, None] + places) * inside], table)
+            opinions = _opinions(entries[(starts[rows, None] + places) * inside], table)
             per_byte = _mix(opinions, weights[: len(rows)], bends[: len(rows)])
             costs[rows] += (per_byte * inside).sum(axis=1, dtype=np.float64)
             done, chunk = done + chunk, min(2 * chunk, LAST_CHUNK)
     return costs
 
 
-def _opinions(histories: np.ndarray, table: np.ndarray) -> np.ndarray:
+def _opinions(entries: np.ndarray, table: np.ndarray) -> np.ndarray:
     """By text, bit, predictor and byte: the log-odds given to the bit that came."""
-    texts, size = histories.shape
-    packed = np.empty((texts, 2, 1, len(ORDERS), size), np.uint32)
-    for predictor, halves in enumerate(_cells(histories, table.shape[1].bit_length() - 1)):
-        for half, cells in enumerate(halves):
-            packed[:, half, 0, predictor] = table[predictor].take(cells)
-    for shorter, longer in pairwise(np.moveaxis(packed.view(np.int8), 3, 0)):
-        longer += shorter * (longer == 0)
-    return (packed >> np.uint32([0, 8, 16, 24])[:, None, None]).astype(np.int8).reshape(texts, 8, len(ORDERS), size)
+    odds = table.take(entries, axis=0).view(np.int8).reshape(*entries.shape, len(ORDERS), 8)
+    return np.ascontiguousarray(odds.transpose(0, 3, 2, 1))
 
 
 def _mix(opinions: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
     """Return the cost of each byte of a chunk, and then let the texts' ``weights`` and ``bends`` learn from it."""
     inputs = opinions.astype(np.float32)
     mixed = (weights @ inputs).reshape(len(inputs), 1, -1)
-    knots = np.float32(KNOTS)[:, None] * _UNITS_PER_NAT
+    knots = np.float32(KNOTS)[:, None] * UNITS_PER_NAT
     ramps = np.clip(mixed, -knots, knots)
-    inverse_chances = np.exp(np.minimum((mixed + bends @ ramps) / -_UNITS_PER_NAT, _HIGHEST_COST))
+    inverse_chances = np.exp(np.minimum((mixed + bends @ ramps) / -UNITS_PER_NAT, _HIGHEST_COST))
     inverse_chances += 1
     errors = 1 - 1 / inverse_chances
     bends += MAP_RATE * _step(errors, ramps)
@@ -247,6 +217,6 @@ def _mix(opinions: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.nda
 
 def _step(errors: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     """A gradient step that shrinks with a bound on the curvature, so that confident mistakes do not overshoot."""
-    gradient = errors @ inputs.mT / _UNITS_PER_NAT
-    curvature = (errors @ np.square(inputs, out=inputs).mT).sum(axis=-1, keepdims=True) / _UNITS_PER_NAT**2
+    gradient = errors @ inputs.mT / UNITS_PER_NAT
+    curvature = (errors @ np.square(inputs, out=inputs).mT).sum(axis=-1, keepdims=True) / UNITS_PER_NAT**2
     return gradient / (curvature + _DAMPING)

@@ -13,6 +13,7 @@ from tillhouse.llm.pii import DISCOVERED, FORMATS, find_personal_data
 from tillhouse.llm.quality import judge_quality
 from tillhouse.llm.search import quantized, top_inner_products
 from tillhouse.llm.substrings import remove_repeated_passages
+from tillhouse.session import materialize
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +71,12 @@ def similar_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability by word frequencies and by context mixing, learnt from nine tenths of them."""
-    docs = _texts(spark, folder).withColumn("held_out", recipe.in_fold(0, 10))
-    scored = ContextMixer(docs.where("NOT held_out")).score(docs)
-    return unigram_scores(scored, ~F.col("held_out")).select(
+    docs = _texts(spark, folder).withColumns({"held_out": recipe.in_fold(0, 10), "digest": F.xxhash64("text")})
+    version = ["doc_id", "digest"]
+    scored = ContextMixer(docs.where("NOT held_out")).score(docs).select(*version, "score", "bits_per_byte")
+    scores = materialize(scored.dropDuplicates(version))
+    both = unigram_scores(docs, ~F.col("held_out")).join(scores, version)
+    return both.select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )
 
