@@ -3,6 +3,8 @@
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, numbered
 from tillhouse.llm import pii
@@ -77,6 +79,43 @@ def test_labelled_and_known_values_are_seeds(spark):
     assert not any(spans_of(spark, rows, iterations=1, labels=()).values())
 
 
+def marked(spark, texts, **settings):
+    spans = spans_of(spark, list(enumerate(texts)), iterations=1, **settings)
+    return {text: [text[start:end] for _, start, end in spans[doc_id]] for doc_id, text in enumerate(texts)}
+
+
+def test_a_labelled_value_is_marked_whole_whatever_its_shape(spark):
+    # These credentials are made up for the test.
+    expected = {
+        "password: correcthorse": ["correcthorse"],
+        "é😀 pin: 4821, PIN = 77.": ["4821", "77"],
+        "use password=Tr0ub4dor&3x today": ["Tr0ub4dor&3x"],
+        r'{"secret": "two \"odd\" words", "token": "", "pin": "1"}': [r"two \"odd\" words", "1"],
+        "passphrase: correct horse battery\nnext line": ["correct horse battery"],
+        "iban: XX00 MADE 0000 11 is mine": ["XX00 MADE 0000 11"],
+        "password=P@ss.word!x": ["P@ss.word", "P@ss.word!x"],
+        "token = a@b.org": ["a@b.org"],
+        "secret: password: nested": ["nested"],
+        "a correcthorse ran 4821 miles with a spin: fast": [],
+    }
+    assert marked(spark, expected) == expected
+
+
+def test_a_known_instance_is_marked_whatever_its_shape(spark):
+    # These names and credentials are made up for the test.
+    instances = ["Ann", "Ann Other", "4821", r"$(a\E)*&b", "张三", "ab12cd34", "Ann", "", None]
+    expected = {
+        "é😀 Ann Other met Ann.": ["Ann Other", "Ann"],
+        "Annual 148210 and 4821": ["4821"],
+        r"it is $(a\E)*&b now": [r"$(a\E)*&b"],
+        "我是张三啊": ["张三"],
+        "Ann-99999 has ab12cd34": ["Ann", "ab12cd34"],
+        None: [],
+    }
+    known = spark.range(1).select(F.explode(F.lit(instances)).alias("instance"))
+    assert marked(spark, expected, known=known) == expected
+
+
 def test_copies_add_no_support(spark):
     rows = [*enumerate(["write to a1@example.org"] * 50), (99, "write to room12345")]
     assert spans_of(spark, rows)[99] == []

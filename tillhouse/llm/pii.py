@@ -34,9 +34,18 @@ LABELS = (
     *("ssn", "social security number", "passport number", "tax id", "iban", "account number", "customer id"),
 )
 
-# The slot of a pattern: six or more token characters with a digit among them. A space may part two digits.
+# An unlabelled slot: six or more token characters with a digit among them. A space may part two digits.
 _TOKEN = r"[\w.@/-]"
 _SLOT = rf"(?<!{_TOKEN})(?=[A-Za-z_.@/-]*+[0-9])(?:[.@/-]*+\w|(?<=[0-9])\x20(?=[0-9])){{6,}}+"
+_SIGN = r"""["']?\h*+[:=](?:[=>]++(?=\h))?+\h*+"""
+# A space inside a labelled value, as between the groups of an account number.
+_GROUP_GAP = r"(?<=[0-9])\x20(?=[0-9])|(?<=[0-9A-Z]{4})\x20(?=[0-9A-Z]{2,4}\b)"
+# A known instance may not start or end inside a word. In scripts without case, words may lack spaces between them.
+_WORD_CHAR = r"[\p{Lu}\p{Ll}\pN]"
+_PIECE = rf"(?s){_WORD_CHAR}++|."
+_PIECE_EDGE = rf"(?:(?<!{_WORD_CHAR})|(?!{_WORD_CHAR}))"
+# Scans are numbered like the formats, and then come the three that find identifiers.
+_SLOTS, _LABELLED, _KNOWN = range(len(FORMATS), len(FORMATS) + 3)
 _CONTEXT_CHARS = 64
 # A pattern starts with this many unconfirmed instances, so that a few lucky ones give it no confidence.
 _DOUBT = 1.0
@@ -57,17 +66,20 @@ def find_personal_data(
     distinct confirmed instances give it ``min_confidence``. What it extracts is confirmed in turn, wherever it
     stands, and becomes an ``identifier`` span unless it overlaps a format. Spans are ordered by start, then kind.
 
-    An identifier has six or more characters, a digit among them. It is a seed too if it follows one of ``labels`` and
-    a colon or equals sign, or stands in the column ``instance`` of ``known``, a table of any size.
+    The value after one of ``labels`` and a colon or equals sign is a seed whatever its shape. It runs to its closing
+    quote, or else to the next white space that parts no groups of a number, less a final stop, comma or semicolon.
+    An unquoted passphrase runs to the end of its line. An entry in the column ``instance`` of ``known``, a table of
+    any size, is a seed whatever its shape too, wherever it cuts no word. Both are marked whole, unless they lie inside
+    another span. Any other token needs six or more characters, a digit among them.
 
     A null or empty text has no spans. Copies and repeated rows get the same spans and add no support. See ``corpus``
     for ids, other columns and empty input.
     """
     docs = identified(docs)
-    mentions = materialize(_mentions(docs, labels))
-    seeds = mentions.where("seed").select("instance")
     if known is not None:
-        seeds = seeds.union(known.select(F.col("instance").cast("string")))
+        known = known.select(F.col("instance").cast("string")).where("instance != ''").distinct()
+    candidates = materialize(_mentions(docs, labels, known))
+    mentions, seeds = candidates.where("NOT covered"), candidates.where("seed").select("instance")
     instances = _bootstrap(mentions, seeds, iterations, min_confidence, min_support)
     span = F.struct("start", F.col("kind").alias("rank"), "end", "confidence")
     in_order = F.sort_array(F.collect_list(span))
@@ -101,27 +113,32 @@ def _version() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("version")
 
 
-def _mentions(docs: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The valid matches of the formats and the slots outside them, with their places and patterns."""
+def _mentions(docs: DataFrame, labels: Sequence[str], known: DataFrame | None) -> DataFrame:
+    """Valid formats, labelled values, known instances and slots outside the formats, with their places and patterns.
+
+    An identifier that lies inside a seed is ``covered``, so that one place gives one span and one support.
+    """
     has_digit = F.col("text").rlike("[0-9]")
     needs = {"email": F.col("text").contains("@"), "phone": F.col("text").contains("+")}
     scans = [
-        F.when(
-            needs.get(kind, F.col("has_digit")),
-            F.struct(
-                F.split("text", pattern).alias("before"), F.regexp_extract_all("text", F.lit(pattern), 0).alias("match")
-            ),
-        )
+        F.when(needs.get(kind, F.col("has_digit")), _scan(F.lit(pattern)))
         for kind, pattern in {**FORMATS, DISCOVERED: _SLOT}.items()
     ]
+    if labels:
+        scans.append(_labelled_scan(labels))
+    scanned = docs.select(_version(), "text", has_digit.alias("has_digit")).select(
+        "version", F.lit("").alias("sought"), F.posexplode(F.array(*scans)).alias("kind", "scan")
+    )
+    if known is not None:
+        scanned = scanned.unionByName(_known_scans(docs, known))
+    part = F.posexplode(F.arrays_zip("scan.before", "scan.match")).alias("number", "part")
     parts = (
-        docs.select(_version(), "text", has_digit.alias("has_digit"))
-        .select("version", F.posexplode(F.array(*scans)).alias("kind", "scan"))
-        .where("size(scan.match) > 0")
-        .select("version", "kind", F.posexplode(F.arrays_zip("scan.before", "scan.match")).alias("number", "part"))
+        scanned.where("size(scan.match) > 0")
+        .select("version", "kind", "sought", part)
         .select(
             "version",
             "kind",
+            "sought",
             "number",
             F.col("part.match").alias("instance"),
             (F.length("part.before") + F.length("part.match")).alias("advance"),
@@ -131,7 +148,7 @@ def _mentions(docs: DataFrame, labels: Sequence[str]) -> DataFrame:
         .repartition("version")
         .distinct()
     )
-    along = Window.partitionBy("version", "kind").orderBy("number")
+    along = Window.partitionBy("version", "kind", "sought").orderBy("number")
     placed = parts.withColumns({"end": F.sum("advance").over(along), "right": F.lead("opening").over(along)})
     valid = placed.where(F.isnotnull("instance") & _is_valid()).withColumns(
         {"start": F.col("end") - F.length("instance"), "seed": F.col("kind") < len(FORMATS)}
@@ -140,16 +157,67 @@ def _mentions(docs: DataFrame, labels: Sequence[str]) -> DataFrame:
     seed_end = F.max(F.when(F.col("seed"), F.col("end"))).over(within.orderBy("start"))
     seed_start = F.min(F.when(F.col("seed"), F.col("start"))).over(within.orderBy(F.desc("start")))
     overlapped = F.coalesce((seed_end > F.col("start")) | (seed_start < F.col("end")), F.lit(False))
-    distinct = valid.withColumn("overlapped", overlapped).where("seed OR NOT overlapped")
-    seed = (F.col("seed") | _follows_label(labels)).alias("seed")
-    return distinct.select("version", "kind", "start", "end", "instance", seed, _patterns().alias("patterns"))
+    kept = valid.withColumn("overlapped", overlapped).where(f"kind != {_SLOTS} OR NOT overlapped")
+    seeded = kept.withColumn("seed", (F.col("kind") != _SLOTS) | _follows_label(labels))
+    earlier = within.orderBy("start", F.desc("end"), F.desc("seed"), "kind").rowsBetween(Window.unboundedPreceding, -1)
+    reach = F.coalesce(F.max(F.when(F.col("seed"), F.col("end"))).over(earlier), F.lit(0))
+    covered = ((F.col("kind") >= _SLOTS) & (reach >= F.col("end"))).alias("covered")
+    found = seeded.select("version", "kind", "start", "end", "instance", "seed", covered, _patterns().alias("patterns"))
+    return found.withColumn("kind", F.least("kind", F.lit(KINDS.index(DISCOVERED))))
 
 
-def _follows_label(labels: Sequence[str]) -> Column:
-    if not labels:
-        return F.lit(False)
+def _scan(pattern: Column) -> Column:
+    """The matches in the text, and the text before each and after the last."""
+    return F.struct(F.split("text", pattern).alias("before"), F.regexp_extract_all("text", pattern, 0).alias("match"))
+
+
+def _label(labels: Sequence[str]) -> str:
     names = "|".join("[ _-]?".join(map(re.escape, label.split())) for label in labels)
-    return F.col("left").rlike(rf"""(?iu)(?<!\pL)(?:{names})["']?\h*+[:=]\h*+["']?\z""")
+    return rf"(?<!\pL)(?iu:{names})"
+
+
+def _follows_label(labels: Sequence[str]) -> Column:
+    return F.col("left").rlike(rf"""{_label(labels)}{_SIGN}["']?\z""") if labels else F.lit(False)
+
+
+def _labelled_scan(labels: Sequence[str]) -> Column:
+    """A scan for the values after labels. The empty second group is set only after a passphrase's label."""
+    label = _label(labels)
+    head = rf"""{label}(?:(?<=(?i:phrase))()|){_SIGN}(?!(?:""|'')(?!["']))["']*+"""
+    quoted = [rf"(?<={quote})(?:[^{quote}\\\r\n]|\\.)++(?={quote})" for quote in "\"'"]
+    next_field = rf"""{label}{_SIGN}(?:(?<=\h)|["'])"""
+    bare = rf"(?:[.,;]*+(?!{next_field})[^\s.,;]|{_GROUP_GAP})++"
+    value = "|".join([*quoted, r"\2\V*[^\s.,;]", bare])
+    pattern = F.lit(f"({head})({value})")
+    heads, values = (F.regexp_extract_all("text", pattern, group) for group in (1, 3))
+    before = F.zip_with(F.split("text", pattern), heads, lambda gap, name: F.concat_ws("", gap, name))
+    has_sign = F.col("text").contains(":") | F.col("text").contains("=")
+    return F.when(has_sign & F.rlike("text", pattern), F.struct(before.alias("before"), values.alias("match")))
+
+
+def _known_scans(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """A scan for each known instance in each text that holds it.
+
+    Equi-joins find those pairs: an instance's first piece and length tell which runs of a text's pieces to look up.
+    """
+
+    def pieces(column: str) -> Column:
+        return F.regexp_extract_all(column, F.lit(_PIECE), 0)
+
+    texts = docs.select(_version(), "text").distinct()
+    shapes = known.select(F.get(pieces("instance"), 0).alias("piece"), F.size(pieces("instance")).alias("size"))
+    placed = texts.select("version", F.posexplode(pieces("text")).alias("place", "piece"))
+    starts = attach(placed, shapes.distinct(), ["piece"])
+    runs = (
+        texts.join(starts.groupBy("version").agg(F.collect_list(F.struct("place", "size")).alias("runs")), "version")
+        .select("version", "runs", pieces("text").alias("pieces"))
+        .select("version", "pieces", F.inline("runs"))
+        .select("version", F.expr("array_join(slice(pieces, place + 1, size), '') AS instance"))
+    )
+    held = attach(runs, known, ["instance"], "left_semi").groupBy("version").agg(F.collect_set("instance").alias("all"))
+    literal = F.concat(F.lit(_PIECE_EDGE), F.regexp_replace("sought", r"\p{Punct}", r"\\$0"), F.lit(_PIECE_EDGE))
+    pairs = texts.join(held, "version").select("version", "text", F.explode("all").alias("sought"))
+    return pairs.select("version", "sought", F.lit(_KNOWN).alias("kind"), _scan(literal).alias("scan"))
 
 
 def _is_valid() -> Column:
