@@ -158,6 +158,21 @@ def test_partitions_add_no_column_and_can_be_read_alone(spark, warehouse):
     assert warehouse.read_near(table, things(spark)).isEmpty()
 
 
+def test_spark_prunes_the_partitions_of_all_loads(spark, warehouse):
+    table = Table("silver", "by_tens", partition_by="id DIV 10")
+    warehouse.append(table, things(spark))
+    assert warehouse.read_near(table, things(spark, (15, 0))).isEmpty()
+    for n in range(2):
+        warehouse.append(table, things(spark, (11, n), (25, n)), f"load-{n}")
+    # A broken file, made up for the test, fails any read of its partition.
+    broken = warehouse.path(table, warehouse.current(table).folder, "load-1", "part=2", "broken.parquet")
+    warehouse.files.write_text(broken, "not Parquet")
+    near = warehouse.read_near(table, things(spark, (15, 0)))
+    assert_same_rows(near, [(11, 0), (11, 1)])
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "array_contains(" in plan.partition("PartitionFilters: ")[2].partition("PushedFilters")[0], plan
+
+
 def test_only_folders_that_the_same_run_wrote_are_ever_removed(spark, warehouse):
     warehouse.publish(THINGS, things(spark, (1, 1)))
     later = Warehouse(spark, warehouse.root, warehouse.catalog)

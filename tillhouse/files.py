@@ -39,11 +39,6 @@ class Files:
         names = (status.getPath().getName() for status in system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def matching(self, pattern: str) -> list[str]:
-        """The locations that match a glob pattern."""
-        system, path = self._locate(pattern)
-        return [status.getPath().toString() for status in system.globStatus(path) or []]
-
     def make_folder(self, folder: str) -> None:
         system, path = self._locate(folder)
         system.mkdirs(path)

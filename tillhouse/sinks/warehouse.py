@@ -40,6 +40,8 @@ ROWS = "rows"
 _LINK, _VIEW = "link", "view"
 _PARTITION = "part"
 _NESTED = {"recursiveFileLookup": "true"}
+# Each load is a partitioned folder of its own. This lets Spark read several of them as one table.
+_PARTITIONED_LOADS = {"ignoreInvalidPartitionPaths": "true"}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -136,20 +138,21 @@ class Warehouse:
         return self._scan(schema, [self.path(table, folder) for folder in folders])
 
     def read_near(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Read just the partitions of an append-only table that ``rows`` would go to. No other file is listed."""
+        """Read just the partitions of an append-only table that ``rows`` would go to. Spark prunes the others."""
         if not table.partition_by:
             return self.read(table)
         version = self.current(table)
-        wanted = ",".join(str(part) for (part,) in rows.selectExpr(table.partition_by).distinct().collect())
-        loads = literal_pattern(self.path(table, version.folder))
-        return self._scan(version.schema, self.files.matching(f"{loads}/*/{_PARTITION}={{{wanted}}}"))
+        loads = [literal_pattern(self.path(table, version.folder, load)) for load in self.loads(table)]
+        stored = self._scan(StructType([*version.schema]).add(_PARTITION, "long"), loads, _PARTITIONED_LOADS)
+        wanted = rows.agg(F.collect_set(F.expr(table.partition_by).cast("long"))).scalar()
+        return stored.where(F.array_contains(wanted, F.col(_PARTITION))).drop(_PARTITION)
 
-    def _scan(self, schema: StructType | str, paths: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType | str, paths: list[str], options: Mapping[str, str] = _NESTED) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], schema).limit(0)
         # Spark would start one listing task per folder, which costs more than the listing.
         with preferring(self.spark, _LISTING_TASKS, str(self.spark.sparkContext.defaultParallelism)):
-            return self.spark.read.schema(schema).options(**_NESTED).parquet(*paths)
+            return self.spark.read.schema(schema).options(**options).parquet(*paths)
 
     def read_stream(self, table: Table) -> DataFrame:
         """Read an append-only table as a stream of its new rows."""
