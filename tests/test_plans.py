@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from tests.compare import assert_same_rows
+from tests.frames import frame
 from tillhouse.audit import queries as audit
 from tillhouse.governance import queries as governance
+from tillhouse.operators.changes import apply_changes
 from tillhouse.operators.joins import attach, enrich
 from tillhouse.operators.layout import broadcast_if_small, spread
 from tillhouse.reports import queries as reports
@@ -91,3 +94,18 @@ def test_only_inputs_of_a_known_small_size_are_broadcast_or_spread(spark):
 
 def test_scratch_data_goes_to_the_sessions_checkpoint_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir") + "/")
+
+
+def test_changes_are_merged_and_clustered_in_one_shuffle(spark):
+    columns = "id int, store string, n int"
+    old = frame(spark, columns, [(1, "a", 1), (2, "b", 2), (3, None, 3), (None, "c", 4), (5, "e", 5)])
+    first = [("update_preimage", 1, "a", 1), ("update_postimage", 1, "z", 1), ("delete", 2, "b", 2)]
+    first += [("update_preimage", None, "c", 4), ("update_postimage", None, "c", None), ("insert", 6, "f", 6)]
+    second = [("update_preimage", 1, "z", 1), ("update_postimage", 1, "a", 9), ("insert", 2, "d", 7)]
+    second += [("delete", 3, None, 3), ("delete", 6, "f", 6)]
+    numbered = [(*change, run) for run, changes in enumerate([first, second], 1) for change in changes]
+    twice = frame(spark, f"change_type string, {columns}, run int", numbered * 2)
+    state = apply_changes(old, twice, ["id"], "run", ["store"])
+    assert plan_of(state).count("Exchange") == 1
+    assert list(map(tuple, state.collect())) == [(1, "a", 9), (None, "c", None), (2, "d", 7), (5, "e", 5)]
+    assert_same_rows(apply_changes(old, twice, ["id"], "run"), state)
