@@ -252,3 +252,13 @@ def test_the_gold_job_clusters_facts_whether_or_not_it_broadcasts(spark, small_d
     files = pairs_per_file(data.warehouse.read(FACT_SALES))
     in_file_order = [pair for pairs in files for pair in pairs]
     assert len(files) >= 4 and in_file_order == sorted(in_file_order)
+
+
+@pytest.mark.parametrize("chosen", [None, "GZIP"])
+def test_versions_and_changes_use_zstandard_unless_the_session_chooses(spark, warehouse, session_settings, chosen):
+    with session_settings({"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        warehouse.publish(THINGS, things(spark, (1, 1)))
+        record_changes(warehouse, THINGS, first_load=True)
+    for stored in (warehouse.read(THINGS), read_changes(warehouse, THINGS)):
+        path = urlparse(stored.select("_metadata.file_path").first()[0]).path
+        assert pq.read_metadata(path).row_group(0).column(0).compression == (chosen or "ZSTD")
