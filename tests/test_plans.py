@@ -10,7 +10,7 @@ from tillhouse.audit import queries as audit
 from tillhouse.governance import queries as governance
 from tillhouse.operators.changes import apply_changes
 from tillhouse.operators.joins import attach, enrich
-from tillhouse.operators.layout import broadcast_if_small, spread
+from tillhouse.operators.layout import broadcast_if_small, is_small, narrowed, spread
 from tillhouse.reports import queries as reports
 from tillhouse.session import materialize, scratch_folder
 from tillhouse.workspace import Extracts
@@ -109,3 +109,11 @@ def test_changes_are_merged_and_clustered_in_one_shuffle(spark):
     assert plan_of(state).count("Exchange") == 1
     assert list(map(tuple, state.collect())) == [(1, "a", 9), (None, "c", None), (2, "d", 7), (5, "e", 5)]
     assert_same_rows(apply_changes(old, twice, ["id"], "run"), state)
+
+
+def test_a_lookup_is_judged_by_its_own_size_and_not_by_its_other_columns(spark, session_settings):
+    wide = materialize(spark.range(0, 5000, 1, 1).selectExpr("id", "id % 7 AS price", "sha2(string(id), 512) AS note"))
+    with session_settings({"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        prices = narrowed(wide, "id", "price")
+        assert is_small(prices) and not is_small(wide) and not is_small(narrowed(wide, "id", "note"))
+    assert_same_rows(prices, wide.drop("note"))
