@@ -130,3 +130,10 @@ def test_a_score_depends_neither_on_neighbours_nor_on_partitions(spark, training
 
 def test_without_training_text_every_byte_costs_eight_bits(spark):
     assert scores(spark, ContextMixer(corpus(spark, [])), ["abc", "", None]) == pytest.approx([8, 8, 8])
+
+
+def test_contexts_that_share_a_slot_are_all_kept_and_found():
+    keys = np.random.default_rng(4).integers(1, 30_000, 100_000).astype(np.uint64) << 24
+    known = contexts.distinct_among(np.array_split(keys, 50), expected=100)
+    assert np.array_equal(known, np.unique(keys))
+    assert np.array_equal(contexts.KeyIndex(known).places(keys), known.searchsorted(keys))

@@ -7,7 +7,7 @@ routes of ``counting``. Nothing is broadcast or collected.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +24,7 @@ UNITS_PER_NAT = 12
 
 _PRIOR_COUNT = 0.2
 _FEWEST_SIGHTINGS = 3
+_SLOT_FACTOR = 0x9E3779B97F4A7C15
 _REQUESTS = "block long, shard long, keys binary"
 _COUNTS = f"{_REQUESTS}, counts binary"
 _ANSWERS = "block long, shard long, odds binary"
@@ -80,6 +81,44 @@ def distinct(keys: np.ndarray) -> np.ndarray:
     return keys[group_bounds(keys)[:-1]]
 
 
+def distinct_among(parts: Iterable[np.ndarray], expected: int) -> np.ndarray:
+    """Each nonzero key of all parts once, ascending. A table of keys already seen spares the sort most repeats."""
+    bits, unseen = max(expected, 1).bit_length(), []
+    seen = np.zeros(1 << bits, np.uint64)
+    for keys in parts:
+        unseen.append(keys.compress(seen.take(_slots(keys, bits)) != keys))
+        seen[_slots(unseen[-1], bits)] = unseen[-1]
+    return distinct(_joined(unseen))
+
+
+class KeyIndex:
+    """Finds keys among distinct ``known`` ones by hashing. Those that lose their slot go on to a smaller table."""
+
+    def __init__(self, known: np.ndarray):
+        self._known, self._tables = known, []
+        left = np.arange(len(known), dtype=np.uint32)
+        while len(left):
+            bits = (2 * len(left)).bit_length()
+            table, slots = np.zeros(1 << bits, np.uint32), _slots(known[left], bits, len(self._tables))
+            table[slots] = left
+            self._tables.append((table, bits))
+            left = left[table[slots] != left]
+
+    def places(self, keys: np.ndarray, level: int = 0) -> np.ndarray:
+        """The place of each key, all of which must be known."""
+        table, bits = self._tables[level]
+        found = table.take(_slots(keys, bits, level))
+        if len(missed := np.flatnonzero(self._known.take(found) != keys)):
+            found[missed] = self.places(keys[missed], level + 1)
+        return found
+
+
+def _slots(keys: np.ndarray, bits: int, level: int = 0) -> np.ndarray:
+    slots = keys * np.uint64(pow(_SLOT_FACTOR, level + 1, 1 << 64))
+    slots >>= 64 - bits
+    return slots.view(np.int64)
+
+
 def added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key once, ascending, with its total. Fastest where the keys come in ascending runs."""
     found = distinct(keys)

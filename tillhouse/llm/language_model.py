@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.contexts import UNITS_PER_NAT, ContextCounts, added_up, distinct
+from tillhouse.llm.contexts import UNITS_PER_NAT, ContextCounts, KeyIndex, added_up, distinct, distinct_among
 from tillhouse.llm.corpus import BLOCK_BYTES, Blocks, with_fields
 from tillhouse.llm.counting import exact_counts, look_up
-from tillhouse.llm.words import Words, eight_bytes, expand, offsets_of, slices, text_bytes
+from tillhouse.llm.words import CACHED_BYTES, Words, eight_bytes, offsets_of, slices, text_bytes
 from tillhouse.session import materialize
 
 # How many preceding bytes each predictor sees, and its weight at the start of a document.
@@ -39,7 +39,8 @@ _END = b"\xff" * 8
 _HIGHEST_COST = 80
 _DAMPING = 200
 _TEXTS_PER_STEP = 24
-_KEYS_PER_SEARCH = 1 << 20
+_BYTES_PER_MIX = 6144
+_BYTES_PER_CONTEXT = 12
 
 
 class ContextMixer:
@@ -64,7 +65,7 @@ class ContextMixer:
 
         def score_block(block: pa.Table, noted: pa.Table) -> pa.Table:
             table = _odds_table(_wanted(block["text"]), lambda keys: read_odds(keys, noted))
-            nats = np.concatenate([_code_lengths(texts, *table) for texts in slices(block["text"])])
+            nats = _code_lengths(block["text"], *table)
             return pa.table({"text": block["text"], "score": -nats / math.log(10)})
 
         scored = blocks.rewrite(score_block, "text string, score double", answers)
@@ -130,12 +131,18 @@ def _longest_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = text_bytes(pc.ascii_lower(texts), _END)
     histories = eight_bytes(np.concatenate([np.frombuffer(_END[1:], np.uint8), data]))
     sizes = np.diff(offsets) - len(_END) + 1
-    return _keyed(histories[expand(offsets[:-1], sizes)[1]]), offsets_of(sizes)[:-1], sizes
+    is_scored = np.ones(len(data), bool)
+    is_scored[offsets[1:, None] - np.arange(1, len(_END))] = False
+    return _keyed(histories[: len(data)].copy())[is_scored], offsets_of(sizes)[:-1], sizes
 
 
 def _keyed(histories: np.ndarray) -> np.ndarray:
     """Key each run of eight bytes by the longest order, the context of that length, and the last byte."""
-    return ORDERS[-1] << 56 | histories << 8 >> (64 - 8 * ORDERS[-1]) << 8 | histories >> 56
+    keys = histories >> (48 - 8 * ORDERS[-1])
+    keys &= (256 ** ORDERS[-1] - 1) << 8
+    keys |= histories >> 56
+    keys |= ORDERS[-1] << 56
+    return keys
 
 
 def _shortened(longest: np.ndarray, order: int) -> np.ndarray:
@@ -153,7 +160,8 @@ def _tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _wanted(texts: pa.Array) -> np.ndarray:
     """The keys of ``_tally``, without the cost of counting them."""
-    return _with_shorter(distinct(np.concatenate([distinct(_longest_keys(part)[0]) for part in slices(texts)])))
+    parts = (_longest_keys(part)[0] for part in slices(texts, CACHED_BYTES))
+    return _with_shorter(distinct_among(parts, texts.nbytes // _BYTES_PER_CONTEXT))
 
 
 def _with_shorter(longest: np.ndarray) -> np.ndarray:
@@ -172,12 +180,16 @@ def _odds_table(keys: np.ndarray, odds_of: Callable[[np.ndarray], np.ndarray]) -
 
 
 def _code_lengths(texts: pa.Array, longest: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """The cost of each text in nats. Texts of similar length are read side by side, each with its own mixer."""
-    keys, starts, sizes = _longest_keys(texts)
-    entries = np.empty(len(keys), np.int64)
-    for first in range(0, len(keys), _KEYS_PER_SEARCH):
-        ascending = first + np.argsort(keys[first : first + _KEYS_PER_SEARCH])
-        entries[ascending] = longest.searchsorted(keys[ascending])
+    """The cost of each text in nats."""
+    index = KeyIndex(longest)
+    return np.concatenate([_read_side_by_side(part, index, table) for part in slices(texts)])
+
+
+def _read_side_by_side(texts: pa.Array, index: KeyIndex, table: np.ndarray) -> np.ndarray:
+    """Texts of similar length are read side by side, each with its own mixer."""
+    parts = ((index.places(keys), sizes) for keys, _, sizes in map(_longest_keys, slices(texts, CACHED_BYTES)))
+    entries, sizes = map(np.concatenate, zip(*parts, strict=True))
+    starts = offsets_of(sizes)[:-1]
     costs = np.zeros(len(texts))
     longest_first = np.argsort(-sizes)
     for first in range(0, len(texts), _TEXTS_PER_STEP):
@@ -187,10 +199,13 @@ def _code_lengths(texts: pa.Array, longest: np.ndarray, table: np.ndarray) -> np
         done, chunk = 0, FIRST_CHUNK
         while len(rows := rows[sizes[rows] > done]):
             places = np.arange(done, min(done + chunk, sizes[rows[0]]))
-            inside = places < sizes[rows, None]
-            opinions = _opinions(entries[(starts[rows, None] + places) * inside], table)
-            per_byte = _mix(opinions, weights[: len(rows)], bends[: len(rows)])
-            costs[rows] += (per_byte * inside).sum(axis=1, dtype=np.float64)
+            at_once = max(1, _BYTES_PER_MIX // len(places))
+            for low in range(0, len(rows), at_once):
+                some = slice(low, min(low + at_once, len(rows)))
+                inside = places < sizes[rows[some], None]
+                opinions = _opinions(entries.take((starts[rows[some], None] + places) * inside), table)
+                per_byte = _mix(opinions, weights[some], bends[some])
+                costs[rows[some]] += (per_byte * inside).sum(axis=1, dtype=np.float64)
             done, chunk = done + chunk, min(2 * chunk, LAST_CHUNK)
     return costs
 
@@ -207,7 +222,9 @@ def _mix(opinions: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.nda
     mixed = (weights @ inputs).reshape(len(inputs), 1, -1)
     knots = np.float32(KNOTS)[:, None] * UNITS_PER_NAT
     ramps = np.clip(mixed, -knots, knots)
-    inverse_chances = np.exp(np.minimum((mixed + bends @ ramps) / -UNITS_PER_NAT, _HIGHEST_COST))
+    mixed += bends @ ramps
+    mixed /= -UNITS_PER_NAT
+    inverse_chances = np.exp(np.minimum(mixed, _HIGHEST_COST, out=mixed), out=mixed)
     inverse_chances += 1
     errors = 1 - 1 / inverse_chances
     bends += MAP_RATE * _step(errors, ramps)

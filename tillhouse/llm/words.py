@@ -12,6 +12,8 @@ import xxhash
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
+# The arrays made from this much text stay in the processor's cache, and their memory is reused.
+CACHED_BYTES = 128 << 10
 
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _LONGEST_VECTORIZED = 32
