@@ -101,3 +101,9 @@ def test_relays_change_no_result(spark, monkeypatch, shorten):
 def test_answers_for_other_keys_are_refused():
     with pytest.raises(ValueError, match="changed between two passes"):
         look_up(np.arange(3), pa.table({"shard": [0], "counts": [bytes(8)]}))
+
+
+def test_keys_that_differ_only_in_their_low_bits_get_their_own_counts():
+    keys = np.array([2**63 + 1, 3, 2**63, 1, 3, 2], np.uint64)
+    answers = pa.table({"shard": [0], "counts": [np.arange(1, 6, dtype=np.uint32).tobytes()]})
+    assert look_up(keys, answers).tolist() == [5, 3, 4, 1, 3, 2]

@@ -1,12 +1,14 @@
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, edited, numbered, prose, words_of
-from tillhouse.llm.lines import remove_similar_lines, within_edits
+from tillhouse.llm.lines import _without_lines, remove_similar_lines, within_edits
 
 
 def distance(left, right):
@@ -60,3 +62,17 @@ def test_one_line_of_a_large_family_stays(spark):
 
 def test_a_repeated_row_is_a_copy(spark):
     assert rows_of(remove_similar_lines(corpus(spark, [(1, "a b\nc")] * 2))) == [(1, "", 2, 2), (1, "a b\nc", 2, 0)]
+
+
+def test_a_large_block_is_worked_through_in_small_parts(spark):
+    own = [" ".join(f"w{line}x{word}" for word in range(12)) for line in range(12_000)]
+    texts = [f"{line}\n{own[number // 2]} more\n{number}" for number, line in enumerate(own)]
+    cleaned = remove_similar_lines(corpus(spark, list(enumerate(texts)))).select("doc_id", "text")
+    assert rows_of(cleaned) == [(number, f"{line}\n{number}") for number, line in enumerate(own)]
+
+    block = pa.table({"text": texts})
+    tracemalloc.start()
+    _without_lines(block, pa.table({"place": [1]}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < block.nbytes

@@ -72,11 +72,34 @@ def exact_counts(blocks: Blocks, weighted_keys_of: _Tally, *carried: Column) ->
 
 def look_up(keys: np.ndarray, answers: pa.Table, exact: bool = False) -> np.ndarray:
     """The count of each of a block's keys, which must be those that it sent."""
-    distinct, places = np.unique(keys, return_inverse=True)
+    order, ascending = _sorted_hashes(keys)
+    repeats = np.diff(group_bounds(ascending))
     counts, _ = from_binary(answers.sort_by("shard")["counts"].drop_null(), np.uint64 if exact else np.uint32)
-    if len(counts) != len(distinct):
+    if len(counts) != len(repeats):
         raise ValueError("The corpus changed between two passes over it. Store it first.")
-    return counts[places]
+    found = np.empty(len(keys), counts.dtype)
+    found[order] = np.repeat(counts, repeats)
+    return found
+
+
+def _sorted_hashes(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the keys, and the sorted keys.
+
+    Each key carries its place in its low bits through a plain sort, which is several times faster than ``argsort``.
+    Keys that differ only in those bits are put right afterwards.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    tagged = keys.astype(np.uint64)
+    tagged &= ~low
+    tagged |= np.arange(len(keys), dtype=np.min_scalar_type(len(keys)))
+    tagged.sort()
+    tagged &= low
+    order = tagged.view(np.int64)
+    ascending = keys.take(order)
+    if (ascending[1:] < ascending[:-1]).any():
+        mended = np.argsort(ascending, kind="stable")
+        return order[mended], ascending[mended]
+    return order, ascending
 
 
 def _exchange(blocks: Blocks, tally: _Tally, *carried: Column, exact: bool) -> DataFrame:
@@ -128,14 +151,20 @@ def _added_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def _count_min(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    width_bits = (CELLS_PER_KEY * len(keys)).bit_length()
-    row = np.empty(1 << width_bits, np.uint32 if counts.sum() <= LARGEST_ESTIMATE else np.uint64)
-    counts, estimates = counts.astype(row.dtype), np.full(len(keys), LARGEST_ESTIMATE, row.dtype)
+    """A key that is alone in a cell has its exact count, so the later rows are made only for the others."""
+    dtype = np.uint32 if counts.sum() <= LARGEST_ESTIMATE else np.uint64
+    counts, estimates = counts.astype(dtype, copy=False), counts.astype(dtype)
+    places, least = np.arange(len(keys), dtype=np.uint32), np.full(len(keys), LARGEST_ESTIMATE, dtype)
     for factor in mix(np.arange(1, SKETCH_DEPTH + 1)) | 1:
-        cells = (keys * factor >> (64 - width_bits)).view(np.int64)
-        row[:] = 0
-        np.add.at(row, cells, counts)
-        np.minimum(estimates, row[cells], out=estimates)
+        width_bits = (CELLS_PER_KEY * len(keys)).bit_length()
+        row, cells = np.zeros(1 << width_bits, dtype), keys * factor
+        cells >>= 64 - width_bits
+        np.add.at(row, cells.view(np.int64), counts)
+        sums = row.take(cells.view(np.int64))
+        np.minimum(least, sums, out=least)
+        shared = np.flatnonzero(sums != counts)
+        keys, counts, places, least = (values.take(shared) for values in (keys, counts, places, least))
+    estimates[places] = least
     return estimates
 
 

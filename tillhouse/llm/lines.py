@@ -20,7 +20,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import BLOCK_BYTES, Blocks
 from tillhouse.llm.counting import LARGEST_ESTIMATE, estimate_counts, look_up
-from tillhouse.llm.words import Runs, Words, expand, from_binary, group_bounds, mix, offsets_of, slices, to_binary
+from tillhouse.llm.words import (
+    CACHED_BYTES,
+    Runs,
+    Words,
+    expand,
+    from_binary,
+    group_bounds,
+    mix,
+    offsets_of,
+    slices,
+    to_binary,
+)
 from tillhouse.operators.joins import attach
 from tillhouse.session import materialize
 
@@ -80,39 +91,51 @@ def _neighbourhoods(words: Words, bounds: np.ndarray, max_edits: int, min_words:
 def _lines_with_shared_variants(blocks: Blocks, max_edits: int, min_words: int) -> DataFrame:
     """Sketch all variants, and keep the lines of which any may occur twice, with the estimates of all of them."""
 
-    def variants(block: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-        words = Words(block["text"])
+    def variants(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
+        words = Words(texts)
         _, bounds = words.lines()
         lines, keys, _ = zip(*_neighbourhoods(words, bounds, max_edits, min_words), strict=True)
         return words, bounds, np.concatenate(lines), np.concatenate(keys)
 
     def once_per_line(block: pa.Table) -> np.ndarray:
         """Deleting either of two equal neighbours gives the same variant, which must not make its line a suspect."""
-        *_, lines, keys = variants(block)
-        return keys[group_bounds(keys + lines.view(np.uint64))[:-1]]
+        parts = map(variants, slices(block["text"], CACHED_BYTES))
+        return np.concatenate([keys[group_bounds(keys + lines.view(np.uint64))[:-1]] for *_, lines, keys in parts])
 
     def suspects(block: pa.Table, answers: pa.Table) -> pa.Table:
-        words, bounds, lines, keys = variants(block)
-        estimates = look_up(keys, answers)
-        is_suspect = np.bincount(lines[estimates > 1], minlength=len(bounds)) > 0
-        places, theirs = np.flatnonzero(is_suspect), is_suspect[lines]
-        lines, estimates = lines[theirs], estimates[theirs]
-        sizes = np.diff(bounds)[places]
-        spelled = pa.ListArray.from_arrays(offsets_of(sizes), words.take(expand(bounds[places], sizes)[1]))
-        by_line = estimates[np.argsort(lines, kind="stable")]
-        return pa.table(
-            {
-                "doc_id": block["doc_id"].take(np.searchsorted(words.bounds, bounds[places], "right") - 1),
-                "place": places,
-                "words": pc.binary_join(spelled, b" "),
-                "estimates": to_binary(by_line, offsets_of(np.bincount(lines)[places])),
-            }
-        )
+        parts = [variants(texts) for texts in slices(block["text"], CACHED_BYTES)]
+        estimates = look_up(np.concatenate([keys for *_, keys in parts]), answers)
+        found, doc_ids, first_line = [], block["doc_id"], 0
+        for words, bounds, lines, _ in parts:
+            found.append(_suspects(doc_ids, first_line, words, bounds, lines, estimates[: len(lines)]))
+            doc_ids, estimates = doc_ids[len(words.counts) :], estimates[len(lines) :]
+            first_line += len(bounds) - 1
+        return pa.concat_tables(found).combine_chunks()
 
     estimates = estimate_counts(blocks, once_per_line)
     return blocks.apply(suspects, "doc_id long, place long, words binary, estimates binary", estimates)
 
 
+def _suspects(
+    doc_ids: pa.Array, first_line: int, words: Words, bounds: np.ndarray, lines: np.ndarray, estimates: np.ndarray
+) -> pa.Table:
+    """The lines of a part of a block that have a variant with an estimate above one."""
+    is_suspect = np.bincount(lines[estimates > 1], minlength=len(bounds)) > 0
+    places, theirs = np.flatnonzero(is_suspect), is_suspect[lines]
+    lines, estimates = lines[theirs], estimates[theirs]
+    sizes = np.diff(bounds)[places]
+    spelled = pa.ListArray.from_arrays(offsets_of(sizes), words.take(expand(bounds[places], sizes)[1]))
+    by_line = estimates[np.argsort(lines, kind="stable")]
+    return pa.table(
+        {
+            "doc_id": doc_ids.take(np.searchsorted(words.bounds, bounds[places], "right") - 1),
+            "place": first_line + places,
+            "words": pc.binary_join(spelled, b" "),
+            "estimates": to_binary(by_line, offsets_of(np.bincount(lines)[places])),
+        }
+    )
+
+
 def _near_copies(distinct: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """Join the distinct lines on equal variants, and return each ``line`` that is close to an earlier one."""
 
@@ -168,14 +191,16 @@ def within_edits(left: Sequence, right: Sequence, edits: int) -> bool:
 
 
 def _without_lines(block: pa.Table, removed: pa.Table) -> pa.Table:
-    words = Words(block["text"])
-    offsets, bounds = words.lines()
-    places = np.sort(removed["place"].to_numpy())
-    first_lines = np.searchsorted(offsets, words.offsets)
-    return pa.table(
-        {
+    parts, left = [], np.sort(removed["place"].to_numpy())
+    for texts in slices(block["text"], CACHED_BYTES):
+        words = Words(texts)
+        offsets, bounds = words.lines()
+        places, later = np.split(left, [left.searchsorted(len(offsets) - 1)])
+        first_lines, left = np.searchsorted(offsets, words.offsets), later - (len(offsets) - 1)
+        columns = {
             "text": words.texts_without(offsets[places], offsets[places + 1]),
             "n_lines": np.diff(offsets_of(np.diff(bounds) > 0)[first_lines]),
             "n_removed": np.diff(np.searchsorted(places, first_lines)),
         }
-    )
+        parts.append(pa.table(columns))
+    return pa.concat_tables(parts).combine_chunks()

@@ -144,10 +144,8 @@ class Words:
 
     def texts_without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The texts less some ascending, disjoint byte ranges, each of which ends in white space."""
-        steps = np.zeros(len(self.data) + 1, np.int8)
-        steps[starts] += 1
-        steps[ends] -= 1
-        kept = self.data[np.cumsum(steps[:-1], dtype=np.int8) == 0]
+        lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(self.data))
+        kept = self.data[np.repeat(np.arange(len(lengths)) % 2 == 0, lengths)]
         offsets = self.offsets - offsets_of(ends - starts)[np.searchsorted(starts, self.offsets)]
         return pc.binary_replace_slice(to_binary(kept, offsets), -1, len(kept), b"").view(pa.string())
 
