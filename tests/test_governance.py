@@ -200,3 +200,14 @@ def test_the_named_policy_queries_leave_their_functions_in_the_session(spark, aw
     queries.row_filter_by_region(spark, awkward_dir)
     assert tuple(spark.sql("SELECT mask_pii_string('x'), rls_user_region('North')").first()) == ("***MASKED***", False)
     assert spark.table("dim_stores_by_region").isEmpty()
+
+
+def test_a_view_reads_the_grants_once_and_joins_nothing(spark, shop):
+    roll_out(shop)
+    with acting_as(spark, "o'neil"):
+        shown = spark.table(rollout.governed_name(shop, DIM_CUSTOMERS))
+        assert_same_rows(shown.collect(), SEES["o'neil"])
+        plan = shown._jdf.queryExecution().optimizedPlan()
+    subqueries = plan.subqueriesAll()
+    assert "Join" not in plan.toString()
+    assert len({subqueries.apply(index).semanticHash() for index in range(subqueries.size())}) == 1

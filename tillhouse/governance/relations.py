@@ -20,7 +20,7 @@ from tillhouse.governance.verification import Check
 from tillhouse.operators.joins import attach
 from tillhouse.operators.unions import labelled
 from tillhouse.plans.tables import DIM_CUSTOMERS, DIM_STORES, FACT_SALES, SILVER_CUSTOMERS, audit_table
-from tillhouse.session import in_parallel, literal_rows, materialize, scratch_folder
+from tillhouse.session import in_parallel, literal_rows, materialize, preferring, scratch_folder
 from tillhouse.sinks.table import Table
 from tillhouse.sinks.warehouse import Warehouse
 
@@ -78,7 +78,7 @@ def audit_enforcement(
         filters = [binding for binding in bindings if isinstance(binding.policy, RowFilter)]
         counts = warehouse.read(table).groupBy(*sorted({quoted(column) for column, _ in filters})).count()
         due = visible_to_all(counts, filters, grants).groupBy("user_email").agg(F.sum("count").alias("due"))
-        seen = _ask_as_each_reader(warehouse, table, bindings, grants, _violations)
+        seen = _ask_as_each_reader(warehouse, table, bindings, grants, _violations, one_row=True)
         findings[table.name] = seen.join(due, "user_email", "left").selectExpr(
             "user_email", "coalesce(due, 0) AS rows_due", "rows_seen", "forbidden_rows", "leaked_cells"
         )
@@ -123,11 +123,17 @@ def _violations(shown: DataFrame, bindings: Sequence[Binding], held: Sequence[Ro
 
 
 def _ask_as_each_reader(
-    warehouse: Warehouse, table: Table, bindings: Sequence[Binding], grants: DataFrame, question: _Question
+    warehouse: Warehouse,
+    table: Table,
+    bindings: Sequence[Binding],
+    grants: DataFrame,
+    question: _Question,
+    one_row: bool = False,
 ) -> DataFrame:
     """Put a question to a table's governed name, and return each reader's answer under their ``user_email``.
 
     Readers who hold the same grants, as far as the table's policies look at them, are asked for by one of them.
+    An answer of ``one_row`` needs neither files nor adaptive execution, which would cost more than the query itself.
     """
     spark, grant = warehouse.spark, F.struct("grant_kind", "grant_value")
     held = F.sort_array(F.collect_set(F.when(any_of(map(_matters_to, bindings)), grant))).alias("held")
@@ -138,13 +144,23 @@ def _ask_as_each_reader(
     def answer(held: Sequence[Row], speaker: str) -> DataFrame:
         return question(relation, bindings, held).withColumn("speaker", F.lit(speaker))
 
-    def ask(number: int, held: Sequence[Row], speaker: str) -> None:
+    def fetch(held: Sequence[Row], speaker: str) -> Row:
+        with acting_as(spark, speaker):
+            (row,) = answer(held, speaker).collect()
+            return row
+
+    def store(number: int, held: Sequence[Row], speaker: str) -> None:
         with acting_as(spark, speaker):
             answer(held, speaker).write.parquet(f"{folder}/{number}")
 
-    warehouse.files.make_folder(folder)
-    in_parallel(spark, [partial(ask, number, *row) for number, row in enumerate(speakers.collect())])
-    answers = spark.read.schema(answer([], "").schema).parquet(folder, recursiveFileLookup=True)
+    asked, schema = speakers.collect(), answer([], "").schema
+    if one_row:
+        with preferring(spark, "spark.sql.adaptive.enabled", "false"):
+            answers = literal_rows(spark, in_parallel(spark, [partial(fetch, *row) for row in asked]), schema)
+    else:
+        warehouse.files.make_folder(folder)
+        in_parallel(spark, [partial(store, number, *row) for number, row in enumerate(asked)])
+        answers = spark.read.schema(schema).parquet(folder, recursiveFileLookup=True)
     return attach(readers, speakers, ["held"]).join(answers, "speaker").drop("held", "speaker")
 
 

@@ -51,7 +51,7 @@ class SqlPolicies:
         if isinstance(policy, Mask):
             result, body = "STRING", f"if({exempt}, cell, {sql_text(policy.text)})"
         else:
-            result, body = "BOOLEAN", f"{exempt} OR {self._has_grant(policy.grant_kind, '= cell')}"
+            result, body = "BOOLEAN", f"{exempt} OR {self._has_grant(policy.grant_kind, 'cell')}"
         name = self._prefix + policy.function
         self._spark.sql(f"{self._create} FUNCTION {name}(cell STRING) RETURNS {result} RETURN {body}")
 
@@ -72,8 +72,12 @@ class SqlPolicies:
         self._spark.sql(f"{self._create} VIEW {name} AS {query}")
 
     def _is_exempt(self, policy: Policy) -> str:
-        return self._has_grant(GROUP, f"IN ({', '.join(map(sql_text, policy.exempt_groups)) or 'NULL'})")
+        return self._has_grant(GROUP, *map(sql_text, policy.exempt_groups))
 
-    def _has_grant(self, kind: str, test: str) -> str:
-        condition = f"user_email = current_user() AND grant_kind = {sql_text(kind)} AND grant_value {test}"
-        return f"EXISTS (SELECT 1 FROM {self._grants} WHERE {condition})"
+    def _has_grant(self, kind: str, *values: str) -> str:
+        """All these subqueries aggregate the same rows, so Spark merges them and runs one per query, with no join."""
+        granted = f"collect_set(if(grant_kind = {sql_text(kind)}, grant_value, NULL))"
+        held = f"(SELECT {granted} FROM {self._grants} WHERE user_email = current_user())"
+        if len(values) == 1:
+            return f"(array_contains({held}, {values[0]}) IS TRUE)"
+        return f"(arrays_overlap({held}, array({', '.join(values)})) IS TRUE)"
