@@ -3,6 +3,7 @@ from collections import defaultdict
 from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -85,3 +86,15 @@ def test_bins_hold_their_items_and_large_ones_use_as_few_as_possible(lengths):
 def test_a_piece_that_cannot_fit_is_an_error(spark):
     with pytest.raises(Exception, match="lengths must be from 0 to 8"):
         pack(frame(spark, "doc_id long, piece int, length long", [(1, 0, 9)]), 8)
+
+
+def test_new_words_reach_the_tokenizer_in_few_texts_and_keep_their_ids(monkeypatch):
+    definition = tokenizer_file("word_bpe_49k.json").read_text("utf-8")
+    encoder, sent = tokens._Encoder(definition), []
+    encode = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts, *rest: sent.append(len(texts)) or encode(texts, *rest))
+    words = [f"Word{number}," for number in range(2000)]
+    text = " ".join([*words[:700], "^", "x^2", "\x85", *words[700:]])
+    ids, _ = encoder.word_by_word(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
+    assert sum(sent) < 200

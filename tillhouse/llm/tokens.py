@@ -17,6 +17,8 @@ from tillhouse.llm.words import Words, expand, offsets_of, slices, to_binary
 
 REMEMBERED_BYTES = 64 << 20
 WORDS_PER_CALL = 4096
+WORDS_PER_TEXT = 64
+_SEPARATOR = "^"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -71,12 +73,33 @@ class _Encoder:
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
-    def _encode(self, texts: pa.Array) -> pa.Array:
-        calls = (texts[first : first + WORDS_PER_CALL].to_pylist() for first in range(0, len(texts), WORDS_PER_CALL))
+    def _encode(self, texts: pa.Array, words_per_text: int = 1) -> pa.Array:
+        step = WORDS_PER_CALL // words_per_text
+        calls = (texts[first : first + step].to_pylist() for first in range(0, len(texts), step))
         encoded = (self._tokenizer.encode_batch_fast(call, add_special_tokens=False) for call in calls)
         lists = [pa.array([each.ids for each in batch], self._ids.type) for batch in encoded]
         return pa.chunked_array(lists, self._ids.type).combine_chunks()
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Setting up a text costs the tokenizer as much as a word does, so words go in together, each before a mark.
+
+        Where the marks' id is not found exactly once per word, as when a word holds it, those words go in singly.
+        """
+        mark = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
+        if len(mark) != 1 or not len(words) or self._tokenizer.truncation or self._tokenizer.padding:
+            return self._encode(words)
+        bounds = np.append(np.arange(0, len(words), WORDS_PER_TEXT), len(words))
+        marked = pc.binary_join_element_wise(words, _SEPARATOR, " ")
+        texts = self._encode(pc.binary_join(pa.ListArray.from_arrays(bounds, marked), " "), WORDS_PER_TEXT)
+        owners = texts.value_parent_indices().to_numpy()[texts.flatten().to_numpy() == mark[0]]
+        is_clear = np.bincount(owners, minlength=len(texts)) == np.diff(bounds)
+        ids = texts.filter(is_clear).flatten().to_numpy()
+        ends = np.flatnonzero(ids == mark[0])
+        together = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+        singly = np.repeat(~is_clear, np.diff(bounds))
+        places = np.where(singly, len(together) + np.cumsum(singly), np.cumsum(~singly)) - 1
+        return pa.concat_arrays([together, self._encode(words.filter(singly))]).take(places)
+
     def text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and where those of each start."""
         ids = self._encode(texts)
@@ -98,6 +121,6 @@ class _Encoder:
         entries[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         new = distinct.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._encode(new.cast(pa.string()))])
+        ids = pa.concat_arrays([self._ids, self._encode_words(new.cast(pa.string()))])
         self._words, self._ids = pa.concat_arrays([self._words, new]), ids
         return entries
