@@ -8,10 +8,12 @@ from tests.compare import assert_same_rows
 from tests.frames import frame
 from tillhouse.audit import queries as audit
 from tillhouse.governance import queries as governance
+from tillhouse.operators import layout
 from tillhouse.operators.changes import apply_changes
 from tillhouse.operators.joins import attach, enrich
 from tillhouse.operators.layout import broadcast_if_small, is_small, narrowed, spread
 from tillhouse.reports import queries as reports
+from tillhouse.reports.sales import store_scorecard
 from tillhouse.session import materialize, scratch_folder
 from tillhouse.workspace import Extracts
 
@@ -117,3 +119,13 @@ def test_a_lookup_is_judged_by_its_own_size_and_not_by_its_other_columns(spark,
         prices = narrowed(wide, "id", "price")
         assert is_small(prices) and not is_small(wide) and not is_small(narrowed(wide, "id", "note"))
     assert_same_rows(prices, wide.drop("note"))
+
+
+def test_the_scorecard_counts_customers_in_tasks_that_grow_with_the_input(spark):
+    ids = ["string(id % 9) AS store_id", "string(id) AS customer_id", "timestamp_seconds(id) AS transaction_date"]
+    sales = spark.range(10**9).selectExpr(*ids, "1d AS total_revenue", "1d AS total_profit")
+    returns = frame(spark, "store_id string, return_date timestamp, total_return_cost double", [])
+    stores = frame(spark, "store_id string, store_type string, total_sqft int", [("1", "Kiosk", 10)])
+    plan = plan_of(store_scorecard(sales, materialize(returns), stores))
+    tasks = re.search(r"hashpartitioning\(store_id.*customer_id#\d+, (\d+)\)", plan)[1]
+    assert int(tasks) >= layout.input_bytes(sales) / layout.TASK_BYTES

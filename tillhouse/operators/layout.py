@@ -12,6 +12,8 @@ from tillhouse.session import has_scratch, materialize
 
 MIB = 1024 * 1024
 FILE_BYTES = 128 * MIB
+# Narrow rows take thirty times their stored size or more once a task sorts or groups them.
+TASK_BYTES = 8 * MIB
 MIN_CLUSTERED_FILES = 8
 SMALLEST_SPLIT_BYTES = 4 * MIB
 WORTH_SPREADING_BYTES = MIB // 2
@@ -74,6 +76,16 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(cores, *columns) if too_few_splits else df
 
 
+def dealt(df: DataFrame, *columns: str) -> DataFrame:
+    """Hash rows by ``columns`` into tasks whose number grows with the input, ahead of a count of distinct values.
+
+    Where few rows share these columns, Spark's own grouping before its shuffle would hold nearly all in memory.
+    """
+    size, cores = input_bytes(df), df.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_tasks(df) if size == UNKNOWN_BYTES else max(math.ceil(size / TASK_BYTES), cores)
+    return df.repartition(tasks, *columns)
+
+
 def cluster(df: DataFrame, columns: Sequence[str], unique_key: Sequence[str] = ()) -> DataFrame:
     """Sort rows into disjoint ranges of ``columns``, so that file statistics let a reader skip most files.
 

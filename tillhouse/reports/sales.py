@@ -11,6 +11,7 @@ from tillhouse.functions.times import utc_day, utc_month
 from tillhouse.operators.dedup import top_per_key
 from tillhouse.operators.history import END, START, valid_at
 from tillhouse.operators.joins import enrich
+from tillhouse.operators.layout import dealt
 from tillhouse.operators.pairs import frequent_pairs
 from tillhouse.operators.unions import labelled
 from tillhouse.plans.gold import TERRITORY
@@ -113,10 +114,14 @@ def return_rates(sales: DataFrame, returns: DataFrame, products: DataFrame) -> D
 def store_scorecard(sales: DataFrame, returns: DataFrame, stores: DataFrame) -> DataFrame:
     """Each store's month: money, customers, revenue per floor area and the revenue of the month before."""
     money = ["total_revenue", "total_profit", "total_return_cost"]
-    monthly = (
+    lines = (
         sales.unionByName(returns.withColumnRenamed("return_date", "transaction_date"), allowMissingColumns=True)
         .dropna(subset=["store_id", "transaction_date"])
-        .groupBy("store_id", utc_month("transaction_date").alias("report_month"))
+        .select("store_id", utc_month("transaction_date").alias("report_month"), "customer_id", *money)
+    )
+    monthly = (
+        dealt(lines, "store_id", "report_month", "customer_id")
+        .groupBy("store_id", "report_month")
         .agg(*(total(name).alias(name) for name in money), F.count_distinct("customer_id").alias("customers"))
     )
     month_number = F.expr("year(report_month) * 12 + month(report_month)")
