@@ -211,3 +211,9 @@ def test_a_view_reads_the_grants_once_and_joins_nothing(spark, shop):
     subqueries = plan.subqueriesAll()
     assert "Join" not in plan.toString()
     assert len({subqueries.apply(index).semanticHash() for index in range(subqueries.size())}) == 1
+
+
+def test_readers_are_asked_only_about_columns_that_can_show_a_mask(spark):
+    stored = frame(spark, CUSTOMER, [*CUSTOMERS, (4, "G", "***MASKED***", None, "USA")])
+    texts = relations._may_show_a_mask(stored, [policies.Binding("customer_address", policies.PII_MASK)])
+    assert stored.select(*texts).columns == ["last_name", "customer_address"]

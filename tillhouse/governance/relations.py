@@ -26,6 +26,7 @@ from tillhouse.sinks.warehouse import Warehouse
 
 ENFORCEMENT_AUDIT = audit_table("enforcement_audit", "What each governed view returned to each reader, and was due")
 _NO_ONE = "(a reader without grants)"
+_MASK_TEXTS = (PII_MASK.text, NAME_MASK.text)
 
 # The protected tables of the retail model, with their country and region columns.
 TERRITORIES = {
@@ -50,21 +51,28 @@ def what_readers_get(
     The readers are all who hold a grant, and the ``strangers``.
     """
 
-    def summary(country: str, region: str | None, shown: DataFrame, *_: object) -> DataFrame:
-        texts = [F.col(quoted(name)) for name, kind in shown.dtypes if kind == "string"]
-        masked = [sum(F.count_if(text == mask.text) for text in texts) for mask in (PII_MASK, NAME_MASK)]
+    def summary(country: str, region: str | None, texts: Sequence[Column], shown: DataFrame, *_: object) -> DataFrame:
+        masked = [sum((F.count_if(text == mask) for text in texts), F.lit(0).cast("bigint")) for mask in _MASK_TEXTS]
         grouped = shown.groupBy(country, F.col(region) if region else F.lit(None).cast("string"))
         names = ("country", "region", "row_count", "pii_masked_cells", "name_masked_cells")
         return grouped.agg(F.count("*"), *masked).toDF(*names)
 
     grants, bindings = _grants(warehouse, strangers), stored_bindings(warehouse, settings, *territories)
-    answers = {
-        table.name: _ask_as_each_reader(warehouse, table, bindings[table], grants, partial(summary, *columns))
-        for table, columns in territories.items()
-    }
+    answers = {}
+    for table, columns in territories.items():
+        question = partial(summary, *columns, _may_show_a_mask(warehouse.read(table), bindings[table]))
+        answers[table.name] = _ask_as_each_reader(warehouse, table, bindings[table], grants, question)
     return _by_reader(answers)
 
 
+def _may_show_a_mask(stored: DataFrame, bindings: Sequence[Binding]) -> list[Column]:
+    """The text columns that have a mask or hold its text. One pass finds them, so no reader's query reads the rest."""
+    texts = {name: F.col(quoted(name)) for name, kind in stored.dtypes if kind == "string"}
+    masked = {column for column, policy in bindings if isinstance(policy, Mask)}
+    holds = stored.agg(F.array(*(F.bool_or(text.isin(*_MASK_TEXTS)) for text in texts.values()))).first()[0]
+    return [text for (name, text), found in zip(texts.items(), holds, strict=True) if found or name in masked]
+
+
 def audit_enforcement(
     warehouse: Warehouse, settings: GovernanceSettings, tables: Iterable[Table], strangers: Sequence[str] = ()
 ) -> DataFrame:
