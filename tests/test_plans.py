@@ -10,6 +10,7 @@ from tillhouse.audit import queries as audit
 from tillhouse.governance import queries as governance
 from tillhouse.operators import layout
 from tillhouse.operators.changes import apply_changes
+from tillhouse.operators.dedup import survivor_changes
 from tillhouse.operators.joins import attach, enrich
 from tillhouse.operators.layout import broadcast_if_small, is_small, narrowed, spread
 from tillhouse.reports import queries as reports
@@ -129,3 +130,14 @@ def test_the_scorecard_counts_customers_in_tasks_that_grow_with_the_input(spark)
     plan = plan_of(store_scorecard(sales, materialize(returns), stores))
     tasks = re.search(r"hashpartitioning\(store_id.*customer_id#\d+, (\d+)\)", plan)[1]
     assert int(tasks) >= layout.input_bytes(sales) / layout.TASK_BYTES
+
+
+def test_known_and_arriving_rows_are_each_shuffled_once(spark, session_settings):
+    columns = "id int, n int, note string"
+    known = [(1, 1, "a"), (1, 2, "a"), (2, None, "a"), (3, 3, None), (4, 4, "a"), (5, 5, "a")]
+    arrivals = [(1, 3, "z"), (2, 0, "z"), (3, 3, "z"), (4, 4, "a"), (5, None, "a"), (6, None, None)]
+    with session_settings(NO_BROADCAST):
+        changes = survivor_changes(frame(spark, columns, known), frame(spark, columns, arrivals), "id", ["n"])
+        assert plan_of(changes).count("Exchange") == 2
+        won, lost = [*arrivals[:3], arrivals[5]], known[1:4]
+        assert_same_rows(changes, [(*row, 1) for row in won] + [(*row, -1) for row in lost])

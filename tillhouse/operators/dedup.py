@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tillhouse.functions.columns import quoted
+from tillhouse.operators.layout import would_broadcast
 
 SIGN = "sign"
 
@@ -35,21 +36,36 @@ def survivor_changes(known: DataFrame, arrivals: DataFrame, key: str, highest: S
     An arrival that becomes its key's survivor gets ``sign`` 1, and the row that it displaces -1. One that
     loses or only repeats the survivor gives nothing. Adding up the signs keeps any total of survivors current.
     """
-    challengers = keep_one(arrivals, [key], highest).withColumn(SIGN, F.lit(1))
-    holders = known.join(arrivals.select(key).distinct(), key, "left_semi").withColumn(SIGN, F.lit(-1))
-    both = challengers.unionByName(holders, allowMissingColumns=True)
-    # The sign is the last column, so a known row wins a tie.
-    contest = both.select(*map(quoted, both.drop(SIGN).columns), SIGN)
-    ranking = _ranking(contest, [key], highest).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = contest.withColumns({"_rank": F.row_number().over(ranking), "_winner": F.first(SIGN).over(ranking)})
-    return ranked.where("_winner = 1 AND _rank IN (1, 2)").drop("_rank", "_winner")
+    if would_broadcast(arrivals.select(key)):
+        known = known.join(arrivals.select(key), key, "left_semi")
+    challengers = arrivals.unionByName(known.limit(0), allowMissingColumns=True)
+    # A key has few known rows, so sorting them before the shuffle too would gain nothing.
+    holders = arrivals.limit(0).unionByName(known, allowMissingColumns=True).repartition(key)
+    best_new, best_old = keep_one(challengers, [key], highest), keep_one(holders, [key], highest)
+    new_key, old_key = F.col(f"_new.{quoted(key)}"), F.col(f"_old.{quoted(key)}")
+    contests = best_new.alias("_new").join(best_old.alias("_old"), new_key == old_key, "left")
+
+    def standing(own: str, rival: str) -> Column:
+        """Structs compare ascending with nulls first, so for a descending column each side shows its rival's."""
+        parts = [F.col(rival + quoted(name)) for name in highest]
+        for value in _tie_breakers(challengers, [key, *highest], own):
+            parts += [value.isNull(), value]
+        return F.struct(*(part.alias(f"_{place}") for place, part in enumerate(parts)))
+
+    def signed(side: str, sign: int) -> Column:
+        return F.struct(*(F.col(side + quoted(name)) for name in challengers.columns), F.lit(sign).alias(SIGN))
+
+    won = contests.where(old_key.isNull() | (standing("_new.", "_old.") < standing("_old.", "_new.")))
+    winner, loser = signed("_new.", 1), signed("_old.", -1)
+    return won.select(F.inline(F.when(old_key.isNull(), F.array(winner)).otherwise(F.array(winner, loser))))
 
 
 def _ranking(df: DataFrame, keys: Sequence[str], highest: Sequence[str]) -> WindowSpec:
-    order = [F.desc_nulls_last(name) for name in highest]
-    for field in df.schema:
-        if field.name not in (*keys, *highest):
-            # Nested values may hold maps, which have no order of their own.
-            name = quoted(field.name)
-            order.append(F.asc_nulls_last(name if isinstance(field.dataType, AtomicType) else F.to_json(name)))
+    order = [*map(F.desc_nulls_last, highest), *map(F.asc_nulls_last, _tie_breakers(df, [*keys, *highest]))]
     return Window.partitionBy(*keys).orderBy(*(order or keys))
+
+
+def _tie_breakers(df: DataFrame, used: Sequence[str], prefix: str = "") -> list[Column]:
+    """The other columns. Nested values may hold maps, which have no order of their own, and compare as JSON."""
+    others = [(F.col(prefix + quoted(field.name)), field.dataType) for field in df.schema if field.name not in used]
+    return [value if isinstance(kind, AtomicType) else F.to_json(value) for value, kind in others]

@@ -46,6 +46,11 @@ def is_small(dimension: DataFrame) -> bool:
     return input_bytes(dimension) <= _broadcast_threshold(dimension)
 
 
+def would_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's own estimate of a result, which it also has for a stream's batch, is within the threshold."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_threshold(df)
+
+
 def narrowed(dimension: DataFrame, *columns: str) -> DataFrame:
     """Some columns of a dimension, stored apart if the files under it are too large to broadcast.
 
