@@ -141,3 +141,10 @@ def test_known_and_arriving_rows_are_each_shuffled_once(spark, session_settings)
         assert plan_of(changes).count("Exchange") == 2
         won, lost = [*arrivals[:3], arrivals[5]], known[1:4]
         assert_same_rows(changes, [(*row, 1) for row in won] + [(*row, -1) for row in lost])
+
+
+def test_old_snapshots_do_not_make_sales_shuffle_for_their_prices(spark, medium_dir, session_settings):
+    data = Extracts(spark, medium_dir)
+    with session_settings({"spark.sql.autoBroadcastJoinThreshold": str(layout.input_bytes(data.current_products) - 1)}):
+        assert is_small(data.current_prices)
+        assert not re.search(r"SortMergeJoin.*product_id", plan_of(data.fact_sales))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.config import Config
 from tillhouse.operators.history import END, START, build_history, newest
+from tillhouse.operators.layout import narrowed
 from tillhouse.operators.quality import keep_valid
 from tillhouse.plans import gold, silver
 from tillhouse.plans.bronze import Bronze
@@ -97,11 +98,11 @@ class RetailModel:
 
     @_table
     def fact_sales(self) -> DataFrame:
-        return gold.sales_fact(self.silver_transactions, self.current_products, self.dim_stores)
+        return gold.sales_fact(self.silver_transactions, self.current_prices, self.dim_stores)
 
     @_table
     def fact_returns(self) -> DataFrame:
-        return gold.returns_fact(self.silver_returns, self.current_products, self.dim_stores)
+        return gold.returns_fact(self.silver_returns, self.current_prices, self.dim_stores)
 
     @_table
     def fact_inventory_snapshot(self) -> DataFrame:
@@ -117,6 +118,11 @@ class RetailModel:
         """The attributes of ``dim_products``, for lookups that do not need to know since when they hold."""
         return self._current(silver.PRODUCTS, "dim_products")
 
+    @cached_property
+    def current_prices(self) -> DataFrame:
+        """Each product's price and cost. With large snapshots they are computed at once, to learn their size."""
+        return narrowed(self.current_products, "product_id", *gold.PRICES)
+
     def snapshot_rows(self, master: silver.MasterData) -> DataFrame:
         """Every document of every snapshot of a collection, before any rule or deduplication."""
         return master.conform(*self.bronze.loads(master.feed).snapshots)
