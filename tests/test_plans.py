@@ -8,6 +8,7 @@ from tests.compare import assert_same_rows
 from tests.frames import frame
 from tillhouse.audit import queries as audit
 from tillhouse.governance import queries as governance
+from tillhouse.models.segments import buying_habits
 from tillhouse.operators import layout
 from tillhouse.operators.changes import apply_changes
 from tillhouse.operators.dedup import survivor_changes
@@ -148,3 +149,10 @@ def test_old_snapshots_do_not_make_sales_shuffle_for_their_prices(spark, medium_
     with session_settings({"spark.sql.autoBroadcastJoinThreshold": str(layout.input_bytes(data.current_products) - 1)}):
         assert is_small(data.current_prices)
         assert not re.search(r"SortMergeJoin.*product_id", plan_of(data.fact_sales))
+
+
+def test_visits_are_counted_in_tasks_that_grow_with_the_input(spark):
+    columns = ["string(id) AS customer_id", "timestamp_seconds(id) AS transaction_date", "1d AS total_revenue"]
+    sales = spark.range(10**9).selectExpr(*columns)
+    tasks = re.search(r"hashpartitioning\(customer_id#\d+, day#\d+, (\d+)\)", plan_of(buying_habits(sales, 1999)))[1]
+    assert int(tasks) >= layout.input_bytes(sales) / layout.TASK_BYTES

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import total
 from tillhouse.functions.times import utc_day
+from tillhouse.operators.layout import dealt, small_tasks
 from tillhouse.plans.tables import gold_table
 from tillhouse.session import cached, literal_rows, materialize
 from tillhouse.sinks.warehouse import Warehouse
@@ -33,9 +34,9 @@ _MODEL_SCHEMA = "means array<double>, deviations array<double>, centres array<ar
 
 def buying_habits(sales: DataFrame, year: int) -> DataFrame:
     """Per customer with a sale in ``year``: days from the last one to the next new year, days with one, and revenue."""
-    dated = sales.withColumn("day", utc_day("transaction_date"))
+    dated = sales.select("customer_id", utc_day("transaction_date").alias("day"), "total_revenue")
     return (
-        dated.where(F.isnotnull("customer_id") & (F.year("day") == year))
+        dealt(dated.where(F.isnotnull("customer_id") & (F.year("day") == year)), "customer_id", "day")
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(date(year + 1, 1, 1)), F.max("day")).alias("recency_days"),
@@ -94,5 +95,6 @@ def assign(habits: DataFrame, model: DataFrame) -> DataFrame:
 
 def segment_customers(warehouse: Warehouse, sales: DataFrame, year: int) -> DataFrame:
     """Learn and store segments from one year of sales, and return each customer's measures and segment."""
-    habits = materialize(buying_habits(sales, year))
+    with small_tasks(warehouse.spark):
+        habits = materialize(buying_habits(sales, year))
     return assign(habits, warehouse.store(SEGMENT_MODEL, fit(habits)))

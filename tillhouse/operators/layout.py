@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import has_scratch, materialize
+from tillhouse.session import has_scratch, materialize, preferring
 
 MIB = 1024 * 1024
 FILE_BYTES = 128 * MIB
@@ -81,6 +82,17 @@ def spread(df: DataFrame, *columns: str) -> DataFrame:
     return df.repartition(cores, *columns) if too_few_splits else df
 
 
+@contextmanager
+def small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Size tasks for narrow rows, of which Spark's default splits hold more than a task can sort in memory."""
+    with (
+        preferring(spark, "spark.sql.files.maxPartitionBytes", str(TASK_BYTES)),
+        preferring(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", str(2 * TASK_BYTES)),
+        preferring(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", str(4 * TASK_BYTES)),
+    ):
+        yield
+
+
 def dealt(df: DataFrame, *columns: str) -> DataFrame:
     """Hash rows by ``columns`` into tasks whose number grows with the input, ahead of a count of distinct values.
 
