@@ -156,3 +156,9 @@ def test_visits_are_counted_in_tasks_that_grow_with_the_input(spark):
     sales = spark.range(10**9).selectExpr(*columns)
     tasks = re.search(r"hashpartitioning\(customer_id#\d+, day#\d+, (\d+)\)", plan_of(buying_habits(sales, 1999)))[1]
     assert int(tasks) >= layout.input_bytes(sales) / layout.TASK_BYTES
+
+
+def test_no_task_sorts_more_than_a_few_million_rows_of_a_clustered_table(spark):
+    plan = plan_of(layout.cluster(spark.range(10**9).selectExpr("id % 240 AS store"), ["store"]))
+    ranges = re.search(r"rangepartitioning\(.*, (\d+)\)", plan)[1]
+    assert 10**9 / int(ranges) < 3_000_000
