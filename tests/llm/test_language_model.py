@@ -137,3 +137,31 @@ def test_contexts_that_share_a_slot_are_all_kept_and_found():
     known = contexts.distinct_among(np.array_split(keys, 50), expected=100)
     assert np.array_equal(known, np.unique(keys))
     assert np.array_equal(contexts.KeyIndex(known).places(keys), known.searchsorted(keys))
+
+
+def test_contexts_that_share_a_slot_keep_their_own_counts():
+    keys = np.random.default_rng(5).integers(1, 3000, 100_000).astype(np.uint64) << 24
+    counted = contexts.counted_among(np.array_split(keys, 50), expected=1000)
+    assert np.array_equal(counted, np.unique(keys, return_counts=True))
+
+
+@pytest.mark.parametrize(("modulus", "fan_in"), [(1, counting.FAN_IN), (3, counting.FAN_IN), (3, 3)])
+def test_a_corpus_scored_by_a_part_of_itself_is_listed_once_for_the_same_scores(spark, monkeypatch, modulus, fan_in):
+    rng = random.Random(20)
+    rows = list(enumerate([" ".join(prose(rng, rng.randrange(400), 300)) for _ in range(60)] + ODD_TEXTS))
+    docs, is_learnt = corpus(spark, rows + rows[:5]), F.when(F.col("doc_id") != 7, F.col("doc_id") % modulus != 0)
+    expected = rows_of(ContextMixer(docs.where(is_learnt)).score(docs).select("doc_id", "score"))
+    monkeypatch.setattr(counting, "FAN_IN", fan_in)
+    model = ContextMixer(docs, only=is_learnt, block_bytes=8000)
+    assert_same_rows(model.score(docs.select("*")).select("doc_id", "score"), expected)
+    monkeypatch.setattr(contexts.ContextCounts, "ask", lambda *_: pytest.fail("The contexts were listed again."))
+    assert_same_rows(model.score(docs).select("doc_id", "score"), expected)
+
+
+def test_a_mixer_learns_from_every_chunk_but_the_last(odds_of, monkeypatch):
+    steps, step = [], language_model._step
+    monkeypatch.setattr(language_model, "_step", lambda *given: steps.append(1) or step(*given))
+    for size, expected in [(language_model.FIRST_CHUNK - 1, 0), (language_model.FIRST_CHUNK, 2)]:
+        text = pa.array(["a" * size])
+        language_model._code_lengths(text, *language_model._odds_table(language_model._wanted(text), odds_of))
+        assert len(steps) == expected

@@ -13,7 +13,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 
 from tillhouse.llm.corpus import Blocks
 from tillhouse.llm.counting import Hop, route
@@ -29,24 +29,25 @@ _REQUESTS = "block long, shard long, keys binary"
 _COUNTS = f"{_REQUESTS}, counts binary"
 _ANSWERS = "block long, shard long, odds binary"
 
+_Tally = Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]
+_Odds = tuple[DataFrame, Callable[[np.ndarray, pa.Table], np.ndarray]]
+
 
 class ContextCounts:
     """The stored totals of the ascending keys and the counts that ``tally`` gives for each block."""
 
-    def __init__(self, blocks: Blocks, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]):
+    def __init__(self, blocks: Blocks, tally: _Tally, *carried: Column):
         def passed_on(sent: DataFrame, hop: Hop) -> DataFrame:
             relays = sent.groupBy("shard")
             return relays.applyInArrow(lambda parts: _send(hop, parts["shard"][0].as_py(), *_totals(parts)), _COUNTS)
 
         first, *later = route(blocks.count)
-        sent = blocks.apply(lambda block: _send(first, block["block"][0].as_py(), *tally(block)), _COUNTS)
+        sent = _tallied(blocks, first, tally, *carried)
         for hop in (*later, Hop(1, 1, 1)):
             sent = passed_on(sent, hop)
         self._table, self._block_count = materialize(sent.select("keys", "counts")), blocks.count
 
-    def ask(
-        self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]
-    ) -> tuple[DataFrame, Callable[[np.ndarray, pa.Table], np.ndarray]]:
+    def ask(self, blocks: Blocks, keys_of: Callable[[pa.Table], np.ndarray]) -> _Odds:
         """The answers to each block's distinct, ascending keys, and a function that reads their odds from them."""
         hops = route(max(blocks.count, self._block_count))
         to_shards = Hop(1, 1, hops[-1].ranges * hops[-1].cuts)
@@ -56,23 +57,41 @@ class ContextCounts:
                 for row in range(len(batch)):
                     yield from _send(to_shards, 0, *_totals(batch.slice(row, 1))).to_batches()
 
-        def answered(sent: DataFrame, onward: Sequence[Hop]) -> DataFrame:
-            if not onward:
-                shards = self._table.mapInArrow(deal, _COUNTS).groupBy("shard")
-                return materialize(sent.groupBy("shard").cogroup(shards).applyInArrow(_answer, _ANSWERS))
+        def from_table(requests: GroupedData) -> DataFrame:
+            shards = self._table.mapInArrow(deal, _COUNTS).groupBy("shard")
+            return requests.cogroup(shards).applyInArrow(_answer, _ANSWERS)
 
-            def pass_on(parts: pa.Table) -> pa.Table:
-                return _send(onward[0], parts["shard"][0].as_py(), distinct(_keys(parts)[0]))
+        sent = blocks.apply(lambda block: _send(hops[0], block["block"][0].as_py(), keys_of(block)), _REQUESTS)
+        return _answered(sent, hops[1:], from_table), lambda keys, answers: _look_up(hops[0], keys, answers)
 
-            def pass_back(parts: pa.Table, answers: pa.Table) -> pa.Table:
-                return _reply(parts, lambda keys: _look_up(onward[0], keys, answers))
 
-            relays = materialize(sent).groupBy("shard")
-            answers = answered(relays.applyInArrow(pass_on, _REQUESTS), onward[1:])
-            return materialize(relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS))
+def count_and_ask(blocks: Blocks, tally: _Tally, *carried: Column) -> _Odds:
+    """What ``ContextCounts.ask`` gives for the very keys that were counted, in one pass. A count may be zero."""
+    first, *later = route(blocks.count)
+    sent = _tallied(blocks, first, tally, *carried)
+    answered = _answered(sent, later, lambda shards: shards.applyInArrow(lambda parts: _answer_own(parts), _ANSWERS))
+    return answered, lambda keys, answers: _look_up(first, keys, answers)
 
-        sent = blocks.apply(lambda block: _send(hops[0], block["block"][0].as_py(), keys_of(block)), _REQUESTS)
-        return answered(sent, hops[1:]), lambda keys, answers: _look_up(hops[0], keys, answers)
+
+def _tallied(blocks: Blocks, hop: Hop, tally: _Tally, *carried: Column) -> DataFrame:
+    return blocks.apply(lambda block: _send(hop, block["block"][0].as_py(), *tally(block)), _COUNTS, None, *carried)
+
+
+def _answered(sent: DataFrame, onward: Sequence[Hop], at_shards: Callable[[GroupedData], DataFrame]) -> DataFrame:
+    """Pass keys, with their counts if they have any, through the relays to the shards, and the answers back."""
+    if not onward:
+        return materialize(at_shards(sent.groupBy("shard")))
+
+    def pass_on(parts: pa.Table) -> pa.Table:
+        merged = _totals(parts) if "counts" in parts.column_names else [distinct(_keys(parts)[0])]
+        return _send(onward[0], parts["shard"][0].as_py(), *merged)
+
+    def pass_back(parts: pa.Table, answers: pa.Table) -> pa.Table:
+        return _reply(parts, lambda keys, _: _look_up(onward[0], keys, answers))
+
+    relays = materialize(sent).groupBy("shard")
+    answers = _answered(relays.applyInArrow(pass_on, sent.schema), onward[1:], at_shards)
+    return materialize(relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, _ANSWERS))
 
 
 def distinct(keys: np.ndarray) -> np.ndarray:
@@ -91,6 +110,26 @@ def distinct_among(parts: Iterable[np.ndarray], expected: int) -> np.ndarray:
     return distinct(_joined(unseen))
 
 
+def counted_among(parts: Iterable[np.ndarray], expected: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each nonzero key of all parts once, ascending, and how often it occurs.
+
+    The first key in a slot of a table keeps it, and its repeats are counted there. Only the rest are sorted.
+    """
+    bits, unseen = max(expected, 1).bit_length(), []
+    seen, repeats = np.zeros(1 << bits, np.uint64), np.zeros(1 << bits, np.int64)
+    for keys in parts:
+        slots = _slots(keys, bits)
+        missed = np.flatnonzero(seen.take(slots) != keys)
+        unseen.append(keys[missed])
+        np.add.at(repeats, slots, 1)
+        np.add.at(repeats, slots[missed], -1)
+        first = missed[seen[slots[missed]] == 0]
+        seen[slots[first]] = keys[first]
+    found, counts = np.unique(_joined(unseen), return_counts=True)
+    slots = _slots(found, bits)
+    return found, (counts + repeats.take(slots) * (seen.take(slots) == found)).astype(np.uint64)
+
+
 class KeyIndex:
     """Finds keys among distinct ``known`` ones by hashing. Those that lose their slot go on to a smaller table."""
 
@@ -157,7 +196,7 @@ def _send(hop: Hop, sender: int, keys: np.ndarray, counts: np.ndarray | None = N
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Small numbers compress best with their bytes of equal rank side by side."""
-    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 8).T.flatten(), 1)
 
 
 def _unpacked(cell: pa.Scalar) -> np.ndarray:
@@ -174,19 +213,29 @@ def _keys(parts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return _joined(keys), offsets_of([len(part) for part in keys])
 
 
+def _counts(parts: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return _joined([_unpacked(cell) for cell in parts["counts"]])
+
+
 def _totals(parts: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return added_up(_keys(parts)[0], _joined([_unpacked(cell) for cell in parts["counts"]]))
+    return added_up(_keys(parts)[0], _counts(parts))
 
 
 def _answer(parts: pa.Table, stored: pa.Table) -> pa.Table:
-    return _reply(parts, lambda keys: log_odds(keys, *_totals(stored)))
+    return _reply(parts, lambda keys, _: log_odds(keys, *_totals(stored)))
+
+
+def _answer_own(parts: pa.Table) -> pa.Table:
+    return _reply(parts, lambda keys, places: log_odds(keys, keys, np.bincount(places, _counts(parts))))
 
 
-def _reply(parts: pa.Table, odds_of: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+def _reply(parts: pa.Table, odds_of: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> pa.Table:
+    """``odds_of`` gets the distinct keys, and the place among them of each key that was sent."""
     keys, bounds = _keys(parts)
     asked = distinct(keys)
-    odds = odds_of(asked)
-    cells = [zstandard.compress(odds[asked.searchsorted(keys[first:last])], 3) for first, last in pairwise(bounds)]
+    places = asked.searchsorted(keys)
+    odds = odds_of(asked, places)
+    cells = [zstandard.compress(odds[places[first:last]], 3) for first, last in pairwise(bounds)]
     return parts.select(["block", "shard"]).append_column("odds", pa.array(cells, pa.binary()))
 
 

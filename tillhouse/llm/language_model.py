@@ -9,7 +9,7 @@ the result. Mixer and map keep learning as they read a document.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.contexts import UNITS_PER_NAT, ContextCounts, KeyIndex, added_up, distinct, distinct_among
+from tillhouse.llm.contexts import (
+    UNITS_PER_NAT,
+    ContextCounts,
+    KeyIndex,
+    added_up,
+    count_and_ask,
+    counted_among,
+    distinct,
+    distinct_among,
+)
 from tillhouse.llm.corpus import BLOCK_BYTES, Blocks, with_fields
 from tillhouse.llm.counting import exact_counts, look_up
 from tillhouse.llm.words import CACHED_BYTES, Words, eight_bytes, offsets_of, slices, text_bytes
@@ -44,15 +53,29 @@ _BYTES_PER_CONTEXT = 12
 
 
 class ContextMixer:
-    """A model trained on all of ``training``, with exact counts for every context that occurs in it.
+    """A model trained on ``training``, or ``only`` its rows that meet a condition, with exact counts for every context.
 
     The counts are stored in a distributed table that grows with the corpus, and are looked up per block of
     ``block_bytes``. A to Z are lower-cased. Without training text, every bit has probability one half.
+
+    To score a corpus by a part of itself, name that part with ``only`` and score the same DataFrame. One pass then
+    both counts the contexts and asks for them, and the table is not stored until other documents are scored.
     """
 
-    def __init__(self, training: DataFrame, *, block_bytes: int = CONTEXT_BLOCK_BYTES):
-        self._block_bytes = block_bytes
-        self._counts = ContextCounts(Blocks(training, block_bytes), lambda block: _tally(block["text"]))
+    def __init__(self, training: DataFrame, *, only: Column | None = None, block_bytes: int = CONTEXT_BLOCK_BYTES):
+        self._block_bytes, self._blocks = block_bytes, Blocks(training, block_bytes)
+        self._corpus, self._counts = None, None
+        if only is None:
+            self._counts = ContextCounts(self._blocks, lambda block: _tally(block["text"]))
+        else:
+            self._corpus, self._is_learnt = training, F.coalesce(only, F.lit(False)).alias("learnt")
+
+    def _ask(self, docs: DataFrame) -> tuple[Blocks, DataFrame, Callable[[np.ndarray, pa.Table], np.ndarray]]:
+        if docs is self._corpus:
+            return self._blocks, *count_and_ask(self._blocks, _tally_learnt, self._is_learnt)
+        self._counts = self._counts or ContextCounts(self._blocks, _tally_learnt, self._is_learnt)
+        blocks = Blocks(docs, self._block_bytes)
+        return blocks, *self._counts.ask(blocks, lambda block: _wanted(block["text"]))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of the whole text and its end, and ``bits_per_byte``.
@@ -60,8 +83,7 @@ class ContextMixer:
         A text's score depends on no other scored row. A null or empty text is its end alone. See ``corpus`` for
         ids, other columns and empty input.
         """
-        blocks = Blocks(docs, self._block_bytes)
-        answers, read_odds = self._counts.ask(blocks, lambda block: _wanted(block["text"]))
+        blocks, answers, read_odds = self._ask(docs)
 
         def score_block(block: pa.Table, noted: pa.Table) -> pa.Table:
             table = _odds_table(_wanted(block["text"]), lambda keys: read_odds(keys, noted))
@@ -126,14 +148,14 @@ def unigram_scores(
     return with_fields(sums, scores)
 
 
-def _longest_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The last predictor's key at each position, and the start and number of the positions scored for each text."""
-    data, offsets = text_bytes(pc.ascii_lower(texts), _END)
-    histories = eight_bytes(np.concatenate([np.frombuffer(_END[1:], np.uint8), data]))
-    sizes = np.diff(offsets) - len(_END) + 1
-    is_scored = np.ones(len(data), bool)
-    is_scored[offsets[1:, None] - np.arange(1, len(_END))] = False
-    return _keyed(histories[: len(data)].copy())[is_scored], offsets_of(sizes)[:-1], sizes
+def _longest_keys(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The last predictor's key at each position that is scored, a few texts at a time."""
+    for part in slices(texts, CACHED_BYTES):
+        data, offsets = text_bytes(pc.ascii_lower(part), _END)
+        histories = eight_bytes(np.concatenate([np.frombuffer(_END[1:], np.uint8), data]))
+        is_scored = np.ones(len(data), bool)
+        is_scored[offsets[1:, None] - np.arange(1, len(_END))] = False
+        yield _keyed(histories[: len(data)].copy())[is_scored]
 
 
 def _keyed(histories: np.ndarray) -> np.ndarray:
@@ -145,38 +167,54 @@ def _keyed(histories: np.ndarray) -> np.ndarray:
     return keys
 
 
-def _shortened(longest: np.ndarray, order: int) -> np.ndarray:
-    """The keys of the same bytes for the predictor that sees ``order`` bytes."""
-    return order << 56 | longest << 8 >> (64 - 8 * order) << 8 | longest & 255
+def _shortened(keys: np.ndarray, predictor: int) -> np.ndarray:
+    """The keys of the same bytes for the predictor before the one that they belong to."""
+    shorter, order = ORDERS[predictor - 1 : predictor + 1]
+    return shorter << 56 | keys << (56 - 8 * order) >> (64 - 8 * shorter) << 8 | keys & 255
+
+
+def _tally_learnt(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return _tally(block["text"].filter(block["learnt"]), block["text"].filter(pc.invert(block["learnt"])))
 
 
-def _tally(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all predictors that occur in the texts, ascending, and how often each does."""
-    parts = (np.unique(_longest_keys(part)[0], return_counts=True) for part in slices(texts))
-    longest, counts = added_up(*map(np.concatenate, zip(*parts, strict=True)))
-    keys, totals = zip(*(added_up(_shortened(longest, order), counts) for order in ORDERS[:-1]), strict=True)
-    return np.concatenate([*keys, longest]), np.concatenate([*totals, counts])
+def _tally(texts: pa.Array, uncounted: pa.Array | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all predictors that occur in either set of texts, ascending, and how often each does in the first."""
+    keys, counts = counted_among(_longest_keys(texts), texts.nbytes // _BYTES_PER_CONTEXT)
+    if uncounted is not None:
+        others = distinct_among(_longest_keys(uncounted), uncounted.nbytes // _BYTES_PER_CONTEXT)
+        places = keys.searchsorted(others)
+        is_new = np.append(keys, np.uint64(0))[places] != others
+        keys, counts = np.insert(keys, places[is_new], others[is_new]), np.insert(counts, places[is_new], 0)
+    tallies = [(keys, counts)]
+    for predictor in range(len(ORDERS) - 1, 0, -1):
+        keys, counts = tallies[0]
+        tallies.insert(0, added_up(_shortened(keys, predictor), counts))
+    keys, counts = zip(*tallies, strict=True)
+    return np.concatenate(keys), np.concatenate(counts)
 
 
 def _wanted(texts: pa.Array) -> np.ndarray:
     """The keys of ``_tally``, without the cost of counting them."""
-    parts = (_longest_keys(part)[0] for part in slices(texts, CACHED_BYTES))
-    return _with_shorter(distinct_among(parts, texts.nbytes // _BYTES_PER_CONTEXT))
+    return _with_shorter(distinct_among(_longest_keys(texts), texts.nbytes // _BYTES_PER_CONTEXT))
 
 
 def _with_shorter(longest: np.ndarray) -> np.ndarray:
-    return np.concatenate([*(distinct(_shortened(longest, order)) for order in ORDERS[:-1]), longest])
+    keys = [longest]
+    for predictor in range(len(ORDERS) - 1, 0, -1):
+        keys.insert(0, distinct(_shortened(keys[0], predictor)))
+    return np.concatenate(keys)
 
 
 def _odds_table(keys: np.ndarray, odds_of: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """The last predictor's keys, and for each the log-odds of all predictors. One without an opinion defers."""
-    odds, longest = odds_of(keys), keys[keys >> 56 == ORDERS[-1]]
-    table, shorter = np.empty((len(longest), len(ORDERS)), np.uint64), np.int8(0)
-    for predictor, order in enumerate(ORDERS):
-        own = odds[keys.searchsorted(_shortened(longest, order))].view(np.int8)
-        own += shorter * (own == 0)
-        table[:, predictor], shorter = own.view(np.uint64), own
-    return longest, table
+    cuts = keys.searchsorted(np.uint64(ORDERS[1:]) << 56)
+    by_order, odds = np.split(keys, cuts), np.split(odds_of(keys), cuts)
+    table = np.repeat(odds[0][:, None], len(ORDERS), axis=1)
+    for predictor in range(1, len(ORDERS)):
+        table = table.take(by_order[predictor - 1].searchsorted(_shortened(by_order[predictor], predictor)), axis=0)
+        own, shorter = odds[predictor].view(np.int8), table[:, predictor - 1].copy().view(np.int8)
+        table[:, predictor] = (own + shorter * (own == 0)).view(np.uint64)
+    return by_order[-1], table
 
 
 def _code_lengths(texts: pa.Array, longest: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -186,27 +224,23 @@ def _code_lengths(texts: pa.Array, longest: np.ndarray, table: np.ndarray) -> np
 
 
 def _read_side_by_side(texts: pa.Array, index: KeyIndex, table: np.ndarray) -> np.ndarray:
-    """Texts of similar length are read side by side, each with its own mixer."""
-    parts = ((index.places(keys), sizes) for keys, _, sizes in map(_longest_keys, slices(texts, CACHED_BYTES)))
-    entries, sizes = map(np.concatenate, zip(*parts, strict=True))
-    starts = offsets_of(sizes)[:-1]
-    costs = np.zeros(len(texts))
-    longest_first = np.argsort(-sizes)
-    for first in range(0, len(texts), _TEXTS_PER_STEP):
-        rows = longest_first[first : first + _TEXTS_PER_STEP]
-        weights = np.tile(np.float32(FIRST_WEIGHTS), (len(rows), 8, 1, 1))
-        bends = np.zeros((len(rows), 1, len(KNOTS)), np.float32)
-        done, chunk = 0, FIRST_CHUNK
-        while len(rows := rows[sizes[rows] > done]):
-            places = np.arange(done, min(done + chunk, sizes[rows[0]]))
-            at_once = max(1, _BYTES_PER_MIX // len(places))
-            for low in range(0, len(rows), at_once):
-                some = slice(low, min(low + at_once, len(rows)))
-                inside = places < sizes[rows[some], None]
-                opinions = _opinions(entries.take((starts[rows[some], None] + places) * inside), table)
-                per_byte = _mix(opinions, weights[some], bends[some])
-                costs[rows[some]] += (per_byte * inside).sum(axis=1, dtype=np.float64)
-            done, chunk = done + chunk, min(2 * chunk, LAST_CHUNK)
+    """Texts of similar length are read side by side, each with its own mixer, which learns only while text is left."""
+    entries = np.concatenate([index.places(keys) for keys in _longest_keys(texts)])
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
+    starts, rows, costs = offsets_of(sizes)[:-1], np.argsort(-sizes), np.zeros(len(texts))
+    weights = np.tile(np.float32(FIRST_WEIGHTS), (len(rows), 8, 1, 1))
+    bends = np.zeros((len(rows), 1, len(KNOTS)), np.float32)
+    done, chunk = 0, FIRST_CHUNK
+    while len(rows := rows[sizes[rows] > done]):
+        firsts, unread, some = starts[rows, None] + done, sizes[rows, None] - done, slice(0, 0)
+        while some.stop < len(rows):
+            most = unread[some.stop, 0]
+            places = np.arange(min(chunk, most))
+            some = slice(some.stop, min(some.stop + _BYTES_PER_MIX // len(places), len(rows)))
+            opinions = _opinions(entries.take(firsts[some] + places, mode="clip"), table)
+            per_byte = _mix(opinions, weights[some], bends[some], learn=most > chunk)
+            costs[rows[some]] += (per_byte * (places < unread[some])).sum(axis=1, dtype=np.float64)
+        done, chunk = done + chunk, min(2 * chunk, LAST_CHUNK)
     return costs
 
 
@@ -216,20 +250,24 @@ def _opinions(entries: np.ndarray, table: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(odds.transpose(0, 3, 2, 1))
 
 
-def _mix(opinions: np.ndarray, weights: np.ndarray, bends: np.ndarray) -> np.ndarray:
-    """Return the cost of each byte of a chunk, and then let the texts' ``weights`` and ``bends`` learn from it."""
+def _mix(opinions: np.ndarray, weights: np.ndarray, bends: np.ndarray, learn: bool = True) -> np.ndarray:
+    """Return the cost of each byte of a chunk, and then let the texts' ``weights`` and ``bends`` ``learn`` from it."""
     inputs = opinions.astype(np.float32)
     mixed = (weights @ inputs).reshape(len(inputs), 1, -1)
     knots = np.float32(KNOTS)[:, None] * UNITS_PER_NAT
     ramps = np.clip(mixed, -knots, knots)
     mixed += bends @ ramps
     mixed /= -UNITS_PER_NAT
-    inverse_chances = np.exp(np.minimum(mixed, _HIGHEST_COST, out=mixed), out=mixed)
+    if mixed.max() > _HIGHEST_COST:
+        np.minimum(mixed, _HIGHEST_COST, out=mixed)
+    inverse_chances = np.exp(mixed, out=mixed)
     inverse_chances += 1
-    errors = 1 - 1 / inverse_chances
-    bends += MAP_RATE * _step(errors, ramps)
-    weights += MIXER_RATE * _step(errors.reshape(len(inputs), 8, 1, -1), inputs)
-    return np.log(inverse_chances).reshape(len(inputs), 8, -1).sum(axis=1)
+    if learn:
+        errors = np.reciprocal(inverse_chances)
+        np.subtract(1, errors, out=errors)
+        bends += MAP_RATE * _step(errors, ramps)
+        weights += MIXER_RATE * _step(errors.reshape(len(inputs), 8, 1, -1), inputs)
+    return np.log(inverse_chances, out=inverse_chances).reshape(len(inputs), 8, -1).sum(axis=1)
 
 
 def _step(errors: np.ndarray, inputs: np.ndarray) -> np.ndarray:

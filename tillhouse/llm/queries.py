@@ -73,7 +73,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log probability by word frequencies and by context mixing, learnt from nine tenths of them."""
     docs = _texts(spark, folder).withColumns({"held_out": recipe.in_fold(0, 10), "digest": F.xxhash64("text")})
     version = ["doc_id", "digest"]
-    scored = ContextMixer(docs.where("NOT held_out")).score(docs).select(*version, "score", "bits_per_byte")
+    scored = ContextMixer(docs, only=~F.col("held_out")).score(docs).select(*version, "score", "bits_per_byte")
     scores = materialize(scored.dropDuplicates(version))
     both = unigram_scores(docs, ~F.col("held_out")).join(scores, version)
     return both.select(
