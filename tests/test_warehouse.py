@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows
 from tests.frames import frame
 from tillhouse.jobs.gold import GoldJob
 from tillhouse.jobs.silver import SilverJob
+from tillhouse.operators.layout import small_tasks
 from tillhouse.plans.queries import fact_sales_clustered_layout
 from tillhouse.plans.tables import FACT_SALES
 from tillhouse.session import in_parallel
@@ -262,3 +263,10 @@ def test_versions_and_changes_use_zstandard_unless_the_session_chooses(spark, wa
     for stored in (warehouse.read(THINGS), read_changes(warehouse, THINGS)):
         path = urlparse(stored.select("_metadata.file_path").first()[0]).path
         assert pq.read_metadata(path).row_group(0).column(0).compression == (chosen or "ZSTD")
+
+
+def test_one_large_appended_file_is_shared_among_small_tasks(spark, warehouse):
+    warehouse.append(THINGS, spark.range(0, 3_000_000, 1, 1).selectExpr("xxhash64(id) AS id"))
+    with small_tasks(spark):
+        tasks = warehouse.read(THINGS).selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(rows for _, rows in tasks) == 3_000_000 and max(rows for _, rows in tasks) < 2_500_000
